@@ -3,3 +3,27 @@
 Queries that store something do so in a new folder under ``spark.checkpoint.dir`` and return what they stored.
 Beside each module, a ``*_sql`` module states the same results in DuckDB SQL for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from foliomill.plans import landing, learning, notifications, portfolios, prices, quality, refining, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query of this package under its function's name."""
+    return {
+        name: function
+        for module in (landing, refining, notifications, streams, quality, portfolios, prices, learning)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

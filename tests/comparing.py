@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -14,54 +16,45 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with every table of a data folder as a view."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """A result's rows in a canonical order, with instants as naive UTC."""
-    table = _as_arrow(result)
-    return _sorted(zip(*[column.to_pylist() for column in table.columns]))
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """Assert that a result has exactly the expected rows, repeats included. Instants are naive UTC."""
+    found = _as_arrow(result)
+    rows = [dict(zip(found.schema.names, row, strict=True)) for row in expected]
+    assert_same(found, pa.Table.from_pylist(rows, found.schema))
 
 
-def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
-    """Assert that a result has exactly the expected rows, repeats included."""
-    found, wanted = rows_of(result), _sorted(expected)
-    wrong = [(one, other) for one, other in zip(found, wanted) if not _same_row(one, other)]
-    assert not wrong, f"{len(wrong)} of {len(wanted)} rows differ, first: {wrong[0][0]} != {wrong[0][1]}"
-    assert len(found) == len(wanted)
-
-
-def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert that two results have the same column names, types and rows."""
-    found, wanted = _as_arrow(result), _as_arrow(expected)
-    assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
-    assert_rows(found, rows_of(wanted))
+    found, wanted = _in_order(_as_arrow(result)), _in_order(_as_arrow(expected))
+    assert found.schema == wanted.schema, f"columns differ:\n{found.schema}\n!=\n{wanted.schema}"
+    assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, not {wanted.num_rows}: {_shown(found, 0, 8)}"
+    for name in found.schema.names:
+        wrong = np.flatnonzero(~_agree(found[name], wanted[name]))
+        assert not wrong.size, f"{name} differs {wrong.size}x: {_shown(found, wrong[0])} != {_shown(wanted, wrong[0])}"
 
 
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
-    return table.cast(pa.schema(fields))
-
-
-def _columns(table: pa.Table) -> list[str]:
-    return [f"{field.name} {field.type}" for field in table.schema]
-
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.schema.names, types)))
 
-def _sorted(rows) -> list[tuple]:
-    def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
-    return sorted(map(tuple, rows), key=key)
+def _in_order(table: pa.Table) -> pa.Table:
+    floats_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in floats_last])
 
 
-def _same_row(one: tuple, other: tuple) -> bool:
-    return len(one) == len(other) and all(map(_same_value, one, other))
+def _agree(one: pa.ChunkedArray, other: pa.ChunkedArray) -> np.ndarray:
+    same_nulls = pc.equal(one.is_null(), other.is_null()).to_numpy()
+    if pa.types.is_floating(one.type):
+        return same_nulls & np.isclose(one.to_numpy(), other.to_numpy(), rtol=1e-9, atol=1e-11, equal_nan=True)
+    return same_nulls & pc.equal(one, other).fill_null(True).to_numpy()
 
 
-def _same_value(one: object, other: object) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-11) or (math.isnan(one) and math.isnan(other))
-    return one == other
+def _shown(table: pa.Table, start: int, count: int = 1) -> list[dict]:
+    return table.slice(start, count).to_pylist()
