@@ -4,22 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.analytics.portfolios import PORTFOLIO, members
+from foliomill.analytics.portfolios import PORTFOLIO, members, per_index
 from foliomill.functions.columns import is_blank
-from foliomill.functions.exact import as_exact, settled, sum_exact
-from foliomill.operators.groups import attach, most_frequent, top_per_key
+from foliomill.operators.groups import attach, most_frequent
+from foliomill.operators.skew import Groups
 from foliomill.operators.summary import NO_SEGMENT
-
-
-def _weighted_members(raw: DataFrame) -> DataFrame:
-    return members(raw).where(F.col("weight") > 0).select(*PORTFOLIO, "cod", "weight")
-
-
-def _heaviest(weighted: DataFrame, count: int) -> DataFrame:
-    return top_per_key(weighted, PORTFOLIO, [F.desc("weight"), F.asc("cod")], count)
+from foliomill.sources.raw_zone import DAY
 
 
 def sector_breakdown(raw: DataFrame) -> DataFrame:
@@ -28,8 +21,8 @@ def sector_breakdown(raw: DataFrame) -> DataFrame:
     A code's sector on a day is the commonest that any file of that day gives it, which covers the indices
     that publish none.
     """
-    sectors = most_frequent(raw.where(~is_blank(F.col("segment"))), ["cod", "data_particao"], ["segment"])
-    placed = attach(members(raw).drop("segment"), sectors, ["cod", "data_particao"], "left")
+    sectors = most_frequent(raw.where(~is_blank(F.col("segment"))), ["cod", DAY], ["segment"])
+    placed = attach(per_index(raw, members).drop("segment"), sectors, ["cod", DAY], "left")
     return placed.groupBy(*PORTFOLIO, F.coalesce("segment", F.lit(NO_SEGMENT)).alias("sector")).agg(
         F.count("*").alias("member_count"), F.sum("weight").alias("sector_weight")
     )
@@ -37,24 +30,25 @@ def sector_breakdown(raw: DataFrame) -> DataFrame:
 
 def concentration(raw: DataFrame) -> DataFrame:
     """Each portfolio's largest member, the share of its five largest, and its Herfindahl index."""
-    weighted, weight = _weighted_members(raw), F.col("weight")
-    totals = weighted.groupBy(*PORTFOLIO).agg(
-        F.count("*").alias("member_count"), F.sum(weight).alias("total"), F.sum(weight * weight).alias("squares")
-    )
-    leaders = (
-        _heaviest(weighted, 5)
-        .groupBy(*PORTFOLIO)
-        .agg(F.min_by("cod", "rank").alias("top_cod"), F.max(weight).alias("top"), F.sum(weight).alias("top5"))
-    )
-    total = F.col("total")
+    weight, total = F.col("weight"), F.col("total")
+    sums = {
+        "member_count": F.count("*"),
+        "total": F.sum(weight),
+        "squares": F.sum(weight * weight),
+        "top5": F.sum(F.when(F.isnotnull("rank"), weight)),
+    }
+
+    def leaders(rows: DataFrame, groups: Groups) -> DataFrame:
+        return groups.with_aggregates(_ranked_members(rows, groups, 5), PORTFOLIO, sums).where(F.col("rank") == 1)
+
     herfindahl = F.col("squares") / total / total
     # Rounding can push the inverse a hair outside the range it lies in by definition.
     effective = F.greatest(F.least(F.try_divide(F.lit(1), herfindahl), F.col("member_count")), F.lit(1))
-    return totals.join(leaders, PORTFOLIO).select(
+    return per_index(raw, leaders).select(
         *PORTFOLIO,
         "member_count",
-        "top_cod",
-        (F.col("top") / total).alias("top_share"),
+        F.col("cod").alias("top_cod"),
+        (weight / total).alias("top_share"),
         (F.col("top5") / total).alias("top5_share"),
         herfindahl.alias("herfindahl"),
         effective.alias("effective_members"),
@@ -69,31 +63,24 @@ def cap_weights(raw: DataFrame, cap: float = 20.0) -> DataFrame:
     k gives. Fewer than ``100 / cap`` members are capped, so no iteration is needed and only those few are
     ranked. A portfolio too small to stay within the cap gets equal weights.
     """
-    if not 0 < cap <= 100:
-        raise ValueError("cap must be above 0 and at most 100")
-    weighted, weight = _weighted_members(raw), F.col("weight")
-    totals = weighted.groupBy(*PORTFOLIO).agg(
-        F.count("*").alias("member_count"),
-        F.sum(weight).alias("total"),
-        sum_exact(as_exact(weight), weight).alias("exact_total"),
-    )
-    heavier = Window.partitionBy(*PORTFOLIO).orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    # Subtracted as decimals: what remains after a dominant member would otherwise drown in rounding.
-    uncapped = F.when(F.col("rank") == 1, F.col("total")).otherwise(
-        settled(
-            F.col("exact_total") - F.try_sum(as_exact(weight)).over(heavier),
-            F.col("total") - F.sum(weight).over(heavier),
-        )
-    )
-    scales = (
-        _heaviest(weighted, math.ceil(100 / cap))
-        .join(totals, PORTFOLIO)
-        .withColumn("scale", F.try_divide(100 - (F.col("rank") - 1) * cap, uncapped))
-        .groupBy(*PORTFOLIO, "member_count", "total")
-        .agg(F.max("scale").alias("scale"))
-    )
+    if not 1 <= cap < 100:
+        raise ValueError("cap must be at least 1 and below 100")
+    weight, choices = F.col("weight"), range(math.ceil(100 / cap))
+    beyond = {f"beyond_{k}": F.sum(F.when(F.col("rank") <= k, 0.0).otherwise(weight)) for k in choices}
+
+    def measured(rows: DataFrame, groups: Groups) -> DataFrame:
+        ranked = _ranked_members(rows, groups, max(choices))
+        return groups.with_aggregates(ranked, PORTFOLIO, {"member_count": F.count("*"), **beyond})
+
+    scales = [F.try_divide(F.lit(100 - k * cap), name) for k, name in enumerate(beyond)]
     equal_share = 100 / F.col("member_count")
-    capped = F.when(equal_share >= cap, equal_share).otherwise(F.least(weight * F.col("scale"), F.lit(cap)))
-    return attach(weighted, scales, PORTFOLIO).select(
-        *PORTFOLIO, "cod", (weight * (100 / F.col("total"))).alias("base_weight"), capped.alias("capped_weight")
+    capped = F.when(equal_share >= cap, equal_share).otherwise(F.least(weight * F.greatest(*scales), F.lit(cap)))
+    return per_index(raw, measured).select(
+        *PORTFOLIO, "cod", (weight * scales[0]).alias("base_weight"), capped.alias("capped_weight")
     )
+
+
+def _ranked_members(raw: DataFrame, groups: Groups, count: int) -> DataFrame:
+    """The members with a positive weight, of which each portfolio's ``count`` heaviest have a ``rank``."""
+    weighted = members(raw, groups).where(F.col("weight") > 0).select(*PORTFOLIO, "cod", "weight")
+    return groups.with_rank(weighted, PORTFOLIO, "cod", "weight", count)

@@ -5,23 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliomill.analytics.portfolios import PORTFOLIO, members, members_in_sequence
+from foliomill.analytics.portfolios import PORTFOLIO, members, per_index
 from foliomill.functions.classes import WEIGHT_CLASSES
 from foliomill.functions.times import month_start
+from foliomill.operators.skew import Groups
 
 
 def _member_history() -> WindowSpec:
     return Window.partitionBy("index_code", "cod").orderBy("data_particao")
 
 
-def member_moves(raw: DataFrame) -> DataFrame:
+def _members_in_sequence(raw: DataFrame, groups: Groups) -> DataFrame:
+    """The members with their portfolio's place among the index's non-empty ones."""
+    return groups.with_calendar(members(raw, groups), ["index_code"], "data_particao")
+
+
+def _member_moves(raw: DataFrame, groups: Groups) -> DataFrame:
     """One row for each code in either of two consecutive portfolios, dated by the later one.
 
     ``change_kind`` is ``entered``, ``stayed`` or ``exited``. A member's own history shows whether it was in the
     portfolios before and after, so no portfolio is joined to another.
     """
     history, position = _member_history(), F.col("position")
-    held = members_in_sequence(raw).withColumns(
+    held = _members_in_sequence(raw, groups).withColumns(
         {
             "was_member": F.lag(position).over(history).eqNullSafe(position - 1),
             "remains": F.lead(position).over(history).eqNullSafe(position + 1),
@@ -53,14 +59,14 @@ def member_moves(raw: DataFrame) -> DataFrame:
 def entries_and_exits(raw: DataFrame) -> DataFrame:
     """The codes that joined or left an index, with their weight in the portfolio that holds them."""
     weight = F.coalesce("weight_after", "weight_before").alias("weight")
-    changes = member_moves(raw).where(F.col("change_kind") != "stayed")
+    changes = per_index(raw, _member_moves).where(F.col("change_kind") != "stayed")
     return changes.select(*PORTFOLIO, "cod", "change_kind", "previous_date", weight)
 
 
 def monthly_class_moves(raw: DataFrame) -> DataFrame:
     """How often staying members went from one weight class to another, and the share of each origin's moves."""
     counts = (
-        member_moves(raw)
+        per_index(raw, _member_moves)
         .where(F.col("change_kind") == "stayed")
         .groupBy(
             month_start("data_particao"),
@@ -75,7 +81,7 @@ def monthly_class_moves(raw: DataFrame) -> DataFrame:
 
 def monthly_turnover(raw: DataFrame) -> DataFrame:
     """The weight that changed hands in each index and month: half of all absolute changes."""
-    moves = member_moves(raw).fillna(0.0, ["weight_before", "weight_after"])
+    moves = per_index(raw, _member_moves).fillna(0.0, ["weight_before", "weight_after"])
     change = F.abs(F.col("weight_after") - F.col("weight_before"))
     daily = moves.groupBy(*PORTFOLIO).agg((F.sum(change) / 2).alias("turnover"))
     return daily.groupBy("index_code", month_start("data_particao")).agg(
@@ -87,10 +93,14 @@ def monthly_turnover(raw: DataFrame) -> DataFrame:
 
 def spells(raw: DataFrame) -> DataFrame:
     """Each code's periods of unbroken membership in an index. Days without a portfolio do not break one."""
+    return per_index(raw, _spells)
+
+
+def _spells(raw: DataFrame, groups: Groups) -> DataFrame:
     # The number of portfolios missed so far stays the same throughout a spell and grows between two.
     missed = F.col("position") - F.row_number().over(_member_history())
     return (
-        members_in_sequence(raw)
+        _members_in_sequence(raw, groups)
         .withColumn("missed", missed)
         .groupBy("index_code", "cod", "missed")
         .agg(
@@ -106,8 +116,12 @@ def spells(raw: DataFrame) -> DataFrame:
 
 def weight_history(raw: DataFrame) -> DataFrame:
     """Each member's weight with its change since it was last seen and its mean over 30 calendar days."""
+    return per_index(raw, _weight_history)
+
+
+def _weight_history(raw: DataFrame, groups: Groups) -> DataFrame:
     history = Window.partitionBy("index_code", "cod").orderBy("day_number")
-    numbered = members(raw).withColumn("day_number", F.unix_date("data_particao"))
+    numbered = members(raw, groups).withColumn("day_number", F.unix_date("data_particao"))
     return numbered.select(
         *PORTFOLIO,
         "cod",

@@ -1,78 +1,60 @@
-"""Clean daily portfolios from raw rows, which hold every version of every file.
-
-One index, even one file, may hold much of a table, so raw rows never pass through a window. Versions are
-chosen by aggregation and joined back. The windows that remain hold at most one row per day.
-"""
+"""Clean daily portfolios from raw rows, which hold every version of every file."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.numbers import quantity_from_text, weight_from_text
-from foliomill.operators.groups import attach
+from foliomill.operators.groups import attach, broadcast_if_small
+from foliomill.operators.skew import Groups, split_hot_keys
+from foliomill.sources.raw_zone import DAY, FETCHED_AT
+
+PORTFOLIO = ["index_code", DAY]
+VERSION = [*PORTFOLIO, FETCHED_AT]
 
-PORTFOLIO = ["index_code", "data_particao"]
-VERSION = [*PORTFOLIO, "data_processamento"]
 
+def per_index(raw: DataFrame, compute: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """Run a computation that treats each index on its own. One index, even one file, may be much of the table."""
+    return split_hot_keys(raw, "index_code", compute)
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """The last fetch time of each index and day."""
-    return raw.groupBy(*PORTFOLIO).agg(F.max("data_processamento").alias("data_processamento"))
+
+def members(raw: DataFrame, groups: Groups) -> DataFrame:
+    """One row per code in the last fetch of each index and day. See :func:`one_per_code` for its values."""
+    versions = groups.with_aggregates(one_per_code(raw, VERSION), PORTFOLIO, {"last_fetch": F.max(FETCHED_AT)})
+    # Rows without a code go only now, because a fetch that has no others still displaces the earlier ones.
+    current = versions.where((F.col(FETCHED_AT) == F.col("last_fetch")) & F.isnotnull("cod"))
+    return current.drop(FETCHED_AT, "last_fetch")
+
+
+def one_per_code(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key and code, with its largest ``weight`` and ``quantity`` and its smallest ``segment``.
+
+    Spark drops the aggregates that a caller does not use.
+    """
+    return rows.groupBy(*keys, "cod").agg(
+        F.max(weight_from_text(F.col("part"))).alias("weight"),
+        F.max(quantity_from_text(F.col("theoricalqty"))).alias("quantity"),
+        F.min("segment").alias("segment"),
+    )
 
 
 def latest_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows of each index and day's last fetch."""
-    return attach(raw, latest_versions(raw), VERSION, "left_semi")
+    """The raw rows of each index and day's last fetch. Only the few days fetched twice need looking up."""
+    fetches = raw.groupBy(*PORTFOLIO).agg(F.min(FETCHED_AT).alias("first_fetch"), F.max(FETCHED_AT).alias("last_fetch"))
+    refetched = fetches.where(F.col("first_fetch") < F.col("last_fetch")).drop("first_fetch")
+    dated = attach(raw, broadcast_if_small(refetched), PORTFOLIO, "left")
+    return dated.where(F.isnull("last_fetch") | (F.col(FETCHED_AT) == F.col("last_fetch"))).drop("last_fetch")
 
 
 def newest_rows(raw: DataFrame, *periods: str) -> DataFrame:
     """The raw rows of each index's last fetch on its last day, overall or within each of ``periods``."""
     newest = (
         raw.groupBy(*PORTFOLIO, *periods)
-        .agg(F.max("data_processamento").alias("fetched_at"))
+        .agg(F.max(FETCHED_AT).alias("last_fetch"))
         .groupBy("index_code", *periods)
-        .agg(
-            F.max("data_particao").alias("data_particao"),
-            F.max_by("fetched_at", "data_particao").alias("data_processamento"),
-        )
-    )
-    return attach(raw, newest.select(*VERSION), VERSION, "left_semi")
-
-
-def members(raw: DataFrame) -> DataFrame:
-    """One row per index, day and code, with its largest ``weight`` and ``quantity`` and smallest ``segment``."""
-    return one_per_code(latest_rows(raw), PORTFOLIO)
-
-
-def members_in_sequence(raw: DataFrame) -> DataFrame:
-    """:func:`members` with their portfolio's place among the index's non-empty ones.
-
-    ``position`` numbers those portfolios; ``previous_date`` and ``next_date`` are the neighbours' days.
-    """
-    fetched_at = F.col("data_processamento")
-    versions = raw.groupBy(*PORTFOLIO).agg(
-        F.max(fetched_at).alias("data_processamento"),
-        F.max(F.when(F.isnotnull("cod"), fetched_at)).alias("last_with_codes"),
-    )
-    in_time = Window.partitionBy("index_code").orderBy("data_particao")
-    place = {
-        "position": F.row_number().over(in_time),
-        "previous_date": F.lag("data_particao").over(in_time),
-        "next_date": F.lead("data_particao").over(in_time),
-    }
-    sequence = versions.where(fetched_at == F.col("last_with_codes")).select(*VERSION).withColumns(place)
-    return one_per_code(attach(raw, sequence, VERSION), [*PORTFOLIO, *place])
-
-
-def one_per_code(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Reduce raw rows to one per key and code. Spark drops the aggregates that a caller does not use."""
-    return (
-        rows.dropna(subset=["cod"])
-        .groupBy(*keys, "cod")
-        .agg(
-            F.max(weight_from_text(F.col("part"))).alias("weight"),
-            F.max(quantity_from_text(F.col("theoricalqty"))).alias("quantity"),
-            F.min("segment").alias("segment"),
-        )
+        .agg(F.max(DAY).alias(DAY), F.max_by("last_fetch", DAY).alias(FETCHED_AT))
     )
+    return attach(raw, broadcast_if_small(newest.select(*VERSION)), VERSION, "left_semi")

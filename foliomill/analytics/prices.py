@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliomill.functions.exact import settled, sum_exact
 from foliomill.functions.numbers import is_finite_positive
 from foliomill.functions.times import month_start
 from foliomill.operators.groups import greatest_per_key
@@ -131,13 +130,11 @@ def monthly_liquidity(quotes: DataFrame) -> DataFrame:
     value = F.col("prcfchmt") * F.col("voltot")
     # Decimals keep a total that ends in exactly one half from being rounded the wrong way.
     exact = F.col("prcfchmt").try_cast("decimal(19,11)") * F.col("voltot").try_cast("decimal(18,5)")
+    exact_total = F.when(F.count(exact) == F.count("*"), F.round(F.try_sum(exact))).cast("double")
     traded = (
         daily_bars(quotes, ["prcfchmt", "voltot"])
         .groupBy(month_start(DAY), "cod")
-        .agg(
-            F.count("*").alias("trading_days"),
-            settled(F.round(sum_exact(exact, value)), F.round(F.sum(value))).alias("traded_value"),
-        )
+        .agg(F.count("*").alias("trading_days"), F.coalesce(exact_total, F.round(F.sum(value))).alias("traded_value"))
     )
     running = {"liquidity_rank": F.lit(1), "traded_so_far": F.col("traded_value")}
     ranked = running_sums(traded, ["month_start"], [F.desc("traded_value"), F.asc("cod")], running)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliomill.analytics.portfolios import PORTFOLIO, members
+from foliomill.analytics.portfolios import PORTFOLIO, members, per_index
 from foliomill.analytics.prices import closes, overnight_growth, security_history
+from foliomill.functions.numbers import units_from_text
 from foliomill.functions.times import month_start
 from foliomill.operators.groups import attach
+from foliomill.operators.skew import Groups, split_hot_keys
 from foliomill.operators.summary import NO_SEGMENT
-from foliomill.sources.raw_zone import DAY
+from foliomill.sources.raw_zone import DAY, FETCHED_AT
 
 BASE_LEVEL = 1000.0
 
@@ -34,18 +36,56 @@ def last_known_closes(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def market_values(raw: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each member's quantity at its last known close, and that value's percentage of its portfolio's."""
-    holdings = members(raw).select(*PORTFOLIO, "cod", "quantity")
-    valued = attach(holdings, last_known_closes(raw, quotes), ["cod", DAY], "left").withColumn(
-        "market_value", F.col("quantity") * F.col("close_price")
-    )
-    totals = valued.groupBy(*PORTFOLIO).agg(F.sum("market_value").alias("total"))
+
+    def valued(rows: DataFrame, groups: Groups) -> DataFrame:
+        holdings = members(rows, groups).select(*PORTFOLIO, "cod", "quantity")
+        priced = attach(holdings, last_known_closes(raw, quotes), ["cod", DAY], "left")
+        values = priced.withColumn("market_value", F.col("quantity") * F.col("close_price"))
+        return groups.with_aggregates(values, PORTFOLIO, {"total": F.sum("market_value")})
+
     implied = F.when(F.col("total") > 0, F.try_divide(100 * F.col("market_value"), F.col("total")))
-    return attach(valued, totals, PORTFOLIO).withColumn("implied_weight", implied).drop("total")
+    return per_index(raw, valued).withColumn("implied_weight", implied).drop("total")
+
+
+def quote_coverage(raw: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each portfolio's members and weight by the age of their close: of that day, older, or none at all."""
+    held = attach(per_index(raw, members), last_known_closes(raw, quotes), ["cod", DAY], "left")
+    age = F.datediff(DAY, "close_date")
+    kinds = {"fresh": age == 0, "stale": age > 0, "unpriced": age.isNull()}
+    weights = {kind: F.sum(F.when(applies, F.col("weight"))) for kind, applies in kinds.items()}
+    return held.groupBy(*PORTFOLIO).agg(
+        *[F.count_if(applies).alias(f"{kind}_members") for kind, applies in kinds.items()],
+        *[F.nvl(weight, F.lit(0.0)).alias(f"{kind}_weight") for kind, weight in weights.items()],
+        F.max(age).alias("oldest_close_days"),
+    )
+
+
+def fund_values(positions: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each fund's last fetch of each day at the last known closes. A repeated code counts with its most units."""
+    coded = positions.withColumnRenamed("papel", "cod")
+
+    def last_fetches(rows: DataFrame, groups: Groups) -> DataFrame:
+        units = F.max(units_from_text(F.col("qtd_part"))).alias("units")
+        held = rows.groupBy("fundo", DAY, FETCHED_AT, "cod").agg(units)
+        dated = groups.with_aggregates(held, ["fundo", DAY], {"last_fetch": F.max(FETCHED_AT)})
+        return dated.where(F.col(FETCHED_AT) == F.col("last_fetch"))
+
+    current = split_hot_keys(coded, "fundo", last_fetches)
+    value = F.col("units") * F.col("close_price")
+    return (
+        attach(current, last_known_closes(coded, quotes), ["cod", DAY], "left")
+        .groupBy("fundo", DAY)
+        .agg(
+            F.count("cod").alias("position_count"),
+            F.count(value).alias("valued_positions"),
+            F.sum(value).alias("market_value"),
+        )
+    )
 
 
 def priced_members(raw: DataFrame, quotes: DataFrame) -> DataFrame:
     """The members with a positive weight whose price is known on their day and on the next trading day."""
-    return attach(members(raw).where(F.col("weight") > 0), overnight_growth(quotes), ["cod", DAY])
+    return attach(per_index(raw, members).where(F.col("weight") > 0), overnight_growth(quotes), ["cod", DAY])
 
 
 def chained_levels(raw: DataFrame, quotes: DataFrame) -> DataFrame:

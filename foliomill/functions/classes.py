@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -17,13 +18,16 @@ class Scale:
     above: tuple[tuple[int, str], ...]
     rest: str
 
-    def label(self, number: Column, exact: Column | None = None) -> Column:
-        """The class of ``number``; if it is a sum, its ``exact`` value decides."""
-        matches = [
-            F.when(number > limit if exact is None else exceeds(exact, number, limit), label)
-            for limit, label in self.above
-        ]
-        return F.coalesce(*matches, F.lit(self.rest))
+    def label(self, number: Column) -> Column:
+        """The class of a double."""
+        return self._first_match(lambda limit: number > limit)
+
+    def label_exact(self, exact: Column) -> Column:
+        """The class of an exact sum."""
+        return self._first_match(lambda limit: exceeds(exact, limit))
+
+    def _first_match(self, is_above: Callable[[int], Column]) -> Column:
+        return F.coalesce(*[F.when(is_above(limit), label) for limit, label in self.above], F.lit(self.rest))
 
 
 # The limits and labels of the refined table's two class columns.

@@ -1,8 +1,9 @@
-"""Sums that do not depend on the order of the rows.
+"""Sums that follow the decimal text of their numbers, at the speed of floating point.
 
-Adding 0.1 twenty times in floating point gives slightly more than 2, which would move an asset into another
-class, and the error changes with the partitioning. Sums are therefore taken twice, as doubles and as
-decimals. The decimal decides wherever it exists; the double covers NaN, infinities and overflow.
+Adding 0.1 twenty times as doubles gives slightly more than 2, which would move an asset into another class,
+and the error changes with the partitioning. Decimal columns avoid that but cost more than all the rest of a
+refine run. Here a number is split into its ``whole`` part and its ``millionths``, which are integers and add
+up without error, and the ``rest`` beyond six decimals, which is nearly always zero.
 """
 
 from __future__ import annotations
@@ -12,34 +13,57 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "decimal(38,18)"
+_PARTS = ("whole", "millionths", "rest")
+_MILLION = 1_000_000
+# Rests that cancel out can leave this much behind.
+_NOISE = 1e-19
 
 
 def as_exact(number: Column) -> Column:
-    """A double as the decimal that its text shows; null if it does not fit."""
-    return number.try_cast(EXACT_TYPE)
+    """A double as a struct of its three parts. NaN and the infinities count as whole."""
+    whole = F.rint(number)
+    millionths = F.nanvl(F.rint((number - whole) * _MILLION), F.lit(0.0))
+    rounded = (whole * _MILLION + millionths) / _MILLION
+    beyond = number.cast("decimal(37,20)") - rounded.cast("decimal(23,6)")
+    rest = F.when((number == whole) | (number == rounded), 0.0).when(rounded == 0, number)
+    return _exact(whole, millionths, rest.otherwise(beyond.cast("double")))
 
 
-def sum_exact(exact: Column, number: Column) -> Column:
-    """Aggregate: the sum of ``exact``, or null if some ``number`` has no exact form or the sum overflows."""
-    return F.when(F.count(exact) == F.count(number), F.try_sum(exact))
+def sum_exact(exact: Column) -> Column:
+    """Aggregate: the sum of exact numbers, or of earlier such sums. Its parts are null if all of them are."""
+    return _exact(*[F.sum(exact[part]) for part in _PARTS])
 
 
-def settled(exact: Column, number: Column) -> Column:
-    """The double nearest to the exact sum, or the floating-point sum where there is none."""
-    return F.coalesce(exact.cast("double"), number)
+def as_double(exact: Column) -> Column:
+    """The double nearest to an exact number."""
+    whole = exact["whole"]
+    # One division rounds once, but a large number has no room for six more digits.
+    rounded = F.when(F.abs(whole) < 1e9, _in_millionths(exact) / _MILLION)
+    return rounded.otherwise(whole + exact["millionths"] / _MILLION) + exact["rest"]
 
 
 def stable_sum(number: Column) -> Column:
-    """Aggregate: a sum of doubles that is the same on every run."""
-    return settled(sum_exact(as_exact(number), number), F.sum(number))
+    """Aggregate: a sum of doubles that does not depend on the order of the rows."""
+    return as_double(sum_exact(as_exact(number)))
 
 
-def exceeds(exact: Column, number: Column, limit: int | Decimal) -> Column:
-    """Whether a sum lies above ``limit``."""
-    return F.coalesce(exact > F.lit(limit), number > float(limit))
+def exceeds(exact: Column, limit: int | Decimal) -> Column:
+    """Whether an exact number lies above ``limit``, which has six decimals at most."""
+    return _excess(exact, limit) > _NOISE
 
 
-def falls_below(exact: Column, number: Column, limit: int | Decimal) -> Column:
-    """Whether a sum lies below ``limit``."""
-    return F.coalesce(exact < F.lit(limit), number < float(limit))
+def falls_below(exact: Column, limit: int | Decimal) -> Column:
+    """Whether an exact number lies below ``limit``, which has six decimals at most."""
+    return _excess(exact, limit) < -_NOISE
+
+
+def _exact(*parts: Column) -> Column:
+    return F.struct(*[part.alias(name) for part, name in zip(parts, _PARTS, strict=True)])
+
+
+def _in_millionths(exact: Column) -> Column:
+    return exact["whole"] * _MILLION + exact["millionths"]
+
+
+def _excess(exact: Column, limit: int | Decimal) -> Column:
+    return (_in_millionths(exact) - int(limit * _MILLION)) / _MILLION + exact["rest"]

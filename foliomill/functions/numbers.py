@@ -11,6 +11,7 @@ DEFAULT_QUANTITY = 1000.0
 
 # The characters that are dropped from a weight, such as a percent sign or a currency.
 _NOT_PART_OF_WEIGHT = "[^0-9.-]"
+_BARE_WEIGHT = r"\A[0-9,]*+\z"
 _PLAIN_NUMBER = r"\A\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity))\s*\z"
 _LONG_MANTISSA = r"\.\d{15,}E"
 _INFINITY = float("inf")
@@ -25,7 +26,9 @@ def weight_from_text(text: Column) -> Column:
 
     Null gives the default. Text that holds no number, empty text included, gives null.
     """
-    digits = F.regexp_replace(_swap(text, ",", "."), _NOT_PART_OF_WEIGHT, "")
+    pointed = _swap(text, ",", ".")
+    # Nearly every weight has nothing to drop, and testing for that is far cheaper than rewriting it.
+    digits = F.when(text.rlike(_BARE_WEIGHT), pointed).otherwise(F.regexp_replace(pointed, _NOT_PART_OF_WEIGHT, ""))
     return F.when(text.isNull(), DEFAULT_WEIGHT).otherwise(digits.try_cast("double"))
 
 
@@ -38,6 +41,11 @@ def quantity_from_text(text: Column) -> Column:
     return F.when(text.isNull(), DEFAULT_QUANTITY).otherwise(digits.try_cast("double"))
 
 
+def units_from_text(text: Column) -> Column:
+    """Units held, written with a decimal comma and any decoration: ``1.234,5 un`` is 1234.5. There is no default."""
+    return _swap(F.regexp_replace(text, "[^0-9,-]", ""), ",", ".").try_cast("double")
+
+
 def plain_number(text: Column) -> Column:
     """A number with a decimal point, or an infinity; anything else is null.
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.quality.faults import with_reasons
+from foliomill.quality.faults import Checks
 from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sources.raw_zone import DAY
+from foliomill.sources.tables import fills_all_cores
 
 logger = logging.getLogger(__name__)
 
@@ -26,22 +26,20 @@ class QuarantineReport:
     rejected: DataFrame
 
 
-def quarantine(
-    rows: DataFrame, faults: Mapping[str, Column], clean_dir: str, rejected_dir: str
-) -> QuarantineReport:
+def quarantine(rows: DataFrame, checks: Checks, clean_dir: str, rejected_dir: str) -> QuarantineReport:
     """Write the rows without a fault to ``clean_dir`` and the rest, with their reasons, to ``rejected_dir``.
 
     The days of ``rows`` are replaced in both folders, so a rerun doubles nothing and leaves nothing stale.
     """
-    clean_folder = PartitionedFolder(rows.sparkSession, clean_dir, [DAY])
+    clean_folder = PartitionedFolder(rows.sparkSession, clean_dir, [DAY], gather=not fills_all_cores(rows))
     rejected_folder = PartitionedFolder(rows.sparkSession, rejected_dir, [DAY])
-    judged = with_reasons(rows, faults)
+    judged = checks.with_reasons(rows)
     clean = clean_folder.replace(judged.where(F.col("reasons") == "").drop("reasons"))
     rejected = rejected_folder.replace(judged.where(F.col("reasons") != ""), covering=clean.partitions)
     clean_folder.clear(rejected.partitions - clean.partitions)
 
     stored = rejected_folder.read(judged.schema, rejected.partitions)
     found = dict(stored.select(F.explode(F.split("reasons", ",")).alias("fault")).groupBy("fault").count().collect())
-    counts = {fault: found.get(fault, 0) for fault in faults}
+    counts = {fault: found.get(fault, 0) for fault in checks.faults}
     logger.info("%d clean rows, %d rejected: %s", clean.rows, rejected.rows, counts)
     return QuarantineReport(clean.rows, rejected.rows, counts, stored)

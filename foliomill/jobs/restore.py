@@ -7,10 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliomill.functions.columns import named
 from foliomill.functions.times import wall_time
-from foliomill.operators.groups import attach
+from foliomill.operators.groups import attach, broadcast_if_small
 from foliomill.sinks.partitioned import PartitionedFolder
-from foliomill.sources.raw_zone import DAY
+from foliomill.sources.raw_zone import DAY, FETCHED_AT
+from foliomill.sources.tables import fills_all_cores
 
 
 def zone_as_of(versioned: DataFrame, moment: datetime) -> DataFrame:
@@ -19,18 +21,24 @@ def zone_as_of(versioned: DataFrame, moment: datetime) -> DataFrame:
     ``is_stale`` marks files in which an older fetch had overwritten a newer one by arriving after it.
     """
     existing = versioned.where(F.col("arrived_at") <= wall_time(moment))
-    writes = existing.groupBy("source_key", "arrived_at").agg(F.max("data_processamento").alias("fetched_at"))
+    arrival, fetch = F.col("arrived_at"), F.col(FETCHED_AT)
+    writes = existing.groupBy("source_key", arrival).agg(F.min(fetch).alias("oldest"), F.max(fetch).alias("newest"))
     files = writes.groupBy("source_key").agg(
-        F.max("arrived_at").alias("arrived_at"),
-        F.max_by("fetched_at", "arrived_at").alias("data_processamento"),
-        (F.max("fetched_at") > F.max_by("fetched_at", "arrived_at")).alias("is_stale"),
+        ((F.count("*") > 1) | (F.min("oldest") < F.max("newest"))).alias("was_overwritten"),
+        F.max(arrival).alias("last_arrival"),
+        F.max_by("newest", arrival).alias("last_fetch"),
+        (F.max("newest") > F.max_by("newest", arrival)).alias("is_stale"),
     )
-    return attach(existing, files, ["source_key", "arrived_at", "data_processamento"])
+    # Most files were written once and need no looking up.
+    overwritten = broadcast_if_small(files.where("was_overwritten"))
+    is_last_write = (arrival == F.col("last_arrival")) & (fetch == F.col("last_fetch"))
+    kept = attach(existing, overwritten, ["source_key"], "left").where(F.isnull("was_overwritten") | is_last_write)
+    return kept.select(*map(named, versioned.columns), F.nvl("is_stale", F.lit(False)).alias("is_stale"))
 
 
 def restore_zone(versioned: DataFrame, moment: datetime, target_dir: str) -> DataFrame:
     """Write :func:`zone_as_of` to day folders under ``target_dir``, which must hold none, and read it back."""
-    target = PartitionedFolder(versioned.sparkSession, target_dir, [DAY])
+    target = PartitionedFolder(versioned.sparkSession, target_dir, [DAY], gather=not fills_all_cores(versioned))
     if target.partitions():
         raise FileExistsError(f"{target_dir} already holds day folders")
     restored = zone_as_of(versioned, moment)

@@ -10,15 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliomill.analytics.portfolios import PORTFOLIO, VERSION
+from foliomill.analytics.portfolios import PORTFOLIO, VERSION, per_index
 from foliomill.functions.numbers import finite, weight_from_text
 from foliomill.learning.outcome import Learned, reported
 from foliomill.operators.groups import attach
+from foliomill.operators.skew import Groups
+from foliomill.sources.raw_zone import DAY, FETCHED_AT
 from foliomill.workspace import checkpointed
 
 MIN_FILES = 10
 THRESHOLD = 5.0
 
+_LOOK_BACK = (1, 2)
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 
@@ -65,30 +68,41 @@ def file_signals(raw: DataFrame) -> DataFrame:
     Turnover is the weight that differs from the closer of the index's two previous portfolios. Looking at two
     keeps a sound file from being blamed for the damaged one before it.
     """
+    return per_index(raw, _file_signals)
+
+
+def _file_signals(raw: DataFrame, groups: Groups) -> DataFrame:
+    def earlier(value: str, steps: int, *keys: str) -> Column:
+        """A value in the last fetch of the portfolio ``steps`` before this one."""
+        that_day = Window.partitionBy(*keys).orderBy("position").rangeBetween(-steps, -steps)
+        return F.max(F.when(F.col("is_latest"), F.col(value))).over(that_day)
+
     weight = F.greatest(finite(weight_from_text(F.col("part"))), F.lit(0.0))
-    codes = checkpointed(raw.groupBy(*VERSION, "cod").agg(F.count("*").alias("rows"), F.sum(weight).alias("weight")))
-    files = codes.groupBy(*VERSION).agg(
-        F.sum("rows").alias("row_count"), F.sum("weight").alias("weight_total"), F.max("weight").alias("top_weight")
+    codes = raw.groupBy(*VERSION, "cod").agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
+    codes = groups.with_aggregates(codes, PORTFOLIO, {"last_fetch": F.max(FETCHED_AT)})
+    codes = groups.with_calendar(codes, ["index_code"], DAY)
+    codes = codes.withColumn("is_latest", F.col(FETCHED_AT) == F.col("last_fetch"))
+
+    kept = {
+        f"kept_{steps}": F.least("weight", F.nvl(earlier("weight", steps, "index_code", "cod"), F.lit(0.0)))
+        for steps in _LOOK_BACK
+    }
+    files = (
+        codes.withColumns(kept)
+        .groupBy(*VERSION, "position", "is_latest")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("weight").alias("weight_total"),
+            F.max("weight").alias("top_weight"),
+            *[F.sum(name).alias(name) for name in kept],
+        )
     )
-    in_time = Window.partitionBy("index_code").orderBy("data_particao")
-    portfolios = files.groupBy(*PORTFOLIO).agg(
-        F.max("data_processamento").alias("data_processamento"),
-        F.max_by("weight_total", "data_processamento").alias("base_total"),
-    )
-    later_days = F.array(*[F.lead("data_particao", step).over(in_time) for step in (1, 2)])
-    bases = portfolios.withColumn("later_days", later_days)
-    for_later_day = F.posexplode("later_days").alias("step", "data_particao")
-
-    base_weights = attach(codes, bases, VERSION).select("index_code", for_later_day, "cod", F.col("weight").alias("base"))
-    overlaps = (
-        codes.join(base_weights, [*PORTFOLIO, "cod"])
-        .groupBy(*VERSION, "step")
-        .agg(F.sum(F.least("weight", "base")).alias("overlap"))
-    )
-    comparisons = files.join(bases.select("index_code", for_later_day, "base_total"), PORTFOLIO, "left")
-    turnover = (F.col("weight_total") + F.col("base_total")) / 2 - F.coalesce("overlap", F.lit(0.0))
-    compared = comparisons.join(overlaps, [*VERSION, "step"], "left")
-    return compared.groupBy(*files.columns).agg(F.round(F.min(turnover), 9).alias("turnover"))
+    turnovers = [
+        (F.col("weight_total") + earlier("weight_total", steps, "index_code")) / 2 - F.col(f"kept_{steps}")
+        for steps in _LOOK_BACK
+    ]
+    turnover = F.round(F.least(*turnovers), 9).alias("turnover")
+    return files.select(*VERSION, "row_count", "weight_total", "top_weight", turnover)
 
 
 def _profiles(files: DataFrame) -> DataFrame:

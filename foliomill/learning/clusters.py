@@ -82,6 +82,8 @@ def security_profiles(quotes: DataFrame) -> DataFrame:
 def _fit(profiles: DataFrame, clusters: int, seed: int) -> Clustering:
     means, deviations = profiles.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
     scaling = Clustering(means, [1 / value if value > ROUNDING_NOISE else 0.0 for value in deviations], [])
+    if not any(scaling.scales):
+        return replace(scaling, centres=[[0.0] * len(FEATURES)])
     points = profiles.select(array_to_vector(F.array(*scaling.point())).alias("features"))
     centres = KMeans(k=clusters, seed=seed, tol=0.01).fit(points).clusterCenters()
     return _use_all_clusters(profiles, replace(scaling, centres=sorted(c.tolist() for c in centres)), clusters)

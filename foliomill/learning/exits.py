@@ -58,7 +58,7 @@ def _score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
 def _month_end_members(raw: DataFrame) -> DataFrame:
     last_files = newest_rows(raw.select("*", month_start("data_particao")), "month_start")
     weight = F.when(is_finite_positive(F.col("weight")), F.col("weight")).alias("weight")
-    return one_per_code(last_files, INDEX_MONTH).select(*INDEX_MONTH, "cod", weight)
+    return one_per_code(last_files.dropna(subset=["cod"]), INDEX_MONTH).select(*INDEX_MONTH, "cod", weight)
 
 
 def _with_fate(month_ends: DataFrame, raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.times import HOUR, slot_number
-from foliomill.operators.groups import attach
+from foliomill.operators.groups import attach, broadcast_if_small
 from foliomill.operators.ordered import running_minima, with_neighbours
 from foliomill.workspace import checkpointed
 
@@ -57,4 +57,4 @@ def _sweep(rows: DataFrame, row_time: str, events: DataFrame, event_time: str) -
     )
     is_row = F.col("_event").isNull()
     swept = running_minima(points, [], [F.desc(row_time), is_row.asc()], {"_next": F.col("_event")})
-    return attach(rows, swept.where(is_row).select(row_time, "_next.*"), [row_time], "left")
+    return attach(rows, broadcast_if_small(swept.where(is_row).select(row_time, "_next.*")), [row_time], "left")

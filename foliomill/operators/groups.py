@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from foliomill.functions.columns import named
+from foliomill.workspace import checkpointed
+
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +26,18 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a flat table now, and mark it for broadcasting if its measured size allows.
+
+    Adaptive execution makes the same choice, but only after it has shuffled the other side of the join.
+    """
+    texts = [F.nvl(F.octet_length(named(name)), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 2)))
+    size = Observation()
+    stored = checkpointed(rows.observe(size, F.sum(row_bytes).alias("bytes")))
+    return F.broadcast(stored) if (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else stored
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key: the one that sorts last by ``columns``, with nulls sorting first."""
     return rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_best")).select(*keys, "_best.*")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foliomill.functions import times
 from foliomill.functions.columns import named
 from foliomill.operators.drift import align, merge_schemas, union_drifting
-from foliomill.operators.roles import ColumnRoles, discover_roles
+from foliomill.operators.roles import LANDING_STAMPS, ColumnRoles, discover_roles
 from foliomill.operators.summary import (
     CLASSES,
     MEASURES,
@@ -76,21 +76,33 @@ def refine(
         tables = [table.withColumn(NO_KEY_NAME, F.lit(NO_KEY_VALUE)) for table in tables]
         roles = replace(roles, keys=(NO_KEY_NAME,))
 
-    keys = [RUN_TIME, *roles.keys]
+    keys = [roles.partition, RUN_TIME, *roles.keys[1:]]
     keep = [_as_instant(run_time).alias(RUN_TIME), *map(named, roles.keys), *map(named, carry)]
     if SEGMENT not in keys:
         segment = F.col("segment").cast("string") if "segment" in schema.names else F.lit(NO_SEGMENT)
         keep.append(segment.alias(SEGMENT))
     rows = union_drifting([row_summaries(table, roles, keep, numbers_as_text) for table in tables])
 
-    # An aggregate over text would make Spark sort every raw row. With the segment as one more key the pass
-    # over the raw rows is a hash aggregate, and a segment is picked from what little remains.
-    summary = fold(rows, list(dict.fromkeys([*keys, SEGMENT])), _greatest(carry))
-    if "segment" in schema.names and not {"segment", SEGMENT} & set(keys):
+    # Picking a segment is an aggregate over text, for which Spark sorts its input. One run leaves few groups, so
+    # it pays to hash the raw rows down first, with the segment as one more key. Many runs leave too many.
+    needs_picking = "segment" in schema.names and not {"segment", SEGMENT} & set(keys)
+    summary = rows
+    if not (needs_picking and isinstance(run_time, Column)):
+        summary = fold(summary, list(dict.fromkeys([*keys, SEGMENT])), _greatest(carry))
+    if needs_picking:
         summary = fold(summary, keys, _greatest(carry))
     return _present(summary, roles, [*carry, *(FOLD_STATE if foldable else ())])
 
 
+def refine_input(raw: DataFrame) -> DataFrame:
+    """Just the columns on which the result of :func:`refine` depends, for a reader that Spark cannot prune."""
+    names = [name for name in raw.columns if name not in LANDING_STAMPS]
+    roles = discover_roles(names)
+    # The first two columns can take a role by their position, so they keep it.
+    needed = {*names[:2], *roles.keys, roles.weight, roles.quantity, "segment"}
+    return raw.select([named(name) for name in names if name in needed])
+
+
 def refine_days(raw: DataFrame, *, carry: Sequence[str] = (), foldable: bool = False) -> DataFrame:
     """Refine each day folder's rows as a run at the end of that day."""
     return refine(raw, times.end_of_day(F.col("data_particao")), carry=carry, foldable=foldable)
@@ -106,10 +118,11 @@ def fold_days(refined: DataFrame) -> DataFrame:
         raise ValueError(f"refined rows cannot be folded without {', '.join(missing)}")
     derived = _derived_columns()
     constants = [name for _, name, _ in DESCRIPTIONS if name in refined.columns]
-    keys = list(dict.fromkeys([PARTITION_DATE, PARTITION_ASSET, *asset_keys(refined), *constants]))
+    keys = list(dict.fromkeys([PARTITION_ASSET, PARTITION_DATE, *asset_keys(refined), *constants]))
     known = {*keys, *MEASURES, SEGMENT, *FOLD_STATE, *derived}
     carried = _greatest([name for name in refined.columns if name not in known])
-    folded = fold(refined, keys, [F.sum(GENERATIONS).alias(GENERATIONS), *carried])
+    generations = F.coalesce(GENERATIONS, F.raise_error("the table holds rows that were not refined as foldable"))
+    folded = fold(refined, keys, [F.sum(generations).alias(GENERATIONS), *carried])
     return folded.withColumns(derived).select(*map(named, refined.columns))
 
 

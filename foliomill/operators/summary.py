@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, NumericType
 from foliomill.functions import numbers
 from foliomill.functions.classes import QUANTITY_CLASSES, WEIGHT_CLASSES, Scale
 from foliomill.functions.columns import named
-from foliomill.functions.exact import as_exact, settled, sum_exact
+from foliomill.functions.exact import as_double, as_exact, sum_exact
 from foliomill.operators.roles import ColumnRoles
 
 ROW_COUNT = "quantidade_registros"
@@ -30,7 +30,7 @@ NO_SEGMENT = "N/A"
 class Measure:
     """A summed value: how it is read, and the columns that describe it.
 
-    ``exact`` (the decimal sum) and ``values`` (the count of readable values) let summaries be folded again.
+    ``exact`` (the unrounded sum) and ``values`` (the count of readable values) let summaries be folded again.
     """
 
     from_text: Callable[[Column], Column]
@@ -55,20 +55,16 @@ class Measure:
 
     def aggregates(self) -> list[Column]:
         """The aggregates that merge summaries of this measure."""
-        return [
-            F.sum(self.total).alias(self.total),
-            sum_exact(F.col(self.exact), F.col(self.total)).alias(self.exact),
-            F.sum(self.values).alias(self.values),
-        ]
+        return [sum_exact(F.col(self.exact)).alias(self.exact), F.sum(self.values).alias(self.values)]
 
     def results(self) -> dict[str, Column]:
         """The total, mean and class of a folded summary."""
-        exact, number = F.col(self.exact), F.col(self.total)
-        total = settled(exact, number)
+        exact = F.col(self.exact)
+        total = as_double(exact)
         return {
             self.total: total,
             self.mean: F.try_divide(total, F.col(self.values)),
-            self.label: self.scale.label(number, exact),
+            self.label: self.scale.label_exact(exact),
         }
 
 

@@ -17,7 +17,7 @@ from foliomill.quality.files import daily_stock
 from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sources.payloads import PORTFOLIO_FEED, QUOTE_FEED, Feed
 from foliomill.sources.raw_zone import DAY
-from foliomill.sources.tables import read_table, tables_pattern
+from foliomill.sources.tables import fills_all_cores, read_table, tables_pattern
 from foliomill.workspace import new_folder
 
 _MEMBER_COLUMNS = [field.lower() for field in PORTFOLIO_FEED.fields]
@@ -60,7 +60,7 @@ def payloads_to_refined_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw rows in day folders and take stock of each day of that tree."""
     raw = read_table(spark, data_dir, "raw_portfolio")
-    tree = PartitionedFolder(spark, new_folder(spark, "raw_zone"), [DAY])
+    tree = PartitionedFolder(spark, new_folder(spark, "raw_zone"), [DAY], gather=not fills_all_cores(raw))
     tree.append(raw)
     return daily_stock(tree.read(raw.schema))
 

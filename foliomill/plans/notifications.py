@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomill.quality.deliveries import daily_filter_counts, file_status, reconcile
+from foliomill.quality.deliveries import backlog_at_runs, daily_filter_counts, file_status, reconcile
 from foliomill.sources.notifications import dispatch, records
 from foliomill.sources.tables import read_table
 
@@ -33,3 +33,8 @@ def reconcile_notifications(spark: SparkSession, data_dir: str, bucket: str = "e
 def bookmark_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which run took each arrived file, how long the file waited, and how many runs failed meanwhile."""
     return file_status(read_table(spark, data_dir, "raw_portfolio"), read_table(spark, data_dir, "etl_runs"))
+
+
+def run_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files and rows each logged run found waiting, and since when."""
+    return backlog_at_runs(read_table(spark, data_dir, "raw_portfolio"), read_table(spark, data_dir, "etl_runs"))

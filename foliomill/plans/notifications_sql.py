@@ -51,3 +51,16 @@ FILE_STATUS = """
             WHERE run_state IN ('FAILED', 'TIMEOUT') AND started_at >= arrived_at
               AND (succeeded_at IS NULL OR started_at < succeeded_at)) AS failed_runs
     FROM files ASOF LEFT JOIN successes ON arrived_at <= succeeded_at"""
+
+BACKLOG_AT_RUNS = """
+    WITH files AS (SELECT arrived_at, count(*) AS row_count FROM raw_portfolio GROUP BY source_key, arrived_at),
+         runs AS (SELECT *, coalesce(max(started_at) OVER earlier, '-infinity') AS last_start,
+                         coalesce(max(started_at) FILTER (run_state = 'SUCCEEDED') OVER earlier, '-infinity')
+                             AS last_success
+                  FROM etl_runs WINDOW earlier AS (ORDER BY started_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP))
+    SELECT run_id, started_at, run_state, count(*) FILTER (arrived_at > last_start) AS new_files,
+           CAST(coalesce(sum(row_count) FILTER (arrived_at > last_start), 0) AS BIGINT) AS new_rows,
+           count(arrived_at) AS waiting_files, CAST(coalesce(sum(row_count), 0) AS BIGINT) AS waiting_rows,
+           (epoch_us(started_at) - epoch_us(min(arrived_at))) // 1000000 AS longest_wait_seconds
+    FROM runs LEFT JOIN files ON arrived_at > last_success AND arrived_at <= started_at
+    GROUP BY run_id, started_at, run_state"""

@@ -55,3 +55,13 @@ def index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's monthly return, split by sector."""
     return valuation.sector_contributions(read_table(spark, data_dir, "raw_portfolio"), _quotes(spark, data_dir))
+
+
+def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each portfolio has a close of its day, an older one or none, to judge its valuation by."""
+    return valuation.quote_coverage(read_table(spark, data_dir, "raw_portfolio"), _quotes(spark, data_dir))
+
+
+def fund_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fund's positions are worth each day."""
+    return valuation.fund_values(read_table(spark, data_dir, "raw_positions"), _quotes(spark, data_dir))

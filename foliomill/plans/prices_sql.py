@@ -99,3 +99,26 @@ SECTOR_CONTRIBUTIONS = f"""
     FROM (SELECT *, weight / sum(weight) OVER (PARTITION BY index_code, data_particao) AS share
           FROM ({_PRICED_MEMBERS}))
     GROUP BY ALL"""
+
+QUOTE_COVERAGE = f"""
+    SELECT index_code, data_particao, count(*) FILTER (age = 0) AS fresh_members,
+           count(*) FILTER (age > 0) AS stale_members, count(*) FILTER (age IS NULL) AS unpriced_members,
+           coalesce(sum(weight) FILTER (age = 0), 0) AS fresh_weight,
+           coalesce(sum(weight) FILTER (age > 0), 0) AS stale_weight,
+           coalesce(sum(weight) FILTER (age IS NULL), 0) AS unpriced_weight,
+           CAST(max(age) AS INT) AS oldest_close_days
+    FROM (SELECT m.*, m.data_particao - c.data_particao AS age
+          FROM ({MEMBERS}) m ASOF LEFT JOIN ({_CLOSES}) c ON m.cod = c.cod AND m.data_particao >= c.data_particao)
+    GROUP BY ALL"""
+
+FUND_VALUES = f"""
+    WITH latest AS (SELECT * FROM raw_positions
+                    QUALIFY data_processamento = max(data_processamento) OVER (PARTITION BY fundo, data_particao)),
+         held AS (SELECT fundo, data_particao, papel,
+                         max(TRY_CAST(replace(regexp_replace(qtd_part, '[^0-9,-]', '', 'g'), ',', '.') AS DOUBLE))
+                             AS units
+                  FROM latest GROUP BY ALL)
+    SELECT fundo, h.data_particao, count(papel) AS position_count, count(units * close_price) AS valued_positions,
+           sum(units * close_price) AS market_value
+    FROM held h ASOF LEFT JOIN ({_CLOSES}) c ON papel = cod AND h.data_particao >= c.data_particao
+    GROUP BY ALL"""

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.analytics.portfolios import VERSION
 from foliomill.jobs.quarantine import quarantine
 from foliomill.quality import fetches, files, parsing
-from foliomill.quality.faults import portfolio_faults, quote_faults
+from foliomill.quality.faults import Checks, portfolio_checks, quote_checks
 from foliomill.sources.payloads import FEEDS
 from foliomill.sources.tables import read_table
 from foliomill.workspace import new_folder
@@ -21,9 +21,9 @@ def _payloads_by_feed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
     return {name: read_table(spark, data_dir, f"{name}_payloads") for name in FEEDS}
 
 
-def _rejected(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+def _rejected(rows: DataFrame, checks: Checks) -> DataFrame:
     folder = new_folder(rows.sparkSession, "quarantine")
-    return quarantine(rows, faults, f"{folder}/clean", f"{folder}/rejected").rejected
+    return quarantine(rows, checks, f"{folder}/clean", f"{folder}/rejected").rejected
 
 
 def parse_portfolio_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,13 @@ def discover_column_roles(spark: SparkSession, data_dir: str, tables: Sequence[s
 
 def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the portfolio rows into clean and rejected ones, and return the rejected with their reasons."""
-    rejected = _rejected(read_table(spark, data_dir, "raw_portfolio"), portfolio_faults())
+    rejected = _rejected(read_table(spark, data_dir, "raw_portfolio"), portfolio_checks())
     return rejected.select("source_key", "data_processamento", "cod", "part", "theoricalqty", "reasons")
 
 
 def validate_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the price bars into sound and rejected ones, and return the rejected with their reasons."""
-    rejected = _rejected(read_table(spark, data_dir, "raw_quotes"), quote_faults())
+    rejected = _rejected(read_table(spark, data_dir, "raw_quotes"), quote_checks())
     values = ["prcabert", "prcfchmt", "prcmax", "prcmin", "voltot"]
     return rejected.select("cod", "data_particao", "data_processamento", *values, "reasons")
 

@@ -16,8 +16,9 @@ def quantity_of(text: str) -> str:
 
 
 def exact_sum(number: str) -> str:
-    """The decimal sum of doubles, each taken as its shortest text."""
-    return f"sum(CAST(CAST({number} AS VARCHAR) AS DECIMAL(38, 18)))"
+    """The decimal sum of doubles, each taken as its shortest text. An infinity counts as a huge number."""
+    bounded = f"CASE WHEN {number} > 1e17 THEN 1e17 WHEN {number} < -1e17 THEN -1e17 ELSE {number} END"
+    return f"sum(CAST(CAST({bounded} AS VARCHAR) AS DECIMAL(38, 18)))"
 
 
 def weight_class(number: str) -> str:

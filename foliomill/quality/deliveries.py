@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.functions.object_keys import with_equals_signs
@@ -11,6 +11,7 @@ from foliomill.operators.as_of import attach_next_event
 from foliomill.operators.groups import attach
 from foliomill.operators.ordered import running_sums
 from foliomill.sources.notifications import filter_verdict, records, triggers
+from foliomill.workspace import checkpointed
 
 
 def daily_filter_counts(notifications: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def reconcile(raw: DataFrame, notifications: DataFrame, bucket: str) -> DataFram
 
 def file_status(raw: DataFrame, run_log: DataFrame) -> DataFrame:
     """For each arrival of a file, the successful run that took it, the wait, and the failed runs in between."""
-    files = raw.groupBy("source_key", "arrived_at").agg(F.count("*").alias("row_count"))
+    files = _arrivals(raw)
     return attach_next_event(files, "arrived_at", _outlook(run_log), "started_at").select(
         *files.columns,
         "run_id",
@@ -60,6 +61,34 @@ def file_status(raw: DataFrame, run_log: DataFrame) -> DataFrame:
     )
 
 
+def backlog_at_runs(raw: DataFrame, run_log: DataFrame) -> DataFrame:
+    """What each logged run found: the files new since the start before it, and all that were waiting.
+
+    The new rows of a failed run are those that would be lost if progress were recorded after failures too.
+    """
+    starts = checkpointed(_outlook(run_log).select("started_at", "succeeded_at"))
+    new = (
+        attach_next_event(_arrivals(raw), "arrived_at", starts, "started_at")
+        .groupBy("started_at")
+        .agg(F.count("*").alias("new_files"), F.sum("row_count").alias("new_rows"), F.min("arrived_at").alias("first"))
+    )
+    since_success = Window.partitionBy("succeeded_at").orderBy("started_at")
+    backlog = attach(starts, new, ["started_at"], "left").fillna(0)
+    waiting = backlog.select(
+        "started_at",
+        "new_files",
+        "new_rows",
+        F.sum("new_files").over(since_success).alias("waiting_files"),
+        F.sum("new_rows").over(since_success).alias("waiting_rows"),
+        whole_seconds_between(F.min("first").over(since_success), F.col("started_at")).alias("longest_wait_seconds"),
+    )
+    return attach(run_log.select("run_id", "started_at", "run_state"), waiting, ["started_at"])
+
+
+def _arrivals(raw: DataFrame) -> DataFrame:
+    return raw.groupBy("source_key", "arrived_at").agg(F.count("*").alias("row_count"))
+
+
 def _outlook(run_log: DataFrame) -> DataFrame:
     """For each time at which runs started: the next success from then on, and the failures before it.
 

@@ -3,20 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.functions.columns import is_blank, unpack
+from foliomill.functions.columns import is_blank, named, unpack
 from foliomill.functions.numbers import finite, quantity_from_text, weight_from_text
 
 
-def portfolio_faults() -> dict[str, Column]:
+@dataclass(frozen=True)
+class Checks:
+    """Named ``faults``, in the order they are reported, and the ``readings`` of a row that several of them test."""
+
+    readings: Mapping[str, Column]
+    faults: Mapping[str, Column]
+
+    def with_reasons(self, rows: DataFrame) -> DataFrame:
+        """Add ``reasons``: the names of a row's faults, joined by commas; empty for a clean row."""
+        reasons = F.concat_ws(",", *[F.when(applies, name) for name, applies in self.faults.items()])
+        read = rows.withColumns(dict(self.readings))
+        return read.select(*map(named, rows.columns), unpack(F.struct(reasons.alias("reasons"))))
+
+
+def portfolio_checks() -> Checks:
     """The values of a portfolio row that refining would silently default, skip or accept."""
-    weight, quantity = weight_from_text(F.col("part")), quantity_from_text(F.col("theoricalqty"))
-    return {
+    readings = {"_weight": weight_from_text(F.col("part")), "_quantity": quantity_from_text(F.col("theoricalqty"))}
+    weight, quantity = map(F.col, readings)
+    faults = {
         "missing_code": is_blank(F.col("cod")),
         "missing_weight": F.col("part").isNull(),
         "unreadable_weight": weight.isNull(),
@@ -25,24 +41,19 @@ def portfolio_faults() -> dict[str, Column]:
         "unreadable_quantity": quantity.isNull(),
         "negative_quantity": quantity < 0,
     }
+    return Checks(readings, faults)
 
 
-def quote_faults() -> dict[str, Column]:
+def quote_checks() -> Checks:
     """The ways in which a price bar is incomplete or contradicts itself. NaN and infinities count as missing."""
-    prices = [finite(F.col(name)) for name in ("prcabert", "prcfchmt", "prcmax", "prcmin")]
-    opening, closing, high, low = prices
-    volume = finite(F.col("voltot"))
-    return {
+    readings = {f"_{name}": finite(F.col(name)) for name in ("prcabert", "prcfchmt", "prcmax", "prcmin", "voltot")}
+    opening, closing, high, low, volume = map(F.col, readings)
+    faults = {
         "missing_code": is_blank(F.col("cod")),
-        "missing_value": reduce(or_, [value.isNull() for value in (*prices, volume)]),
-        "nonpositive_price": F.least(*prices) <= 0,
+        "missing_value": reduce(or_, map(F.isnull, readings)),
+        "nonpositive_price": F.least(opening, closing, high, low) <= 0,
         "negative_volume": volume < 0,
         "high_below_low": high < low,
         "outside_range": (F.greatest(opening, closing) > high) | (F.least(opening, closing) < low),
     }
-
-
-def with_reasons(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    """Add ``reasons``: the names of a row's faults in order, joined by commas; empty for a clean row."""
-    reasons = F.concat_ws(",", *[F.when(applies, name) for name, applies in faults.items()])
-    return rows.select("*", unpack(F.struct(reasons.alias("reasons"))))
+    return Checks(readings, faults)

@@ -7,10 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliomill.analytics.portfolios import PORTFOLIO, VERSION
-from foliomill.functions.exact import as_exact, exceeds, falls_below, settled, sum_exact
-from foliomill.operators.groups import attach
+from foliomill.analytics.portfolios import PORTFOLIO, VERSION, per_index
+from foliomill.functions.exact import as_double, as_exact, exceeds, falls_below, sum_exact
+from foliomill.operators.groups import attach, broadcast_if_small
 from foliomill.operators.ordered import with_neighbours
+from foliomill.operators.skew import Groups
 from foliomill.quality.parsing import with_numbers
 from foliomill.sources.raw_zone import DAY
 
@@ -39,36 +40,34 @@ def daily_stock(raw: DataFrame) -> DataFrame:
 
 def weight_totals(raw: DataFrame, tolerance: Decimal = Decimal("0.1")) -> DataFrame:
     """For each file version, whether its weights sum to 100 and how many codes it lists more than once."""
-    weight, exact = F.col("weight"), F.col("exact")
-    codes = (
-        with_numbers(raw)
-        .groupBy(*VERSION, "cod")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(weight).alias("weight"),
-            sum_exact(as_exact(weight), weight).alias("exact"),
+    total = F.col("total")
+
+    def versions(rows: DataFrame, groups: Groups) -> DataFrame:
+        codes = (
+            with_numbers(rows)
+            .groupBy(*VERSION, "cod")
+            .agg(F.count("*").alias("rows"), sum_exact(as_exact(F.col("weight"))).alias("total"))
         )
-    )
-    versions = codes.groupBy(*VERSION).agg(
-        F.sum("rows").alias("row_count"),
-        F.count_if(F.isnotnull("cod") & (F.col("rows") > 1)).alias("repeated_codes"),
-        F.sum(weight).alias("weight"),
-        sum_exact(exact, weight).alias("exact"),
-    )
+        files = codes.groupBy(*VERSION).agg(
+            F.sum("rows").alias("row_count"),
+            F.count_if(F.isnotnull("cod") & (F.col("rows") > 1)).alias("repeated_codes"),
+            sum_exact(total).alias("total"),
+        )
+        return groups.with_aggregates(files, PORTFOLIO, {"last_fetch": F.max("data_processamento")})
+
     verdict = (
-        F.when(weight.isNull(), "unreadable")
-        .when(falls_below(exact, weight, 100 - tolerance), "under")
-        .when(exceeds(exact, weight, 100 + tolerance), "over")
+        F.when(as_double(total).isNull(), "unreadable")
+        .when(falls_below(total, 100 - tolerance), "under")
+        .when(exceeds(total, 100 + tolerance), "over")
         .otherwise("ok")
     )
-    latest = F.max("data_processamento").over(Window.partitionBy(*PORTFOLIO))
-    return versions.select(
+    return per_index(raw, versions).select(
         *VERSION,
         "row_count",
         "repeated_codes",
-        settled(exact, weight).alias("weight_total"),
+        as_double(total).alias("weight_total"),
         verdict.alias("verdict"),
-        (F.col("data_processamento") == latest).alias("is_latest"),
+        (F.col("data_processamento") == F.col("last_fetch")).alias("is_latest"),
     )
 
 
@@ -102,7 +101,7 @@ def version_differences(raw: DataFrame) -> DataFrame:
         }
     ).dropna(how="all", subset=["before_for", "after_for"])
 
-    rows = with_numbers(attach(raw.dropna(subset=["cod"]), compared, VERSION))
+    rows = with_numbers(attach(raw.dropna(subset=["cod"]), broadcast_if_small(compared), VERSION))
     sides = F.posexplode(F.array("before_for", "after_for")).alias("side", "data_processamento")
     is_before, is_after = F.col("side") == 0, F.col("side") == 1
     pairs = (

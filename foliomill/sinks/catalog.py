@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from foliomill.functions.columns import quoted
+from foliomill.session import using_settings
 
 # The table properties by which catalogue tools recognise a folder of snappy Parquet files.
 TABLE_PROPERTIES = {"classification": "parquet", "compressionType": "snappy", "typeOfData": "file"}
@@ -46,7 +47,9 @@ def publish_table(
         f"PARTITIONED BY ({', '.join(map(quoted, partition_by))}) LOCATION {_literal(path)} "
         f"COMMENT {_literal(description)} TBLPROPERTIES ({', '.join(properties)})"
     )
-    spark.catalog.recoverPartitions(table)
+    # The file sizes that Spark would gather here, by listing every partition again, are of use only to Hive.
+    with using_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
+        spark.catalog.recoverPartitions(table)
 
 
 def _literal(text: str) -> str:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomill.session import using_settings
+from foliomill.session import batched_listing, using_settings
+from foliomill.sources.tables import no_rows
 from foliomill.storage import Location
 from foliomill.workspace import checkpointed, unique_name
 
@@ -18,12 +19,21 @@ PartitionValue = date | int
 
 # Spark's reader passes over names that start with an underscore.
 _STAGING = "_rewrites"
+_COVERING = "_COVERING"
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
 # A small write spends its time creating folders, so it is spread over all cores however few bytes it has.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Parquet checksums its own pages, so on a local disk Hadoop need not put a checksum file beside every file.
+_WRITE_OPTIONS = {
+    "compression": "snappy",
+    "partitionOverwriteMode": "dynamic",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -41,16 +51,24 @@ def partition_values(rows: DataFrame, column: str) -> list[PartitionValue]:
 class PartitionedFolder:
     """Snappy Parquet in ``column=value`` folders, with one writer at a time.
 
-    The first partition column is a date or a small integer, and is the unit in which rows are replaced.
+    The first partition column is a date or a small integer, and is the unit in which rows are replaced. A write
+    gathers each partition's rows into few files. Turn ``gather`` off for large copies of the raw zone: every
+    input split holds only a few days already, so shuffling them all would gain nothing.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+        gather: bool = True,
     ) -> None:
         self.spark = spark
         self.location = Location(spark, path)
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.gather = gather
         self.column = self.partition_by[0]
 
     def partitions(self) -> list[str]:
@@ -62,12 +80,12 @@ class PartitionedFolder:
         """The stored rows, if any. Folders outside ``only`` are not even listed."""
         folders = self._folders(only)
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema or []]
-            return self.spark.range(0).select(nulls).limit(0)
+            return no_rows(self.spark, schema or StructType())
         reader = self.spark.read.option("basePath", self.location.path)
-        if schema is None:
-            return reader.option("mergeSchema", True).parquet(*folders)
-        return reader.schema(schema).parquet(*folders).to(schema.toNullable())
+        with batched_listing(self.spark):
+            if schema is None:
+                return reader.option("mergeSchema", True).parquet(*folders)
+            return reader.schema(schema).parquet(*folders).to(schema.toNullable())
 
     def append(self, rows: DataFrame) -> Written:
         """Add ``rows`` and leave every stored file."""
@@ -75,12 +93,11 @@ class PartitionedFolder:
 
     def replace(self, rows: DataFrame, covering: Collection[PartitionValue] = ()) -> Written:
         """Replace the partitions that ``rows`` fall in. Those in ``covering`` are replaced even by nothing."""
-        if len(self.partition_by) > 1:
-            raise ValueError(f"only a folder partitioned by {self.column} alone can be replaced by it")
+        self._require_one_level()
         self.finish_rewrites()
         return self._replace(rows, covering)
 
-    def clear(self, values: Collection[PartitionValue]) -> None:
+    def clear(self, values: Collection[PartitionValue | str]) -> None:
         """Replace these partitions, where they exist, by a file without rows."""
         for folder in self._folders(values):
             self.spark.read.parquet(folder).limit(0).write.mode("overwrite").parquet(folder)
@@ -91,10 +108,12 @@ class PartitionedFolder:
         Spark deletes a partition before it moves the new files in, and a stop in between would lose rows that
         exist nowhere else. They are therefore staged first, and :meth:`finish_rewrites` can repeat the swap.
         """
+        self._require_one_level()
         stage = self.location / _STAGING / unique_name("rows")
-        rows.write.parquet(f"{stage.path}/rows")
+        rows.write.options(**_WRITE_OPTIONS).parquet(f"{stage.path}/rows")
+        (stage / _COVERING).write_text("\n".join(map(str, covering)))
         (stage / _STAGED).write_text()
-        written = self._apply(stage, covering)
+        written = self._apply(stage)
         (stage / _STAGED).discard()
         stage.discard()
         return written
@@ -104,7 +123,7 @@ class PartitionedFolder:
         for name in (self.location / _STAGING).child_names():
             stage = self.location / _STAGING / name
             if (stage / _STAGED).exists() and not (stage / _APPLIED).exists():
-                self._apply(stage, ())
+                self._apply(stage)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Written:
         """Replace the partitions that ``changes`` touch by ``combine(stored rows, changes)``."""
@@ -117,29 +136,44 @@ class PartitionedFolder:
             return Written(0, frozenset())
         return self.rewrite(combine(self.read(changes.schema, touched), changes), touched)
 
-    def _folders(self, values: Collection[PartitionValue] | None) -> list[str]:
+    def absorb(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> Written:
+        """Keep ``reduce`` of all the rows ever given, where reducing in steps gives the same as reducing once.
+
+        New rows are reduced on their own first, so that only what survives is set against the stored ones.
+        """
+        self.finish_rewrites()
+        if not self.partitions():
+            return self.append(reduce(rows))
+        return self.merge(reduce(rows), lambda stored, reduced: reduce(stored.unionByName(reduced)))
+
+    def _require_one_level(self) -> None:
+        if len(self.partition_by) > 1:
+            raise ValueError(f"only a folder partitioned by {self.column} alone can be replaced by it")
+
+    def _folders(self, values: Collection[PartitionValue | str] | None) -> list[str]:
         stored = self.partitions()
         wanted = stored if values is None else sorted({str(value) for value in values}.intersection(stored))
         return [f"{self.location.path}/{self.column}={value}" for value in wanted]
 
-    def _apply(self, stage: Location, covering: Collection[PartitionValue]) -> Written:
+    def _apply(self, stage: Location) -> Written:
+        covering = (stage / _COVERING).read_text().split()
         written = self._replace(self.spark.read.parquet(f"{stage.path}/rows"), covering)
         (stage / _APPLIED).write_text()
         return written
 
-    def _replace(self, rows: DataFrame, covering: Collection[PartitionValue]) -> Written:
-        written = self._write(rows, "overwrite")
-        self.clear(set(covering) - written.partitions)
+    def _replace(self, rows: DataFrame, covering: Collection[PartitionValue | str]) -> Written:
+        # An overwrite moves every partition twice, which a folder without any can be spared.
+        written = self._write(rows, "overwrite" if self.partitions() else "append")
+        self.clear(set(map(str, covering)) - set(map(str, written.partitions)))
         return written
 
     def _write(self, rows: DataFrame, mode: str) -> Written:
         # Rebalancing gives a small partition one file and lets Spark split a large one over many tasks.
-        arranged = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(
-            *self.partition_by, *self.sort_by
-        )
+        gathered = rows.hint("rebalance", *self.partition_by) if self.gather else rows
+        arranged = gathered.sortWithinPartitions(*self.partition_by, *self.sort_by)
         seen = Observation()
         observed = arranged.observe(seen, F.count("*").alias("rows"), F.collect_set(self.column).alias("values"))
-        writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = observed.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
         with using_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.partitionBy(*self.partition_by).parquet(self.location.path, compression="snappy")
+            writer.parquet(self.location.path)
         return Written(seen.get["rows"], frozenset(seen.get["values"]))

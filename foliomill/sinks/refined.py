@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 from foliomill.functions.columns import named
 from foliomill.operators.groups import attach
 from foliomill.operators.refine import GENERATIONS, PARTITION_ASSET, PARTITION_DATE, RUN_TIME, asset_keys
+from foliomill.session import batched_listing
 from foliomill.sinks.catalog import publish_table, table_identifier
 from foliomill.sinks.partitioned import PartitionedFolder, Written, partition_values
+from foliomill.storage import Location
 from foliomill.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -50,9 +52,9 @@ COLUMN_COMMENTS = {
     "run_id": "Logged run that refined the rows",
     "notification_id": "Notification that started the run",
     "arrived_at": "Latest arrival among the raw rows",
-    "weight_exact": "Weight sum as a decimal, for merging",
+    "weight_exact": "Unrounded weight sum, for merging",
     "weight_values": "Number of readable weights, for merging",
-    "quantity_exact": "Quantity sum as a decimal, for merging",
+    "quantity_exact": "Unrounded quantity sum, for merging",
     "quantity_values": "Number of readable quantities, for merging",
     "generations": "Number of refined rows merged into this one",
 }
@@ -63,22 +65,30 @@ class RefinedTable:
 
     Asset folders suit a table that is only appended to and has a few thousand assets. Without them a day can
     be replaced as a whole, and its files are sorted by asset, so that a lookup still skips most of each.
-    Every write ends by publishing the table.
+    A table that has rows keeps its layout, and a new one has no asset folders unless asked. Every write ends by
+    publishing the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, name: str = DEFAULT_TABLE_NAME, by_asset: bool = False
+        self, spark: SparkSession, path: str, name: str = DEFAULT_TABLE_NAME, by_asset: bool | None = None
     ) -> None:
         self.spark = spark
         self.name = name
-        if by_asset:
+        stored_by_asset = _has_asset_folders(Location(spark, path))
+        if None not in (by_asset, stored_by_asset) and by_asset != stored_by_asset:
+            raise ValueError(f"{path} was written {'with' if stored_by_asset else 'without'} asset folders")
+        if by_asset or stored_by_asset:
             self.folder = PartitionedFolder(spark, path, [PARTITION_DATE, PARTITION_ASSET])
         else:
             self.folder = PartitionedFolder(spark, path, [PARTITION_DATE], sort_by=[PARTITION_ASSET])
 
     def read(self) -> DataFrame:
-        """The table as SQL sees it."""
-        return self.spark.table(table_identifier(self.name))
+        """The whole table as SQL sees it. To read a few days without listing the others, use SQL itself."""
+        rows = self.spark.table(table_identifier(self.name))
+        # The catalogue lists a table's files on first use and remembers them.
+        with batched_listing(self.spark):
+            rows.select().take(1)
+        return rows
 
     def days(self, first_day: date | None = None, last_day: date | None = None) -> list[date]:
         """The stored days, optionally within a range that includes both its ends."""
@@ -120,8 +130,11 @@ class RefinedTable:
         """:meth:`replace_days` for rows that were computed from :meth:`stored` ones."""
         return self._published(self.folder.rewrite(refined), refined.schema)
 
-    def publish(self, schema: StructType) -> None:
-        """Re-create the catalogue table with the written columns and register every partition."""
+    def publish(self, schema: StructType | None = None) -> None:
+        """Re-create the catalogue table, by default with the columns of its files, and register every partition."""
+        if schema is None:
+            # Spark would take asset folders with names like 123 for numbers.
+            schema = self.folder.read().withColumn(PARTITION_ASSET, F.col(PARTITION_ASSET).cast("string")).schema
         comments = {name: COLUMN_COMMENTS.get(name, f"Raw column {name}") for name in schema.names}
         path = self.folder.location.absolute()
         publish_table(self.spark, self.name, path, schema, self.folder.partition_by, DESCRIPTION, comments)
@@ -130,3 +143,11 @@ class RefinedTable:
         self.publish(schema)
         logger.info("%s: wrote %d rows to %d days", self.name, written.rows, len(written.partitions))
         return written
+
+
+def _has_asset_folders(table: Location) -> bool | None:
+    """How a table's first day is laid out; None if it has no days."""
+    first_day = next((name for name in table.child_names() if name.startswith(f"{PARTITION_DATE}=")), None)
+    if first_day is None:
+        return None
+    return any(name.startswith(f"{PARTITION_ASSET}=") for name in (table / first_day).child_names())

@@ -4,27 +4,37 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.session import batched_listing
+
+# The two stamps that landing puts on every raw row.
 DAY = "data_particao"
+FETCHED_AT = "data_processamento"
 
 _FROM_FIRST_WILDCARD = re.compile(r"/[^/]*[*?\[{].*")
 
 
 def read_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows under ``folder``, with the columns of all its files; no columns if it has no files.
+    """The rows in the day folders of ``folder``, with the columns of all its files; no columns if it has no files.
 
     A day held both in a file and in its folder's name is one column, and the folder's value counts. Files
     that disagree on a column's type raise an error: read those with :func:`read_layouts`.
     """
+    return _read_merged(spark, folder, recursive=False)
+
+
+def read_raw_files(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The rows of every file at any depth under ``folder``: one table, or one per schema if their types conflict."""
     try:
-        return spark.read.option("mergeSchema", True).parquet(folder)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        return [_read_merged(spark, folder, recursive=True)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
-        return spark.range(0).select()
+        return read_layouts(spark, folder)
 
 
 def read_layouts(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -42,6 +52,16 @@ def read_layouts(spark: SparkSession, folder: str) -> list[DataFrame]:
     return layouts or [spark.range(0).select()]
 
 
+def _read_merged(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
+    try:
+        with batched_listing(spark):
+            return spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=recursive)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.range(0).select()
+
+
 def _with_schema_fingerprint(files: DataFrame) -> DataFrame:
     # A local function is shipped by value, so executors need pyarrow but not this package.
     def read_footers(batches):

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from foliomill.functions.columns import quoted
+from foliomill.session import batched_listing
 
 RAW_PORTFOLIO_SCHEMA = (
     "cod string, asset string, type string, segment string, part string, theoricalqty string, "
@@ -25,6 +29,7 @@ DECLARED_SCHEMAS = {
     "object_notifications": NOTIFICATIONS_SCHEMA,
     "etl_runs": RUNS_SCHEMA,
 }
+_DOCUMENT_SCHEMAS = (PAYLOADS_SCHEMA, NOTIFICATIONS_SCHEMA)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,17 +42,41 @@ def tables_pattern(data_dir: str, *names: str) -> str:
     return table_path(data_dir, "{" + ",".join(names) + "}")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, so that joins and unions with it cost nothing."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema]
+    return spark.range(0).selectExpr(nulls).limit(0)
+
+
+def fills_all_cores(scan: DataFrame) -> bool:
+    """Whether a scan of files has a split for every core, so that it is parallel without a shuffle."""
+    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, or with the files' own if none is declared."""
-    reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return read_folder(spark, table_path(data_dir, name), DECLARED_SCHEMAS.get(name))
+
+
+def read_folder(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet file or folder tree."""
+    with batched_listing(spark):
+        rows = (spark.read.schema(schema) if schema else spark.read).parquet(folder)
+    return _spread_documents(rows, rows) if schema in _DOCUMENT_SCHEMAS else rows
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, schema: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    max_files_per_batch: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """Read the Parquet files of a folder tree as a stream; a backlog can be cut into batches of files."""
-    reader = spark.readStream.schema(schema)
+    """Read the Parquet files of a folder as a stream; a backlog can be cut into batches of files.
+
+    Subfolders are taken for ``column=value`` partitions, or with ``recursive`` searched whatever their names.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", recursive)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # By default Spark skips files stamped a week before the newest one it has seen, as copied files can be.
@@ -56,4 +85,18 @@ def stream_folder(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as a stream, where they lie. A glob is used because a table may be one file."""
-    return stream_folder(spark, tables_pattern(data_dir, name), DECLARED_SCHEMAS[name])
+    schema = DECLARED_SCHEMAS[name]
+    stream = stream_folder(spark, tables_pattern(data_dir, name), schema)
+    if schema not in _DOCUMENT_SCHEMAS:
+        return stream
+    return _spread_documents(stream, spark.read.schema(schema).parquet(table_path(data_dir, name)))
+
+
+def _spread_documents(documents: DataFrame, scan: DataFrame) -> DataFrame:
+    """Deal documents out by their id if the ``scan`` of their files would leave cores idle.
+
+    JSON compresses so well that a few row groups can hold minutes of parsing. A large input is not shuffled.
+    """
+    if fills_all_cores(scan):
+        return documents
+    return documents.repartition(scan.sparkSession.sparkContext.defaultParallelism, documents.columns[0])

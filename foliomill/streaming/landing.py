@@ -36,11 +36,11 @@ def keep_current_members(raw_stream: DataFrame, table_dir: str, checkpoint_dir:
         quantity_from_text(F.col("theoricalqty")).alias("quantity"),
     )
 
-    def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        members = newest_rows(stored.unionByName(batch)).groupBy(*identity)
+    def newest(rows: DataFrame) -> DataFrame:
+        members = newest_rows(rows).groupBy(*identity)
         return members.agg(F.max("weight").alias("weight"), F.max("quantity").alias("quantity"))
 
-    for_each_batch(readings, lambda batch, _number: table.merge(batch, newest), checkpoint_dir)
+    for_each_batch(readings, lambda batch, _number: table.absorb(batch, newest), checkpoint_dir)
     return table.read(readings.schema).dropna(subset=["cod"]).drop("shard")
 
 

@@ -99,9 +99,9 @@ def keep_live_objects(
         .select("bucket_name", "object_key", "sequencer", "size_bytes", "is_removed", "shard")
     )
 
-    def deciding(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def deciding(events: DataFrame) -> DataFrame:
         objects = ["bucket_name", "object_key", "shard"]
-        return greatest_per_key(stored.unionByName(batch), objects, ["sequencer", "is_removed", "size_bytes"])
+        return greatest_per_key(events, objects, ["sequencer", "is_removed", "size_bytes"])
 
-    for_each_batch(changes, lambda batch, _number: table.merge(batch, deciding), checkpoint_dir)
+    for_each_batch(changes, lambda batch, _number: table.absorb(batch, deciding), checkpoint_dir)
     return table.read(changes.schema).where(~F.col("is_removed")).drop("is_removed", "shard")

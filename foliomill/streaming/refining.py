@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.operators.refine import RUN_TIME, refine
+from foliomill.operators.refine import RUN_TIME, refine, refine_input
 from foliomill.sinks.refined import RefinedTable
+from foliomill.sources.notifications import dispatch
 from foliomill.streaming.runner import for_each_batch
 
 
@@ -21,4 +22,19 @@ def refine_new_files(raw_stream: DataFrame, table: RefinedTable, checkpoint_dir:
         if not batch.isEmpty():
             table.append_once(refine(batch, F.col(RUN_TIME), foldable=True))
 
-    for_each_batch(raw_stream.withColumn(RUN_TIME, F.current_timestamp()), store, checkpoint_dir)
+    for_each_batch(refine_input(raw_stream).withColumn(RUN_TIME, F.current_timestamp()), store, checkpoint_dir)
+
+
+def refine_when_notified(
+    notification_stream: DataFrame, raw_stream: DataFrame, table: RefinedTable, checkpoint_dir: str
+) -> None:
+    """Run :func:`refine_new_files` once for each batch of new notifications that announces a raw file.
+
+    The run takes every new file, announced or not. If it fails, the notifications count as unread.
+    """
+
+    def serve(batch: DataFrame, _number: int) -> None:
+        if not dispatch(batch).where(F.col("outcome") == "started").isEmpty():
+            refine_new_files(raw_stream, table, checkpoint_dir)
+
+    for_each_batch(notification_stream, serve, f"{checkpoint_dir.rstrip('/')}/notifications")

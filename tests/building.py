@@ -80,7 +80,7 @@ def notification(number: int, *records: object, received_at: datetime = at(3), *
 
 def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
     """A table from tuples or dictionaries. Arrow carries it, so no Python worker has to start."""
-    return spark.createDataFrame(_arrow_table(schema, rows), _parsed(schema))
+    return spark.createDataFrame(arrow_table(schema, rows), _parsed(schema))
 
 
 def portfolio(spark: SparkSession, rows: Rows) -> DataFrame:
@@ -111,7 +111,7 @@ def run_log(spark: SparkSession, rows: Iterable[tuple[int, datetime, str]]) -> D
 def add_file(folder: Path, schema: str, rows: Rows) -> None:
     """Let one more Parquet file arrive in a folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(schema, rows), folder / f"{len(list(folder.iterdir())):03}.parquet")
+    pq.write_table(arrow_table(schema, rows), folder / f"{len(list(folder.iterdir())):03}.parquet")
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -124,7 +124,8 @@ def _parsed(schema: str) -> StructType:
     return StructType.fromDDL(schema)
 
 
-def _arrow_table(schema: str, rows: Rows) -> pa.Table:
+def arrow_table(schema: str, rows: Rows) -> pa.Table:
+    """Tuples or dictionaries as an Arrow table with a Spark schema."""
     columns = to_arrow_schema(_parsed(schema))
     by_name = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(by_name, columns)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -11,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from foliomill.session import using_settings
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with every table of a data folder as a view."""
@@ -21,6 +26,14 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(result: DataFrame) -> str:
+    """A result's physical plan, unabridged and without the numbers of its columns."""
+    with using_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with redirect_stdout(StringIO()) as printed:
+            result.explain()
+    return re.sub(r"#\d+L?", "", printed.getvalue())
+
+
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """Assert that a result has exactly the expected rows, repeats included. Instants are naive UTC."""
     found = _as_arrow(result)

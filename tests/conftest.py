@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from foliomill import build_session
+from foliomill import RefinedTable, build_session
+from foliomill.workspace import unique_name
+from tests.hostile import write_tables
 
 # Tests run many tiny jobs, for which the optimising compiler costs more than it gains.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+# Hadoop starts a chmod process for every local file it writes.
+_CHEAP_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+        "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} {_CHEAP_PROCESSES}",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.log.level": "ERROR",
@@ -34,3 +39,27 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    """Sample tables large enough to estimate and learn from."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of small tables full of nulls, repeats, ties and broken values."""
+    return write_tables(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture
+def table(spark: SparkSession, tmp_path: Path) -> RefinedTable:
+    """A new refined table in the test's folder ``refined``."""
+    return RefinedTable(spark, str(tmp_path / "refined"), unique_name("refined"))
