@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foliomill.analytics.portfolios import newest_rows
 from foliomill.functions.columns import is_blank
 from foliomill.operators.components import component_roots
-from foliomill.operators.groups import attach
+from foliomill.operators.groups import attach, broadcast_if_small
 from foliomill.operators.set_similarity import similar_sets
 from foliomill.workspace import checkpointed
 
@@ -16,26 +16,25 @@ from foliomill.workspace import checkpointed
 def issuers(raw: DataFrame) -> DataFrame:
     """Each code with its issuer: all the codes reached from it through shared company names.
 
-    A name links its codes to the smallest of them, not to each other, so the links never outnumber the
-    distinct pairs of code and name. The issuer is called by its smallest code.
+    A name is stood for by its *anchor*, the smallest code that bears it, so its codes are never paired with each
+    other. The search for chains sees only the anchors that share a code. An issuer is called by its smallest code.
     """
     name = F.when(~is_blank(F.col("asset")), F.col("asset")).alias("asset")
     pairs = checkpointed(raw.where(~is_blank(F.col("cod"))).select("cod", name).distinct())
-    named_pairs = pairs.where(F.isnotnull("asset"))
-    anchors = named_pairs.groupBy("asset").agg(F.min("cod").alias("anchor"))
-    roots = component_roots(attach(named_pairs, anchors, ["asset"]).select("cod", "anchor"))
-
-    # Every name is counted once, with its anchor.
-    anchored = anchors.groupBy(F.col("anchor").alias("cod")).agg(F.count("*").alias("names"))
-    codes = (
-        pairs.select("cod")
-        .distinct()
-        .join(anchored, "cod", "left")
-        .join(roots.withColumnRenamed("node", "cod"), "cod", "left")
-        .select("cod", F.coalesce("root", "cod").alias("issuer_cod"), F.coalesce("names", F.lit(0)).alias("names"))
+    anchors = broadcast_if_small(pairs.dropna().groupBy("asset").agg(F.min("cod").alias("anchor")))
+    anchored = attach(pairs, anchors, ["asset"], "left")
+    codes = broadcast_if_small(
+        anchored.groupBy("cod").agg(
+            F.coalesce(F.min("anchor"), "cod").alias("node"),
+            F.count_if(F.col("anchor") == F.col("cod")).alias("names_anchored"),
+        )
     )
-    sizes = codes.groupBy("issuer_cod").agg(F.count("*").alias("code_count"), F.sum("names").alias("name_count"))
-    return attach(codes.drop("names"), sizes, ["issuer_cod"])
+    roots = component_roots(attach(anchored, codes, ["cod"]).select("anchor", "node"))
+    placed = attach(codes, roots, ["node"], "left").withColumn("issuer_cod", F.coalesce("root", "node"))
+    sizes = placed.groupBy("issuer_cod").agg(
+        F.count("*").alias("code_count"), F.sum("names_anchored").alias("name_count")
+    )
+    return attach(placed.select("cod", "issuer_cod"), broadcast_if_small(sizes), ["issuer_cod"], "left")
 
 
 def similar_index_pairs(raw: DataFrame, threshold: float = 0.5) -> DataFrame:

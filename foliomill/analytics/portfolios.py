@@ -18,7 +18,7 @@ VERSION = [*PORTFOLIO, FETCHED_AT]
 
 def per_index(raw: DataFrame, compute: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
     """Run a computation that treats each index on its own. One index, even one file, may be much of the table."""
-    return split_hot_keys(raw, "index_code", compute)
+    return split_hot_keys(raw, "index_code", ["cod", FETCHED_AT], compute)
 
 
 def members(raw: DataFrame, groups: Groups) -> DataFrame:

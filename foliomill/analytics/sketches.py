@@ -66,7 +66,8 @@ def heavy_codes(raw: DataFrame, share: float = 0.002) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("cod"), F.lit(counters)).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial.agg(
+    # Spark cannot combine no sketches at all. With a grouping key, a task that has none yields nothing.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

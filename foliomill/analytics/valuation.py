@@ -70,7 +70,7 @@ def fund_values(positions: DataFrame, quotes: DataFrame) -> DataFrame:
         dated = groups.with_aggregates(held, ["fundo", DAY], {"last_fetch": F.max(FETCHED_AT)})
         return dated.where(F.col(FETCHED_AT) == F.col("last_fetch"))
 
-    current = split_hot_keys(coded, "fundo", last_fetches)
+    current = split_hot_keys(coded, "fundo", ["cod", FETCHED_AT], last_fetches)
     value = F.col("units") * F.col("close_price")
     return (
         attach(current, last_known_closes(coded, quotes), ["cod", DAY], "left")

@@ -35,8 +35,3 @@ def unpack(fields: Column) -> Column:
     cost of parsing a document. A filter on a generator's output stays where it is.
     """
     return F.inline(F.array(fields))
-
-
-def shard_of(shards: int, *keys: str) -> Column:
-    """A stable number below ``shards`` for each combination of key values."""
-    return F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("int")

@@ -14,7 +14,8 @@ from foliomill.operators.groups import attach, greatest_per_key
 from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sources.payloads import GOOD_OUTCOMES, Feed, fetch_log, raw_rows
 from foliomill.sources.raw_zone import DAY
-from foliomill.workspace import checkpointed
+from foliomill.sources.tables import no_rows
+from foliomill.workspace import measured
 
 logger = logging.getLogger(__name__)
 
@@ -62,34 +63,26 @@ def land(payloads: DataFrame, feed: Feed, zone_dir: str) -> LandingReport:
     zone.finish_rewrites()
 
     is_good = F.col("outcome").isin(*GOOD_OUTCOMES)
-    fetches = checkpointed(fetch_log(payloads))
-    failures_by_day = dict(fetches.groupBy(DAY).agg(F.count_if(~is_good)).collect())
-    logged = log.read(fetches.schema, failures_by_day)
+    fetches, [fetch_days, failed_count, redelivered] = measured(
+        fetch_log(payloads), F.collect_set(DAY), F.count_if(~is_good), F.count_if(F.col("deliveries") > 1)
+    )
+    logged, schema = log.read(fetches.schema, fetch_days), feed.landed_schema()
     # A zone filled by other means may lack some landed columns or have more; both kinds are kept.
-    stored = raw_rows(payloads, feed).limit(0).unionByName(zone.read(only=failures_by_day), True)
+    stored = no_rows(spark, schema).unionByName(zone.read(only=fetch_days), allowMissingColumns=True)
 
-    landed = checkpointed(_winners(fetches.where(is_good), logged.where(is_good), stored))
-    totals = landed.groupBy(DAY).agg(F.sum("row_count"))
-    rows_by_day = dict(totals.collect())
-    chosen = payloads.join(landed, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
-    rows = raw_rows(chosen, feed)
+    winners = _winners(fetches.where(is_good), logged.where(is_good), stored)
+    landed, [days, row_count] = measured(winners, F.collect_set(DAY), F.sum("row_count"))
+    chosen = payloads.join(landed, "fetch_id", "left_semi")
+    rows = raw_rows(chosen.dropDuplicates(["fetch_id"]) if redelivered else chosen, feed)
 
-    if set(zone.partitions()).isdisjoint(map(str, rows_by_day)):
+    if set(zone.partitions()).isdisjoint(map(str, days)):
         zone.append(rows)
     else:
-        same_days = stored.where(F.col(DAY).isin(*rows_by_day))
-        survivors = attach(same_days, landed.select(*INDEX_DAY), INDEX_DAY, "left_anti")
-        zone.rewrite(survivors.unionByName(rows, allowMissingColumns=True), rows_by_day)
+        survivors = attach(stored.where(F.col(DAY).isin(days)), landed.select(*INDEX_DAY), INDEX_DAY, "left_anti")
+        zone.rewrite(survivors.unionByName(rows, allowMissingColumns=True), days)
     log.append(fetches.join(logged, "fetch_id", "left_anti"))
 
-    report = LandingReport(
-        row_count=sum(rows_by_day.values()),
-        schema=rows.schema,
-        days=sorted(rows_by_day),
-        landed=landed,
-        failed=fetches.where(~is_good),
-        failed_count=sum(failures_by_day.values()),
-    )
+    report = LandingReport(row_count or 0, schema, sorted(days), landed, fetches.where(~is_good), failed_count)
     logger.info("%s: landed %d rows of %d columns", feed.name, report.row_count, len(report.schema))
     if report.failed_count:
         logger.warning("%s: %d fetches failed, see %s", feed.name, report.failed_count, log.location.path)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomill.functions.columns import shard_of
 from foliomill.operators.groups import most_frequent
-from foliomill.sinks.partitioned import PartitionedFolder, Written
+from foliomill.sinks.partitioned import Written
+from foliomill.sinks.sharded import ShardedFolder
 
 _STORED_SCHEMA = (
     "cod string, valid_from date, valid_to date, asset string, type string, version_number int, "
@@ -17,11 +17,10 @@ _STORED_SCHEMA = (
 
 
 class SecurityHistory:
-    """One row per security and period with the same description. ``shards`` must not change once written."""
+    """One row per security and period with the same description."""
 
-    def __init__(self, spark: SparkSession, path: str, shards: int = 8) -> None:
-        self.folder = PartitionedFolder(spark, path, ["shard"], sort_by=["cod", "valid_from"])
-        self.shards = shards
+    def __init__(self, spark: SparkSession, path: str, shards: int | None = None) -> None:
+        self.folder = ShardedFolder(spark, path, ["cod", "valid_from"], shards)
         self.schema = StructType.fromDDL(_STORED_SCHEMA)
 
     def read(self) -> DataFrame:
@@ -40,7 +39,7 @@ class SecurityHistory:
                 "valid_from": F.col("data_particao"),
                 "last_seen": F.col("data_particao"),
                 "days_seen": F.lit(1),
-                "shard": shard_of(self.shards, "cod"),
+                "shard": self.folder.shard_of("cod"),
             }
         )
         return self.folder.merge(days.to(self.schema), _extend)

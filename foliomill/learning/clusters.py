@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foliomill.analytics.prices import ROUNDING_NOISE, daily_bars, security_history
 from foliomill.learning.outcome import Learned, reported
 from foliomill.storage import Location
-from foliomill.workspace import checkpointed
+from foliomill.workspace import measured
 
 FEATURES = ("median_move", "mean_log_volume")
 MIN_DAYS = 20
@@ -47,12 +47,14 @@ class Clustering:
 
 def learn_clusters(quotes: DataFrame, model_dir: str, clusters: int = 4, seed: int = 1) -> Learned:
     """Cluster the securities with enough history, and save the centres and the scaling to ``model_dir``."""
-    profiles = checkpointed(security_profiles(quotes))
-    if profiles.isEmpty():
+    moments = [F.array(*map(moment, FEATURES)) for moment in (F.avg, F.stddev_pop)]
+    profiles, [count, means, deviations] = measured(security_profiles(quotes), F.count("*"), *moments)
+    if not count:
         rows = profiles.withColumn("cluster_id", F.lit(0))
         return reported("security clusters", rows, {"unexplained_share": None})
 
-    clustering = _fit(profiles, clusters, seed)
+    scaling = Clustering(means, [1 / value if value > ROUNDING_NOISE else 0.0 for value in deviations], [])
+    clustering = _fit(profiles, scaling, clusters, seed)
     (Location(quotes.sparkSession, model_dir) / _MODEL_FILE).write_text(json.dumps(asdict(clustering)))
     nearest = clustering.nearest()
     scatter = F.sum(sum(value**2 for value in clustering.point()))
@@ -74,14 +76,16 @@ def security_profiles(quotes: DataFrame) -> DataFrame:
     profiles = (
         bars.withColumn("move", move)
         .groupBy("cod")
-        .agg(F.median("move").alias("median_move"), F.avg(F.log("voltot")).alias("mean_log_volume"), F.count("*").alias("days"))
+        .agg(
+            F.median("move").alias("median_move"),
+            F.avg(F.log("voltot")).alias("mean_log_volume"),
+            F.count("*").alias("days"),
+        )
     )
     return profiles.where(F.col("days") >= MIN_DAYS).drop("days")
 
 
-def _fit(profiles: DataFrame, clusters: int, seed: int) -> Clustering:
-    means, deviations = profiles.agg(F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))).first()
-    scaling = Clustering(means, [1 / value if value > ROUNDING_NOISE else 0.0 for value in deviations], [])
+def _fit(profiles: DataFrame, scaling: Clustering, clusters: int, seed: int) -> Clustering:
     if not any(scaling.scales):
         return replace(scaling, centres=[[0.0] * len(FEATURES)])
     points = profiles.select(array_to_vector(F.array(*scaling.point())).alias("features"))

@@ -10,12 +10,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliomill.analytics.portfolios import newest_rows, one_per_code
+from foliomill.analytics.portfolios import newest_rows, one_per_code, per_index
 from foliomill.functions.numbers import finite, is_finite_positive
 from foliomill.functions.times import month_start
 from foliomill.learning.outcome import Learned, reported, saved
-from foliomill.operators.groups import attach
-from foliomill.workspace import checkpointed
+from foliomill.operators.skew import Groups
+from foliomill.workspace import checkpointed, measured
 
 INDEX_MONTH = ["index_code", "month_start"]
 _REGULAR_CODE = r"\A[A-Z0-9]+\z"
@@ -27,27 +27,26 @@ def learn_exits(raw: DataFrame, model_dir: str, test_from: date) -> Learned:
     The model is saved to ``model_dir``, and the area under its ROC curve is measured on the later months.
     Without anything to learn from, every probability is one half.
     """
-    split = F.when(F.col("month_start") >= test_from, "test").otherwise("train")
-    month_ends = checkpointed(_month_end_members(raw))
-    examples = _with_features(_with_fate(month_ends, raw), month_ends)
-    examples = checkpointed(examples.withColumns({"data_split": split, "label": F.col("exited").cast("double")}))
-    training = examples.where(F.col("data_split") == "train")
-    if training.isEmpty():
+    is_test = F.col("month_start") >= test_from
+    labels = {"data_split": F.when(is_test, "test").otherwise("train"), "label": F.col("exited").cast("double")}
+    labelled = _month_end_members(raw).dropna(subset=["exited"]).withColumns(labels)
+    examples, [training_rows, test_rows] = measured(labelled, F.count_if(~is_test), F.count_if(is_test))
+    training = examples.where(~is_test)
+    if not training_rows:
         scored = examples.withColumn("exit_probability", F.lit(0.5))
     else:
         model = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4).fit(training)
         scored = _score(saved(model, model_dir), examples)
 
-    test = scored.where(F.col("data_split") == "test")
-    area = None if test.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="exit_probability").evaluate(test)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="exit_probability")
+    area = evaluator.evaluate(scored.where(is_test)) if test_rows else None
     rows = scored.select(*INDEX_MONTH, "cod", "exited", "data_split", "exit_probability")
     return reported("exit model", rows, {"test_area_under_roc": area})
 
 
 def predict_exits(raw: DataFrame, model_dir: str) -> DataFrame:
     """Apply a saved model to all month-end members, including those whose next month has not come yet."""
-    month_ends = _month_end_members(raw)
-    scored = _score(LogisticRegressionModel.load(model_dir), _with_features(month_ends, month_ends))
+    scored = _score(LogisticRegressionModel.load(model_dir), _month_end_members(raw))
     return scored.select(*INDEX_MONTH, "cod", "exit_probability")
 
 
@@ -56,28 +55,31 @@ def _score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
 
 
 def _month_end_members(raw: DataFrame) -> DataFrame:
+    """The members of each index's last file of each month, with their ``features`` and whether they ``exited``."""
     last_files = newest_rows(raw.select("*", month_start("data_particao")), "month_start")
     weight = F.when(is_finite_positive(F.col("weight")), F.col("weight")).alias("weight")
-    return one_per_code(last_files.dropna(subset=["cod"]), INDEX_MONTH).select(*INDEX_MONTH, "cod", weight)
+    listed = checkpointed(one_per_code(last_files, INDEX_MONTH).select(*INDEX_MONTH, "cod", weight))
+    return per_index(listed, lambda rows, groups: _with_features(_with_fate(rows, groups), groups))
 
 
-def _with_fate(month_ends: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add ``exited``, keeping the members whose index has rows in the following month."""
-    months_before = raw.select("index_code", F.add_months(month_start("data_particao"), -1).alias("month_start"))
+def _with_fate(listed: DataFrame, groups: Groups) -> DataFrame:
+    """Add ``exited``, which is null unless the index has rows in the following month, if only ones without a code."""
+    next_month = F.add_months("month_start", 1)
     next_held = F.lead("month_start").over(Window.partitionBy("index_code", "cod").orderBy("month_start"))
-    labelled = month_ends.withColumn("exited", ~next_held.eqNullSafe(F.add_months("month_start", 1)))
-    return attach(labelled, months_before.distinct(), INDEX_MONTH, "left_semi")
+    exited = F.when(F.col("next_date") == next_month, ~next_held.eqNullSafe(next_month))
+    dated = groups.with_calendar(listed, ["index_code"], "month_start")
+    return dated.select(*listed.columns, exited.alias("exited")).dropna(subset=["cod"])
 
 
-def _with_features(rows: DataFrame, month_ends: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame, groups: Groups) -> DataFrame:
     """Describe each member by its own month's last portfolio: mostly by how small it is there."""
     weight = F.col("weight")
-    portfolios = month_ends.groupBy(*INDEX_MONTH).agg(
-        F.count("*").alias("size"),
-        F.min(weight).alias("lightest"),
-        F.avg(F.log(weight)).alias("centre"),
-        F.stddev_pop(F.log(weight)).alias("spread"),
-    )
+    portfolio = {
+        "size": F.count("*"),
+        "lightest": F.min(weight),
+        "centre": F.avg(F.log(weight)),
+        "spread": F.stddev_pop(F.log(weight)),
+    }
     features = [
         F.try_divide(F.log(weight) - F.col("centre"), F.col("spread")),
         F.log(weight / F.col("lightest")),
@@ -87,5 +89,5 @@ def _with_features(rows: DataFrame, month_ends: DataFrame) -> DataFrame:
         ~F.col("cod").rlike(_REGULAR_CODE),
     ]
     values = [F.coalesce(finite(feature.cast("double")), F.lit(0.0)) for feature in features]
-    described = attach(rows, portfolios, INDEX_MONTH)
+    described = groups.with_aggregates(rows, INDEX_MONTH, portfolio)
     return described.select(*rows.columns, array_to_vector(F.array(*values)).alias("features"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.columns import is_blank
 from foliomill.learning.outcome import Learned, reported
 from foliomill.operators.groups import most_frequent
-from foliomill.workspace import checkpointed
+from foliomill.workspace import measured
 
 HELD_OUT_CODES = "^[A-E]"
 VOCABULARY_SIZE = 50_000
@@ -23,12 +23,13 @@ def learn_segments(raw: DataFrame, model_dir: str, held_out: str = HELD_OUT_CODE
     The model is saved to ``model_dir``, and its accuracy is measured on the held-out codes.
     """
     split = F.when(F.isnull("known_segment"), "unlabelled").when(F.col("cod").rlike(held_out), "test")
-    codes = checkpointed(_describe_codes(raw).withColumn("data_split", split.otherwise("train")))
-    training = codes.where(F.col("data_split") == "train")
-    if training.isEmpty():
+    described = _describe_codes(raw).withColumn("data_split", split.otherwise("train"))
+    is_training = F.col("data_split") == "train"
+    codes, [training_rows] = measured(described, F.count_if(is_training))
+    if not training_rows:
         scored = codes.withColumn("predicted_segment", F.lit(None).cast("string"))
     else:
-        model = _fit(training)
+        model = _fit(codes.where(is_training))
         model.save(model_dir)
         scored = model.transform(codes)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foliomill.analytics.prices import daily_bars, security_history
 from foliomill.learning.outcome import Learned, reported, saved
 from foliomill.sources.raw_zone import DAY
-from foliomill.workspace import checkpointed
+from foliomill.workspace import measured
 
 MIN_HISTORY = 5
 
@@ -32,9 +32,10 @@ def learn_volumes(quotes: DataFrame, model_dir: str, test_from: date) -> Learned
         "level",
         "features",
     )
-    examples = checkpointed(examples.dropna(subset=["log_volume", "level"]))
-    training, test = examples.where(F.col(DAY) < test_from), examples.where(F.col(DAY) >= test_from)
-    if training.isEmpty():
+    is_training = F.col(DAY) < test_from
+    examples, [training_rows] = measured(examples.dropna(subset=["log_volume", "level"]), F.count_if(is_training))
+    training, test = examples.where(is_training), examples.where(~is_training)
+    if not training_rows:
         scored = test.withColumn("model_forecast", F.col("level"))
     else:
         labelled = training.withColumn("label", F.col("log_volume") - F.col("level"))

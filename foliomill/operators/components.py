@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.operators.groups import attach
-from foliomill.workspace import checkpointed
+from foliomill.operators.groups import attach, broadcast_if_small
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,9 +20,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = checkpointed(links.where(F.col("node") != F.col("root")).distinct())
+    links = broadcast_if_small(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = broadcast_if_small(_small_star(_large_star(links)))
     return links
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.functions.columns import named
-from foliomill.workspace import checkpointed
+from foliomill.workspace import measured
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -33,9 +33,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     texts = [F.nvl(F.octet_length(named(name)), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 2)))
-    size = Observation()
-    stored = checkpointed(rows.observe(size, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(stored) if (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES else stored
+    stored, [size] = measured(rows, F.sum(row_bytes))
+    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.operators.groups import attach, join_in_blocks
+from foliomill.operators.groups import attach, broadcast_if_small, join_in_blocks
 from foliomill.operators.ordered import running_sums
 from foliomill.workspace import checkpointed
 
@@ -28,11 +28,12 @@ def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     memberships = checkpointed(memberships.toDF("name", "item"))
-    copies = checkpointed(_find_copies(memberships))
+    copies = broadcast_if_small(_find_copies(memberships))
     originals = copies.where(F.col("name") == F.col("original")).drop("original")
     items = attach(memberships, originals, ["name"])
 
-    matches = _count_shared(_candidates(items, ratio), memberships).where(_reaches(F.col("shared"), ratio))
+    candidates = broadcast_if_small(_candidates(items, ratio))
+    matches = _count_shared(candidates, memberships).where(_reaches(F.col("shared"), ratio))
     itself = originals.selectExpr(
         "name AS name_x", "name AS name_y", "size AS size_x", "size AS size_y", "size AS shared"
     )

@@ -2,22 +2,27 @@
 
 Work on the groups of an ordinary key is cheapest in windows: the rows are shuffled by that key once, and every
 later step finds them together. A hot key would overload its task that way. Its rows go through aggregates and
-joins instead, which shuffle more often but spread any group over the cluster. A computation is written once,
-against :class:`Groups`, and :func:`split_hot_keys` runs it both ways.
+salted joins instead, which shuffle more often but spread any group over the cluster. A computation is written
+once, against :class:`Groups`, and :func:`split_hot_keys` runs it both ways.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from foliomill.operators.groups import attach, top_per_key
 
 # A key with fewer rows is never hot, whatever its share of the table.
-MIN_HOT_ROWS = 20_000
+MIN_HOT_ROWS = 10_000
+# Pieces are hashed to partitions, so they must be small enough for a few to share one.
+_PIECES_PER_HALF = 8
 
 
 class Groups(Protocol):
@@ -58,12 +63,20 @@ class SmallGroups(Groups):
         return rows.withColumn("_day", F.unix_date(day)).withColumns(place).drop("_day")
 
 
+@dataclass(frozen=True)
 class HugeGroups(Groups):
-    """For groups of any size."""
+    """For groups of any size. Each is aggregated on the map side, and joined back in salted pieces.
+
+    ``salts`` has two columns, a hot key and its number of pieces. A row's piece follows from whichever of the
+    ``spread_by`` columns it has.
+    """
+
+    salts: DataFrame
+    spread_by: Sequence[str]
 
     def with_aggregates(self, rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
         per_group = rows.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-        return attach(rows, per_group, keys)
+        return self._attach_salted(rows, per_group, keys)
 
     def with_rank(self, rows: DataFrame, keys: Sequence[str], member: str, by: str, count: int) -> DataFrame:
         leaders = top_per_key(rows, keys, [F.desc(by), F.asc(member)], count)
@@ -71,26 +84,43 @@ class HugeGroups(Groups):
 
     def with_calendar(self, rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
         days = SmallGroups().with_calendar(rows.select(*keys, day).distinct(), keys, day)
-        return attach(rows, days, [*keys, day])
-
+        return self._attach_salted(rows, days, [*keys, day])
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that would each fill more than half of an average shuffle partition.
+    def _attach_salted(self, rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+        key = self.salts.columns[0]
+        salts, pieces = F.broadcast(self.salts.toDF(key, "_pieces")), F.col("_pieces")
+        own_piece = F.pmod(F.xxhash64(*[name for name in self.spread_by if name in rows.columns]), pieces)
+        salted = attach(rows, salts, [key]).withColumn("_piece", own_piece)
+        copies = attach(per_group, salts, [key]).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return attach(salted, copies.drop("_pieces"), [*keys, "_piece"]).drop("_piece", "_pieces")
 
-    There cannot be more than two for each partition, which bounds the list.
-    """
-    slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    table = Observation()
-    sizes = rows.groupBy(key).count().observe(table, F.sum("count").alias("rows"))
-    largest = sizes.where(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count")).limit(slots).collect()
-    return [value for value, size in largest if size * slots > table.get["rows"]]
 
+def split_hot_keys(
+    rows: DataFrame, key: str, spread_by: Sequence[str], compute: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """``compute`` over the ordinary and the hot keys of ``rows``, put together.
 
-def split_hot_keys(rows: DataFrame, key: str, compute: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-    """``compute`` over the ordinary and the hot keys of ``rows``, put together. It must treat each key on its own."""
-    hot = hot_keys(rows, key)
+    It must treat each key on its own. ``spread_by`` names the columns that tell the rows of a group apart.
+    """
+    salts = _salts_of_hot_keys(rows, key)
+    hot = salts.column(key).to_pylist()
     if not hot:
         return compute(rows.repartition(key), SmallGroups())
     is_hot = F.col(key).isin(hot) | (F.isnull(key) & (None in hot))
-    ordinary = rows.where(~is_hot.eqNullSafe(True)).repartition(key)
-    return compute(ordinary, SmallGroups()).unionByName(compute(rows.where(is_hot), HugeGroups()))
+    ordinary = compute(rows.where(~is_hot.eqNullSafe(True)).repartition(key), SmallGroups())
+    huge_groups = HugeGroups(rows.sparkSession.createDataFrame(salts), spread_by)
+    return ordinary.unionByName(compute(rows.where(is_hot), huge_groups))
+
+
+def _salts_of_hot_keys(rows: DataFrame, key: str) -> pa.Table:
+    """The keys that would each fill over half of an average shuffle partition, and how many pieces each needs.
+
+    There cannot be more than two such keys for each partition, which bounds the result.
+    """
+    halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    table = Observation()
+    sizes = rows.groupBy(key).count().observe(table, F.sum("count").alias("rows"))
+    largest = sizes.where(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count")).limit(halves).toArrow()
+    loads = [size * halves / table.get["rows"] for size in largest.column("count").to_pylist()]
+    pieces = [math.ceil(load * _PIECES_PER_HALF) for load in loads if load > 1]
+    return pa.table({key: largest.column(key)[: len(pieces)], "pieces": pieces})

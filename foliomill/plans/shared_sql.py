@@ -10,8 +10,8 @@ def weight_of(text: str) -> str:
 
 
 def quantity_of(text: str) -> str:
-    """The quantity that a text expression gives."""
-    digits = f"replace(replace({text}, '.', ''), ',', '.')"
+    """The quantity that a text expression gives. DuckDB's own cast would accept ``1_000`` and refuse ``5d``."""
+    digits = rf"regexp_replace(translate({text}, ',_.', '.?'), '([\d.])[dDfF]\s*$', '\1')"
     return f"CASE WHEN ({text}) IS NULL THEN 1000 ELSE TRY_CAST({digits} AS DOUBLE) END"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from foliomill.session import batched_listing, using_settings
 from foliomill.sources.tables import no_rows
 from foliomill.storage import Location
-from foliomill.workspace import checkpointed, unique_name
+from foliomill.workspace import measured, unique_name
 
 PartitionValue = date | int
 
@@ -130,8 +130,7 @@ class PartitionedFolder:
         self.finish_rewrites()
         if not self.partitions():
             return self.append(combine(self.read(changes.schema), changes))
-        changes = checkpointed(changes)
-        touched = partition_values(changes, self.column)
+        changes, [touched] = measured(changes, F.collect_set(self.column))
         if not touched:
             return Written(0, frozenset())
         return self.rewrite(combine(self.read(changes.schema, touched), changes), touched)

@@ -15,9 +15,9 @@ from foliomill.operators.groups import attach
 from foliomill.operators.refine import GENERATIONS, PARTITION_ASSET, PARTITION_DATE, RUN_TIME, asset_keys
 from foliomill.session import batched_listing
 from foliomill.sinks.catalog import publish_table, table_identifier
-from foliomill.sinks.partitioned import PartitionedFolder, Written, partition_values
+from foliomill.sinks.partitioned import PartitionedFolder, Written
 from foliomill.storage import Location
-from foliomill.workspace import checkpointed
+from foliomill.workspace import measured
 
 logger = logging.getLogger(__name__)
 
@@ -112,8 +112,8 @@ class RefinedTable:
         A compacted row stands for all the runs of its day up to its own.
         """
         if self.days():
-            refined = checkpointed(refined)
-            stored = self.stored(partition_values(refined, PARTITION_DATE), refined.schema)
+            refined, [days] = measured(refined, F.collect_set(PARTITION_DATE))
+            stored = self.stored(days, refined.schema)
             keys = [PARTITION_DATE, *asset_keys(refined)]
             identities = stored.select(*map(named, keys), RUN_TIME, GENERATIONS)
             compacted = identities.where(F.col(GENERATIONS) > 1).drop(GENERATIONS)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foliomill.functions.columns import bind, quoted, unpack
 from foliomill.functions.json_text import parse_object, quote_fractions
@@ -26,6 +27,12 @@ class Feed:
     name: str
     fields: tuple[str, ...]
 
+    def landed_schema(self) -> StructType:
+        """The columns of :func:`raw_rows`."""
+        own = [f"{quoted(field.lower())} {'double' if field in NUMERIC_FIELDS else 'string'}" for field in self.fields]
+        origin = "fetch_id bigint, result_index int, index_code string"
+        return StructType.fromDDL(", ".join([origin, *own, "data_processamento timestamp_ntz, data_particao date"]))
+
 
 PORTFOLIO_FEED = Feed("portfolio", ("cod", "asset", "type", "segment", "part", "theoricalQty"))
 QUOTE_FEED = Feed("quote", ("cod", "asset", "type", *NUMERIC_FIELDS))
@@ -67,20 +74,11 @@ def decode(payloads: DataFrame, element: str = NO_FIELDS) -> DataFrame:
 
 
 def fetch_log(payloads: DataFrame) -> DataFrame:
-    """One narrow row per fetch, however often it was delivered: its day, outcome and number of results."""
-    return (
-        decode(payloads)
-        .select(
-            "fetch_id",
-            "index_code",
-            "fetched_at",
-            "http_status",
-            "outcome",
-            F.array_size("results").cast("bigint").alias("row_count"),
-            F.col("fetched_at").cast("date").alias("data_particao"),
-        )
-        .distinct()
-    )
+    """One narrow row per fetch: its day, outcome and number of results, and how often it was delivered."""
+    day = F.col("fetched_at").cast("date").alias("data_particao")
+    row_count = F.array_size("results").cast("bigint").alias("row_count")
+    fetches = decode(payloads).groupBy("fetch_id", "index_code", "fetched_at", "http_status", "outcome", row_count, day)
+    return fetches.agg(F.count("*").alias("deliveries"))
 
 
 def raw_rows(payloads: DataFrame, feed: Feed) -> DataFrame:

@@ -7,30 +7,32 @@ from pyspark.sql import functions as F
 
 from foliomill.analytics.portfolios import newest_rows
 from foliomill.functions import times
-from foliomill.functions.columns import shard_of
 from foliomill.functions.numbers import quantity_from_text, weight_from_text
 from foliomill.jobs.landing import land, raw_zone
 from foliomill.sinks.partitioned import PartitionedFolder
-from foliomill.sources.payloads import Feed, raw_rows
+from foliomill.sinks.sharded import ShardedFolder
+from foliomill.sources.payloads import Feed
 from foliomill.streaming.runner import for_each_batch
 
 
 def land_new_fetches(payload_stream: DataFrame, feed: Feed, zone_dir: str, checkpoint_dir: str) -> DataFrame:
     """Land each batch of fetched documents and return the zone. Failed fetches go to the zone's log."""
     for_each_batch(payload_stream, lambda batch, _number: land(batch, feed, zone_dir), checkpoint_dir)
-    return raw_zone(payload_stream.sparkSession, zone_dir).read(raw_rows(payload_stream, feed).schema)
+    return raw_zone(payload_stream.sparkSession, zone_dir).read(feed.landed_schema())
 
 
-def keep_current_members(raw_stream: DataFrame, table_dir: str, checkpoint_dir: str, shards: int = 8) -> DataFrame:
+def keep_current_members(
+    raw_stream: DataFrame, table_dir: str, checkpoint_dir: str, shards: int | None = None
+) -> DataFrame:
     """Keep a table of each index's members in its newest file, and return it.
 
     A batch is merged by taking the newest version among its rows and the stored ones, and the largest values
     within that version, so order, splits and replays do not matter. Rows without a code are stored but not
-    shown: a file that has only such rows must still displace older ones. ``shards`` must not change.
+    shown: a file that has only such rows must still displace older ones.
     """
-    table = PartitionedFolder(raw_stream.sparkSession, table_dir, ["shard"], sort_by=["index_code"])
+    table = ShardedFolder(raw_stream.sparkSession, table_dir, ["index_code"], shards)
     identity = ["index_code", "cod", "data_particao", "data_processamento", "shard"]
-    readings = raw_stream.withColumn("shard", shard_of(shards, "index_code")).select(
+    readings = raw_stream.withColumn("shard", table.shard_of("index_code")).select(
         *identity,
         weight_from_text(F.col("part")).alias("weight"),
         quantity_from_text(F.col("theoricalqty")).alias("quantity"),

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliomill.functions import times
-from foliomill.functions.columns import shard_of
 from foliomill.functions.object_keys import CREATED, REMOVED, folder_of, object_uri, with_equals_signs
 from foliomill.operators.groups import greatest_per_key
-from foliomill.sinks.partitioned import PartitionedFolder
+from foliomill.sinks.sharded import ShardedFolder
 from foliomill.sources.notifications import records, triggers
 from foliomill.streaming.runner import for_each_batch, run_available, state_on_disk
 
@@ -38,7 +37,7 @@ def keep_trigger_bursts(
     table_dir: str,
     checkpoint_dir: str,
     gap_seconds: int = 5 * times.MINUTE,
-    shards: int = 8,
+    shards: int | None = None,
 ) -> DataFrame:
     """Keep a table of each folder's bursts of triggers, split where more than the gap passes, and return it.
 
@@ -46,7 +45,7 @@ def keep_trigger_bursts(
     a late trigger extends one, or joins two. Triggers are first counted per slot as long as the gap, since
     those always share a burst, so a folder of any size brings at most one row per slot into the window.
     """
-    table = PartitionedFolder(notification_stream.sparkSession, table_dir, ["shard"], sort_by=["folder"])
+    table = ShardedFolder(notification_stream.sparkSession, table_dir, ["folder"], shards)
     folder = folder_of(with_equals_signs(F.col("object_key"))).alias("folder")
     placed = triggers(notification_stream).select("bucket_name", folder, "received_at")
 
@@ -57,7 +56,7 @@ def keep_trigger_bursts(
             F.max("received_at").alias("last_at"),
             F.count("*").alias("trigger_count"),
         )
-        stamps = {"batch": F.lit(number).cast("bigint"), "shard": shard_of(shards, "bucket_name", "folder")}
+        stamps = {"batch": F.lit(number).cast("bigint"), "shard": table.shard_of("bucket_name", "folder")}
         table.merge(slots.drop("slot").withColumns(stamps), lambda old, new: _join_bursts(old, new, gap_seconds))
 
     for_each_batch(placed, store, checkpoint_dir)
@@ -81,21 +80,21 @@ def _join_bursts(stored: DataFrame, slots: DataFrame, gap_seconds: int) -> DataF
 
 
 def keep_live_objects(
-    notification_stream: DataFrame, table_dir: str, checkpoint_dir: str, shards: int = 8
+    notification_stream: DataFrame, table_dir: str, checkpoint_dir: str, shards: int | None = None
 ) -> DataFrame:
     """Keep a table of the objects that exist, by each one's event with the greatest sequencer, and return it.
 
     Removed objects stay in the table as hidden rows, so that an old creation cannot revive them. Objects are
     sharded by folder: a batch is mostly about a few days and leaves the other shards alone.
     """
-    table = PartitionedFolder(notification_stream.sparkSession, table_dir, ["shard"], sort_by=["object_key"])
+    table = ShardedFolder(notification_stream.sparkSession, table_dir, ["object_key"], shards)
     event, key = F.col("event_name"), with_equals_signs(F.col("object_key"))
     changes = (
         records(notification_stream)
         .where(event.startswith(CREATED) | event.startswith(REMOVED))
         .dropna(subset=["bucket_name", "object_key", "sequencer"])
         .withColumns({"object_key": key, "folder": folder_of(key), "is_removed": event.startswith(REMOVED)})
-        .withColumn("shard", shard_of(shards, "bucket_name", "folder"))
+        .withColumn("shard", table.shard_of("bucket_name", "folder"))
         .select("bucket_name", "object_key", "sequencer", "size_bytes", "is_removed", "shard")
     )
 

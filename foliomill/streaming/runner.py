@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,6 +30,6 @@ def for_each_batch(
     run_available(stream.writeStream.outputMode(mode).foreachBatch(store), checkpoint_dir)
 
 
-def state_on_disk(spark: SparkSession):
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, new streams keep their state in RocksDB, unless the session names another store."""
     return using_settings(spark, {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)})

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,3 +39,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """:func:`checkpointed` rows, and the values of some aggregates over them, which cost no further pass."""
+    seen = Observation()
+    stored = checkpointed(rows.observe(seen, *[value.alias(str(at)) for at, value in enumerate(aggregates)]))
+    values = seen.get
+    return stored, [values[str(at)] for at in range(len(aggregates))]

@@ -13,8 +13,8 @@ from foliomill import RefinedTable, build_session
 from foliomill.workspace import unique_name
 from tests.hostile import write_tables
 
-# Tests run many tiny jobs, for which the optimising compiler costs more than it gains.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+# Thousands of tiny jobs generate more code than the JVM has room for by default.
+_JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
 # Hadoop starts a chmod process for every local file it writes.
 _CHEAP_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 
@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} {_CHEAP_PROCESSES}",
         "spark.checkpoint.dir": str(scratch / "shared"),

@@ -18,6 +18,8 @@ from foliomill.session import using_settings
 from tests.building import at, day, frame
 from tests.comparing import assert_rows, plan_of
 
+WIDE_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
+
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
@@ -26,12 +28,14 @@ def many_partitions(spark):
         yield
 
 
-@pytest.mark.parametrize("way", [skew.SmallGroups, skew.HugeGroups])
-def test_both_ways_tell_a_row_the_same_about_its_group(spark, way):
+@pytest.mark.parametrize("salted", [False, True])
+def test_both_ways_tell_a_row_the_same_about_its_group(spark, salted):
+    salts = frame(spark, "key string, pieces int", [("g", 5), (None, 2)])
+    way = skew.HugeGroups(salts, ["name"]) if salted else skew.SmallGroups()
     rows = [("g", "a", 1, day(1)), ("g", "b", 5, day(1)), ("g", "c", 5, day(4)), (None, "a", 2, day(2))]
     table = frame(spark, "key string, name string, value int, day date", rows)
-    table = way().with_aggregates(table, ["key"], {"total": F.sum("value")})
-    table = way().with_calendar(way().with_rank(table, ["key"], "name", "value", 2), ["key"], "day")
+    table = way.with_aggregates(table, ["key"], {"total": F.sum("value")})
+    table = way.with_calendar(way.with_rank(table, ["key"], "name", "value", 2), ["key"], "day")
     told = [(11, None, 1, None, day(4)), (11, 1, 1, None, day(4)), (11, 2, 2, day(1), None), (2, 1, 1, None, None)]
     assert_rows(table, [row + extra for row, extra in zip(rows, told)])
 
@@ -41,23 +45,36 @@ def test_only_hot_keys_take_the_safe_path_and_no_row_is_lost(spark, monkeypatch,
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     ordinary = [key for key in ("hot", None, *map(str, range(40))) if key != hot]
     table = frame(spark, "key string", [(hot,)] * 300 + [(key,) for key in ordinary] * 15)
-    marked = skew.split_hot_keys(table, "key", lambda rows, way: rows.withColumn("way", F.lit(type(way).__name__)))
+    marked = skew.split_hot_keys(table, "key", [], lambda rows, way: rows.withColumn("way", F.lit(type(way).__name__)))
     expected = [(hot, "HugeGroups", 300), *[(key, "SmallGroups", 15) for key in ordinary]]
     assert_rows(marked.groupBy("key", "way").count(), expected)
 
 
-def test_a_hot_group_is_spread_over_tasks_when_it_is_told_its_total(spark):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+def one_third_null(spark):
+    return spark.range(0, 90_000, 1, 10).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 500))
+
+
+def assert_spread_over_tasks(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().groupby("task").size()
+    assert tasks.sum() == 90_000 and tasks.max() < 9_000
+
+
+def test_a_hot_group_is_salted_even_without_adaptive_execution(spark):
+    def with_total(rows, way):
+        return way.with_aggregates(rows, ["key"], {"total": F.sum("id")})
+
+    with using_settings(spark, {**WIDE_SHUFFLES, "spark.sql.adaptive.enabled": "false"}):
+        assert_spread_over_tasks(skew.split_hot_keys(one_third_null(spark), "key", ["id"], with_total))
+
+
+def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark):
+    small_pieces = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "32",
     }
-    table = spark.range(0, 90_000, 1, 10).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 500))
-    with using_settings(spark, settings):
-        told = skew.HugeGroups().with_aggregates(table, ["key"], {"total": F.sum("id")})
-        tasks = told.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
-    assert tasks.sum() == 90_000 and tasks.max() < 9_000
+    table = one_third_null(spark)
+    with using_settings(spark, {**WIDE_SHUFFLES, **small_pieces}):
+        assert_spread_over_tasks(groups.attach(table, table.groupBy("key").count(), ["key"]))
 
 
 def test_only_a_table_of_measured_small_size_is_broadcast(spark, monkeypatch):

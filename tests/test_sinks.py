@@ -13,6 +13,7 @@ from foliomill import RefinedTable, refine
 from foliomill.session import using_settings
 from foliomill.sinks.partitioned import PartitionedFolder, Written
 from foliomill.sinks.results import export_results
+from foliomill.sinks.sharded import ShardedFolder
 from tests.building import data_files, day, frame, member, portfolio
 from tests.comparing import assert_rows, assert_same
 from tests.failing import Stopped, stopped_at
@@ -57,6 +58,18 @@ def test_a_small_day_gets_one_file_and_a_hot_day_is_written_by_several_tasks(spa
     assert len(data_files(tmp_path / "day=2")) > 2
 
 
+def test_a_sharded_folder_keeps_its_shards_and_rewrites_only_those_touched(spark, tmp_path):
+    def absorb(keys, shards):
+        folder = ShardedFolder(spark, str(tmp_path), ["id"], shards)
+        folder.absorb(keys.withColumn("shard", folder.shard_of("id")), lambda rows: rows.distinct())
+        return folder.read()
+
+    absorb(spark.range(100), shards=5)
+    files = data_files(tmp_path)
+    assert absorb(spark.range(1), shards=3).count() == 100
+    assert len(files & data_files(tmp_path)) == 4
+
+
 def test_the_published_table_is_external_commented_and_partitioned(spark, tmp_path):
     refined = refine(portfolio(spark, [member(cod) for cod in ODD_CODES]), RUN)
     table = RefinedTable(spark, str(tmp_path / "it's here"), "published", by_asset=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foliomill.analytics.sketches import QUANTILES, heavy_codes
 from foliomill.plans.portfolios import approx_distinct_coverage, approx_heavy_codes, approx_weight_quantiles
 from foliomill.plans.shared_sql import PARSED, month_of
+from foliomill.session import using_settings
 from foliomill.sources.tables import read_table
 from tests.comparing import duckdb_over
 
@@ -61,4 +62,5 @@ def test_heavy_codes_among_many_more_codes_than_counters(spark):
         .otherwise(number.cast("string"))
     )
     raw = spark.range(0, 300_000, 1, 3).select(cod.alias("cod"))
-    assert_heavy_codes(heavy_codes(raw), raw)
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_heavy_codes(heavy_codes(raw), raw)
