@@ -16,24 +16,24 @@ def _member_history() -> WindowSpec:
 
 
 def _members_in_sequence(raw: DataFrame, groups: Groups) -> DataFrame:
-    """The members with their portfolio's place among the index's non-empty ones."""
-    return groups.with_calendar(members(raw, groups), ["index_code"], "data_particao")
+    """The members with their portfolio's place among the index's non-empty ones.
 
-
-def _member_moves(raw: DataFrame, groups: Groups) -> DataFrame:
-    """One row for each code in either of two consecutive portfolios, dated by the later one.
-
-    ``change_kind`` is ``entered``, ``stayed`` or ``exited``. A member's own history shows whether it was in the
-    portfolios before and after, so no portfolio is joined to another.
+    A member's own history shows whether it ``was_member`` of the one before and ``remains`` in the one after,
+    so no portfolio is joined to another.
     """
     history, position = _member_history(), F.col("position")
-    held = _members_in_sequence(raw, groups).withColumns(
+    return groups.with_calendar(members(raw, groups), ["index_code"], "data_particao").withColumns(
         {
             "was_member": F.lag(position).over(history).eqNullSafe(position - 1),
             "remains": F.lead(position).over(history).eqNullSafe(position + 1),
             "last_weight": F.lag("weight").over(history),
         }
     )
+
+
+def _member_moves(raw: DataFrame, groups: Groups) -> DataFrame:
+    """Each code that ``entered``, ``stayed`` or ``exited`` between consecutive portfolios, dated by the later one."""
+    held = _members_in_sequence(raw, groups)
     into_this = F.struct(
         "data_particao",
         "previous_date",
@@ -66,12 +66,12 @@ def entries_and_exits(raw: DataFrame) -> DataFrame:
 def monthly_class_moves(raw: DataFrame) -> DataFrame:
     """How often staying members went from one weight class to another, and the share of each origin's moves."""
     counts = (
-        per_index(raw, _member_moves)
-        .where(F.col("change_kind") == "stayed")
+        per_index(raw, _members_in_sequence)
+        .where("was_member")
         .groupBy(
             month_start("data_particao"),
-            WEIGHT_CLASSES.label(F.col("weight_before")).alias("from_class"),
-            WEIGHT_CLASSES.label(F.col("weight_after")).alias("to_class"),
+            WEIGHT_CLASSES.label(F.col("last_weight")).alias("from_class"),
+            WEIGHT_CLASSES.label(F.col("weight")).alias("to_class"),
         )
         .agg(F.count("*").alias("moves"))
     )

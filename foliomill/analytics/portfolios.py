@@ -21,12 +21,15 @@ def per_index(raw: DataFrame, compute: Callable[[DataFrame, Groups], DataFrame])
     return split_hot_keys(raw, "index_code", ["cod", FETCHED_AT], compute)
 
 
-def members(raw: DataFrame, groups: Groups) -> DataFrame:
-    """One row per code in the last fetch of each index and day. See :func:`one_per_code` for its values."""
+def last_listings(raw: DataFrame, groups: Groups) -> DataFrame:
+    """:func:`one_per_code` for the last fetch of each index and day, also if that holds only rows without a code."""
     versions = groups.with_aggregates(one_per_code(raw, VERSION), PORTFOLIO, {"last_fetch": F.max(FETCHED_AT)})
-    # Rows without a code go only now, because a fetch that has no others still displaces the earlier ones.
-    current = versions.where((F.col(FETCHED_AT) == F.col("last_fetch")) & F.isnotnull("cod"))
-    return current.drop(FETCHED_AT, "last_fetch")
+    return versions.where(F.col(FETCHED_AT) == F.col("last_fetch")).drop(FETCHED_AT, "last_fetch")
+
+
+def members(raw: DataFrame, groups: Groups) -> DataFrame:
+    """One row for each code in each portfolio."""
+    return last_listings(raw, groups).where(F.isnotnull("cod"))
 
 
 def one_per_code(rows: DataFrame, keys: list[str]) -> DataFrame:

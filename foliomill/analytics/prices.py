@@ -1,6 +1,7 @@
 """Returns, risk and liquidity from landed price bars.
 
-Bars are first reduced to one per security and day, so a window over a security is bounded by the calendar.
+Bars are first reduced to one per security and day, so a window over a security is bounded by the calendar. So is
+everything that is broadcast here: it has one row per day or per month.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.numbers import is_finite_positive
 from foliomill.functions.times import month_start
 from foliomill.operators.groups import greatest_per_key
-from foliomill.operators.ordered import running_sums, with_neighbours
+from foliomill.operators.ordered import calendar_of, running_sums
 from foliomill.sources.raw_zone import DAY
 
 TRADING_DAYS_PER_YEAR = 252
@@ -47,12 +48,11 @@ def overnight_growth(quotes: DataFrame) -> DataFrame:
 
     A trading day is one on which any bar landed.
     """
-    calendar = F.broadcast(with_neighbours(quotes, DAY))
     history = security_history()
     steps = closes(quotes).withColumns(
         {"next_day": F.lead(DAY).over(history), "next_close": F.lead("close_price").over(history)}
     )
-    unbroken = steps.join(calendar, DAY).where(F.col("next_day") == F.col("next"))
+    unbroken = steps.join(calendar_of(quotes, DAY), DAY).where(F.col("next_day") == F.col("next"))
     return unbroken.select("cod", DAY, (F.col("next_close") / F.col("close_price")).alias("price_growth"))
 
 

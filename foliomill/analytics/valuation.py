@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliomill.analytics.portfolios import PORTFOLIO, members, per_index
+from foliomill.analytics.portfolios import PORTFOLIO, last_listings, members, per_index
 from foliomill.analytics.prices import closes, overnight_growth, security_history
 from foliomill.functions.numbers import units_from_text
 from foliomill.functions.times import month_start
@@ -83,42 +83,32 @@ def fund_values(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def priced_members(raw: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The members with a positive weight whose price is known on their day and on the next trading day."""
-    return attach(per_index(raw, members).where(F.col("weight") > 0), overnight_growth(quotes), ["cod", DAY])
-
-
 def chained_levels(raw: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each portfolio's growth until the next trading day, and the index level that these growths chain to."""
-    growths = (
-        priced_members(raw, quotes)
-        .groupBy(*PORTFOLIO)
-        .agg(
-            F.count("*").alias("priced_members"),
-            (F.sum(F.col("weight") * F.col("price_growth")) / F.sum("weight")).alias("growth"),
-        )
+    """Each portfolio's growth until the next trading day, and the index level that these growths chain to.
+
+    A member is *priced* if it has a positive weight and closes on both days. Without any, the growth is 1.
+    """
+    listed = attach(per_index(raw, last_listings), overnight_growth(quotes), ["cod", DAY], "left")
+    weight = F.when((F.col("weight") > 0) & F.isnotnull("price_growth"), F.col("weight"))
+    growths = listed.groupBy(*PORTFOLIO).agg(
+        F.count(weight).alias("priced_members"),
+        F.nvl(F.sum(weight * F.col("price_growth")) / F.sum(weight), F.lit(1.0)).alias("growth"),
     )
-    days = raw.select(*PORTFOLIO).distinct().join(growths, PORTFOLIO, "left")
-    level = BASE_LEVEL * F.product("growth").over(Window.partitionBy("index_code").orderBy(DAY))
-    return days.fillna({"priced_members": 0, "growth": 1.0}).withColumn("index_level", level)
+    so_far = Window.partitionBy("index_code").orderBy(DAY)
+    return growths.withColumn("index_level", BASE_LEVEL * F.product("growth").over(so_far))
 
 
 def sector_contributions(raw: DataFrame, quotes: DataFrame) -> DataFrame:
-    """What each sector added to each index's daily returns over a month, without compounding."""
+    """What each sector's priced members added to each index's daily returns over a month, without compounding."""
+
+    def priced(rows: DataFrame, groups: Groups) -> DataFrame:
+        held = attach(members(rows, groups).where(F.col("weight") > 0), overnight_growth(quotes), ["cod", DAY])
+        return groups.with_aggregates(held, PORTFOLIO, {"priced_weight": F.sum("weight")})
+
     sector = F.coalesce("segment", F.lit(NO_SEGMENT)).alias("sector")
-    sectors = (
-        priced_members(raw, quotes)
-        .groupBy(*PORTFOLIO, sector)
-        .agg(
-            F.count("*").alias("members"),
-            F.sum("weight").alias("weight"),
-            F.sum(F.col("weight") * (F.col("price_growth") - 1)).alias("weighted_return"),
-        )
-    )
-    # By now a portfolio has one row per sector, which a window can hold.
-    contribution = F.col("weighted_return") / F.sum("weight").over(Window.partitionBy(*PORTFOLIO))
+    contribution = F.col("weight") / F.col("priced_weight") * (F.col("price_growth") - 1)
     return (
-        sectors.withColumn("contribution", contribution)
-        .groupBy("index_code", month_start(DAY), "sector")
-        .agg(F.sum("members").alias("member_days"), F.sum("contribution").alias("contribution"))
+        per_index(raw, priced)
+        .groupBy("index_code", month_start(DAY), sector)
+        .agg(F.count("*").alias("member_days"), F.sum(contribution).alias("contribution"))
     )

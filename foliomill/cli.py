@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,10 +24,16 @@ from foliomill.session import build_session
 from foliomill.sinks.refined import DEFAULT_TABLE_NAME, RefinedTable
 from foliomill.sinks.results import export_results
 from foliomill.sources.documents import read_document_files
-from foliomill.sources.payloads import FEEDS
-from foliomill.sources.raw_zone import read_raw_files, read_raw_zone
-from foliomill.sources.tables import NOTIFICATIONS_SCHEMA, PAYLOADS_SCHEMA, read_folder, stream_folder
-from foliomill.streaming.refining import refine_new_files, refine_when_notified
+from foliomill.sources.payloads import FEEDS, Feed, discover_feed
+from foliomill.sources.raw_zone import read_raw_zone
+from foliomill.sources.tables import (
+    NOTIFICATIONS_SCHEMA,
+    PAYLOADS_SCHEMA,
+    read_folder,
+    stream_file_names,
+    stream_folder,
+)
+from foliomill.streaming.refining import refine_new_drifting_files, refine_new_files, run_when_notified
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -43,6 +50,7 @@ _ARGUMENTS = {
     "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder that holds the input tables as <name>.parquet"},
     "--feed": {"choices": sorted(FEEDS), "default": "portfolio", "help": "kind of data (default: %(default)s)"},
+    "--all-fields": {"action": "store_true", "help": "land every field of the results, not only the feed's"},
     "--json-files": {"action": "store_true", "help": "the fetches are files named <index>_<anything>.json"},
     "--table": {"default": DEFAULT_TABLE_NAME, "help": "name in the catalogue (default: %(default)s)"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO time of the run (default: now)"},
@@ -51,8 +59,8 @@ _ARGUMENTS = {
     "--weight": {"help": "weight column, instead of the one found by name"},
     "--quantity": {"help": "quantity column, instead of the one found by name"},
     "--numbers-as-text": {"action": "store_true", "help": "put numeric columns through the text rules too"},
-    "--schema": {"help": "columns of the raw files as DDL (default: those of the files present)"},
-    "--max-files": {"type": int, "help": "refine a backlog in runs of this many files"},
+    "--schema": {"help": "columns of the raw files as DDL (default: each file's own)"},
+    "--max-files": {"type": int, "default": 100_000, "help": "files in one run of a backlog (default: %(default)s)"},
     "--notifications": {"help": "folder of storage notifications; run only if a new one announces a raw file"},
     "--first-day": {"type": date.fromisoformat, "help": "first day to include"},
     "--last-day": {"type": date.fromisoformat, "help": "last day to include"},
@@ -64,7 +72,7 @@ _ARGUMENTS = {
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land fetched documents in the raw zone."""
-    _print_landing(land(_fetches(spark, args), FEEDS[args.feed], args.raw))
+    _print_landing(land(*_fetches(spark, args), args.raw))
 
 
 def _refine(spark: SparkSession, args: Namespace) -> None:
@@ -85,23 +93,21 @@ def _refine(spark: SparkSession, args: Namespace) -> None:
 
 def _refine_new(spark: SparkSession, args: Namespace) -> None:
     """Refine only the raw files that no earlier call has refined."""
-    schemas = [args.schema] if args.schema else [layout.schema for layout in read_raw_files(spark, args.raw)]
-    if len(schemas) > 1:
-        raise ValueError(f"the files under {args.raw} disagree on column types, and a stream can have only one")
-    if not schemas[0]:
-        print(f"no raw files under {args.raw}")
-        return
-    raw = stream_folder(spark, args.raw, schemas[0], args.max_files, recursive=True)
+    if args.schema:
+        job, arrivals = refine_new_files, stream_folder(spark, args.raw, args.schema, args.max_files)
+    else:
+        job, arrivals = refine_new_drifting_files, stream_file_names(spark, args.raw, args.max_files)
+    run = partial(job, arrivals, _table(spark, args), f"{args.checkpoint}/files")
     if args.notifications is None:
-        refine_new_files(raw, _table(spark, args), args.checkpoint)
+        run()
     else:
         notifications = stream_folder(spark, args.notifications, NOTIFICATIONS_SCHEMA)
-        refine_when_notified(notifications, raw, _table(spark, args), args.checkpoint)
+        run_when_notified(notifications, run, f"{args.checkpoint}/notifications")
 
 
 def _chain(spark: SparkSession, args: Namespace) -> None:
     """Land fetched documents, then refine and publish the days they fall on."""
-    _print_landing(run_chain(_fetches(spark, args), FEEDS[args.feed], args.raw, _table(spark, args)))
+    _print_landing(run_chain(*_fetches(spark, args), args.raw, _table(spark, args)))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -158,13 +164,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "land": (_land, "fetches raw --feed --json-files"),
+    "land": (_land, "fetches raw --feed --all-fields --json-files"),
     "refine": (
         _refine,
         "raw refined --table --run-time --no-asset-folders --drifting --weight --quantity --numbers-as-text",
     ),
     "refine-new": (_refine_new, "raw refined checkpoint --table --schema --max-files --notifications"),
-    "chain": (_chain, "fetches raw refined --table --feed --json-files"),
+    "chain": (_chain, "fetches raw refined --table --feed --all-fields --json-files"),
     "backfill": (_backfill, "raw refined --table --first-day --last-day"),
     "merge-late": (_merge_late, "raw refined --table"),
     "compact": (_compact, "refined --table --first-day --last-day"),
@@ -197,10 +203,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(), args)
 
 
-def _fetches(spark: SparkSession, args: Namespace) -> DataFrame:
+def _fetches(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Feed]:
     if args.json_files:
-        return read_document_files(spark, args.fetches)
-    return read_folder(spark, args.fetches, PAYLOADS_SCHEMA)
+        payloads = read_document_files(spark, args.fetches)
+    else:
+        payloads = read_folder(spark, args.fetches, PAYLOADS_SCHEMA)
+    return payloads, discover_feed(payloads, args.feed) if args.all_fields else FEEDS[args.feed]
 
 
 def _table(spark: SparkSession, args: Namespace) -> RefinedTable:

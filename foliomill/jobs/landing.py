@@ -55,8 +55,8 @@ def land(payloads: DataFrame, feed: Feed, zone_dir: str) -> LandingReport:
     """Upsert fetched documents into a raw zone, which may be new or filled.
 
     The newest good fetch of an index and day replaces all its stored rows, unless those are newer. Other
-    indices of that day survive and other days are not touched, so neither repeating a call nor the order of
-    calls changes the outcome. Fetches compete as narrow rows; only the winners' results are extracted.
+    indices survive, so neither repeating a call nor the order of calls changes the outcome. A day is rewritten
+    only if it loses rows. Fetches compete as narrow rows, and only the winners' results are extracted.
     """
     spark = payloads.sparkSession
     zone, log = raw_zone(spark, zone_dir), zone_fetch_log(spark, zone_dir)
@@ -70,16 +70,20 @@ def land(payloads: DataFrame, feed: Feed, zone_dir: str) -> LandingReport:
     # A zone filled by other means may lack some landed columns or have more; both kinds are kept.
     stored = no_rows(spark, schema).unionByName(zone.read(only=fetch_days), allowMissingColumns=True)
 
-    winners = _winners(fetches.where(is_good), logged.where(is_good), stored)
-    landed, [days, row_count] = measured(winners, F.collect_set(DAY), F.sum("row_count"))
+    landed, [days, replaced_days, row_count] = measured(
+        _winners(fetches.where(is_good), logged.where(is_good), stored),
+        F.collect_set(DAY),
+        F.collect_set(F.when(F.col("origin") == "replaced", F.col(DAY))),
+        F.sum("row_count"),
+    )
     chosen = payloads.join(landed, "fetch_id", "left_semi")
     rows = raw_rows(chosen.dropDuplicates(["fetch_id"]) if redelivered else chosen, feed)
 
-    if set(zone.partitions()).isdisjoint(map(str, days)):
-        zone.append(rows)
-    else:
-        survivors = attach(stored.where(F.col(DAY).isin(days)), landed.select(*INDEX_DAY), INDEX_DAY, "left_anti")
-        zone.rewrite(survivors.unionByName(rows, allowMissingColumns=True), days)
+    needs_rewrite = F.col(DAY).isin(replaced_days)
+    if replaced_days:
+        survivors = attach(stored.where(needs_rewrite), landed.select(*INDEX_DAY), INDEX_DAY, "left_anti")
+        zone.rewrite(survivors.unionByName(rows.where(needs_rewrite), allowMissingColumns=True), replaced_days)
+    zone.append(rows.where(F.col(DAY).isin(set(days) - set(replaced_days))))
     log.append(fetches.join(logged, "fetch_id", "left_anti"))
 
     report = LandingReport(row_count or 0, schema, sorted(days), landed, fetches.where(~is_good), failed_count)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.quality.faults import Checks
-from foliomill.sinks.partitioned import PartitionedFolder
+from foliomill.sinks.partitioned import PartitionedFolder, day_folders_for
 from foliomill.sources.raw_zone import DAY
-from foliomill.sources.tables import fills_all_cores
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +30,7 @@ def quarantine(rows: DataFrame, checks: Checks, clean_dir: str, rejected_dir: st
 
     The days of ``rows`` are replaced in both folders, so a rerun doubles nothing and leaves nothing stale.
     """
-    clean_folder = PartitionedFolder(rows.sparkSession, clean_dir, [DAY], gather=not fills_all_cores(rows))
+    clean_folder = day_folders_for(rows, clean_dir)
     rejected_folder = PartitionedFolder(rows.sparkSession, rejected_dir, [DAY])
     judged = checks.with_reasons(rows)
     clean = clean_folder.replace(judged.where(F.col("reasons") == "").drop("reasons"))

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from foliomill.functions.columns import named
 from foliomill.functions.times import wall_time
 from foliomill.operators.groups import attach, broadcast_if_small
-from foliomill.sinks.partitioned import PartitionedFolder
-from foliomill.sources.raw_zone import DAY, FETCHED_AT
-from foliomill.sources.tables import fills_all_cores
+from foliomill.sinks.partitioned import day_folders_for
+from foliomill.sources.raw_zone import FETCHED_AT
 
 
 def zone_as_of(versioned: DataFrame, moment: datetime) -> DataFrame:
@@ -38,7 +37,7 @@ def zone_as_of(versioned: DataFrame, moment: datetime) -> DataFrame:
 
 def restore_zone(versioned: DataFrame, moment: datetime, target_dir: str) -> DataFrame:
     """Write :func:`zone_as_of` to day folders under ``target_dir``, which must hold none, and read it back."""
-    target = PartitionedFolder(versioned.sparkSession, target_dir, [DAY], gather=not fills_all_cores(versioned))
+    target = day_folders_for(versioned, target_dir)
     if target.partitions():
         raise FileExistsError(f"{target_dir} already holds day folders")
     restored = zone_as_of(versioned, moment)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.columns import named
 from foliomill.workspace import measured
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

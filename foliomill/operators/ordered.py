@@ -56,6 +56,11 @@ def _running(
     return attach(sliced, carries, piece, "left").withColumns(results).drop(_SLICE, *carried.values())
 
 
+def calendar_of(rows: DataFrame, day: str) -> DataFrame:
+    """:func:`with_neighbours` for the days of a table. One row per day is small enough to broadcast."""
+    return F.broadcast(with_neighbours(rows, day))
+
+
 def with_neighbours(points: DataFrame, column: str) -> DataFrame:
     """The distinct values of ``column`` with their ``position`` and their ``previous`` and ``next`` value.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,6 +148,7 @@ def _greatest(names: Sequence[str]) -> list[Column]:
     return [F.max(named(name)).alias(name) for name in names]
 
 
+@cache
 def _date_columns() -> dict[str, Column]:
     instant = F.col(RUN_TIME)
     day = times.utc_date(instant)
@@ -163,7 +165,7 @@ def _date_columns() -> dict[str, Column]:
 
 
 def _derived_columns() -> dict[str, Column]:
-    return {**WEIGHT.results(), **QUANTITY.results(), **_date_columns()}
+    return {**WEIGHT.results, **QUANTITY.results, **_date_columns()}
 
 
 def _describe(keys: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
@@ -180,17 +182,14 @@ def _describe(keys: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
 
 def _present(summary: DataFrame, roles: ColumnRoles, trailing: Sequence[str]) -> DataFrame:
     renames, constants = _describe(roles.keys)
-    dates = _date_columns()
-    complete = summary.withColumns(
-        {**WEIGHT.results(), **QUANTITY.results(), **dates, GENERATIONS: F.lit(1).cast("bigint")}
-    )
+    complete = summary.withColumns({**_derived_columns(), GENERATIONS: F.lit(1).cast("bigint")})
     return complete.select(
         *[named(key).alias(renames.get(key, key)) for key in roles.keys],
         *MEASURES,
         *([] if SEGMENT in roles.keys else [SEGMENT]),
         *[F.lit(constant).alias(name) for name, constant in constants.items()],
         RUN_TIME,
-        *dates,
+        *_date_columns(),
         *CLASSES,
         F.col("data_extracao").alias(PARTITION_DATE),
         F.nullif(named(roles.partition).cast("string"), F.lit("")).alias(PARTITION_ASSET),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from foliomill.operators.groups import attach, top_per_key
 
 # A key with fewer rows is never hot, whatever its share of the table.
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 20_000
 # Pieces are hashed to partitions, so they must be small enough for a few to share one.
 _PIECES_PER_HALF = 8
 
@@ -67,8 +67,8 @@ class SmallGroups(Groups):
 class HugeGroups(Groups):
     """For groups of any size. Each is aggregated on the map side, and joined back in salted pieces.
 
-    ``salts`` has two columns, a hot key and its number of pieces. A row's piece follows from whichever of the
-    ``spread_by`` columns it has.
+    ``salts`` has a row for each of the few hot keys, with its number of pieces, and is broadcast. A row's piece
+    follows from whichever of the ``spread_by`` columns it has.
     """
 
     salts: DataFrame

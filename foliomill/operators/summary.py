@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +54,18 @@ class Measure:
             return self.from_text(numbers.shortest_text(value))
         return self.from_text(value.cast("string"))
 
+    @cached_property
+    def of_one_row(self) -> dict[str, Column]:
+        """The state of a summary whose total is a single row's value."""
+        value = F.col(self.total)
+        return {self.exact: as_exact(value), self.values: value.isNotNull().cast("int")}
+
+    @cached_property
     def aggregates(self) -> list[Column]:
         """The aggregates that merge summaries of this measure."""
         return [sum_exact(F.col(self.exact)).alias(self.exact), F.sum(self.values).alias(self.values)]
 
+    @cached_property
     def results(self) -> dict[str, Column]:
         """The total, mean and class of a folded summary."""
         exact = F.col(self.exact)
@@ -102,11 +111,8 @@ def row_summaries(
         QUANTITY.read(raw, roles.quantity, numbers_as_text).alias(QUANTITY.total),
     )
     weight = F.col(WEIGHT.total)
-    derived = {ROW_COUNT: F.lit(1), MAX_WEIGHT: weight, MIN_WEIGHT: weight}
-    for measure in (WEIGHT, QUANTITY):
-        derived[measure.exact] = as_exact(F.col(measure.total))
-        derived[measure.values] = F.col(measure.total).isNotNull().cast("int")
-    return measured.withColumns(derived)
+    extremes = {MAX_WEIGHT: weight, MIN_WEIGHT: weight}
+    return measured.withColumns({ROW_COUNT: F.lit(1), **extremes, **WEIGHT.of_one_row, **QUANTITY.of_one_row})
 
 
 def fold(summaries: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
@@ -116,8 +122,8 @@ def fold(summaries: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()
         F.sum(ROW_COUNT).alias(ROW_COUNT),
         F.max(MAX_WEIGHT).alias(MAX_WEIGHT),
         F.min(MIN_WEIGHT).alias(MIN_WEIGHT),
-        *WEIGHT.aggregates(),
-        *QUANTITY.aggregates(),
+        *WEIGHT.aggregates,
+        *QUANTITY.aggregates,
         *segment,
         *extra,
     )

@@ -1,7 +1,7 @@
 """Named queries: functions of ``(spark, data_dir)`` that run a job or a report on a folder of tables.
 
 Queries that store something do so in a new folder under ``spark.checkpoint.dir`` and return what they stored.
-Beside each module, a ``*_sql`` module states the same results in DuckDB SQL for the tests.
+The ``*_sql`` modules state the exact results in DuckDB SQL, for the tests.
 """
 
 from __future__ import annotations

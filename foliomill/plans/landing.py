@@ -14,10 +14,9 @@ from foliomill.jobs.restore import restore_zone
 from foliomill.operators.refine import without_bookkeeping
 from foliomill.plans.refining import new_refined_table
 from foliomill.quality.files import daily_stock
-from foliomill.sinks.partitioned import PartitionedFolder
+from foliomill.sinks.partitioned import day_folders_for
 from foliomill.sources.payloads import PORTFOLIO_FEED, QUOTE_FEED, Feed
-from foliomill.sources.raw_zone import DAY
-from foliomill.sources.tables import fills_all_cores, read_table, tables_pattern
+from foliomill.sources.tables import read_table, tables_pattern
 from foliomill.workspace import new_folder
 
 _MEMBER_COLUMNS = [field.lower() for field in PORTFOLIO_FEED.fields]
@@ -41,9 +40,9 @@ def land_quote_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_into_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """A zone of the latest landed files after the new fetches were merged in, with each row's origin."""
-    zone_dir = new_folder(spark, "raw_zone")
-    zone = raw_zone(spark, zone_dir)
-    current = latest_rows(read_table(spark, data_dir, "raw_portfolio")).select(*VERSION, *_MEMBER_COLUMNS)
+    raw, zone_dir = read_table(spark, data_dir, "raw_portfolio"), new_folder(spark, "raw_zone")
+    zone = day_folders_for(raw, zone_dir)
+    current = latest_rows(raw).select(*VERSION, *_MEMBER_COLUMNS)
     zone.append(current)
     report = land(read_table(spark, data_dir, "portfolio_payloads"), PORTFOLIO_FEED, zone_dir)
     return with_origin(zone.read(current.schema), report)
@@ -60,7 +59,7 @@ def payloads_to_refined_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw rows in day folders and take stock of each day of that tree."""
     raw = read_table(spark, data_dir, "raw_portfolio")
-    tree = PartitionedFolder(spark, new_folder(spark, "raw_zone"), [DAY], gather=not fills_all_cores(raw))
+    tree = day_folders_for(raw, new_folder(spark, "raw_zone"))
     tree.append(raw)
     return daily_stock(tree.read(raw.schema))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foliomill.analytics.portfolios import PORTFOLIO, VERSION, per_index
 from foliomill.functions.exact import as_double, as_exact, exceeds, falls_below, sum_exact
 from foliomill.operators.groups import attach, broadcast_if_small
-from foliomill.operators.ordered import with_neighbours
+from foliomill.operators.ordered import calendar_of
 from foliomill.operators.skew import Groups
 from foliomill.quality.parsing import with_numbers
 from foliomill.sources.raw_zone import DAY
@@ -74,9 +74,8 @@ def weight_totals(raw: DataFrame, tolerance: Decimal = Decimal("0.1")) -> DataFr
 def landing_gaps(raw: DataFrame) -> DataFrame:
     """Each index's stretches of trading days without a file. A trading day is one on which any index has one."""
     landed = raw.select(*PORTFOLIO).distinct()
-    calendar = F.broadcast(with_neighbours(raw, DAY))
     in_time = Window.partitionBy("index_code").orderBy(DAY)
-    steps = landed.join(calendar, DAY).select(
+    steps = landed.join(calendar_of(raw, DAY), DAY).select(
         "index_code",
         F.lag("next").over(in_time).alias("gap_start"),
         F.col("previous").alias("gap_end"),

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Jobs wait for their observed counts, which come as an event. A queue full of task events would drop it.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     # Recording the Python line of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

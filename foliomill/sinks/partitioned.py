@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliomill.session import batched_listing, using_settings
-from foliomill.sources.tables import no_rows
+from foliomill.sources.raw_zone import DAY
+from foliomill.sources.tables import fills_all_cores, no_rows
 from foliomill.storage import Location
 from foliomill.workspace import measured, unique_name
 
@@ -24,7 +25,9 @@ _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
 # A small write spends its time creating folders, so it is spread over all cores however few bytes it has.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_GATHERING_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# With a file open for each of its partitions, a task need not sort its rows.
+_IN_PLACE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 # Parquet checksums its own pages, so on a local disk Hadoop need not put a checksum file beside every file.
 _WRITE_OPTIONS = {
@@ -52,8 +55,8 @@ class PartitionedFolder:
     """Snappy Parquet in ``column=value`` folders, with one writer at a time.
 
     The first partition column is a date or a small integer, and is the unit in which rows are replaced. A write
-    gathers each partition's rows into few files. Turn ``gather`` off for large copies of the raw zone: every
-    input split holds only a few days already, so shuffling them all would gain nothing.
+    shuffles each partition's rows into few, sorted files. Without ``gather``, every task writes its rows as they
+    come.
     """
 
     def __init__(
@@ -74,7 +77,7 @@ class PartitionedFolder:
     def partitions(self) -> list[str]:
         """The stored values of the first partition column, as their folders spell them."""
         prefix = f"{self.column}="
-        return [name.removeprefix(prefix) for name in self.location.child_names() if name.startswith(prefix)]
+        return sorted(name.removeprefix(prefix) for name in self.location.child_names() if name.startswith(prefix))
 
     def read(self, schema: StructType | None = None, only: Collection[PartitionValue] | None = None) -> DataFrame:
         """The stored rows, if any. Folders outside ``only`` are not even listed."""
@@ -167,12 +170,20 @@ class PartitionedFolder:
         return written
 
     def _write(self, rows: DataFrame, mode: str) -> Written:
-        # Rebalancing gives a small partition one file and lets Spark split a large one over many tasks.
-        gathered = rows.hint("rebalance", *self.partition_by) if self.gather else rows
-        arranged = gathered.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        if self.gather:
+            # Rebalancing gives a small partition one file and lets Spark split a large one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
         seen = Observation()
-        observed = arranged.observe(seen, F.count("*").alias("rows"), F.collect_set(self.column).alias("values"))
+        observed = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(self.column).alias("values"))
         writer = observed.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
-        with using_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with using_settings(rows.sparkSession, _GATHERING_SETTINGS if self.gather else _IN_PLACE_SETTINGS):
             writer.parquet(self.location.path)
         return Written(seen.get["rows"], frozenset(seen.get["values"]))
+
+
+def day_folders_for(raw: DataFrame, path: str) -> PartitionedFolder:
+    """Day folders for a copy of most of a scan of raw files.
+
+    Raw files lie in order of time, so each split holds only a few days. A large scan is therefore not shuffled.
+    """
+    return PartitionedFolder(raw.sparkSession, path, [DAY], gather=not fills_all_cores(raw))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from foliomill.functions.numbers import plain_number
 # The fields that land as numbers, in whichever feed they occur. All others land as text.
 NUMERIC_FIELDS = ("prcAbert", "prcFchmt", "prcMax", "prcMin", "voltot")
 
+MAX_FIELDS = 1000
 GOOD_OUTCOMES = ("ok", "empty")
 NO_FIELDS = "struct<>"
 ALL_FIELDS = "map<string,string>"
@@ -73,6 +75,23 @@ def decode(payloads: DataFrame, element: str = NO_FIELDS) -> DataFrame:
     return decoded.withColumn("results", F.when(F.col("outcome").isin(*GOOD_OUTCOMES), listed))
 
 
+def discover_feed(payloads: DataFrame, name: str) -> Feed:
+    """A feed of every field that the results hold, in the order they come in.
+
+    Fields land under lower-case names, so two that differ only in case, or one named like a stamp, are refused.
+    """
+    results = decode(payloads, ALL_FIELDS).select(F.explode("results").alias("result"))
+    mentions = results.select(F.posexplode(F.map_keys("result")).alias("position", "field"))
+    in_order = mentions.groupBy("field").agg(F.avg("position").alias("position")).orderBy("position", "field")
+    feed = Feed(name, tuple(row.field for row in in_order.take(MAX_FIELDS + 1)))
+    if len(feed.fields) > MAX_FIELDS:
+        raise ValueError(f"the results hold more than {MAX_FIELDS} fields; declare the ones to land")
+    clashes = [column for column, count in Counter(feed.landed_schema().names).items() if count > 1]
+    if clashes:
+        raise ValueError(f"several fields would land as {', '.join(clashes)}; declare the ones to land")
+    return feed
+
+
 def fetch_log(payloads: DataFrame) -> DataFrame:
     """One narrow row per fetch: its day, outcome and number of results, and how often it was delivered."""
     day = F.col("fetched_at").cast("date").alias("data_particao")

@@ -16,6 +16,7 @@ DAY = "data_particao"
 FETCHED_AT = "data_processamento"
 
 _FROM_FIRST_WILDCARD = re.compile(r"/[^/]*[*?\[{].*")
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
 def read_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,17 +39,25 @@ def read_raw_files(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 def read_layouts(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """One table for each distinct file schema under ``folder``, which may be a glob, in order of their paths.
+    """One table for each distinct file schema under ``folder``, which may be a glob, in order of their paths."""
+    with batched_listing(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return layouts_of(files, _FROM_FIRST_WILDCARD.sub("", folder))
+
+
+def layouts_of(files: DataFrame, partitions_below: str | None = None) -> list[DataFrame]:
+    """One table for each distinct schema among files given by ``path`` and ``length``.
 
     Footers are read in tasks. Only file names come back, the same list that Spark holds to plan any scan.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    spark = files.sparkSession
     fingerprints = _with_schema_fingerprint(files.where(F.col("length") > 0).select("path"))
     paths_by_layout: dict[str, list[str]] = {}
     for path, layout in sorted(fingerprints.collect()):
-        paths_by_layout.setdefault(layout, []).append(path)
-    root = _FROM_FIRST_WILDCARD.sub("", folder)
-    layouts = [spark.read.option("basePath", root).parquet(*paths) for paths in paths_by_layout.values()]
+        paths_by_layout.setdefault(layout, []).append(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
+    options = {"basePath": partitions_below} if partitions_below else {}
+    with batched_listing(spark):
+        layouts = [spark.read.options(**options).parquet(*paths) for paths in paths_by_layout.values()]
     return layouts or [spark.range(0).select()]
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from foliomill.functions.columns import quoted
 from foliomill.session import batched_listing
+from foliomill.storage import Location
 
 RAW_PORTFOLIO_SCHEMA = (
     "cod string, asset string, type string, segment string, part string, theoricalqty string, "
@@ -65,31 +67,30 @@ def read_folder(spark: SparkSession, folder: str, schema: str | None = None) ->
     return _spread_documents(rows, rows) if schema in _DOCUMENT_SCHEMAS else rows
 
 
-def stream_folder(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str,
-    max_files_per_batch: int | None = None,
-    recursive: bool = False,
-) -> DataFrame:
-    """Read the Parquet files of a folder as a stream; a backlog can be cut into batches of files.
+def stream_folder(spark: SparkSession, folder: str, schema: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """Read the Parquet files of a folder and its partitions as a stream; a backlog can be cut into batches."""
+    return _file_stream(spark, max_files_per_batch).schema(schema).parquet(folder)
 
-    Subfolders are taken for ``column=value`` partitions, or with ``recursive`` searched whatever their names.
-    """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", recursive)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # By default Spark skips files stamped a week before the newest one it has seen, as copied files can be.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+
+def stream_file_names(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
+    """A stream of the ``path`` and ``length`` of the files at any depth under a folder. None of them is opened."""
+    reader = _file_stream(spark, max_files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
+    return files.select("path", "length")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's files as a stream, where they lie. A glob is used because a table may be one file."""
-    schema = DECLARED_SCHEMAS[name]
-    stream = stream_folder(spark, tables_pattern(data_dir, name), schema)
-    if schema not in _DOCUMENT_SCHEMAS:
-        return stream
-    return _spread_documents(stream, spark.read.schema(schema).parquet(table_path(data_dir, name)))
+    """Read a table's files as a stream, where they lie."""
+    path, schema = table_path(data_dir, name), DECLARED_SCHEMAS[name]
+    # A stream takes a single file only by way of a glob.
+    stream = stream_folder(spark, path if Location(spark, path).is_folder() else tables_pattern(data_dir, name), schema)
+    return _spread_documents(stream, spark.read.schema(schema).parquet(path)) if schema in _DOCUMENT_SCHEMAS else stream
+
+
+def _file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark skips files stamped a week before the newest one it has seen, as copied files can be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if max_files_per_batch is None else reader.option("maxFilesPerTrigger", max_files_per_batch)
 
 
 def _spread_documents(documents: DataFrame, scan: DataFrame) -> DataFrame:

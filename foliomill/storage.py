@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -27,11 +28,14 @@ class Location:
         """Whether a file or a folder is there."""
         return self._files.exists(self._handle)
 
-    def child_names(self) -> list[str]:
-        """The names directly inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._handle))
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self.exists() and self._files.getFileStatus(self._handle).isDirectory()
+
+    def child_names(self) -> Iterator[str]:
+        """The names directly inside this folder, in no order; none if it does not exist."""
+        for status in self._files.listStatus(self._handle) if self.exists() else ():
+            yield status.getPath().getName()
 
     def write_text(self, text: str = "") -> None:
         """Store a small file, such as a marker or a schema."""

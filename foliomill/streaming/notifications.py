@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from foliomill.functions import times
 from foliomill.functions.object_keys import CREATED, REMOVED, folder_of, object_uri, with_equals_signs
 from foliomill.operators.groups import greatest_per_key
+from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sinks.sharded import ShardedFolder
 from foliomill.sources.notifications import records, triggers
-from foliomill.streaming.runner import for_each_batch, run_available, state_on_disk
+from foliomill.streaming.runner import for_each_batch, state_on_disk
 
 _BURST_SCHEMA = (
     "bucket_name string, folder string, first_at timestamp_ntz, last_at timestamp_ntz, trigger_count bigint"
@@ -21,15 +22,26 @@ _BURST_SCHEMA = (
 def request_runs(notification_stream: DataFrame, requests_dir: str, checkpoint_dir: str) -> DataFrame:
     """Append one run request for each created version of a raw file, and return all requests so far.
 
-    A redelivery may come at any time, so the versions seen never expire and are kept on disk. Spark's file
-    sink commits each batch once, also across restarts.
+    A redelivery may come at any time, so the versions seen never expire and are kept on disk. They are the state
+    of an aggregate, which unlike ``dropDuplicates`` reduces a storm of redeliveries before the shuffle. Each
+    batch's requests have a partition of their own, which a replay replaces.
     """
     spark = notification_stream.sparkSession
-    versions = triggers(notification_stream).select("bucket_name", "object_key", "sequencer").dropDuplicates()
-    requests = versions.withColumn("object_uri", object_uri(F.col("bucket_name"), F.col("object_key")))
+    table = PartitionedFolder(spark, requests_dir, ["batch"])
+    version = ["bucket_name", "object_key", "sequencer"]
+    seen = triggers(notification_stream).withColumn("batch_time", F.current_timestamp()).groupBy(*version)
+    requests = (
+        seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*version, object_uri(F.col("bucket_name"), F.col("object_key")).alias("object_uri"))
+    )
+
+    def store(batch: DataFrame, number: int) -> None:
+        table.replace(batch.withColumn("batch", F.lit(number)))
+
     with state_on_disk(spark):
-        run_available(requests.writeStream.format("parquet").option("path", requests_dir), checkpoint_dir)
-    return spark.read.schema(requests.schema).parquet(requests_dir)
+        for_each_batch(requests, store, checkpoint_dir, "update")
+    return table.read(requests.schema)
 
 
 def keep_trigger_bursts(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliomill.functions.times import to_wall_time
 from foliomill.operators.refine import RUN_TIME, refine, refine_input
 from foliomill.sinks.refined import RefinedTable
 from foliomill.sources.notifications import dispatch
+from foliomill.sources.raw_zone import layouts_of
 from foliomill.streaming.runner import for_each_batch
 
 
@@ -25,16 +29,26 @@ def refine_new_files(raw_stream: DataFrame, table: RefinedTable, checkpoint_dir:
     for_each_batch(refine_input(raw_stream).withColumn(RUN_TIME, F.current_timestamp()), store, checkpoint_dir)
 
 
-def refine_when_notified(
-    notification_stream: DataFrame, raw_stream: DataFrame, table: RefinedTable, checkpoint_dir: str
-) -> None:
-    """Run :func:`refine_new_files` once for each batch of new notifications that announces a raw file.
+def refine_new_drifting_files(file_stream: DataFrame, table: RefinedTable, checkpoint_dir: str) -> None:
+    """:func:`refine_new_files` for a stream of file names, where each file is read with its own schema."""
+
+    def store(files: DataFrame, _number: int) -> None:
+        layouts = layouts_of(files)
+        if not all(layout.isEmpty() for layout in layouts):
+            run_time = files.select(to_wall_time(F.col(RUN_TIME))).first()[0]
+            table.append_once(refine(layouts, run_time, foldable=True))
+
+    for_each_batch(file_stream.withColumn(RUN_TIME, F.current_timestamp()), store, checkpoint_dir)
+
+
+def run_when_notified(notification_stream: DataFrame, run: Callable[[], object], checkpoint_dir: str) -> None:
+    """Call ``run``, such as one of the functions above, for each batch of notifications that announces a raw file.
 
-    The run takes every new file, announced or not. If it fails, the notifications count as unread.
+    If the run fails, the notifications count as unread.
     """
 
     def serve(batch: DataFrame, _number: int) -> None:
         if not dispatch(batch).where(F.col("outcome") == "started").isEmpty():
-            refine_new_files(raw_stream, table, checkpoint_dir)
+            run()
 
-    for_each_batch(notification_stream, serve, f"{checkpoint_dir.rstrip('/')}/notifications")
+    for_each_batch(notification_stream, serve, checkpoint_dir)

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from foliomill.session import using_settings
 
@@ -14,20 +13,16 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_available(writer: DataStreamWriter, checkpoint_dir: str) -> None:
-    """Process every file not yet recorded in ``checkpoint_dir``, then stop. A failure is raised."""
-    writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
-
-
 def for_each_batch(
     stream: DataFrame, store: Callable[[DataFrame, int], object], checkpoint_dir: str, mode: str = "append"
 ) -> None:
-    """Hand each new batch and its number to ``store``.
+    """Hand each batch not yet recorded in ``checkpoint_dir``, and its number, to ``store``, then stop.
 
     Progress is recorded only after ``store`` returns. After a failure it gets the same batch again, so
     storing a batch twice must be harmless.
     """
-    run_available(stream.writeStream.outputMode(mode).foreachBatch(store), checkpoint_dir)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:

@@ -91,9 +91,10 @@ def _portfolio(random: Random) -> Iterator[dict]:
     for day, index in files:
         fetched_at = _moment(random, day)
         delay = timedelta(hours=_mostly(random, 0, [-1, 1, 11, 24, 200], 0.4))
+        odd_codes = ([None], 0.3) if index == "SOLO" else (ODD_CODES, 0.05)
         for code in (code for code in INDICES[index] if random.random() < 0.9):
             yield {
-                "cod": _mostly(random, code, [None] if index == "SOLO" else ODD_CODES, 0.3 if index == "SOLO" else 0.05),
+                "cod": _mostly(random, code, *odd_codes),
                 "asset": _mostly(random, f"{code[0]} HOLDING S/A", ODD_NAMES if code < "C" else [None, " "]),
                 "type": _mostly(random, "ON  NM" if code.endswith("3") else "PN", ODD_TYPES),
                 "segment": _mostly(random, "Banks" if code < "E" else "Mining", ODD_SEGMENTS, 0.3),
@@ -149,7 +150,8 @@ def _fetches(random: Random, fields: list[str]) -> Iterator[tuple]:
         page = {"totalRecords": _mostly(random, len(results), [None, 0, 130, "130", 130.5], 0.4)}
         body = json.dumps({"page": page, "results": results}, indent=random.choice([None, 2]))
         status = _mostly(random, 200, [None, 304, 399, 400, 503])
-        yield number, index, _moment(random, random.choice(DAYS[-8:])), status, _mostly(random, body, BROKEN_BODIES, 0.4)
+        fetched_at = _moment(random, random.choice(DAYS[-8:]))
+        yield number, index, fetched_at, status, _mostly(random, body, BROKEN_BODIES, 0.4)
 
 
 def _notifications(random: Random, portfolio: list[dict]) -> Iterator[tuple]:

@@ -75,7 +75,11 @@ def test_a_drawdown_runs_from_the_first_peak_to_the_first_trough(spark):
     bars = closes("dips", 10.0, 10.0, 5.0, 10.0, 5.0) + closes("sinks", 4.0, 3.0) + closes("rises", 1.0, 2.0)
     assert_rows(
         prices.worst_drawdowns(quotes(spark, bars)),
-        [("dips", 0.5, day(1), day(3), day(4)), ("sinks", 0.25, day(1), day(2), None), ("rises", 0.0, None, None, None)],
+        [
+            ("dips", 0.5, day(1), day(3), day(4)),
+            ("sinks", 0.25, day(1), day(2), None),
+            ("rises", 0.0, None, None, None),
+        ],
     )
 
 

@@ -41,7 +41,8 @@ def test_the_chain_leaves_nothing_for_an_audit_to_find(run, tmp_path):
 
 def test_incremental_runs_on_any_schema_can_be_compacted(spark, run, tmp_path):
     (tmp_path / "raw").mkdir()
-    assert "no raw files" in run("refine-new", "@raw", "@refined", "@checkpoint")
+    run("refine-new", "@raw", "@refined", "@checkpoint")
+    assert not (tmp_path / "refined").exists()
     for number in (1, 2):
         add_file(tmp_path / "raw" / f"data_particao={day(number)}", "acao string, peso string", [("ACME", "1,5")])
     run("refine-new", "@raw", "@refined", "@checkpoint", "--max-files", "1")

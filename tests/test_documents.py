@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from datetime import datetime, timezone
 from math import inf
+from random import Random
+
+import pytest
 
 from foliomill.quality.fetches import fetch_metrics, field_drift, truncated_fetches
 from foliomill.sources.documents import read_document_files
 from foliomill.sources.notifications import dispatch, records
-from foliomill.sources.payloads import PORTFOLIO_FEED, QUOTE_FEED, raw_rows
+from foliomill.sources.payloads import PORTFOLIO_FEED, QUOTE_FEED, discover_feed, raw_rows
 from tests.building import at, fetch, notification, notifications, payloads, record
 from tests.comparing import assert_rows
 
@@ -70,6 +74,62 @@ def test_drift_tells_json_types_apart_and_counts_a_repeated_field_by_its_last_va
     assert_rows(drift.select("field_name", "json_type", "element_count", "fetch_count"), expected)
 
 
+def test_every_field_can_land_without_being_declared(spark):
+    fetches = with_bodies(spark, '{"results": [{"z.z": "A", "voltot": "5", "newField": 1.50}, {"z.z": "B"}]}', "{")
+    feed = discover_feed(fetches, "any")
+    rows = raw_rows(fetches, feed)
+    assert rows.schema.simpleString() == feed.landed_schema().simpleString()
+    assert_rows(rows.select("`z.z`", "voltot", "newfield"), [("A", 5.0, "1.50"), ("B", None, None)])
+    with pytest.raises(ValueError, match="land as cod"):
+        discover_feed(with_bodies(spark, '{"results": [{"cod": 1, "Cod": 2}]}'), "any")
+
+
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def mutated_documents(count):
+    """Documents with awkward values, half of them damaged at a random place."""
+    random = Random(9)
+    values = ["1.50", "-0", "0", "-7", "2E+3", "1e-2", "true", "null", "[]", '{"part": 0.10}', '["a", 1.0]', '""']
+    values += [json.dumps(text) for text in ("1.50", '"part": 2.0,', "\\", "]}", "ç", "a: NaN", "$1")]
+    for _ in range(count):
+        gap = random.choice(["", " ", "\n\t"])
+        fields = [f'"{name}"{gap}:{gap}{random.choice(values)}{gap}' for name in ("cod", "part", "part", 'x\\"y')]
+        results = ",".join("{" + ",".join(random.sample(fields, random.randrange(5))) + "}" for _ in range(2))
+        text = f'{{"page":{random.choice(values)},"results":[{results}],"tail":{random.choice(values)}}}'
+        place, damage = random.randrange(len(text) + 1), random.choice(["", *'{}[]",:\\.-0e '])
+        yield text if random.random() < 0.5 else text[:place] + damage + text[place + random.randrange(3) :]
+
+
+def results_by_python(text):
+    try:
+        document = json.loads(text, parse_float=Number, parse_int=Number)
+    except ValueError:
+        return None
+    results = document.get("results", []) if isinstance(document, dict) else None
+    return results if isinstance(results, list) and all(isinstance(result, dict) for result in results) else None
+
+
+def test_decoding_agrees_with_a_strict_parser_on_randomly_damaged_documents(spark):
+    bodies = list(mutated_documents(10_000))
+    fetches = with_bodies(spark, *bodies)
+    good = {number: results for number, results in enumerate(map(results_by_python, bodies)) if results is not None}
+    counts = fetch_metrics({"any": fetches}).select("fetch_id", "row_count").dropna()
+    assert_rows(counts, [(number, len(results)) for number, results in good.items()])
+
+    landed = {(row.fetch_id, row.result_index): row.part for row in raw_rows(fetches, PORTFOLIO_FEED).collect()}
+    parts = {(number, at): result.get("part") for number in good for at, result in enumerate(good[number])}
+    assert landed.keys() == parts.keys()
+    assert all(landed[key] == part for key, part in parts.items() if part is None or isinstance(part, str))
+
+    kinds = {str: "string", Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    elements = [result for results in good.values() for result in results]
+    fields = Counter((name, kinds[type(value)]) for result in elements for name, value in result.items())
+    drift = field_drift({"any": fetches}).select("field_name", "json_type", "element_count")
+    assert_rows(drift, [(*field, count) for field, count in fields.items()])
+
+
 def test_a_full_page_is_told_from_a_document_cut_short(spark):
     sizes = [(250, 120), (250, 119), (3, 3), ("9", 3)]
     bodies = [json.dumps({"page": {"totalRecords": total}, "results": [{}] * sent}) for total, sent in sizes]
@@ -101,7 +161,8 @@ def test_the_first_record_that_is_broken_or_a_raw_file_decides(spark):
 
 
 def test_event_times_are_read_as_utc(spark):
-    texts = ["2025-03-03T09:00:00.000Z", "2025-03-03T06:00:00-03:00", "2025-03-03 09:00:00", "2025-13-03T09:00:00Z", "9"]
+    texts = ["2025-03-03T09:00:00.000Z", "2025-03-03T06:00:00-03:00", "2025-03-03 09:00:00"]
+    texts += ["2025-13-03T09:00:00Z", "9"]
     delivered = notification(1, *[{**record(RAW_FILE), "eventTime": text} for text in texts])
     times = records(notifications(spark, [delivered])).select("record_index", "event_time")
     assert_rows(times, enumerate([at(3), at(3), at(3), None, None]))

@@ -52,9 +52,10 @@ def test_members_that_exit_in_later_months_get_higher_probabilities(spark, data_
 
 
 def test_an_exit_is_known_only_where_the_index_has_rows_next_month(spark, tmp_path):
-    february = [member("gone early", on=-5), member("stays", on=0), member("leaves", on=0), member("x", on=0, index="IY")]
-    march = [member("leaves", on=20, hour=8), member("stays", on=20), member("x", on=40, index="IY")]
-    rows = learn_exits(portfolio(spark, february + march), str(tmp_path / "model"), MARCH).rows
+    february = [member("gone early", on=-5), member("stays", on=0), member("leaves", on=0)]
+    march = [member("leaves", on=20, hour=8), member("stays", on=20)]
+    skips_march = [member("unknown", on=number, index="IY") for number in (0, 40)]
+    rows = learn_exits(portfolio(spark, february + march + skips_march), str(tmp_path / "model"), MARCH).rows
     assert_rows(rows.select("cod", "exited"), [("stays", False), ("leaves", True)])
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from foliomill.operators import skew
@@ -22,7 +24,7 @@ from foliomill.plans import (
     streams,
     streams_sql,
 )
-from tests.comparing import assert_same, duckdb_over
+from tests.comparing import assert_same, duckdb_over, plan_of
 
 STATED_IN_SQL = {
     refining.refine_portfolio: refining_sql.REFINED_PORTFOLIO,
@@ -100,6 +102,22 @@ STATED_IN_SQL = {
 ESTIMATED_OR_LEARNED = [query for query in named_queries().values() if query not in STATED_IN_SQL]
 
 
+@pytest.fixture
+def hot_index(monkeypatch):
+    """Lets the widest index of the hostile tables count as hot."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 400)
+
+
+@pytest.fixture(scope="module")
+def folders_dir(spark, hostile_dir, tmp_path_factory):
+    """The hostile tables as folders of many files, the raw portfolio in day folders."""
+    target = tmp_path_factory.mktemp("folders")
+    for file in Path(hostile_dir).iterdir():
+        partition_by = ["data_particao"] if file.stem.startswith("raw_portfolio") else []
+        spark.read.parquet(str(file)).repartition(3).write.partitionBy(partition_by).parquet(str(target / file.name))
+    return str(target)
+
+
 def assert_matches_sql(spark, query, data_dir):
     expected = duckdb_over(data_dir).sql(STATED_IN_SQL[query]).to_arrow_table()
     assert_same(query(spark, data_dir), expected)
@@ -112,14 +130,35 @@ def test_matches_sql_on_sample_tables(spark, data_root, query):
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_matches_sql_on_hostile_tables_with_a_hot_index(spark, hostile_dir, monkeypatch, query):
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 400)
+def test_matches_sql_on_hostile_tables_with_a_hot_index(spark, hostile_dir, hot_index, query):
     assert assert_matches_sql(spark, query, hostile_dir).num_rows > 0
 
 
+def test_the_hostile_tables_have_both_hot_and_ordinary_indices(spark, hostile_dir, hot_index):
+    assert "EqualTo(index_code,WIDE)" in plan_of(portfolios.weight_trend(spark, hostile_dir))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        landing.crawl_raw_schemas,
+        landing.merge_into_raw_zone,
+        landing.restore_raw_zone,
+        landing.scan_raw_zone,
+        quality.discover_column_roles,
+        quality.quarantine_raw_rows,
+        refining.refine_drifting_files,
+        refining.refine_portfolio,
+        streams.stream_latest_portfolio,
+        streams.stream_live_objects,
+    ],
+)
+def test_a_table_may_be_a_tree_of_files(spark, hostile_dir, folders_dir, query):
+    assert_same(query(spark, folders_dir), duckdb_over(hostile_dir).sql(STATED_IN_SQL[query]).to_arrow_table())
+
+
 @pytest.mark.parametrize("query", ESTIMATED_OR_LEARNED)
-def test_estimates_and_models_survive_hostile_tables(spark, hostile_dir, monkeypatch, query):
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 400)
+def test_estimates_and_models_survive_hostile_tables(spark, hostile_dir, hot_index, query):
     assert query(spark, hostile_dir).collect()
 
 

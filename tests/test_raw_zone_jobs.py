@@ -45,6 +45,13 @@ def test_a_later_landing_replaces_its_own_index_and_day_only(spark, tmp_path):
     assert zone_fetch_log(spark, str(tmp_path)).read().count() == 5
 
 
+def test_a_day_that_only_gains_an_index_keeps_its_files(spark, tmp_path):
+    landed(spark, tmp_path, fetch(1, "A"))
+    files = data_files(tmp_path)
+    landed(spark, tmp_path, fetch(2, "B", index="IY"))
+    assert files < data_files(tmp_path) and codes_in(spark, tmp_path) == ["A", "B"]
+
+
 def test_an_empty_fetch_clears_its_day_and_keeps_older_fetches_out(spark, tmp_path):
     landed(spark, tmp_path, fetch(1, "A"))
     landed(spark, tmp_path, fetch(2, hour=12))

@@ -12,7 +12,18 @@ from foliomill.jobs.maintenance import compact, merge_late_rows
 from foliomill.jobs.runs import refine_logged_runs, refine_notified_runs
 from foliomill.operators.refine import refine_days, without_bookkeeping
 from foliomill.quality.audit import audit_days
-from tests.building import add_file, at, data_files, day, member, notification, notifications, portfolio, record, run_log
+from tests.building import (
+    add_file,
+    at,
+    data_files,
+    day,
+    member,
+    notification,
+    notifications,
+    portfolio,
+    record,
+    run_log,
+)
 from tests.comparing import assert_rows, assert_same
 
 COUNTS = ["partition_date", "cod", "quantidade_registros"]

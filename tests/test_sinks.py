@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foliomill import RefinedTable, refine
 from foliomill.session import using_settings
-from foliomill.sinks.partitioned import PartitionedFolder, Written
+from foliomill.sinks.partitioned import PartitionedFolder, Written, day_folders_for
 from foliomill.sinks.results import export_results
 from foliomill.sinks.sharded import ShardedFolder
 from tests.building import data_files, day, frame, member, portfolio
@@ -58,6 +58,16 @@ def test_a_small_day_gets_one_file_and_a_hot_day_is_written_by_several_tasks(spa
     assert len(data_files(tmp_path / "day=2")) > 2
 
 
+def test_a_scan_of_many_splits_is_copied_split_by_split(spark, tmp_path):
+    splits = spark.sparkContext.defaultParallelism
+    days = F.date_add(F.lit(day(1)), (F.col("id") % 2).cast("int"))
+    raw = spark.range(0, 10 * splits, 1, splits).withColumn("data_particao", days)
+    copy = day_folders_for(raw, str(tmp_path))
+    assert copy.append(raw) == Written(10 * splits, frozenset({day(1), day(2)}))
+    assert len(data_files(tmp_path)) == 2 * splits
+    assert_same(copy.read(), raw)
+
+
 def test_a_sharded_folder_keeps_its_shards_and_rewrites_only_those_touched(spark, tmp_path):
     def absorb(keys, shards):
         folder = ShardedFolder(spark, str(tmp_path), ["id"], shards)

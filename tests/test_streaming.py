@@ -12,10 +12,10 @@ from pyspark.errors import StreamingQueryException
 from foliomill import PORTFOLIO_FEED, refine_new_files
 from foliomill.plans import landing_sql, streams_sql
 from foliomill.sinks.partitioned import PartitionedFolder
-from foliomill.sources.tables import DECLARED_SCHEMAS, NOTIFICATIONS_SCHEMA, stream_folder, table_path
+from foliomill.sources.tables import DECLARED_SCHEMAS, NOTIFICATIONS_SCHEMA, stream_file_names, stream_folder
 from foliomill.streaming.landing import keep_current_members, keep_hourly_figures, land_new_fetches
 from foliomill.streaming.notifications import keep_live_objects, keep_trigger_bursts, request_runs
-from foliomill.streaming.refining import refine_when_notified
+from foliomill.streaming.refining import refine_new_drifting_files, run_when_notified
 from tests.building import add_file, at, data_files, notification, record
 from tests.comparing import assert_rows, assert_same, duckdb_over
 from tests.failing import stopped_after, stopped_at
@@ -32,7 +32,7 @@ def run(spark, folder, job, schema):
 
 
 def shuffled_thirds(data_dir, name):
-    rows = pq.read_table(table_path(data_dir, name)).to_pylist()
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
     Random(8).shuffle(rows)
     return rows[::3], rows[1::3], rows[2::3]
 
@@ -63,9 +63,11 @@ def test_shuffled_batches_and_a_replay_give_the_table_of_one_pass(spark, hostile
 
 def test_no_run_is_requested_twice_across_restarts_and_redeliveries(spark, hostile_dir, tmp_path):
     first, second, third = shuffled_thirds(hostile_dir, "object_notifications")
-    for delivered in (first + second, third + first):
-        add_file(tmp_path / "inbox", NOTIFICATIONS_SCHEMA, delivered)
-        requests = run(spark, tmp_path, request_runs, NOTIFICATIONS_SCHEMA)
+    add_file(tmp_path / "inbox", NOTIFICATIONS_SCHEMA, first + second)
+    with stopped_after(PartitionedFolder, "replace"), pytest.raises(StreamingQueryException, match="Stopped"):
+        run(spark, tmp_path, request_runs, NOTIFICATIONS_SCHEMA)
+    add_file(tmp_path / "inbox", NOTIFICATIONS_SCHEMA, third + first)
+    requests = run(spark, tmp_path, request_runs, NOTIFICATIONS_SCHEMA)
     assert_same(requests, duckdb_over(hostile_dir).sql(streams_sql.RUN_REQUESTS).to_arrow_table())
 
 
@@ -104,12 +106,24 @@ def test_a_failed_run_neither_loses_nor_doubles_its_files(spark, tmp_path, table
     assert_rows(table.read().select("cod", "peso_total_carteira"), [("A", 1.0), (None, 2.0), ("A", 4.0)])
 
 
+def test_new_files_of_any_schema_are_refined_once_even_when_replayed(spark, tmp_path, table):
+    add_file(tmp_path / "raw" / "day [1]", RAW_SCHEMA, [("A", "1,5")])
+    add_file(tmp_path / "raw", "part double, cod string, lot int", [(0.0004, "A", 1)])
+    files = stream_file_names(spark, str(tmp_path / "raw"), max_files_per_batch=10)
+    with stopped_after(PartitionedFolder, "append"), pytest.raises(StreamingQueryException, match="Stopped"):
+        refine_new_drifting_files(files, table, str(tmp_path / "checkpoint"))
+    add_file(tmp_path / "raw", "cod string, part int", [("A", 7)])
+    refine_new_drifting_files(files, table, str(tmp_path / "checkpoint"))
+    assert_rows(table.read().select("peso_total_carteira"), [(1.5004,), (7.0,)])
+
+
 def test_only_a_notification_about_a_raw_file_starts_a_run(spark, tmp_path, table):
     def deliver(key):
         add_file(tmp_path / "inbox", NOTIFICATIONS_SCHEMA, [notification(1, record(key))])
         notifications = stream_folder(spark, str(tmp_path / "inbox"), NOTIFICATIONS_SCHEMA)
         raw = stream_folder(spark, str(tmp_path / "raw"), RAW_SCHEMA)
-        refine_when_notified(notifications, raw, table, str(tmp_path / "checkpoint"))
+        refine = partial(refine_new_files, raw, table, str(tmp_path / "files done"))
+        run_when_notified(notifications, refine, str(tmp_path / "notifications done"))
 
     add_file(tmp_path / "raw", RAW_SCHEMA, [("A", "1")])
     deliver("tmp/a.parquet")
