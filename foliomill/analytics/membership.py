@@ -9,10 +9,11 @@ from foliomill.analytics.portfolios import PORTFOLIO, members, per_index
 from foliomill.functions.classes import WEIGHT_CLASSES
 from foliomill.functions.times import month_start
 from foliomill.operators.skew import Groups
+from foliomill.sources.raw_zone import DAY
 
 
 def _member_history() -> WindowSpec:
-    return Window.partitionBy("index_code", "cod").orderBy("data_particao")
+    return Window.partitionBy("index_code", "cod").orderBy(DAY)
 
 
 def _members_in_sequence(raw: DataFrame, groups: Groups) -> DataFrame:
@@ -22,7 +23,7 @@ def _members_in_sequence(raw: DataFrame, groups: Groups) -> DataFrame:
     so no portfolio is joined to another.
     """
     history, position = _member_history(), F.col("position")
-    return groups.with_calendar(members(raw, groups), ["index_code"], "data_particao").withColumns(
+    return groups.with_calendar(members(raw, groups), ["index_code"], DAY).withColumns(
         {
             "was_member": F.lag(position).over(history).eqNullSafe(position - 1),
             "remains": F.lead(position).over(history).eqNullSafe(position + 1),
@@ -35,15 +36,15 @@ def _member_moves(raw: DataFrame, groups: Groups) -> DataFrame:
     """Each code that ``entered``, ``stayed`` or ``exited`` between consecutive portfolios, dated by the later one."""
     held = _members_in_sequence(raw, groups)
     into_this = F.struct(
-        "data_particao",
+        DAY,
         "previous_date",
         F.when(F.col("was_member"), "stayed").otherwise("entered").alias("change_kind"),
         F.when(F.col("was_member"), F.col("last_weight")).alias("weight_before"),
         F.col("weight").alias("weight_after"),
     )
     out_of_next = F.struct(
-        F.col("next_date").alias("data_particao"),
-        F.col("data_particao").alias("previous_date"),
+        F.col("next_date").alias(DAY),
+        F.col(DAY).alias("previous_date"),
         F.lit("exited").alias("change_kind"),
         F.col("weight").alias("weight_before"),
         F.lit(None).cast("double").alias("weight_after"),
@@ -69,7 +70,7 @@ def monthly_class_moves(raw: DataFrame) -> DataFrame:
         per_index(raw, _members_in_sequence)
         .where("was_member")
         .groupBy(
-            month_start("data_particao"),
+            month_start(DAY),
             WEIGHT_CLASSES.label(F.col("last_weight")).alias("from_class"),
             WEIGHT_CLASSES.label(F.col("weight")).alias("to_class"),
         )
@@ -84,7 +85,7 @@ def monthly_turnover(raw: DataFrame) -> DataFrame:
     moves = per_index(raw, _member_moves).fillna(0.0, ["weight_before", "weight_after"])
     change = F.abs(F.col("weight_after") - F.col("weight_before"))
     daily = moves.groupBy(*PORTFOLIO).agg((F.sum(change) / 2).alias("turnover"))
-    return daily.groupBy("index_code", month_start("data_particao")).agg(
+    return daily.groupBy("index_code", month_start(DAY)).agg(
         F.count("*").alias("pair_count"),
         F.sum("turnover").alias("turnover_total"),
         F.max("turnover").alias("turnover_max"),
@@ -104,8 +105,8 @@ def _spells(raw: DataFrame, groups: Groups) -> DataFrame:
         .withColumn("missed", missed)
         .groupBy("index_code", "cod", "missed")
         .agg(
-            F.min("data_particao").alias("first_day"),
-            F.max("data_particao").alias("last_day"),
+            F.min(DAY).alias("first_day"),
+            F.max(DAY).alias("last_day"),
             F.count("*").alias("portfolio_count"),
             F.avg("weight").alias("mean_weight"),
             F.bool_or(F.isnull("next_date")).alias("is_open"),
@@ -121,7 +122,7 @@ def weight_history(raw: DataFrame) -> DataFrame:
 
 def _weight_history(raw: DataFrame, groups: Groups) -> DataFrame:
     history = Window.partitionBy("index_code", "cod").orderBy("day_number")
-    numbered = members(raw, groups).withColumn("day_number", F.unix_date("data_particao"))
+    numbered = members(raw, groups).withColumn("day_number", F.unix_date(DAY))
     return numbered.select(
         *PORTFOLIO,
         "cod",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.numbers import weight_from_text
@@ -38,7 +38,10 @@ def daily_coverage_sketches(raw: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(*keys), _LOG2_REGISTERS).alias(f"{name}_sketch")
         for name, keys in COVERAGE_KEYS.items()
     ]
-    return raw.where(F.isnotnull("cod")).groupBy(DAY).agg(F.count("*").alias("row_count"), *sketches)
+    coded = raw.where(F.isnotnull("cod")).withColumn("merger", _merger())
+    partial = coded.groupBy(DAY, "merger").agg(F.count("*").alias("rows"), *sketches)
+    unions = [F.hll_union_agg(f"{name}_sketch").alias(f"{name}_sketch") for name in COVERAGE_KEYS]
+    return partial.groupBy(DAY).agg(F.sum("rows").alias("row_count"), *unions)
 
 
 def coverage_by_period(daily_sketches: DataFrame) -> DataFrame:
@@ -54,14 +57,13 @@ def coverage_by_period(daily_sketches: DataFrame) -> DataFrame:
 def heavy_codes(raw: DataFrame, share: float = 0.002) -> DataFrame:
     """Every code with at least ``share`` of the rows, and none with less than half of that.
 
-    Each task fills one frequent-items sketch, whose counts are off by less than a quarter of ``share``. The
-    sketches are merged in two steps, so that no task receives one from every input split.
+    Each task fills one frequent-items sketch, whose counts are off by less than a quarter of ``share``.
     """
     if not 0.00002 <= share <= 1:
         raise ValueError("share must lie between 0.00002 and 1")
     cutoff = 0.75 * share
     counters, reported = math.ceil(20 / share), math.ceil(2 / share)
-    codes = raw.where(F.isnotnull("cod")).select("cod", (F.spark_partition_id() % _MERGE_TASKS).alias("merger"))
+    codes = raw.where(F.isnotnull("cod")).select("cod", _merger().alias("merger"))
     partial = codes.groupBy("merger").agg(
         F.call_function("approx_top_k_accumulate", F.col("cod"), F.lit(counters)).alias("sketch"),
         F.count("*").alias("rows"),
@@ -74,3 +76,8 @@ def heavy_codes(raw: DataFrame, share: float = 0.002) -> DataFrame:
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
     estimates = merged.select(F.inline(top).alias("cod", "row_estimate"), "total_rows")
     return estimates.where(F.col("row_estimate") >= cutoff * F.col("total_rows"))
+
+
+def _merger() -> Column:
+    """Where a split's sketch is merged first, so that no task receives one from every split."""
+    return F.spark_partition_id() % _MERGE_TASKS

@@ -37,7 +37,7 @@ def sum_exact(exact: Column) -> Column:
 def as_double(exact: Column) -> Column:
     """The double nearest to an exact number."""
     whole = exact["whole"]
-    # One division rounds once, but a large number has no room for six more digits.
+    # A single division gives the nearest double, but a large number has no room for six more digits.
     rounded = F.when(F.abs(whole) < 1e9, _in_millionths(exact) / _MILLION)
     return rounded.otherwise(whole + exact["millionths"] / _MILLION) + exact["rest"]
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from foliomill.operators.groups import attach, greatest_per_key
 from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sources.payloads import GOOD_OUTCOMES, Feed, fetch_log, raw_rows
-from foliomill.sources.raw_zone import DAY
+from foliomill.sources.raw_zone import DAY, FETCHED_AT
 from foliomill.sources.tables import no_rows
 from foliomill.workspace import measured
 
@@ -105,7 +105,7 @@ def _winners(fetches: DataFrame, logged: DataFrame, stored: DataFrame) -> DataFr
     """The ``fetches`` that are the newest of their index and day, also against the log and the stored rows."""
     contenders = fetches.withColumn("is_here", F.lit(True)).unionByName(logged.withColumn("is_here", F.lit(False)))
     newest = greatest_per_key(contenders, INDEX_DAY, ["fetched_at", "fetch_id", "is_here", "row_count"])
-    versions = stored.groupBy(*INDEX_DAY).agg(F.max("data_processamento").alias("stored_at"))
+    versions = stored.groupBy(*INDEX_DAY).agg(F.max(FETCHED_AT).alias("stored_at"))
     is_new = F.col("stored_at").isNull()
     return (
         newest.where("is_here")

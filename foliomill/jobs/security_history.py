@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from foliomill.operators.groups import most_frequent
 from foliomill.sinks.partitioned import Written
 from foliomill.sinks.sharded import ShardedFolder
+from foliomill.sources.raw_zone import DAY
 
 _STORED_SCHEMA = (
     "cod string, valid_from date, valid_to date, asset string, type string, version_number int, "
@@ -34,10 +35,10 @@ class SecurityHistory:
         a security are ignored, so load days in order; repeating a merge then changes nothing.
         """
         described = raw.dropna(subset=["cod", "asset", "type"])
-        days = most_frequent(described, ["cod", "data_particao"], ["asset", "type"]).withColumns(
+        days = most_frequent(described, ["cod", DAY], ["asset", "type"]).withColumns(
             {
-                "valid_from": F.col("data_particao"),
-                "last_seen": F.col("data_particao"),
+                "valid_from": F.col(DAY),
+                "last_seen": F.col(DAY),
                 "days_seen": F.lit(1),
                 "shard": self.folder.shard_of("cod"),
             }

@@ -15,6 +15,7 @@ from foliomill.functions.numbers import finite, is_finite_positive
 from foliomill.functions.times import month_start
 from foliomill.learning.outcome import Learned, reported, saved
 from foliomill.operators.skew import Groups
+from foliomill.sources.raw_zone import DAY
 from foliomill.workspace import checkpointed, measured
 
 INDEX_MONTH = ["index_code", "month_start"]
@@ -56,14 +57,14 @@ def _score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
 
 def _month_end_members(raw: DataFrame) -> DataFrame:
     """The members of each index's last file of each month, with their ``features`` and whether they ``exited``."""
-    last_files = newest_rows(raw.select("*", month_start("data_particao")), "month_start")
+    last_files = newest_rows(raw.select("*", month_start(DAY)), "month_start")
     weight = F.when(is_finite_positive(F.col("weight")), F.col("weight")).alias("weight")
     listed = checkpointed(one_per_code(last_files, INDEX_MONTH).select(*INDEX_MONTH, "cod", weight))
     return per_index(listed, lambda rows, groups: _with_features(_with_fate(rows, groups), groups))
 
 
 def _with_fate(listed: DataFrame, groups: Groups) -> DataFrame:
-    """Add ``exited``, which is null unless the index has rows in the following month, if only ones without a code."""
+    """Add ``exited``, which is null unless the index has rows, with or without a code, in the next month."""
     next_month = F.add_months("month_start", 1)
     next_held = F.lead("month_start").over(Window.partitionBy("index_code", "cod").orderBy("month_start"))
     exited = F.when(F.col("next_date") == next_month, ~next_held.eqNullSafe(next_month))

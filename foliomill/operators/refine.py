@@ -77,6 +77,7 @@ def refine(
         tables = [table.withColumn(NO_KEY_NAME, F.lit(NO_KEY_VALUE)) for table in tables]
         roles = replace(roles, keys=(NO_KEY_NAME,))
 
+    # The most telling key goes first, where it settles most comparisons of a sort.
     keys = [roles.partition, RUN_TIME, *roles.keys[1:]]
     keep = [_as_instant(run_time).alias(RUN_TIME), *map(named, roles.keys), *map(named, carry)]
     if SEGMENT not in keys:
@@ -84,14 +85,15 @@ def refine(
         keep.append(segment.alias(SEGMENT))
     rows = union_drifting([row_summaries(table, roles, keep, numbers_as_text) for table in tables])
 
-    # Picking a segment is an aggregate over text, for which Spark sorts its input. One run leaves few groups, so
-    # it pays to hash the raw rows down first, with the segment as one more key. Many runs leave too many.
-    needs_picking = "segment" in schema.names and not {"segment", SEGMENT} & set(keys)
-    summary = rows
-    if not (needs_picking and isinstance(run_time, Column)):
-        summary = fold(summary, list(dict.fromkeys([*keys, SEGMENT])), _greatest(carry))
-    if needs_picking:
-        summary = fold(summary, keys, _greatest(carry))
+    # Picking a segment is an aggregate over text, for which Spark sorts its input. As one more key it is hashed.
+    with_segment, greatest = list(dict.fromkeys([*keys, SEGMENT])), _greatest(carry)
+    if "segment" not in schema.names or {"segment", SEGMENT} & set(keys):
+        summary = fold(rows, with_segment, greatest)
+    elif isinstance(run_time, Column):
+        # Many runs leave so many groups that a second shuffle would cost more than the sort.
+        summary = fold(rows, keys, greatest)
+    else:
+        summary = fold(fold(rows, with_segment, greatest), keys, greatest)
     return _present(summary, roles, [*carry, *(FOLD_STATE if foldable else ())])
 
 

@@ -21,7 +21,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_refined(spark: SparkSession, data_dir: str) -> DataFrame:
-    # None of these reports shows the sector, and refining without it saves a shuffle.
+    # None of these reports shows the sector, and refining without it saves sorting the raw rows.
     return refine_days(_raw(spark, data_dir).drop("segment"))
 
 

@@ -13,7 +13,7 @@ from foliomill.operators.groups import attach, broadcast_if_small
 from foliomill.operators.ordered import calendar_of
 from foliomill.operators.skew import Groups
 from foliomill.quality.parsing import with_numbers
-from foliomill.sources.raw_zone import DAY
+from foliomill.sources.raw_zone import DAY, FETCHED_AT
 
 
 def daily_stock(raw: DataFrame) -> DataFrame:
@@ -22,13 +22,13 @@ def daily_stock(raw: DataFrame) -> DataFrame:
     Files and codes are reduced apart, from different columns. Asking for all the distinct counts at once
     would make Spark copy every raw row once per count.
     """
-    versions = raw.groupBy(DAY, "source_key", "data_processamento", "index_code").agg(
+    versions = raw.groupBy(DAY, "source_key", FETCHED_AT, "index_code").agg(
         F.count("*").alias("rows"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
     )
     files = versions.groupBy(DAY).agg(
         F.sum("rows").alias("row_count"),
         F.count_distinct("source_key").alias("file_count"),
-        F.count_distinct("source_key", "data_processamento").alias("version_count"),
+        F.count_distinct("source_key", FETCHED_AT).alias("version_count"),
         F.count_distinct("index_code").alias("index_count"),
         F.min("first").alias("first_arrival"),
         F.max("last").alias("last_arrival"),
@@ -53,7 +53,7 @@ def weight_totals(raw: DataFrame, tolerance: Decimal = Decimal("0.1")) -> DataFr
             F.count_if(F.isnotnull("cod") & (F.col("rows") > 1)).alias("repeated_codes"),
             sum_exact(total).alias("total"),
         )
-        return groups.with_aggregates(files, PORTFOLIO, {"last_fetch": F.max("data_processamento")})
+        return groups.with_aggregates(files, PORTFOLIO, {"last_fetch": F.max(FETCHED_AT)})
 
     verdict = (
         F.when(as_double(total).isNull(), "unreadable")
@@ -67,7 +67,7 @@ def weight_totals(raw: DataFrame, tolerance: Decimal = Decimal("0.1")) -> DataFr
         "repeated_codes",
         as_double(total).alias("weight_total"),
         verdict.alias("verdict"),
-        (F.col("data_processamento") == F.col("last_fetch")).alias("is_latest"),
+        (F.col(FETCHED_AT) == F.col("last_fetch")).alias("is_latest"),
     )
 
 
@@ -90,22 +90,22 @@ def version_differences(raw: DataFrame) -> DataFrame:
     A row counts as *after* for its own version and as *before* for the next, so that one aggregation sets the
     two side by side. Days fetched only once, the great majority, are dropped before any text is parsed.
     """
-    in_time = Window.partitionBy(*PORTFOLIO).orderBy("data_processamento")
-    has_earlier = F.lag("data_processamento").over(in_time).isNotNull()
+    in_time = Window.partitionBy(*PORTFOLIO).orderBy(FETCHED_AT)
+    has_earlier = F.lag(FETCHED_AT).over(in_time).isNotNull()
     versions = raw.select(*VERSION).distinct()
     compared = versions.withColumns(
         {
-            "before_for": F.lead("data_processamento").over(in_time),
-            "after_for": F.when(has_earlier, F.col("data_processamento")),
+            "before_for": F.lead(FETCHED_AT).over(in_time),
+            "after_for": F.when(has_earlier, F.col(FETCHED_AT)),
         }
     ).dropna(how="all", subset=["before_for", "after_for"])
 
     rows = with_numbers(attach(raw.dropna(subset=["cod"]), broadcast_if_small(compared), VERSION))
-    sides = F.posexplode(F.array("before_for", "after_for")).alias("side", "data_processamento")
+    sides = F.posexplode(F.array("before_for", "after_for")).alias("side", FETCHED_AT)
     is_before, is_after = F.col("side") == 0, F.col("side") == 1
     pairs = (
         rows.select(*PORTFOLIO, "cod", "weight", sides)
-        .dropna(subset=["data_processamento"])
+        .dropna(subset=[FETCHED_AT])
         .groupBy(*VERSION, "cod")
         .agg(
             F.when(F.bool_and(is_after), "added").when(F.bool_and(is_before), "removed").alias("change_kind"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.numbers import quantity_from_text, weight_from_text
 from foliomill.operators.roles import discover_roles
 from foliomill.operators.summary import QUANTITY, WEIGHT
+from foliomill.sources.raw_zone import DAY
 
 
 def _sum_or_zero(values: Column | str) -> Column:
@@ -28,7 +29,7 @@ def daily_parse_quality(raw: DataFrame) -> DataFrame:
     """For each day, how many values were defaulted or unreadable, and the weight with and without defaults."""
     return (
         with_numbers(raw)
-        .groupBy("data_particao")
+        .groupBy(DAY)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("part")).alias("weights_defaulted"),
@@ -52,7 +53,7 @@ def text_rule_damage(typed: DataFrame) -> DataFrame:
     }
     return (
         typed.withColumns(readings)
-        .groupBy("data_particao")
+        .groupBy(DAY)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~F.equal_null("direct_weight", "text_weight")).alias("weights_changed"),

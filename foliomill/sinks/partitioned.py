@@ -26,8 +26,8 @@ _APPLIED = "_APPLIED"
 
 # A small write spends its time creating folders, so it is spread over all cores however few bytes it has.
 _GATHERING_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-# With a file open for each of its partitions, a task need not sort its rows.
-_IN_PLACE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+# With a file open for each of its partitions, a task need not sort its rows. One that meets more still does.
+_IN_PLACE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 # Parquet checksums its own pages, so on a local disk Hadoop need not put a checksum file beside every file.
 _WRITE_OPTIONS = {

@@ -133,6 +133,8 @@ class RefinedTable:
     def publish(self, schema: StructType | None = None) -> None:
         """Re-create the catalogue table, by default with the columns of its files, and register every partition."""
         if schema is None:
+            if not self.days():
+                raise FileNotFoundError(f"no refined rows under {self.folder.location.path}")
             # Spark would take asset folders with names like 123 for numbers.
             schema = self.folder.read().withColumn(PARTITION_ASSET, F.col(PARTITION_ASSET).cast("string")).schema
         comments = {name: COLUMN_COMMENTS.get(name, f"Raw column {name}") for name in schema.names}

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from foliomill.functions.columns import bind, quoted, unpack
 from foliomill.functions.json_text import parse_object, quote_fractions
 from foliomill.functions.numbers import plain_number
+from foliomill.sources.raw_zone import DAY, FETCHED_AT
 
 # The fields that land as numbers, in whichever feed they occur. All others land as text.
 NUMERIC_FIELDS = ("prcAbert", "prcFchmt", "prcMax", "prcMin", "voltot")
@@ -94,7 +95,7 @@ def discover_feed(payloads: DataFrame, name: str) -> Feed:
 
 def fetch_log(payloads: DataFrame) -> DataFrame:
     """One narrow row per fetch: its day, outcome and number of results, and how often it was delivered."""
-    day = F.col("fetched_at").cast("date").alias("data_particao")
+    day = F.col("fetched_at").cast("date").alias(DAY)
     row_count = F.array_size("results").cast("bigint").alias("row_count")
     fetches = decode(payloads).groupBy("fetch_id", "index_code", "fetched_at", "http_status", "outcome", row_count, day)
     return fetches.agg(F.count("*").alias("deliveries"))
@@ -117,6 +118,6 @@ def raw_rows(payloads: DataFrame, feed: Feed) -> DataFrame:
         "result_index",
         "index_code",
         *map(landed, feed.fields),
-        F.col("fetched_at").alias("data_processamento"),
-        F.col("fetched_at").cast("date").alias("data_particao"),
+        F.col("fetched_at").alias(FETCHED_AT),
+        F.col("fetched_at").cast("date").alias(DAY),
     )

@@ -12,6 +12,7 @@ from foliomill.jobs.landing import land, raw_zone
 from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sinks.sharded import ShardedFolder
 from foliomill.sources.payloads import Feed
+from foliomill.sources.raw_zone import DAY, FETCHED_AT
 from foliomill.streaming.runner import for_each_batch
 
 
@@ -31,7 +32,7 @@ def keep_current_members(
     shown: a file that has only such rows must still displace older ones.
     """
     table = ShardedFolder(raw_stream.sparkSession, table_dir, ["index_code"], shards)
-    identity = ["index_code", "cod", "data_particao", "data_processamento", "shard"]
+    identity = ["index_code", "cod", DAY, FETCHED_AT, "shard"]
     readings = raw_stream.withColumn("shard", table.shard_of("index_code")).select(
         *identity,
         weight_from_text(F.col("part")).alias("weight"),
@@ -53,7 +54,7 @@ def keep_hourly_figures(raw_stream: DataFrame, table_dir: str, checkpoint_dir: s
     per hour, and each batch overwrites the hours it changed with their new totals.
     """
     table = PartitionedFolder(raw_stream.sparkSession, table_dir, ["month_start"], sort_by=["hour_start"])
-    fetched_at = F.col("data_processamento")
+    fetched_at = F.col(FETCHED_AT)
     delay = times.seconds_between(fetched_at, F.col("arrived_at"))
     hours = raw_stream.groupBy(times.slot_number(fetched_at, times.HOUR).alias("hour")).agg(
         F.count("*").alias("row_count"),

@@ -111,6 +111,14 @@ def test_late_rows_are_merged_once_and_leave_other_days_alone(spark, tmp_path, t
     assert_same(without_bookkeeping(table.read()), refine_days(portfolio(spark, rows)))
 
 
+def test_late_rows_are_refused_by_a_table_that_cannot_tell_whether_it_holds_them(spark, table):
+    raw = portfolio(spark, [member("A", arrived_at=at(5))])
+    table.append(refine_days(raw, foldable=True))
+    with pytest.raises((Py4JJavaError, PySparkException), match="does not record its arrivals"):
+        merge_late_rows(raw, table)
+    assert_rows(table.read().select(COUNTS), [(day(3), "A", 1)])
+
+
 def test_runs_can_be_replayed_before_and_after_compaction(spark, tmp_path, table):
     raw = portfolio(spark, [member("A", "1", hour=8), member("A", "2"), member("A", "6"), member("A", hour=11)])
     runs = [(1, at(3, 8), "SUCCEEDED"), (2, at(3, 9), "FAILED"), (3, at(3, 10), "SUCCEEDED")]

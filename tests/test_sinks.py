@@ -98,6 +98,8 @@ def test_the_published_table_is_external_commented_and_partitioned(spark, tmp_pa
 
 def test_a_folder_can_be_published_again_from_its_files_alone(spark, tmp_path):
     refined = refine(portfolio(spark, [member("0012")]), RUN)
+    with pytest.raises(FileNotFoundError):
+        RefinedTable(spark, str(tmp_path)).publish()
     RefinedTable(spark, str(tmp_path), "first_name", by_asset=True).append(refined)
     files = data_files(tmp_path)
     again = RefinedTable(spark, str(tmp_path), "second_name")
