@@ -13,7 +13,7 @@ from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sinks.sharded import ShardedFolder
 from foliomill.sources.payloads import Feed
 from foliomill.sources.raw_zone import DAY, FETCHED_AT
-from foliomill.streaming.runner import for_each_batch
+from foliomill.streaming.runner import for_each_batch, state_per_core
 
 
 def land_new_fetches(payload_stream: DataFrame, feed: Feed, zone_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -68,5 +68,6 @@ def keep_hourly_figures(raw_stream: DataFrame, table_dir: str, checkpoint_dir: s
     def overwrite(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, "hour_start", "left_anti").unionByName(changed)
 
-    for_each_batch(figures, lambda batch, _number: table.merge(batch, overwrite), checkpoint_dir, "update")
+    with state_per_core(raw_stream.sparkSession):
+        for_each_batch(figures, lambda batch, _number: table.merge(batch, overwrite), checkpoint_dir, "update")
     return table.read(figures.schema).drop("month_start")

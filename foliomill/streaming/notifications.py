@@ -12,7 +12,7 @@ from foliomill.operators.groups import greatest_per_key
 from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sinks.sharded import ShardedFolder
 from foliomill.sources.notifications import records, triggers
-from foliomill.streaming.runner import for_each_batch, state_on_disk
+from foliomill.streaming.runner import for_each_batch, state_on_disk, state_per_core
 
 _BURST_SCHEMA = (
     "bucket_name string, folder string, first_at timestamp_ntz, last_at timestamp_ntz, trigger_count bigint"
@@ -39,7 +39,7 @@ def request_runs(notification_stream: DataFrame, requests_dir: str, checkpoint_d
     def store(batch: DataFrame, number: int) -> None:
         table.replace(batch.withColumn("batch", F.lit(number)))
 
-    with state_on_disk(spark):
+    with state_on_disk(spark), state_per_core(spark):
         for_each_batch(requests, store, checkpoint_dir, "update")
     return table.read(requests.schema)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.session import using_settings
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -25,6 +26,12 @@ def for_each_batch(
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def state_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, new streams get at most one state store per core. Every store commits on every batch."""
+    stores = min(int(spark.conf.get(_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
+    return using_settings(spark, {_PARTITIONS_SETTING: str(stores)})
+
+
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, new streams keep their state in RocksDB, unless the session names another store."""
     return using_settings(spark, {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)})
