@@ -37,15 +37,23 @@ class Location:
         for status in self._files.listStatus(self._handle) if self.exists() else ():
             yield status.getPath().getName()
 
-    def write_text(self, text: str = "") -> None:
-        """Store a small file, such as a marker or a schema."""
+    def write_bytes(self, content: bytes) -> None:
+        """Store a small file."""
         with closing(self._files.create(self._handle, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
-    def read_text(self) -> str:
+    def write_text(self, text: str = "") -> None:
+        """Store a small text file, such as a marker or a schema."""
+        self.write_bytes(text.encode())
+
+    def read_bytes(self) -> bytes:
         """The content of a small file."""
         with closing(self._files.open(self._handle)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def read_text(self) -> str:
+        """The content of a small text file."""
+        return self.read_bytes().decode()
 
     def discard(self) -> None:
         """Remove scratch files. Only for what the caller has just created under a unique name."""
