@@ -31,8 +31,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Adaptive execution makes the same choice, but only after it has shuffled the other side of the join.
     """
-    texts = [F.nvl(F.octet_length(named(name)), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 2)))
+    varying = [named(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = sum((F.nvl(F.octet_length(value), F.lit(0)) for value in varying), F.lit(8 * (len(rows.columns) + 2)))
     stored, [size] = measured(rows, F.sum(row_bytes))
     return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
 
