@@ -8,7 +8,7 @@ import pyarrow as pa
 # The odd multipliers of the SplitMix64 generator.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -59,6 +59,15 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def segment_maxima(table: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The largest value in each column of ``table`` over each of some consecutive, non-empty segments of ``rows``."""
+    maxima, starts = np.empty((len(sizes), table.shape[1]), table.dtype), offsets_of(sizes)
+    for size in np.flatnonzero(np.bincount(sizes)):
+        alike = np.flatnonzero(sizes == size)
+        maxima[alike] = table.take(rows[starts[alike] + np.arange(size)[:, None]], axis=0).max(axis=0)
+    return maxima
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
     mixed = values * _MIXERS[0]
@@ -77,12 +86,12 @@ def octets(data: np.ndarray) -> np.ndarray:
 def span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every non-empty span of bytes, however long."""
     blocks = octets(data)
-    hashes = mix(blocks[starts] & _LOW_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64) * _SPREAD
+    hashes = mix(blocks[starts] & LOW_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64) * _SPREAD
     long = np.flatnonzero(sizes > 8)
     further = (sizes[long] - 1) >> 3
     skipped = ranges(np.ones_like(long), further) << 3
     span = np.repeat(long, further)
-    tails = blocks[starts[span] + skipped] & _LOW_BYTES[np.minimum(sizes[span] - skipped, 8)]
+    tails = blocks[starts[span] + skipped] & LOW_BYTES[np.minimum(sizes[span] - skipped, 8)]
     np.add.at(hashes, span, mix(mix(tails) + skipped.astype(np.uint64)))
     return mix(hashes)
 
@@ -100,7 +109,7 @@ def byte_gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive bytes."""
     covered = min(width, 8)
     blocks = octets(data)[: max(len(data) - covered + 1, 0)]
-    return window_hashes(mix(blocks & _LOW_BYTES[covered]), width, covered)
+    return window_hashes(mix(blocks & LOW_BYTES[covered]), width, covered)
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -113,6 +122,12 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The position of the smallest of every ``width`` consecutive hashes, by their upper halves; the first of equals."""
+    positions = np.uint64(0xFFFFFFFF)
+    return (window_minima(hashes & ~positions | np.arange(len(hashes), dtype=np.uint64), width) & positions).view("i8")
+
+
 def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow column whose values are the bytes of the elements of ``data`` between consecutive ``offsets``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(np.ascontiguousarray(data))]

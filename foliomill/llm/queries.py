@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.llm import byte_bpe, language, top_k
+from foliomill.llm import byte_bpe, jaccard, language, packing, substrings, suffixes, top_k, toxicity, warc
 from foliomill.llm.vocabulary import vocabulary_path
 from foliomill.sources.tables import read_table
+from foliomill.workspace import new_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -24,12 +26,41 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the fifth marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component under links of Jaccard similarity 0.8 between sets of five-word shingles."""
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Where every piece of some documents lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = packing.token_pieces(docs, vocabulary_path(WORD_TOKENIZER))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`packing_layout` of all documents."""
+    return packing_layout(read_table(spark, data_dir, "documents"))
+
+
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five others with the largest quantised inner product."""
     vectors = top_k.quantise(read_table(spark, data_dir, "embeddings"))
     return top_k.top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps without the passages of 13 words or more that an earlier one has too."""
+    cleaned = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     ranks = vocabulary_path(BYTE_RANKS)
@@ -39,3 +70,23 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decoded("ids", ranks), 256).alias("decoded_sha256"),
     )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, look each one up in the index, and describe the record and payload that are read back."""
+    pages, folder = read_table(spark, data_dir, "pages"), new_folder(spark, "archive")
+    warc.write_archive(pages, folder)
+    facts = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = warc.read_records(pages, folder).withColumns(facts).drop("payload", "url", "refers_to_url")
+    return warc.resolve_revisits(records, *facts).select("page_id", *facts, "record_type", "refers_to")
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps without the strings of 200 bytes or more that occur twice anywhere."""
+    return suffixes.remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

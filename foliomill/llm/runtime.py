@@ -5,14 +5,19 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from importlib import resources
 from typing import Any
+from urllib.parse import quote
 from weakref import WeakSet
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foliomill.session import using_settings
 from foliomill.storage import Location
@@ -56,7 +61,7 @@ def cogrouped(
     right: DataFrame,
     keys: Sequence[str],
     function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """Apply ``function`` to the rows that two tables have for each key. Both groups must be of bounded size."""
     # Where both sides come from one table, Spark prunes the right side's columns unless they are named anew.
@@ -65,6 +70,34 @@ def cogrouped(
     return groups.applyInArrow(lambda own, other: function(own, other), schema)
 
 
+@dataclass(frozen=True)
+class TaskFolder:
+    """A shared folder whose files tasks open themselves, through Arrow's file systems."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> TaskFolder:
+        """The folder that Spark means by this path."""
+        return cls(Location(spark, folder).absolute())
+
+    def create(self, name: str) -> pa.NativeFile:
+        """A new file, written as it is."""
+        system, path = self._resolved
+        system.create_dir(path)
+        return system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20)
+
+    def open(self, name: str) -> pa.NativeFile:
+        """A file from which byte ranges can be read."""
+        system, path = self._resolved
+        return system.open_input_file(f"{path}/{name}")
+
+    @cached_property
+    def _resolved(self) -> tuple[fs.FileSystem, str]:
+        scheme, _, rest = self.uri.partition(":")
+        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def _sources(package: Any, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in package.iterdir():
         if entry.is_dir():

@@ -55,9 +55,17 @@ class Texts:
         """The bytes in each text."""
         return np.diff(self.offsets) - 1
 
+    def lowered(self) -> Texts:
+        """The texts with A to Z in lower case."""
+        return Texts(self.data + (self.data - np.uint8(ord("A")) < 26) * np.uint8(0x20), self.offsets)
+
+    def visible(self) -> np.ndarray:
+        """Whether each byte is something other than ASCII white space."""
+        return (self.data != SPACE) & (self.data - np.uint8(9) > 4)
+
     def words(self) -> Words:
         """The runs of bytes between ASCII white space."""
-        starts, ends = arrays.true_runs((self.data != SPACE) & (self.data - np.uint8(9) > 4))
+        starts, ends = arrays.true_runs(self.visible())
         return Words(self.data, starts, ends - starts, np.searchsorted(starts, self.offsets))
 
 
@@ -97,7 +105,7 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.nda
 
     A to Z count as lower case. A text of fewer words has its whole sequence as one shingle, one without words none.
     """
-    words = Texts.of(pc.ascii_lower(column)).words()
+    words = Texts.of(column).lowered().words()
     counts = words.counts
     # Zeros pad a short text to one whole window.
     padded_offsets = arrays.offsets_of(np.maximum(counts, width))
