@@ -88,10 +88,11 @@ def load_codec(rank_file: bytes) -> Codec:
     return Codec({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
-def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_path: str, round_trip: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of its whole ``text``, for every row, even one with a null or repeated id.
 
-    A null text is empty, and has no ids. There is no shuffle.
+    A null text is empty, and has no ids. There is no shuffle. With ``round_trip`` the same worker also returns the
+    ``decoded`` bytes, for checking; :func:`decoded` would start a second one.
     """
     rank_file = share_vocabulary(rank_path)
 
@@ -99,10 +100,11 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
         for batch in batches:
             codec = load_codec(rank_file.value)
             for part in slices(batch["text"], _SLICE_BYTES):
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": codec.encode(batch["text"][part])})
+                encoded = pa.record_batch({"doc_id": batch["doc_id"][part], "ids": codec.encode(batch["text"][part])})
+                yield encoded.append_column("decoded", codec.decode(encoded["ids"])) if round_trip else encoded
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+    return texts.mapInArrow(encode, "doc_id long, ids binary" + (", decoded binary" if round_trip else ""))
 
 
 def decoded(ids: Column | str, rank_path: str) -> Column:

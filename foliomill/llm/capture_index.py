@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.llm.runtime import TaskFolder, ship_library
+from foliomill.llm.runtime import TaskFolder, prepare_workers
 from foliomill.llm.texts import valid_text
 
 CAPTURES = "file string, offset long, length long"
@@ -62,7 +62,7 @@ def write_index(lines: DataFrame, folder: str, block_lines: int = 1000) -> None:
     Whole lines are range-partitioned, so the captures of one hot URL can fill several parts. Only the parts that the
     table ``parts`` lists belong to the index; a failed task may leave others behind.
     """
-    ship_library(lines.sparkSession)
+    prepare_workers(lines.sparkSession)
     files = TaskFolder.at(lines.sparkSession, folder)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +90,7 @@ def find_captures(requests: DataFrame, folder: str) -> DataFrame:
     URLs give nothing. Only the list of parts is collected, which has one row per task that wrote the index.
     """
     spark = requests.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     files = TaskFolder.at(spark, folder)
     parts = spark.read.parquet(f"{folder}/parts").toArrow().sort_by("first").to_pydict()
 

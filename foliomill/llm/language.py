@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.llm import arrays
-from foliomill.llm.runtime import ship_library, stored
+from foliomill.llm.runtime import prepare_workers, stored
 from foliomill.llm.texts import SPACE, Texts, slices, valid_text
 
 UNDETERMINED = "und"
@@ -46,7 +46,7 @@ def train_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageM
     Each task sends its counts once, so the model's size depends only on the number of languages. More than
     ``max_languages`` are refused, which bounds what is collected and broadcast.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), valid_text("text").alias("text")).dropna(subset="lang")
     partial = labelled.mapInArrow(_count_grams, "lang string, bucket int, grams long")
     totals = stored(partial.groupBy("lang", "bucket").agg(F.sum("grams").alias("grams")), "language_grams")
@@ -72,7 +72,7 @@ def language_mixture(text: Column | str, model: LanguageModel, penalty: float =
     ``score`` is that share times the probability that the best single language is among the selected ones. A text
     that is null or has no letter, and any text under a model without languages, is ``und`` with score 0.
     """
-    ship_library()
+    prepare_workers()
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def infer(column: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.columns import named
 from foliomill.llm import arrays, linking
-from foliomill.llm.runtime import ship_library, stored
+from foliomill.llm.runtime import prepare_workers, stored
 from foliomill.llm.texts import shingle_sets, slices
 from foliomill.operators.groups import attach, broadcast_if_small
 
@@ -65,7 +65,7 @@ def compare_texts(rows: DataFrame, *columns: str, settings: MinHash = MinHash())
     ``likeness`` to the first column's, the share of places where they agree. Null and wordless texts have one and
     the same fingerprint.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def compare(*texts: pa.Array) -> pa.Array:
         signatures = np.stack([settings.of_texts(column) for column in texts], axis=1)
@@ -85,7 +85,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, settings: MinHash =
     at least the threshold. Null and wordless texts link with nothing. Rows with a null or repeated id are compared
     like any others.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     least = linking.as_fraction(threshold)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.columns import named
 from foliomill.llm import arrays
 from foliomill.llm.packing_plan import Plan, plan_sequences
-from foliomill.llm.runtime import ship_library, stored
+from foliomill.llm.runtime import prepare_workers, stored
 from foliomill.llm.texts import slices, valid_text
 from foliomill.llm.vocabulary import share_vocabulary
 from foliomill.llm.word_tokens import load_word_encoder
@@ -59,7 +59,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     each get a place. A row whose length is null or outside 1 to ``capacity`` fits nowhere, and gets nulls.
     """
     spark = pieces.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long").alias("length")
     histogram = np.zeros(capacity + 1, np.int64)

@@ -63,12 +63,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
-    ranks = vocabulary_path(BYTE_RANKS)
-    return byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks).select(
+    docs = read_table(spark, data_dir, "documents")
+    return byte_bpe.encode_documents(docs, vocabulary_path(BYTE_RANKS), round_trip=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

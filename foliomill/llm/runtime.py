@@ -23,14 +23,22 @@ from foliomill.session import using_settings
 from foliomill.storage import Location
 from foliomill.workspace import new_folder
 
+BATCH_BYTES = 5 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _WORKING_TABLE = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession | None = None) -> None:
-    """Make this library importable in the Python workers, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession | None = None) -> None:
+    """Make this library importable in the Python workers, whether or not it is installed there.
+
+    Spark's batches for Python are sized for narrow rows. Unless the session has a limit of its own, it gets one that
+    suits documents; it has to last, because results are computed after the operator has returned.
+    """
     spark = spark or SparkSession.active()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()

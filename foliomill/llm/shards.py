@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from foliomill.functions.columns import named
 from foliomill.llm import arrays
-from foliomill.llm.runtime import cogrouped, ship_library
+from foliomill.llm.runtime import cogrouped, prepare_workers
 
 SHARD_BYTES = 4 << 20
 _ROW_BYTES = 32
@@ -56,7 +56,7 @@ class Shards:
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, carry: Sequence[str] = ()) -> None:
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         text = F.coalesce("text", F.lit("")).cast("binary")
         self.total_bytes = docs.agg(F.sum(F.octet_length(text) + _ROW_BYTES)).first()[0] or 0
         carried = [F.struct(*map(named, carry)).alias("carried")] if carry else []

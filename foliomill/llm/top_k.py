@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.llm import arrays
-from foliomill.llm.runtime import cogrouped, ship_library
+from foliomill.llm.runtime import cogrouped, prepare_workers
 
 _PRODUCT_CELLS = 1 << 20
 _LONG = np.iinfo(np.int64)
@@ -55,7 +55,7 @@ def top_k_search(
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1 and fan_in at least 2")
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     blocks = max(1, math.ceil(queries.count() / block_rows))
     shards = max(1, math.ceil(candidates.count() / shard_rows))
     asking = _tiled(queries, "block", blocks, "shard", shards).withColumn("variant", F.xxhash64("vector"))

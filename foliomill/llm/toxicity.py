@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from foliomill.llm import arrays
 from foliomill.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
-from foliomill.llm.runtime import ship_library
+from foliomill.llm.runtime import prepare_workers
 from foliomill.llm.texts import Texts, slices, valid_text
 
 WINDOW_WORDS, WINDOW_STRIDE = 24, 20
@@ -70,7 +70,7 @@ def train_toxicity_model(
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """The probability that each whole text is toxic. A text that is null or has no letter scores 0."""
-    ship_library()
+    prepare_workers()
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def score(column: pa.Array) -> pa.Array:

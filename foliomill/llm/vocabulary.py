@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from foliomill.llm.runtime import ship_library
+from foliomill.llm.runtime import prepare_workers
 from foliomill.storage import Location
 
 
@@ -20,7 +20,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def share_vocabulary(path: str, max_bytes: int = 64 << 20) -> Broadcast[bytes]:
     """Send a file's content to the executors. A path without a scheme lies on the machine that submits the job."""
     spark = SparkSession.active()
-    ship_library(spark)
+    prepare_workers(spark)
     content = Location(spark, path).read_bytes() if "://" in path else Path(path).read_bytes()
     if len(content) > max_bytes:
         raise ValueError(f"{path} has more than {max_bytes} bytes, too many for a vocabulary")

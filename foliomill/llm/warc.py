@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from foliomill.llm import capture_index
-from foliomill.llm.runtime import TaskFolder, ship_library, stored
+from foliomill.llm.runtime import TaskFolder, prepare_workers, stored
 from foliomill.llm.texts import valid_text
 from foliomill.operators.groups import attach, broadcast_if_small
 from foliomill.storage import Location
@@ -61,7 +61,7 @@ def write_archive(
     spark = pages.sparkSession
     if Location(spark, folder).exists():
         raise FileExistsError(f"{folder} exists already")
-    ship_library(spark)
+    prepare_workers(spark)
     files = TaskFolder.at(spark, f"{folder}/records")
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
