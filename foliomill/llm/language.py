@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foliomill.llm import arrays
 from foliomill.llm.runtime import prepare_workers, stored
-from foliomill.llm.texts import SPACE, Texts, slices, valid_text
+from foliomill.llm.texts import SPACE, Texts, has_letter, slices, valid_text
 
 UNDETERMINED = "und"
 GRAM_WIDTHS = (2, 4)
@@ -175,7 +175,7 @@ def select_languages(log_likelihoods: np.ndarray, counts: np.ndarray, penalty: f
 def _infer(column: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
     names = pa.array([UNDETERMINED, *model.languages])
     shares, scores = np.zeros((len(column), len(names))), np.zeros(len(column))
-    lettered = np.flatnonzero(pc.match_substring_regex(column, r"\pL").to_numpy(zero_copy_only=False))
+    lettered = np.flatnonzero(has_letter(column))
     if len(lettered) and model.languages:
         words = _word_log_likelihoods(Texts.letters_of(column.take(lettered)), model)
         selected, certainty = select_languages(*words, penalty)

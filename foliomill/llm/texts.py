@@ -24,6 +24,11 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def has_letter(column: pa.Array) -> np.ndarray:
+    """Whether each text has a letter of any script."""
+    return pc.match_substring_regex(column, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+
+
 def slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole values of about ``max_bytes``. An empty column is one empty run."""
     sizes = pc.binary_length(column).fill_null(0).to_numpy()

@@ -1,6 +1,6 @@
 """A toxicity classifier that reads whole documents in overlapping windows.
 
-A word enters as its own hashed embedding beside the maximum over the embeddings of its character n-grams, so that
+A word enters as its own embedding beside the maximum over the embeddings of its character n-grams, so that
 unseen spellings still count. The network of :mod:`foliomill.llm.recurrent` gives each window its odds of being toxic,
 and a document's odds are their sum: one toxic passage is enough, wherever it stands. Training needs only labels of
 whole documents.
@@ -18,26 +18,35 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliomill.llm import arrays
+from foliomill.llm.minhash import MinHash
 from foliomill.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from foliomill.llm.runtime import prepare_workers
-from foliomill.llm.texts import Texts, slices, valid_text
+from foliomill.llm.texts import Texts, has_letter, slices, valid_text
 
 WINDOW_WORDS, WINDOW_STRIDE = 24, 20
 GRAM_WIDTHS = (5, 8)
-_BUCKET_BITS = 18
+_FEWEST_HOLDERS = 3
 _EMBEDDING, _HIDDEN = 8, 8
 _SLICE_BYTES = 1 << 21
 _PASS_WINDOWS = 1024
-_BATCH_DOCS = 16
+_BATCH_DOCS, _EPOCHS, _FEWEST_STEPS = 16, 4, 100
 _NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.3
 
 
+@dataclass(frozen=True)
+class Embeddings:
+    """A row of ``vectors`` for each known feature's hash, and a last one for all others."""
+
+    known: pd.Index
+    vectors: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The embedding tables, the network, and the log odds that undo the balancing of the training batches."""
+    """The embeddings, the network, and the log odds that undo the balancing of the training batches."""
 
-    words: np.ndarray
-    grams: np.ndarray
+    words: Embeddings
+    grams: Embeddings
     network: Weights
     prior: float
 
@@ -47,14 +56,14 @@ def train_toxicity_model(
     labels: DataFrame,
     max_docs_per_class: int = 2500,
     max_bytes_per_class: int = 12 << 20,
-    steps: int = 200,
+    steps: int = 400,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from whole texts of ``docs`` whose ``doc_id`` has a non-null ``toxic`` in ``labels``.
 
     The sample is drawn by hash and bounded by ``max_docs_per_class`` and ``max_bytes_per_class``; nothing else is
-    collected. A document labelled both ways is toxic. Without words in both classes there is nothing to tell apart,
-    and every text then scores near 0, or near 1 if all examples are toxic.
+    collected, and a small one gets fewer than ``steps`` batches. A document labelled both ways is toxic. Without words
+    in both classes there is nothing to tell apart: every text then scores near 0, or near 1 if all examples are toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -65,7 +74,8 @@ def train_toxicity_model(
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("turn"))
     bounded = examples.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes_per_class)
     sample = bounded.toArrow().sort_by([(name, "ascending") for name in ("toxic", "turn", "text")])
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), steps, seed)
+    toxic_share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, steps, seed)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -89,133 +99,145 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """:func:`toxicity_score` for the texts of one batch."""
     scores = np.zeros(len(texts))
     for part in slices(texts, _SLICE_BYTES):
-        windows = _Windows(texts[part])
-        vectors = windows.word_vectors(model)
+        windows = _Windows(texts[part], model)
         logits = np.zeros(windows.words.shape[1])
         for first in range(0, len(logits), _PASS_WINDOWS):
             some = slice(first, first + _PASS_WINDOWS)
-            logits[some] = windows.run(model, vectors, some).logits
+            logits[some] = windows.run(model.network, some).logits
         scores[part][windows.filled] = sigmoid(windows.document_logits(logits) + model.prior)
     return scores
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, steps: int, seed: int) -> ToxicityModel:
-    """Train on batches that are half toxic, by the cross-entropy of whole documents."""
+def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, steps: int, seed: int) -> ToxicityModel:
+    """Train by the cross-entropy of whole documents, on batches that are half toxic, for a corpus of this share."""
     random = np.random.default_rng(seed)
-    holders, worded = _feature_holders(texts, toxic)
-    classes = [np.flatnonzero(worded & (toxic == label)) for label in (False, True)]
-    sizes = [len(members) for members in classes]
-    words, grams = random.normal(0, 0.01, (2, 1 << _BUCKET_BITS, _EMBEDDING)).astype(np.float32)
+    examples = _without_copies(texts, toxic)
+    classes = [texts.take(examples[toxic[examples] == label]) for label in (False, True)]
+    words, grams = (_embeddings(*holders, random) for holders in zip(*map(_holders, classes), strict=True))
     network = initial_weights(2 * _EMBEDDING, _HIDDEN, random)
-    if not all(sizes):
-        return ToxicityModel(words, grams, network, 30.0 if sizes[1] else -30.0)
+    if not all(map(len, classes)):
+        return ToxicityModel(words, grams, network, 30.0 if len(classes[1]) else -30.0)
 
-    words[:, 0], grams[:, 0] = (_evidence(counts, sizes) for counts in holders)
-    model = ToxicityModel(words, grams, network, math.log(sizes[1] / sizes[0]))
+    model = ToxicityModel(words, grams, network, math.log(toxic_share / (1 - toxic_share)))
     optimiser, targets = Adam(network), np.repeat([0, 1], _BATCH_DOCS // 2)
+    steps = min(steps, max(_FEWEST_STEPS, _EPOCHS * len(examples) // _BATCH_DOCS))
     for step in range(steps):
-        batch = np.concatenate([random.choice(members, _BATCH_DOCS // 2) for members in classes])
-        _learn(model, optimiser, _Windows(texts.take(batch)), targets, pace=min(1.0, 2 * (1 - step / steps)))
+        batch = pa.concat_arrays([own.take(random.integers(len(own), size=_BATCH_DOCS // 2)) for own in classes])
+        _learn(model, optimiser, _Windows(batch, model), targets, pace=min(1.0, 2 * (1 - step / steps)))
     return model
 
 
-class _Windows:
-    """The overlapping windows of some texts, over the list of their distinct words.
-
-    ``words`` has a column of word numbers for each window, with -1 where a short text is padded. The ``filled``
-    texts are those with words, and each has ``counts`` windows, the last of them flush with its end.
-    """
+class _Features:
+    """The words of some texts as ``numbers`` in the list of the distinct ones, whose features are hashes."""
 
     def __init__(self, texts: pa.Array) -> None:
         words = Texts.letters_of(texts).words()
-        self.numbers, hashes = pd.factorize(words.hashes())
-        self.word_counts, self.word_buckets = words.counts, _buckets(hashes)
-        examples = np.empty(len(hashes), np.int64)
+        self.offsets, (self.numbers, self.words) = words.offsets, pd.factorize(words.hashes())
+        examples = np.empty(len(self.words), np.int64)
         examples[self.numbers] = np.arange(len(self.numbers))
-        self.gram_buckets, self.gram_counts = _character_grams(words.spelled(examples))
 
-        self.filled = np.flatnonzero(words.counts)
-        spare = np.maximum(words.counts[self.filled] - WINDOW_WORDS, 0)
+        # The n-grams of a word are taken between two spaces, and stop at its end.
+        spelled = words.spelled(examples)
+        data, lengths = np.append(spelled.data[-1:], spelled.data), spelled.sizes + 2
+        counts = np.maximum(lengths - min(GRAM_WIDTHS) + 1, 1)
+        starts = arrays.ranges(spelled.offsets[:-1], counts)
+        room, blocks = np.repeat(spelled.offsets[:-1] + lengths, counts) - starts, arrays.octets(data)[starts]
+        grams = [arrays.mix(blocks & arrays.LOW_BYTES[np.minimum(room, width)]) for width in GRAM_WIDTHS]
+        self.grams, self.gram_counts = np.stack(grams, axis=1).ravel(), counts * len(GRAM_WIDTHS)
+
+
+class _Windows:
+    """The overlapping windows of some texts.
+
+    ``vectors`` has a column of inputs for each distinct word and a last one of zeros. ``words`` has a column of word
+    numbers for each window, with -1 where a short text is padded. The ``filled`` texts are those with words, and each
+    has ``counts`` windows, the last of them flush with its end.
+    """
+
+    def __init__(self, texts: pa.Array, model: ToxicityModel) -> None:
+        features = _Features(texts)
+        self.word_rows = model.words.known.get_indexer(features.words)
+        self.gram_rows, self.gram_counts = model.grams.known.get_indexer(features.grams), features.gram_counts
+        self.vectors = np.zeros((2 * _EMBEDDING, len(self.word_rows) + 1), np.float32)
+        self.vectors[:_EMBEDDING, :-1] = model.words.vectors.take(self.word_rows, axis=0).T
+        self.vectors[_EMBEDDING:, :-1] = arrays.segment_maxima(model.grams.vectors, self.gram_rows, self.gram_counts).T
+
+        self.filled = np.flatnonzero(np.diff(features.offsets))
+        starts, ends = features.offsets[self.filled], features.offsets[self.filled + 1]
+        spare = np.maximum(ends - starts - WINDOW_WORDS, 0)
         self.counts = -(-spare // WINDOW_STRIDE) + 1
         owners = arrays.owners_of(self.counts)
         shifts = np.minimum(arrays.ranges(np.zeros_like(spare), self.counts) * WINDOW_STRIDE, spare[owners])
-        places = words.offsets[self.filled][owners] + shifts + np.arange(WINDOW_WORDS)[:, None]
-        inside = places < words.offsets[self.filled + 1][owners]
-        self.words = np.where(inside, self.numbers.take(places, mode="clip"), -1)
+        places = starts[owners] + shifts + np.arange(WINDOW_WORDS)[:, None]
+        self.words = np.where(places < ends[owners], features.numbers.take(places, mode="clip"), -1)
 
-    def word_vectors(self, model: ToxicityModel) -> np.ndarray:
-        """A column of inputs for each distinct word, and a last one of zeros for padding."""
-        spelling = arrays.segment_maxima(model.grams, self.gram_buckets, self.gram_counts)
-        return np.pad(np.concatenate([model.words[self.word_buckets].T, spelling.T]), ((0, 0), (0, 1))).copy(order="C")
-
-    def run(self, model: ToxicityModel, vectors: np.ndarray, some: slice = slice(None), taped: bool = False) -> Pass:
+    def run(self, network: Weights, some: slice = slice(None), taped: bool = False) -> Pass:
         words = self.words[:, some]
-        return Pass(model.network, vectors.take(words, axis=1).transpose(1, 0, 2), words >= 0, taped)
+        return Pass(network, self.vectors.take(words, axis=1).transpose(1, 0, 2), words >= 0, taped)
 
     def document_logits(self, logits: np.ndarray) -> np.ndarray:
         return np.logaddexp.reduceat(logits, arrays.offsets_of(self.counts)[:-1])
 
 
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
-
-
-def _character_grams(words: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the n-grams of each word between two spaces, and their number. A gram stops at the word's end."""
-    data, lengths = np.append(words.data[-1:], words.data), words.sizes + 2
-    counts = np.maximum(lengths - min(GRAM_WIDTHS) + 1, 1)
-    starts = arrays.ranges(words.offsets[:-1], counts)
-    room = np.repeat(words.offsets[:-1] + lengths, counts) - starts
-    blocks = arrays.octets(data)[starts]
-    grams = [arrays.mix(blocks & arrays.LOW_BYTES[np.minimum(room, width)]) for width in GRAM_WIDTHS]
-    return _buckets(np.stack(grams, axis=1).ravel()), counts * len(GRAM_WIDTHS)
-
-
-def _feature_holders(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For words and for n-grams, how many clean and toxic texts hold each bucket; and which texts have words."""
-    holders, worded = np.zeros((2, 2, 1 << _BUCKET_BITS)), np.zeros(len(texts), bool)
-    for part in slices(texts):
-        windows = _Windows(texts[part])
-        worded[part] = windows.word_counts > 0
-        gram_starts = arrays.offsets_of(windows.gram_counts)
-        for label, own in zip(toxic[part], np.split(windows.numbers, np.cumsum(windows.word_counts)), strict=False):
-            grams = windows.gram_buckets[arrays.ranges(gram_starts[own], windows.gram_counts[own])]
-            # An indexed addition counts a repeated index once.
-            holders[0, int(label)][windows.word_buckets[own]] += 1
-            holders[1, int(label)][grams] += 1
-    return holders, worded
+def _without_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """The texts with letters, and only one of those that share their label and their smallest shingle hash.
 
+    Every word of a much copied text would otherwise look like evidence for its label.
+    """
+    lettered = np.flatnonzero(has_letter(texts))
+    smallest = MinHash(permutations=1).of_texts(texts.take(lettered))[:, 0].astype(np.int64)
+    return lettered[np.unique(smallest * 2 + toxic[lettered], return_index=True)[1]]
 
-def _evidence(holders: np.ndarray, class_sizes: list[int]) -> np.ndarray:
-    """A start for one embedding component: how much likelier toxic texts are to hold a bucket, if beyond chance.
 
-    A label says nothing of which words earned it. From random embeddings, finding them takes many passes, and a
-    small sample is learnt by heart first.
+def _holders(texts: pa.Array) -> tuple[pd.Series, pd.Series]:
+    """For every word and for every n-gram, how many of the texts hold it."""
+    totals = [pd.Series(0, pd.Index([], np.uint64))] * 2
+    for part in slices(texts, _SLICE_BYTES):
+        features, words, grams = _Features(texts[part]), [], []
+        gram_starts = arrays.offsets_of(features.gram_counts)
+        for own in map(pd.unique, np.split(features.numbers, features.offsets[1:-1])):
+            words.append(features.words[own])
+            grams.append(pd.unique(features.grams[arrays.ranges(gram_starts[own], features.gram_counts[own])]))
+        counted = (pd.Series(np.concatenate(hashes)).value_counts(sort=False) for hashes in (words, grams))
+        totals = [pd.concat(both).groupby(level=0, sort=False).sum() for both in zip(totals, counted, strict=True)]
+    return totals[0], totals[1]
+
+
+def _embeddings(clean: pd.Series, toxic: pd.Series, random: np.random.Generator) -> Embeddings:
+    """Small random vectors for the features that several texts hold.
+
+    A label says nothing of which words earned it. From random vectors alone, finding them takes many passes, and a
+    small sample is learnt by heart first. So the first component starts as the log of how much likelier toxic texts
+    are to hold the feature, where that is beyond chance.
     """
-    shares = np.array(class_sizes)[:, None] / sum(class_sizes)
-    expected = holders.sum(axis=0) * shares
-    surprise = (holders * np.log(np.maximum(holders, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
-    clean, toxic = holders / shares + 2
-    return np.where(surprise > math.log(holders.shape[1]), np.clip(np.log(toxic / clean), 0, 3), 0)
+    table = pd.concat([clean, toxic], axis=1).fillna(0)
+    table = table[table.sum(axis=1) >= _FEWEST_HOLDERS]
+    holders, volumes = table.to_numpy(float).T, np.array([[clean.sum() + 1], [toxic.sum() + 1]])
+    shares = volumes / volumes.sum()
+    surprise = (holders * np.log(np.maximum(holders, 1) / (holders.sum(axis=0) * shares))).sum(axis=0)
+    lift = np.diff(np.log(holders / shares + 2), axis=0)[0]
+    vectors = random.normal(0, 0.01, (len(table) + 1, _EMBEDDING)).astype(np.float32)
+    vectors[:-1, 0] = np.where(surprise > math.log(len(vectors)), np.clip(lift, 0, 3), 0)
+    return Embeddings(table.index, vectors)
 
 
 def _learn(model: ToxicityModel, optimiser: Adam, windows: _Windows, targets: np.ndarray, pace: float) -> None:
     """One step on one batch: Adam for the network, plain descent for the embeddings that occur."""
-    vectors = windows.word_vectors(model)
-    run = windows.run(model, vectors, taped=True)
+    run = windows.run(model.network, taped=True)
     logits = windows.document_logits(run.logits)
     errors = ((sigmoid(logits) - targets) / len(targets)).astype(np.float32)
     blame = np.exp(run.logits - np.repeat(logits, windows.counts))
     by_weights, by_inputs = run.gradients(np.repeat(errors, windows.counts) * blame)
     optimiser.step(by_weights, _NETWORK_RATE * pace)
 
-    slots = (windows.words % vectors.shape[1]).ravel()
-    sums = [np.bincount(slots, feature.ravel(), vectors.shape[1])[:-1] for feature in by_inputs.transpose(1, 0, 2)]
+    columns = windows.vectors.shape[1]
+    slots = (windows.words % columns).ravel()
+    sums = [np.bincount(slots, feature.ravel(), columns)[:-1] for feature in by_inputs.transpose(1, 0, 2)]
     word_moves, gram_moves = np.split(np.stack(sums, axis=1, dtype=np.float32) * (_EMBEDDING_RATE * pace), 2, axis=1)
-    model.words[windows.word_buckets] -= word_moves
+    np.subtract.at(model.words.vectors, windows.word_rows, word_moves)
     # Only the n-gram that gave a component its maximum has a gradient.
     owners = arrays.owners_of(windows.gram_counts)
-    maxima = vectors[_EMBEDDING:].T.take(owners, axis=0)
-    grams, components = np.nonzero(model.grams.take(windows.gram_buckets, axis=0) == maxima)
-    cells = windows.gram_buckets[grams] * _EMBEDDING + components
-    np.subtract.at(model.grams.reshape(-1), cells, gram_moves[owners[grams], components])
+    maxima = windows.vectors[_EMBEDDING:].T.take(owners, axis=0)
+    grams, components = np.nonzero(model.grams.vectors.take(windows.gram_rows, axis=0) == maxima)
+    cells = windows.gram_rows[grams] * _EMBEDDING + components
+    np.subtract.at(model.grams.vectors.reshape(-1), cells, gram_moves[owners[grams], components])
