@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.columns import named
 from foliomill.llm import arrays, linking
 from foliomill.llm.runtime import stored
-from foliomill.llm.shards import SHARD_BYTES, Repeats, Shards
+from foliomill.llm.shards import SHARD_BYTES, Repeats, Shards, text_hash
 from foliomill.llm.texts import shingle_sets, slices
 from foliomill.operators.groups import attach, broadcast_if_small
 
@@ -48,8 +48,7 @@ def drop_near_duplicates(
     members = _members(docs, threshold, shingle_words, shard_bytes).where(F.col("node").isNotNull())
     may_stay = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("may_stay")
     verdicts = broadcast_if_small(members.select("doc_id", "text_hash", "node_root", may_stay).distinct())
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("text_hash")
-    rows = docs.select("doc_id", text_hash, F.struct(*map(named, docs.columns)).alias("row"))
+    rows = docs.select("doc_id", text_hash(), F.struct(*map(named, docs.columns)).alias("row"))
     judged = attach(rows, verdicts, ["doc_id", "text_hash"], "left")
     chosen = judged.where("may_stay").groupBy("node_root").agg(F.min_by("row", "text_hash").alias("row"))
     return judged.where(F.col("node_root").isNull()).select("row.*").union(chosen.select("row.*"))

@@ -17,7 +17,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.llm import arrays
 from foliomill.llm.runtime import stored
 from foliomill.operators.components import component_roots
 from foliomill.operators.groups import attach

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,8 @@ from foliomill.llm.runtime import cogrouped, prepare_workers
 SHARD_BYTES = 4 << 20
 _ROW_BYTES = 32
 _BUCKET_KEYS = 3 << 19
+_FAN_OUT_BITS = 10
+_TALLIES, _ANSWERS = "bucket long, records binary, sender long", "sender long, records binary"
 
 Occurrences = Callable[[pa.Table], Sequence[np.ndarray]]
 
@@ -60,7 +62,7 @@ class Shards:
         text = F.coalesce("text", F.lit("")).cast("binary")
         self.total_bytes = docs.agg(F.sum(F.octet_length(text) + _ROW_BYTES)).first()[0] or 0
         carried = [F.struct(*map(named, carry)).alias("carried")] if carry else []
-        rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"), *carried)
+        rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), text_hash(), *carried)
         count = max(1, math.ceil(self.total_bytes / shard_bytes))
         self.rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)))
 
@@ -76,12 +78,12 @@ class Shards:
         It may return further integer arrays that describe each occurrence, the first of them ascending. Those of
         the occurrence with the smallest first detail are then reported with the total.
         """
-        buckets = max(1, math.ceil(self.total_bytes * hashes_per_byte / _BUCKET_KEYS))
-        mask = np.uint64((1 << 32 + (buckets - 1).bit_length()) - 1)
+        bucket_bits = (max(1, math.ceil(self.total_bytes * hashes_per_byte / _BUCKET_KEYS)) - 1).bit_length()
+        mask, later_bits = np.uint64((1 << 32 + bucket_bits) - 1), max(bucket_bits - _FAN_OUT_BITS, 0)
         tallies = self.rows.groupBy("shard").applyInArrow(
-            lambda shard: _tally(_in_order(shard), occurrences, mask), "bucket long, records binary, shard long"
+            lambda shard: _sent(_tally(_in_order(shard), occurrences, mask), shard_number(shard), later_bits), _TALLIES
         )
-        return CountedShards(self, mask, tallies.groupBy("bucket").applyInArrow(_total, "shard long, records binary"))
+        return CountedShards(self, mask, _totals(tallies, later_bits).withColumnRenamed("sender", "shard"))
 
 
 @dataclass(frozen=True)
@@ -104,6 +106,11 @@ class CountedShards:
         return self.shards.apply_with(self.totals, with_repeats, schema)
 
 
+def text_hash() -> Column:
+    """The ``text_hash`` of a document, which together with its id tells rows apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("text_hash")
+
+
 def shard_number(shard: pa.Table) -> int:
     """The number of a shard, which always has a row."""
     return shard["shard"][0].as_py()
@@ -135,7 +142,37 @@ def _addressed(name: str, addresses: np.ndarray, records: np.ndarray) -> pa.Tabl
     return pa.table({name: addresses[starts], "records": pa.array(packed, pa.binary())})
 
 
-def _tally(shard: pa.Table, occurrences: Occurrences, mask: np.uint64) -> pa.Table:
+def _sent(records: np.ndarray, sender: int, later_bits: int) -> pa.Table:
+    """Sorted records as rows for their buckets, the last ``later_bits`` of whose numbers are still open."""
+    rows = _addressed("bucket", records[0] >> 32 + later_bits, records)
+    return rows.append_column("sender", pa.repeat(sender, len(rows)))
+
+
+def _received(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The records of some rows side by side, and the sender of each."""
+    parts = list(map(_unpack, tallies["records"].to_pylist()))
+    return np.concatenate(parts, axis=1), np.repeat(tallies["sender"].to_numpy(), [part.shape[1] for part in parts])
+
+
+def _totals(tallies: DataFrame, later_bits: int) -> DataFrame:
+    """For each sender, the corpus-wide records of those of its keys that repeat.
+
+    Where there are too many buckets for a sender to fill a value for each, relays stand in between. A relay adds up
+    the tallies of some senders for a range of buckets, sends the sum on as its own, and deals the answers back.
+    """
+    if not later_bits:
+        return tallies.groupBy("bucket").applyInArrow(_settle, _ANSWERS)
+    relays, still_later = 1 << later_bits, max(later_bits - _FAN_OUT_BITS, 0)
+    relayed = tallies.withColumn("relay", F.col("bucket") * relays + F.col("sender") % relays)
+    onward = relayed.groupBy("relay").applyInArrow(
+        lambda own: _sent(_summed(_received(own)[0]), own["relay"][0].as_py(), still_later), _TALLIES
+    )
+    answers = _totals(onward, still_later).withColumn("relay", F.col("sender"))
+    return cogrouped(relayed, answers, ["relay"], _deal_back, _ANSWERS)
+
+
+def _tally(shard: pa.Table, occurrences: Occurrences, mask: np.uint64) -> np.ndarray:
+    """A record for each of a shard's keys: the key, its count, and the details of its first occurrence."""
     hashes, *details = occurrences(shard)
     keys = (hashes & mask).view(np.int64)
     ordered = np.sort(keys)
@@ -143,23 +180,32 @@ def _tally(shard: pa.Table, occurrences: Occurrences, mask: np.uint64) -> pa.Tab
     if details:
         firsts = np.minimum.reduceat(np.argsort(keys), starts)
         details = [detail[firsts] for detail in details]
-    records = np.stack([ordered[starts], counts, *details])
-    rows = _addressed("bucket", records[0] >> 32, records)
-    return rows.append_column("shard", pa.repeat(shard_number(shard), len(rows)))
+    return np.stack([ordered[starts], counts, *details])
+
 
+def _summed(records: np.ndarray) -> np.ndarray:
+    """One record for each key, in order, with the sum of its counts and its smallest details."""
+    order = np.lexsort([*records[:1:-1], records[0]])
+    starts, _ = arrays.equal_runs(records[0, order])
+    summed = records.take(order[starts], axis=1)
+    summed[1] = np.add.reduceat(records[1, order], starts)
+    return summed
 
-def _total(bucket: pa.Table) -> pa.Table:
-    tallies = list(map(_unpack, bucket["records"].to_pylist()))
-    senders = np.repeat(bucket["shard"].to_numpy(), [tally.shape[1] for tally in tallies])
-    records = np.concatenate(tallies, axis=1)
+
+def _settle(bucket: pa.Table) -> pa.Table:
+    records, senders = _received(bucket)
+    # Most keys occur once, and a plain sort of the keys is the cheapest way to be rid of them.
     ordered = np.sort(records[0])
-    keys = pd.Index(np.concatenate([ordered[~arrays.changes(ordered)], records[0, records[1] > 1]])).unique()
-    groups = keys.get_indexer(records[0])
-    repeated = np.flatnonzero(groups >= 0)
-    records, groups = records.take(repeated, axis=1), groups[repeated]
-
-    order = np.lexsort([*records[:1:-1], groups])
-    starts, _ = arrays.equal_runs(groups[order])
-    facts = records.take(order[starts], axis=1)
-    facts[1] = np.add.reduceat(records[1, order], starts)
-    return _addressed("shard", senders[repeated], facts.take(groups, axis=1))
+    repeated = np.concatenate([ordered[~arrays.changes(ordered)], records[0, records[1] > 1]])
+    chosen = np.flatnonzero(pd.Index(repeated).unique().get_indexer(records[0]) >= 0)
+    return _answers(records[0, chosen], senders[chosen], _summed(records.take(chosen, axis=1)))
+
+
+def _deal_back(tallies: pa.Table, answers: pa.Table) -> pa.Table:
+    records, senders = _received(tallies)
+    return _answers(records[0], senders, _received(answers)[0] if len(answers) else records[:, :0])
+
+
+def _answers(keys: np.ndarray, senders: np.ndarray, totals: np.ndarray) -> pa.Table:
+    found = pd.Index(totals[0]).get_indexer(keys)
+    return _addressed("sender", senders[found >= 0], totals.take(found[found >= 0], axis=1))
