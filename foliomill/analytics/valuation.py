@@ -62,8 +62,11 @@ def quote_coverage(raw: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def fund_values(positions: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each fund's last fetch of each day at the last known closes. A repeated code counts with its most units."""
-    coded = positions.withColumnRenamed("papel", "cod")
+    """Each fund's last fetch of each day at the last known closes. A repeated code counts with its most units.
+
+    Positions that name no fund are left out: nothing tells whose they are, or whether a later fetch replaced them.
+    """
+    coded = positions.dropna(subset=["fundo"]).withColumnRenamed("papel", "cod")
 
     def last_fetches(rows: DataFrame, groups: Groups) -> DataFrame:
         units = F.max(units_from_text(F.col("qtd_part"))).alias("units")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foliomill.functions.columns import bind
 
+_SEAL = secrets.randbits(59)
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 
 # Every repetition is possessive and each match resumes where the last ended (\G), so a document of any
@@ -23,13 +26,14 @@ def parse_object(text: Column, schema: str) -> Column:
     """``text`` as a struct or map; null unless it is exactly one JSON object that fits ``schema``.
 
     On its own ``from_json`` ignores whatever follows the first value and returns the parts it could read.
-    Parsing the text as the only element of a list, inside an envelope that must close, exposes both.
+    Parsing the text as the only element of a list, inside an envelope that must close, exposes both. The envelope
+    closes with a random seal, which no text can supply for itself.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"items array<{schema}>, closed boolean, error string", _OPTIONS)
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(f'],"seal":{_SEAL}}}'))
+    parsed = F.from_json(envelope, f"items array<{schema}>, seal bigint, error string", _OPTIONS)
 
     def only_item(found: Column) -> Column:
-        is_whole = found["closed"] & found["error"].isNull() & (F.size(found["items"]) == 1)
+        is_whole = (found["seal"] == _SEAL) & found["error"].isNull() & (F.size(found["items"]) == 1)
         return F.when(is_whole, F.get(found["items"], 0))
 
     return bind(parsed, only_item)

@@ -13,6 +13,7 @@ DEFAULT_QUANTITY = 1000.0
 _NOT_PART_OF_WEIGHT = "[^0-9.-]"
 _BARE_WEIGHT = r"\A[0-9,]*+\z"
 _PLAIN_NUMBER = r"\A\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity))\s*\z"
+_EXPONENT_OR_DECORATION = r"(\d[eE])\+?(-?\d)|[^0-9,-]"
 _LONG_MANTISSA = r"\.\d{15,}E"
 _INFINITY = float("inf")
 
@@ -42,8 +43,11 @@ def quantity_from_text(text: Column) -> Column:
 
 
 def units_from_text(text: Column) -> Column:
-    """Units held, written with a decimal comma and any decoration: ``1.234,5 un`` is 1234.5. There is no default."""
-    return _swap(F.regexp_replace(text, "[^0-9,-]", ""), ",", ".").try_cast("double")
+    """Units held, with a decimal comma and any decoration: ``1.234,5 un`` is 1234.5 and ``2,5E6`` is 2500000.
+
+    There is no default.
+    """
+    return _swap(F.regexp_replace(text, _EXPONENT_OR_DECORATION, "$1$2"), ",", ".").try_cast("double")
 
 
 def plain_number(text: Column) -> Column:

@@ -111,12 +111,13 @@ QUOTE_COVERAGE = f"""
           FROM ({MEMBERS}) m ASOF LEFT JOIN ({_CLOSES}) c ON m.cod = c.cod AND m.data_particao >= c.data_particao)
     GROUP BY ALL"""
 
+_UNITS = r"regexp_replace(qtd_part, '(\d[eE])\+?(-?\d)|[^0-9,-]', '\1\2', 'g')"
+
 FUND_VALUES = f"""
-    WITH latest AS (SELECT * FROM raw_positions
+    WITH latest AS (SELECT * FROM raw_positions WHERE fundo IS NOT NULL
                     QUALIFY data_processamento = max(data_processamento) OVER (PARTITION BY fundo, data_particao)),
          held AS (SELECT fundo, data_particao, papel,
-                         max(TRY_CAST(replace(regexp_replace(qtd_part, '[^0-9,-]', '', 'g'), ',', '.') AS DOUBLE))
-                             AS units
+                         max(TRY_CAST(replace({_UNITS}, ',', '.') AS DOUBLE)) AS units
                   FROM latest GROUP BY ALL)
     SELECT fundo, h.data_particao, count(papel) AS position_count, count(units * close_price) AS valued_positions,
            sum(units * close_price) AS market_value

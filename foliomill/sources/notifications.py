@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.columns import bind, unpack
-from foliomill.functions.json_text import parse_object
+from foliomill.functions.json_text import json_type, keep_opening_quotes, parse_object
 from foliomill.functions.object_keys import CREATED, RAW_PREFIX, RAW_SUFFIX, is_raw_file, object_uri
 from foliomill.functions.times import parse_iso_time
 
@@ -19,11 +19,17 @@ RECORD_SCHEMA = (
 def _record_list(body: Column) -> Column:
     """The body's records; null if it is not a JSON object with such a list.
 
-    One element of the wrong type fails the whole list, so in that case each is parsed on its own.
+    One element of the wrong type fails the whole list, so in that case each is parsed on its own. Only an object is a
+    record, and a string is not, whatever it spells.
     """
     typed = parse_object(body, f"struct<Records: array<{RECORD_SCHEMA}>>")["Records"]
     texts = parse_object(body, "struct<Records: array<string>>")["Records"]
-    return F.coalesce(typed, F.transform(texts, lambda text: F.from_json(text, RECORD_SCHEMA)))
+    marked = parse_object(keep_opening_quotes(body), "struct<Records: array<string>>")["Records"]
+
+    def if_object(text: Column, with_quote: Column) -> Column:
+        return F.when(json_type(with_quote) == "object", F.from_json(text, RECORD_SCHEMA))
+
+    return F.coalesce(typed, F.zip_with(texts, marked, if_object))
 
 
 def _bucket(record: Column) -> Column:
