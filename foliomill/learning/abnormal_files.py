@@ -18,7 +18,6 @@ from foliomill.operators.skew import Groups
 from foliomill.sources.raw_zone import DAY, FETCHED_AT
 from foliomill.workspace import checkpointed
 
-MIN_FILES = 10
 THRESHOLD = 5.0
 
 _LOOK_BACK = (1, 2)
@@ -31,7 +30,8 @@ class Signal:
     """A measure of a file.
 
     Most indices repeat themselves exactly, so the spread has a floor: ``min_spread``, or ``min_share`` of the
-    median. ``comparable`` signals mean the same for every index, and can judge one with too little history.
+    median. ``comparable`` signals mean the same for every index, so what is usual among all files
+    counts as one more file of each index. That matters while its own history is short.
     """
 
     name: str
@@ -106,10 +106,9 @@ def _file_signals(raw: DataFrame, groups: Groups) -> DataFrame:
 
 
 def _profiles(files: DataFrame) -> DataFrame:
-    """The quartiles of each signal for every index with enough files, and for all files under a null index."""
+    """The quartiles of each signal for every index, and for all files under a null index."""
     quartiles = [F.percentile_approx(s.name, [0.25, 0.5, 0.75], 1000).alias(f"{s.name}_quartiles") for s in SIGNALS]
-    profiles = files.rollup("index_code").agg(F.count("*").alias("files_seen"), *quartiles)
-    return profiles.where(F.col("files_seen") >= MIN_FILES)
+    return files.rollup("index_code").agg(F.count("*").alias("files_seen"), *quartiles)
 
 
 def _deviation(signal: Signal, quartiles: Column) -> Column:
@@ -119,13 +118,20 @@ def _deviation(signal: Signal, quartiles: Column) -> Column:
 
 
 def _score(files: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
-    """Add ``anomaly_score``, the largest deviation in spreads, and name the signals beyond ``threshold``."""
-    overall = profiles.where(F.isnull("index_code")).first()
+    """Add ``anomaly_score``, the largest deviation in spreads, and name the signals beyond ``threshold``.
+
+    ``files_seen`` is the history of the index that the score rests on.
+    """
+    overall, seen = profiles.where(F.isnull("index_code")).first(), F.nvl("files_seen", F.lit(0))
     deviations = {}
     for signal in SIGNALS:
         column = f"{signal.name}_quartiles"
-        fallback = overall[column] if overall and signal.comparable else None
-        deviations[signal.name] = _deviation(signal, F.coalesce(F.col(column), F.lit(fallback)))
+        quartiles = F.col(column)
+        if signal.comparable and overall and overall[column]:
+            common = F.lit(overall[column])
+            blended = F.zip_with(quartiles, common, lambda own, usual: (own * seen + usual) / (seen + 1))
+            quartiles = F.coalesce(blended, common)
+        deviations[signal.name] = _deviation(signal, quartiles)
     reasons = [
         F.when(deviation > threshold, f"high_{name}").when(deviation < -threshold, f"low_{name}")
         for name, deviation in deviations.items()
@@ -133,6 +139,7 @@ def _score(files: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame
     score = F.greatest(*map(F.abs, deviations.values()), F.lit(0.0))
     return attach(files, profiles, ["index_code"], "left").select(
         *files.columns,
+        seen.alias("files_seen"),
         score.alias("anomaly_score"),
         (score > threshold).alias("is_abnormal"),
         F.concat_ws(",", *reasons).alias("reasons"),

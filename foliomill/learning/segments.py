@@ -4,22 +4,26 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.functions.columns import is_blank
 from foliomill.learning.outcome import Learned, reported
 from foliomill.operators.groups import most_frequent
 from foliomill.workspace import measured
 
 HELD_OUT_CODES = "^[A-E]"
-VOCABULARY_SIZE = 50_000
+WORD_BUCKETS = 2**16
+# A code's words are gathered as numbers below this one, which bounds its row however many names it has.
+_WORD_NUMBERS = 2**20
 
 
-def learn_segments(raw: DataFrame, model_dir: str, held_out: str = HELD_OUT_CODES) -> Learned:
+def learn_segments(
+    raw: DataFrame, model_dir: str, held_out: str = HELD_OUT_CODES, word_buckets: int = WORD_BUCKETS
+) -> Learned:
     """Predict every code's sector, learning from labelled codes that do not match ``held_out``.
 
+    Every word of every name of a code counts, hashed into ``word_buckets`` features.
     The model is saved to ``model_dir``, and its accuracy is measured on the held-out codes.
     """
     split = F.when(F.isnull("known_segment"), "unlabelled").when(F.col("cod").rlike(held_out), "test")
@@ -29,7 +33,7 @@ def learn_segments(raw: DataFrame, model_dir: str, held_out: str = HELD_OUT_CODE
     if not training_rows:
         scored = codes.withColumn("predicted_segment", F.lit(None).cast("string"))
     else:
-        model = _fit(codes.where(is_training))
+        model = _fit(codes.where(is_training), word_buckets)
         model.save(model_dir)
         scored = model.transform(codes)
 
@@ -46,26 +50,27 @@ def predict_segments(raw: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _words(name: Column) -> Column:
-    """A name's words without case or accents. A word common to all names keeps the vocabulary from being empty."""
-    plain = F.translate(F.lower(F.coalesce(name, F.lit(""))), "áàâãéêíóôõúüç", "aaaaeeiooouuc")
-    words = F.regexp_extract_all(F.regexp_replace(plain, r"\p{M}", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_distinct(F.array_append(words, "*"))
+    """A name's words without case or accents."""
+    plain = F.translate(F.lower(name), "áàâãéêíóôõúüç", "aaaaeeiooouuc")
+    return F.regexp_extract_all(F.regexp_replace(plain, r"\p{M}", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _describe_codes(raw: DataFrame) -> DataFrame:
-    """Each code with its commonest segment and the words of its commonest name."""
+    """Each code with its commonest segment and the words of all its names."""
     coded = raw.where(F.isnotnull("cod"))
     segments = most_frequent(coded.where(F.col("segment") != ""), ["cod"], ["segment"])
-    names = most_frequent(coded.where(~is_blank(F.col("asset"))), ["cod"], ["asset"])
-    codes = coded.select("cod").distinct().join(segments, "cod", "left").join(names, "cod", "left")
-    return codes.select("cod", F.col("segment").alias("known_segment"), _words(F.col("asset")).alias("words"))
+    names = coded.select("cod", "asset").distinct()
+    mentions = names.select("cod", F.explode_outer(_words(F.col("asset"))).alias("word"))
+    number = F.when(F.isnotnull("word"), F.pmod(F.xxhash64("word"), F.lit(_WORD_NUMBERS)))
+    codes = mentions.groupBy("cod").agg(F.collect_set(number).alias("words")).join(segments, "cod", "left")
+    return codes.select("cod", F.col("segment").alias("known_segment"), "words")
 
 
-def _fit(training: DataFrame) -> PipelineModel:
+def _fit(training: DataFrame, word_buckets: int) -> PipelineModel:
     labels = StringIndexer(inputCol="known_segment", outputCol="label").fit(training)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.1),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=word_buckets),
+        NaiveBayes(smoothing=0.01),
         IndexToString(inputCol="prediction", outputCol="predicted_segment", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(training))

@@ -124,3 +124,29 @@ def test_damaged_files_are_flagged_and_sound_ones_are_not(spark, tmp_path):
     newcomers = portfolio(spark, [member("A", "100", index="SOUND"), member("A", "40", index="SHORT")])
     scored = score_files(newcomers, str(tmp_path / "model")).select("index_code", "reasons")
     assert_rows(scored, [("SOUND", ""), ("SHORT", "low_weight_total")])
+
+
+def test_a_short_history_is_used_for_all_signals(spark, tmp_path):
+    # The damage is made up for the test: the last of five files lists everything twice.
+    raw = portfolio(spark, [member(cod, "25", on=number) for number in (1, 2, 3, 4, 5, 5) for cod in "ABCD"])
+    flagged = learn_usual_files(raw, str(tmp_path / "model")).rows.where("is_abnormal")
+    reasons = "high_row_count,high_weight_total,high_top_weight,high_turnover"
+    assert_rows(flagged.select("data_particao", "files_seen", "reasons"), [(day(5), 5, reasons)])
+
+
+def test_a_rarer_name_of_a_code_counts_too(spark, tmp_path):
+    known = [member("X1", asset="BANCO UM", segment="Banks"), member("X2", asset="MINÉRIO UM", segment="Mining")]
+    names = {"Y1": ["ZZ", "ZZ", "zz banco"], "Y2": ["ZZ", "ZZ", "ZZ Minerio", None]}
+    unknown = [member(cod, asset=name, segment=None) for cod in names for name in names[cod]]
+    rows = learn_segments(portfolio(spark, known + unknown), str(tmp_path / "model")).rows
+    assert_rows(rows.where("cod > 'Y'").select("cod", "predicted_segment"), [("Y1", "Banks"), ("Y2", "Mining")])
+
+
+def test_the_features_of_a_cluster_are_the_median_move_and_the_mean_log_volume(spark, tmp_path):
+    # Ten doublings and ten falls to an eighth: the middle two moves are ln 2 and ln 8.
+    closes = [2.0**power for power in (*range(11), *range(7, -21, -3))]
+    bars = [bar("A", close, on=number, voltot=math.e**number) for number, close in enumerate(closes)]
+    bars += [bar("A", 99.0, on=4, hour=9), bar("A", 99.0, on=30, voltot=0.0)]
+    bars += [bar("too short", 1.0, on=number) for number in range(19)]
+    rows = learn_clusters(quotes(spark, bars), str(tmp_path)).rows
+    assert_rows(rows.drop("cluster_id"), [("A", math.log(4), 10.0)])
