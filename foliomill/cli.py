@@ -15,8 +15,10 @@ from foliomill.jobs.crawl import crawl
 from foliomill.jobs.landing import LandingReport, land
 from foliomill.jobs.maintenance import compact, merge_late_rows
 from foliomill.jobs.quarantine import quarantine
-from foliomill.jobs.refining import backfill, refine_folder
+from foliomill.jobs.refining import append_run, backfill
+from foliomill.jobs.repair import repair
 from foliomill.jobs.restore import restore_zone
+from foliomill.jobs.versions import VersionedZone
 from foliomill.plans import named_queries
 from foliomill.quality.audit import audit_days
 from foliomill.quality.faults import portfolio_checks, quote_checks
@@ -24,7 +26,7 @@ from foliomill.session import build_session
 from foliomill.sinks.refined import DEFAULT_TABLE_NAME, RefinedTable
 from foliomill.sinks.results import export_results
 from foliomill.sources.documents import read_document_files
-from foliomill.sources.payloads import FEEDS, Feed, discover_feed
+from foliomill.sources.payloads import DEFAULT_MAX_FIELDS, FEEDS, Feed, discover_feed
 from foliomill.sources.raw_zone import read_raw_zone
 from foliomill.sources.tables import (
     NOTIFICATIONS_SCHEMA,
@@ -51,6 +53,9 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder that holds the input tables as <name>.parquet"},
     "--feed": {"choices": sorted(FEEDS), "default": "portfolio", "help": "kind of data (default: %(default)s)"},
     "--all-fields": {"action": "store_true", "help": "land every field of the results, not only the feed's"},
+    "--max-fields": {"type": int, "default": DEFAULT_MAX_FIELDS, "help": "refuse more fields (default: %(default)s)"},
+    "--keep-versions": {"action": "store_true", "help": "add a refetched file as a new version, and replace nothing"},
+    "--arrived-at": {"type": datetime.fromisoformat, "help": "ISO time of the landing (default: now)"},
     "--json-files": {"action": "store_true", "help": "the fetches are files named <index>_<anything>.json"},
     "--table": {"default": DEFAULT_TABLE_NAME, "help": "name in the catalogue (default: %(default)s)"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO time of the run (default: now)"},
@@ -72,18 +77,18 @@ _ARGUMENTS = {
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land fetched documents in the raw zone."""
-    _print_landing(land(*_fetches(spark, args), args.raw))
+    if args.keep_versions:
+        _print_landing(VersionedZone(spark, args.raw).land(*_fetches(spark, args), args.arrived_at))
+    else:
+        _print_landing(land(*_fetches(spark, args), args.raw, args.arrived_at))
 
 
 def _refine(spark: SparkSession, args: Namespace) -> None:
     """Refine a whole raw folder as one run and append it to the refined table."""
-    refine_folder(
-        spark,
+    append_run(
         args.raw,
-        args.refined,
+        RefinedTable(spark, args.refined, args.table, by_asset=not args.no_asset_folders),
         args.run_time,
-        table_name=args.table,
-        by_asset=not args.no_asset_folders,
         drifting=args.drifting,
         weight=args.weight,
         quantity=args.quantity,
@@ -128,7 +133,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """List the days on which a daily refined table disagrees with the raw zone."""
     days = audit_days(read_raw_zone(spark, args.raw), _table(spark, args).folder.read())
-    _print_whole(days.where("verdict <> 'matched'"))
+    _print_whole(days.where("verdict <> 'ok'"))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the days of a daily refined table that disagree with the raw zone, and empty those it lacks."""
+    report = repair(read_raw_zone(spark, args.raw), _table(spark, args), args.first_day, args.last_day)
+    print("rebuilt:", *report.rebuilt, "\nremoved:", *report.removed)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -139,7 +150,9 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a versioned raw zone as it stood at a past moment."""
-    restore_zone(read_raw_zone(spark, args.raw), args.moment, args.target)
+    zone = VersionedZone(spark, args.raw)
+    rows = zone.as_of(args.moment) if zone.versions.partitions() else read_raw_zone(spark, args.raw)
+    restore_zone(rows, args.moment, args.target)
 
 
 def _crawl(spark: SparkSession, args: Namespace) -> None:
@@ -164,17 +177,18 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "land": (_land, "fetches raw --feed --all-fields --json-files"),
+    "land": (_land, "fetches raw --feed --all-fields --max-fields --json-files --keep-versions --arrived-at"),
     "refine": (
         _refine,
         "raw refined --table --run-time --no-asset-folders --drifting --weight --quantity --numbers-as-text",
     ),
     "refine-new": (_refine_new, "raw refined checkpoint --table --schema --max-files --notifications"),
-    "chain": (_chain, "fetches raw refined --table --feed --all-fields --json-files"),
+    "chain": (_chain, "fetches raw refined --table --feed --all-fields --max-fields --json-files"),
     "backfill": (_backfill, "raw refined --table --first-day --last-day"),
     "merge-late": (_merge_late, "raw refined --table"),
     "compact": (_compact, "refined --table --first-day --last-day"),
     "audit": (_audit, "raw refined --table"),
+    "repair": (_repair, "raw refined --table --first-day --last-day"),
     "quarantine": (_quarantine, "raw clean rejected --feed"),
     "restore": (_restore, "raw moment target"),
     "crawl": (_crawl, "raw target"),
@@ -208,7 +222,7 @@ def _fetches(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Feed]:
         payloads = read_document_files(spark, args.fetches)
     else:
         payloads = read_folder(spark, args.fetches, PAYLOADS_SCHEMA)
-    return payloads, discover_feed(payloads, args.feed) if args.all_fields else FEEDS[args.feed]
+    return payloads, discover_feed(payloads, args.feed, args.max_fields) if args.all_fields else FEEDS[args.feed]
 
 
 def _table(spark: SparkSession, args: Namespace) -> RefinedTable:

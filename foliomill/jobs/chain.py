@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from foliomill.jobs.landing import LandingReport, land, raw_zone
-from foliomill.operators.refine import refine_days
+from foliomill.jobs.refining import rebuild_days
 from foliomill.sinks.refined import RefinedTable
 from foliomill.sources.payloads import Feed
 
@@ -17,5 +17,5 @@ def run_chain(payloads: DataFrame, feed: Feed, zone_dir: str, table: RefinedTabl
     """
     report = land(payloads, feed, zone_dir)
     landed_days = raw_zone(payloads.sparkSession, zone_dir).read(report.schema, report.days)
-    table.replace_days(refine_days(landed_days), report.days)
+    rebuild_days(landed_days, table, report.days)
     return report

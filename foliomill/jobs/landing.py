@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomill.operators.groups import attach, greatest_per_key
+from foliomill.functions.times import wall_time
+from foliomill.operators.groups import MAX_BROADCAST_BYTES, attach, broadcast_if_small, greatest_per_key
 from foliomill.sinks.partitioned import PartitionedFolder
-from foliomill.sources.payloads import GOOD_OUTCOMES, Feed, fetch_log, raw_rows
+from foliomill.sources.payloads import GOOD_OUTCOMES, Feed, fetch_log, raw_rows, with_storage_stamps
 from foliomill.sources.raw_zone import DAY, FETCHED_AT
 from foliomill.sources.tables import no_rows
 from foliomill.workspace import measured
@@ -20,6 +21,18 @@ from foliomill.workspace import measured
 logger = logging.getLogger(__name__)
 
 INDEX_DAY = ["index_code", DAY]
+_BYTES_PER_ID = 24
+
+
+@dataclass(frozen=True)
+class Fetches:
+    """A stored :func:`~foliomill.sources.payloads.fetch_log`, and what was counted while storing it."""
+
+    log: DataFrame
+    days: list[date]
+    count: int
+    failed_count: int
+    redelivered_count: int
 
 
 @dataclass(frozen=True)
@@ -51,42 +64,77 @@ def zone_fetch_log(spark: SparkSession, zone_dir: str) -> PartitionedFolder:
     return PartitionedFolder(spark, f"{zone_dir.rstrip('/')}/_log/fetches", [DAY])
 
 
-def land(payloads: DataFrame, feed: Feed, zone_dir: str) -> LandingReport:
+def land(payloads: DataFrame, feed: Feed, zone_dir: str, arrived_at: datetime | None = None) -> LandingReport:
     """Upsert fetched documents into a raw zone, which may be new or filled.
 
     The newest good fetch of an index and day replaces all its stored rows, unless those are newer. Other
     indices survive, so neither repeating a call nor the order of calls changes the outcome. A day is rewritten
-    only if it loses rows. Fetches compete as narrow rows, and only the winners' results are extracted.
+    only if it loses rows. Fetches compete as narrow rows, and only the winners' results are extracted. Rows get
+    their file's key and ``arrived_at``, by default now; a fetch that lands again keeps its first arrival.
     """
     spark = payloads.sparkSession
-    zone, log = raw_zone(spark, zone_dir), zone_fetch_log(spark, zone_dir)
+    zone, fetches = raw_zone(spark, zone_dir), survey(payloads)
     zone.finish_rewrites()
 
     is_good = F.col("outcome").isin(*GOOD_OUTCOMES)
-    fetches, [fetch_days, failed_count, redelivered] = measured(
-        fetch_log(payloads), F.collect_set(DAY), F.count_if(~is_good), F.count_if(F.col("deliveries") > 1)
-    )
-    logged, schema = log.read(fetches.schema, fetch_days), feed.landed_schema()
+    logged = zone_fetch_log(spark, zone_dir).read(fetches.log.schema, fetches.days)
     # A zone filled by other means may lack some landed columns or have more; both kinds are kept.
-    stored = no_rows(spark, schema).unionByName(zone.read(only=fetch_days), allowMissingColumns=True)
-
-    landed, [days, replaced_days, row_count] = measured(
-        _winners(fetches.where(is_good), logged.where(is_good), stored),
+    stored = no_rows(spark, feed.stored_schema()).unionByName(zone.read(only=fetches.days), allowMissingColumns=True)
+    landed, [days, replaced_days, row_count, repeats] = measured(
+        _winners(fetches.log.where(is_good), logged.where(is_good), stored),
         F.collect_set(DAY),
         F.collect_set(F.when(F.col("origin") == "replaced", F.col(DAY))),
         F.sum("row_count"),
+        F.count("first_arrival"),
     )
-    chosen = payloads.join(landed, "fetch_id", "left_semi")
-    rows = raw_rows(chosen.dropDuplicates(["fetch_id"]) if redelivered else chosen, feed)
+    rows, arrival = raw_rows(fetches_among(payloads, fetches, landed), feed), arrival_time(arrived_at)
+    if repeats:
+        rows = rows.join(landed.select("fetch_id", "first_arrival").dropna(), "fetch_id", "left")
+        arrival = F.coalesce("first_arrival", arrival)
+    rows = with_storage_stamps(rows.withColumn("arrived_at", arrival).drop("first_arrival"))
 
     needs_rewrite = F.col(DAY).isin(replaced_days)
     if replaced_days:
         survivors = attach(stored.where(needs_rewrite), landed.select(*INDEX_DAY), INDEX_DAY, "left_anti")
         zone.rewrite(survivors.unionByName(rows.where(needs_rewrite), allowMissingColumns=True), replaced_days)
     zone.append(rows.where(F.col(DAY).isin(set(days) - set(replaced_days))))
-    log.append(fetches.join(logged, "fetch_id", "left_anti"))
+    return reported(fetches, feed, zone_dir, landed, days, row_count or 0)
+
+
+def survey(payloads: DataFrame) -> Fetches:
+    """Decode every document once for its outcome, and keep just that."""
+    failed, redelivered = F.count_if(~F.col("outcome").isin(*GOOD_OUTCOMES)), F.count_if(F.col("deliveries") > 1)
+    log, facts = measured(fetch_log(payloads), F.collect_set(DAY), F.count("*"), failed, redelivered)
+    return Fetches(log, *facts)
+
 
-    report = LandingReport(row_count or 0, schema, sorted(days), landed, fetches.where(~is_good), failed_count)
+def fetches_among(payloads: DataFrame, fetches: Fetches, chosen: DataFrame) -> DataFrame:
+    """The documents of the ``chosen`` fetches, each once.
+
+    Bodies stay where they are if all ids are few enough to broadcast, or else those not chosen, which are the
+    smaller part.
+    """
+    if fetches.count * _BYTES_PER_ID <= MAX_BROADCAST_BYTES:
+        documents = payloads.join(F.broadcast(chosen.select("fetch_id")), "fetch_id", "left_semi")
+    else:
+        others = fetches.log.join(chosen, "fetch_id", "left_anti").select("fetch_id")
+        documents = payloads.join(broadcast_if_small(others), "fetch_id", "left_anti")
+    return documents.dropDuplicates(["fetch_id"]) if fetches.redelivered_count else documents
+
+
+def arrival_time(moment: datetime | None) -> Column:
+    """The wall time of a landing, by default now."""
+    return wall_time(moment or datetime.now(timezone.utc))
+
+
+def reported(
+    fetches: Fetches, feed: Feed, zone_dir: str, landed: DataFrame, days: list[date], row_count: int
+) -> LandingReport:
+    """End a landing: add its fetches to the zone's log, and say what it did."""
+    log = zone_fetch_log(landed.sparkSession, zone_dir)
+    log.append(fetches.log.join(log.read(fetches.log.schema, fetches.days), "fetch_id", "left_anti"))
+    failed = fetches.log.where(~F.col("outcome").isin(*GOOD_OUTCOMES))
+    report = LandingReport(row_count, feed.stored_schema(), sorted(days), landed, failed, fetches.failed_count)
     logger.info("%s: landed %d rows of %d columns", feed.name, report.row_count, len(report.schema))
     if report.failed_count:
         logger.warning("%s: %d fetches failed, see %s", feed.name, report.failed_count, log.location.path)
@@ -105,11 +153,15 @@ def _winners(fetches: DataFrame, logged: DataFrame, stored: DataFrame) -> DataFr
     """The ``fetches`` that are the newest of their index and day, also against the log and the stored rows."""
     contenders = fetches.withColumn("is_here", F.lit(True)).unionByName(logged.withColumn("is_here", F.lit(False)))
     newest = greatest_per_key(contenders, INDEX_DAY, ["fetched_at", "fetch_id", "is_here", "row_count"])
-    versions = stored.groupBy(*INDEX_DAY).agg(F.max(FETCHED_AT).alias("stored_at"))
+    versions = stored.groupBy(*INDEX_DAY).agg(
+        F.max(FETCHED_AT).alias("stored_at"), F.max("fetch_id").alias("stored_id"), F.max("arrived_at").alias("arrival")
+    )
     is_new = F.col("stored_at").isNull()
+    origin = F.when(is_new, "inserted").otherwise("replaced").alias("origin")
+    first_arrival = F.when(F.col("stored_id") == F.col("fetch_id"), F.col("arrival")).alias("first_arrival")
     return (
         newest.where("is_here")
         .join(versions, INDEX_DAY, "left")
         .where(is_new | (F.col("fetched_at") >= F.col("stored_at")))
-        .select(*INDEX_DAY, "fetch_id", "row_count", F.when(is_new, "inserted").otherwise("replaced").alias("origin"))
+        .select(*INDEX_DAY, "fetch_id", "row_count", origin, first_arrival)
     )

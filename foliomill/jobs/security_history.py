@@ -6,61 +6,91 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomill.operators.groups import most_frequent
-from foliomill.sinks.partitioned import Written
+from foliomill.operators.groups import greatest_per_key, most_frequent
+from foliomill.sinks.partitioned import PartitionedFolder, Written
 from foliomill.sinks.sharded import ShardedFolder
 from foliomill.sources.raw_zone import DAY
+from foliomill.workspace import checkpointed, measured
 
+_KEY = ["cod", "version_number"]
+_FACTS = ["valid_from", "valid_to", "asset", "type", "days_seen", "last_seen"]
 _STORED_SCHEMA = (
-    "cod string, valid_from date, valid_to date, asset string, type string, version_number int, "
-    "days_seen bigint, last_seen date, shard int"
+    "cod string, version_number int, shard int, load bigint, "
+    "valid_from date, valid_to date, asset string, type string, days_seen bigint, last_seen date"
 )
 
 
 class SecurityHistory:
-    """One row per security and period with the same description."""
+    """One row per security and period with the same description.
+
+    A merge appends only the versions that it changes, so closed ones are left alone. Each day's descriptions are
+    kept too, for the securities to which a day comes late.
+    """
 
     def __init__(self, spark: SparkSession, path: str, shards: int | None = None) -> None:
-        self.folder = ShardedFolder(spark, path, ["cod", "valid_from"], shards)
-        self.schema = StructType.fromDDL(_STORED_SCHEMA)
+        self.versions = ShardedFolder(spark, f"{path.rstrip('/')}/versions", _KEY, shards)
+        self.days = PartitionedFolder(spark, f"{path.rstrip('/')}/days", [DAY], sort_by=["cod"])
 
     def read(self) -> DataFrame:
         """The versions. ``valid_to`` is the next version's first day, and null for the current one."""
-        return self.folder.read(self.schema).drop("last_seen", "shard")
+        standing = self._latest().dropna(subset=["valid_from"])
+        return standing.select("cod", "valid_from", "valid_to", "asset", "type", "version_number", "days_seen")
 
     def merge(self, raw: DataFrame) -> Written:
-        """Extend the history with whole days of raw portfolio rows.
+        """Load whole days of raw portfolio rows, in any order. A day that is loaded again replaces its earlier load.
 
-        A security's description on a day is its commonest that day. Days up to the last one already seen for
-        a security are ignored, so load days in order; repeating a merge then changes nothing.
+        A security's description on a day is its commonest that day. Repeating a merge changes nothing.
         """
+        self.days.finish_rewrites()
         described = raw.dropna(subset=["cod", "asset", "type"])
-        days = most_frequent(described, ["cod", DAY], ["asset", "type"]).withColumns(
-            {
-                "valid_from": F.col(DAY),
-                "last_seen": F.col(DAY),
-                "days_seen": F.lit(1),
-                "shard": self.folder.shard_of("cod"),
-            }
+        loaded = checkpointed(most_frequent(described, ["cod", DAY], ["asset", "type"]))
+        touched = self._latest().join(loaded.groupBy("cod").agg(F.min(DAY).alias("first_day")), "cod")
+        reaches_back = F.col("first_day") <= F.col("last_seen")
+        touched, [last_load, revisions] = measured(touched, F.max("load"), F.count_if(reaches_back))
+        before = touched.dropna(subset=["valid_from"]).select(*_KEY, *_FACTS)
+
+        known = before
+        if revisions:
+            revised = touched.where(reaches_back).select("cod")
+            other_days = _without(self.days.read(loaded.schema).join(revised, "cod", "left_semi"), loaded)
+            known = _with_days(before.join(revised, "cod", "left_anti"), other_days)
+        after = _versions(_with_days(known, loaded))
+        # A version that no longer exists is withdrawn by a row without facts.
+        compared = after.join(before.select(*_KEY, F.struct(*_FACTS).alias("before")), _KEY, "full")
+        changes = compared.where(~F.struct(*_FACTS).eqNullSafe(F.col("before"))).withColumns(
+            {"shard": self.versions.shard_of("cod"), "load": F.lit((last_load or 0) + 1).cast("bigint")}
         )
-        return self.folder.merge(days.to(self.schema), _extend)
+        written = self.versions.absorb(changes, _last_loads)
+        self.days.merge(loaded, lambda stored, new: _without(stored, new).unionByName(new))
+        return written
+
+    def _latest(self) -> DataFrame:
+        return _last_loads(self.versions.read(StructType.fromDDL(_STORED_SCHEMA)))
+
+
+def _last_loads(versions: DataFrame) -> DataFrame:
+    return greatest_per_key(versions, [*_KEY, "shard"], ["load", *_FACTS])
+
+
+def _without(days: DataFrame, others: DataFrame) -> DataFrame:
+    return days.join(others, ["cod", DAY], "left_anti")
+
 
+def _with_days(periods: DataFrame, days: DataFrame) -> DataFrame:
+    """Add each day's description as a period of its own."""
+    as_periods = days.withColumns({"valid_from": F.col(DAY), "last_seen": F.col(DAY), "days_seen": F.lit(1)})
+    return periods.unionByName(as_periods, allowMissingColumns=True)
 
-def _extend(stored: DataFrame, days: DataFrame) -> DataFrame:
-    """Join stored versions and one-day versions wherever neighbours agree. A security has a row a day at most."""
-    periods = stored.unionByName(days)
-    is_stored = F.col("version_number").isNotNull()
-    seen_until = F.max(F.when(is_stored, F.col("last_seen"))).over(Window.partitionBy("cod"))
-    periods = periods.withColumn("is_repeat", ~is_stored & (F.col("valid_from") <= seen_until))
-    periods = periods.where(~F.col("is_repeat").eqNullSafe(True))
 
+def _versions(periods: DataFrame) -> DataFrame:
+    """Join periods wherever neighbours agree. A security has one a day at most, which bounds its window."""
     in_time = Window.partitionBy("cod").orderBy("valid_from")
     description = F.struct("asset", "type")
     starts = periods.withColumn("starts", ~description.eqNullSafe(F.lag(description).over(in_time)))
     numbered = starts.withColumn("version_number", F.count_if("starts").over(in_time).cast("int"))
-    versions = numbered.groupBy("cod", "version_number", "asset", "type", "shard").agg(
+    versions = numbered.groupBy(*_KEY, "asset", "type").agg(
         F.min("valid_from").alias("valid_from"),
         F.max("last_seen").alias("last_seen"),
         F.sum("days_seen").alias("days_seen"),
     )
-    return versions.withColumn("valid_to", F.lead("valid_from").over(in_time)).select(*stored.columns)
+    return versions.withColumn("valid_to", F.lead("valid_from").over(in_time))

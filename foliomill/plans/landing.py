@@ -5,17 +5,22 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliomill.analytics.portfolios import VERSION, latest_rows
+from foliomill.functions.times import wall_time
 from foliomill.jobs.chain import run_chain
 from foliomill.jobs.crawl import crawl
 from foliomill.jobs.landing import land, raw_zone, with_origin
+from foliomill.jobs.maintenance import merge_new_rows
+from foliomill.jobs.refining import backfill
 from foliomill.jobs.restore import restore_zone
+from foliomill.jobs.versions import VersionedZone
 from foliomill.operators.refine import without_bookkeeping
-from foliomill.plans.refining import new_refined_table
+from foliomill.plans.refining import DEFAULT_RUN_TIME, new_refined_table
 from foliomill.quality.files import daily_stock
 from foliomill.sinks.partitioned import day_folders_for
-from foliomill.sources.payloads import PORTFOLIO_FEED, QUOTE_FEED, Feed
+from foliomill.sources.payloads import PORTFOLIO_FEED, QUOTE_FEED, STORAGE_STAMPS, Feed
 from foliomill.sources.tables import read_table, tables_pattern
 from foliomill.workspace import new_folder
 
@@ -24,8 +29,8 @@ _MEMBER_COLUMNS = [field.lower() for field in PORTFOLIO_FEED.fields]
 
 def _land_in_new_zone(payloads: DataFrame, feed: Feed) -> DataFrame:
     zone_dir = new_folder(payloads.sparkSession, "raw_zone")
-    report = land(payloads, feed, zone_dir)
-    return raw_zone(payloads.sparkSession, zone_dir).read(report.schema)
+    land(payloads, feed, zone_dir)
+    return raw_zone(payloads.sparkSession, zone_dir).read(feed.landed_schema())
 
 
 def land_portfolio_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +61,32 @@ def payloads_to_refined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_bookkeeping(table.read())
 
 
+def land_versioned_zone(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: datetime = datetime(2025, 5, 6, 18),
+    second_run: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """A zone that keeps its versions, as it stood after each of two landings.
+
+    A refined table is backfilled from the first landing, and the second one is merged into it.
+    """
+    payloads, schema = read_table(spark, data_dir, "portfolio_payloads"), PORTFOLIO_FEED.stored_schema()
+    zone, table = VersionedZone(spark, new_folder(spark, "raw_zone")), new_refined_table(spark)
+    is_early = F.col("fetched_at") <= wall_time(first_run)
+    zone.land(payloads.where(is_early), PORTFOLIO_FEED, first_run)
+    backfill(zone.rows.read(schema), table)
+    zone.land(payloads.where(~is_early), PORTFOLIO_FEED, second_run)
+    merge_new_rows(zone.rows.read(schema), table)
+
+    columns = [*STORAGE_STAMPS, *PORTFOLIO_FEED.landed_schema().names]
+    first, second = (
+        zone.as_of(moment, schema).select(wall_time(moment).alias("as_of"), *columns)
+        for moment in (first_run, second_run)
+    )
+    return first.union(second)
+
+
 def scan_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw rows in day folders and take stock of each day of that tree."""
     raw = read_table(spark, data_dir, "raw_portfolio")

@@ -11,10 +11,25 @@ _PRICES = ", ".join(
 )
 _ZONE_COLUMNS = "index_code, data_particao, data_processamento, cod, asset, type, segment, part, theoricalqty"
 
-LANDED_PORTFOLIOS = f"""
-    SELECT fetch_id, result_index, index_code, {_DESCRIPTION}, result ->> 'segment' AS segment,
-           result ->> 'part' AS part, result ->> 'theoricalQty' AS theoricalqty, data_processamento, data_particao
-    FROM ({landed_results("portfolio_payloads")})"""
+_PORTFOLIO_COLUMNS = f"""fetch_id, result_index, index_code, {_DESCRIPTION}, result ->> 'segment' AS segment,
+    result ->> 'part' AS part, result ->> 'theoricalQty' AS theoricalqty, data_processamento, data_particao"""
+_FIRST_LANDING, _SECOND_LANDING = "TIMESTAMP '2025-05-06 18:00:00'", "TIMESTAMP '2025-05-19 12:00:00'"
+
+LANDED_PORTFOLIOS = f"SELECT {_PORTFOLIO_COLUMNS} FROM ({landed_results('portfolio_payloads')})"
+
+VERSIONS_AT_LANDINGS = f"""
+    WITH good AS (SELECT *, fetched_at AS data_processamento, CAST(fetched_at AS DATE) AS data_particao,
+                         strftime(fetched_at, 'data/data_particao=%Y-%m-%d/') || lower(index_code)
+                             || strftime(fetched_at, '_%Y%m%d.parquet') AS source_key,
+                         if(fetched_at <= {_FIRST_LANDING}, {_FIRST_LANDING}, {_SECOND_LANDING}) AS arrived_at,
+                         unnest([{_FIRST_LANDING}, {_SECOND_LANDING}]) AS as_of
+                  FROM ({fetches("portfolio_payloads")}) WHERE outcome IN ('ok', 'empty')),
+         standing AS (SELECT * FROM good WHERE arrived_at <= as_of
+                      QUALIFY row_number() OVER (PARTITION BY as_of, source_key
+                                                 ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+    SELECT as_of, source_key, arrived_at, {_PORTFOLIO_COLUMNS}
+    FROM (SELECT *, CAST(generate_subscripts(results, 1) - 1 AS INT) AS result_index, unnest(results) AS result
+          FROM standing)"""
 
 LANDED_QUOTES = f"""
     SELECT fetch_id, result_index, index_code, {_DESCRIPTION}, {_PRICES}, data_processamento, data_particao

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliomill.analytics.portfolios import VERSION
 from foliomill.jobs.quarantine import quarantine
 from foliomill.quality import fetches, files, parsing
+from foliomill.quality.audit import audit_days
 from foliomill.quality.faults import Checks, portfolio_checks, quote_checks
 from foliomill.sources.payloads import FEEDS
 from foliomill.sources.tables import read_table
@@ -88,3 +89,8 @@ def find_truncated_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types that each feed has really sent."""
     return fetches.field_drift(_payloads_by_feed(spark, data_dir))
+
+
+def audit_refined_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored refined table against its raw rows, day by day. A day whose verdict is not ``ok`` needs a backfill."""
+    return audit_days(read_table(spark, data_dir, "raw_portfolio_typed"), read_table(spark, data_dir, "stored_refined"))

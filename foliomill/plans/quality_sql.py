@@ -160,3 +160,27 @@ FIELD_DRIFT = f"""
            count(*) AS element_count, count(DISTINCT fetch_id) AS fetch_count,
            min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
     FROM typed GROUP BY ALL"""
+
+_SUMS_DIFFER = " OR ".join(
+    f"""CASE WHEN isfinite(r.{total}) AND isfinite(s.{total})
+             THEN abs(r.{total} - s.{total}) > 1e-6 + 1e-9 * abs(r.{total}) ELSE r.{total} <> s.{total} END"""
+    for total in ("weight", "quantity")
+)
+
+AUDITED_DAYS = f"""
+    WITH r AS (SELECT data_particao AS partition_date, [cod, asset, type] AS id, count(*) AS n,
+                      sum(coalesce(part, 1)) AS weight, sum(coalesce(theoricalqty, 1000)) AS quantity
+               FROM raw_portfolio_typed GROUP BY ALL),
+         s AS (SELECT partition_date, [cod, nome_empresa, tipo_acao] AS id, sum(quantidade_registros) AS n,
+                      sum(coalesce(peso_total_carteira, 0)) AS weight,
+                      sum(coalesce(quantidade_teorica_total, 0)) AS quantity
+               FROM stored_refined GROUP BY ALL)
+    SELECT partition_date, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS raw_rows,
+           CAST(coalesce(sum(s.n), 0) AS BIGINT) AS covered_rows,
+           count(*) FILTER (s.n IS NULL) AS groups_missing, count(*) FILTER (r.n IS NULL) AS groups_extra,
+           count(*) FILTER (s.n > r.n) AS groups_doubled,
+           count(*) FILTER (s.n < r.n OR s.n = r.n AND ({_SUMS_DIFFER})) AS groups_stale,
+           CASE WHEN count(s.n) = 0 THEN 'missing' WHEN count(r.n) = 0 THEN 'orphan'
+                WHEN groups_doubled > 0 THEN 'doubled'
+                WHEN groups_missing + groups_extra + groups_stale > 0 THEN 'stale' ELSE 'ok' END AS verdict
+    FROM r FULL JOIN s USING (partition_date, id) GROUP BY partition_date"""

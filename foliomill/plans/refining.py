@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.analytics.refined import MONTHLY_COMPANY_QUERY, asset_history, partition_totals
-from foliomill.functions.times import wall_time
+from foliomill.functions.times import to_instant, wall_time
 from foliomill.jobs.maintenance import compact, is_late, merge_late_rows
 from foliomill.jobs.refining import backfill, refine_folder
+from foliomill.jobs.repair import repair
 from foliomill.jobs.runs import refine_logged_runs, refine_notified_runs
 from foliomill.operators.refine import (
     GENERATIONS,
@@ -24,6 +25,7 @@ from foliomill.operators.roles import discover_roles
 from foliomill.operators.summary import CLASSES, MEASURES, SEGMENT, constant_summary
 from foliomill.sinks.refined import RefinedTable
 from foliomill.sinks.results import export_results
+from foliomill.sources.raw_zone import DAY
 from foliomill.sources.tables import read_table, table_path, tables_pattern
 from foliomill.workspace import new_folder, unique_name
 
@@ -118,6 +120,40 @@ def compact_refined_generations(spark: SparkSession, data_dir: str) -> DataFrame
     return rows.select(PARTITION_DATE, *asset_keys(rows), GENERATIONS, RUN_TIME, *MEASURES, SEGMENT, *CLASSES)
 
 
+def maintain_asset_partitions(
+    spark: SparkSession,
+    data_dir: str,
+    early_run: datetime = datetime(2025, 4, 30, 20),
+    morning_run: datetime = datetime(2025, 5, 19, 8),
+    noon_run: datetime = DEFAULT_RUN_TIME,
+    morning_arrivals_until: datetime = DEFAULT_FIRST_RUN_TIME,
+) -> DataFrame:
+    """The main job's table after its upkeep: a day of two runs compacted, and a day refined too early backfilled."""
+    table, short_day = new_refined_table(spark, by_asset=True), early_run.date()
+    raw, raw_dir = read_table(spark, data_dir, "raw_portfolio"), table_path(data_dir, "raw_portfolio")
+    of_short_day, by_morning = F.col(DAY) == short_day, F.col("arrived_at") < wall_time(morning_arrivals_until)
+    runs = {
+        early_run: of_short_day & (F.col("arrived_at") < wall_time(early_run)),
+        morning_run: ~of_short_day & by_morning,
+        noon_run: ~of_short_day & ~by_morning,
+    }
+    for run_time, rows in runs.items():
+        refine_folder(spark, raw_dir, table.folder.location.path, run_time, table_name=table.name, only=rows)
+    compact(table, noon_run.date(), noon_run.date())
+    backfill(raw, table, short_day, short_day)
+    rows = table.read()
+    return rows.select(*without_bookkeeping(rows).columns, GENERATIONS)
+
+
+def repair_refined_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An inherited refined table after its damaged days were repaired; each row is ``kept`` or ``rebuilt``."""
+    table = new_refined_table(spark)
+    table.append(read_table(spark, data_dir, "stored_refined").withColumn(RUN_TIME, to_instant(F.col(RUN_TIME))))
+    report = repair(read_table(spark, data_dir, "raw_portfolio_typed"), table)
+    origin = F.when(F.col(PARTITION_DATE).isin(report.rebuilt), "rebuilt").otherwise("kept")
+    return without_bookkeeping(table.read()).withColumn("origin", origin)
+
+
 def publish_refined_catalog(
     spark: SparkSession,
     data_dir: str,

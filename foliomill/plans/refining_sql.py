@@ -1,6 +1,7 @@
 """The results of :mod:`foliomill.plans.refining` in DuckDB SQL."""
 
 from foliomill.plans.notifications_sql import DISPATCH_DECISIONS
+from foliomill.plans.quality_sql import AUDITED_DAYS
 from foliomill.plans.shared_sql import DAILY_REFINED, END_OF_DAY, PARSED, quantity_of, refined, weight_of
 
 _RUN_TIME = "TIMESTAMP '2025-05-19 12:00:00'"
@@ -114,3 +115,27 @@ MONTHLY_COMPANY_REPORT = f"""
            sum(peso_total_carteira) AS weight_total, max(participacao_maxima) AS weight_max,
            sum(quantidade_teorica_total) AS quantity_total
     FROM ({DAILY_REFINED}) GROUP BY ALL"""
+
+_MAINTAINED = refined(
+    f"""SELECT *, max(own_run) OVER one_day AS run_time, count(DISTINCT own_run) OVER one_day AS generations
+        FROM (SELECT *, CASE WHEN data_particao = DATE '2025-04-30' THEN {END_OF_DAY}
+                             WHEN arrived_at < TIMESTAMP '2025-02-01' THEN TIMESTAMP '2025-05-19 08:00:00'
+                             ELSE {_RUN_TIME} END AS own_run
+              FROM ({PARSED}))
+        WINDOW one_day AS (PARTITION BY CAST(own_run AS DATE), cod, asset, type)""",
+    keys="cod, asset AS nome_empresa, type AS tipo_acao, generations",
+)
+
+COMPACTED_AND_BACKFILLED = f"SELECT * EXCLUDE (generations), generations FROM ({_MAINTAINED})"
+
+TYPED_BY_DAY = refined(
+    f"""SELECT *, coalesce(part, 1) AS weight, coalesce(theoricalqty, 1000) AS quantity, {END_OF_DAY} AS run_time
+        FROM raw_portfolio_typed""",
+    descriptions="'N/A' AS segmento,",
+)
+
+REPAIRED_TABLE = f"""
+    WITH sound AS (SELECT partition_date FROM ({AUDITED_DAYS}) WHERE verdict = 'ok')
+    SELECT *, 'kept' AS origin FROM stored_refined SEMI JOIN sound USING (partition_date)
+    UNION ALL
+    SELECT *, 'rebuilt' FROM ({TYPED_BY_DAY}) ANTI JOIN sound USING (partition_date)"""

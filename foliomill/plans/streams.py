@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from foliomill.analytics.refined import totals_over_runs
 from foliomill.functions.times import wall_time
-from foliomill.operators.refine import refine
+from foliomill.operators.refine import refine, refine_input
 from foliomill.plans.refining import DEFAULT_FIRST_RUN_TIME, new_refined_table
 from foliomill.sources.payloads import PORTFOLIO_FEED
-from foliomill.sources.tables import RAW_PORTFOLIO_SCHEMA, read_table, stream_folder, stream_table
+from foliomill.sources.tables import read_table, stream_folder, stream_table
 from foliomill.streaming.landing import keep_current_members, keep_hourly_figures, land_new_fetches
 from foliomill.streaming.notifications import keep_live_objects, keep_trigger_bursts, request_runs
 from foliomill.streaming.refining import refine_new_files
@@ -31,10 +31,11 @@ def refine_new_files_stream(
     raw, table = read_table(spark, data_dir, "raw_portfolio"), new_refined_table(spark)
     inbox, checkpoint_dir = _table_and_checkpoint(spark, "arrivals")
     is_early = F.col("arrived_at") < wall_time(first_run_until)
-    for arrivals in (raw.where(is_early), raw.where(~is_early)):
+    table.publish(refine(raw, foldable=True).schema)
+    for arrivals in map(refine_input, (raw.where(is_early), raw.where(~is_early))):
         arrivals.write.mode("append").parquet(inbox)
-        refine_new_files(stream_folder(spark, inbox, RAW_PORTFOLIO_SCHEMA), table, checkpoint_dir)
-    return totals_over_runs(table.read() if table.days() else refine(raw))
+        refine_new_files(stream_folder(spark, inbox, arrivals.schema.toDDL()), table, checkpoint_dir)
+    return totals_over_runs(table.read())
 
 
 def stream_land_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,32 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.operators.refine import PARTITION_DATE
-from foliomill.operators.roles import discover_roles
-from foliomill.operators.summary import ROW_COUNT, WEIGHT
-from foliomill.sources.raw_zone import DAY
+from foliomill.functions.columns import named
+from foliomill.functions.numbers import finite
+from foliomill.operators.refine import PARTITION_DATE, asset_keys, refine_days
+from foliomill.operators.summary import QUANTITY, ROW_COUNT, WEIGHT
 
-_TOLERANCE = 1e-9
+OK, ORPHAN = "ok", "orphan"
+ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE = 1e-6, 1e-9
+
+_TOTALS = {"rows": ROW_COUNT, "weight": WEIGHT.total, "quantity": QUANTITY.total}
+_FAULTS = ("missing", "extra", "doubled", "stale")
 
 
 def audit_days(raw: DataFrame, refined: DataFrame) -> DataFrame:
-    """Each day's rows and total weight on both sides. A day that is not ``matched`` needs a backfill."""
-    weight = WEIGHT.read(raw, discover_roles(raw.columns).weight)
-    landed = raw.groupBy(F.col(DAY).alias(PARTITION_DATE)).agg(
-        F.count("*").alias("raw_rows"), F.sum(weight).alias("raw_weight")
-    )
-    summarised = refined.groupBy(PARTITION_DATE).agg(
-        F.sum(ROW_COUNT).alias("refined_rows"), F.sum(WEIGHT.total).alias("refined_weight")
+    """Each day's raw rows, the rows its refined ones cover, its faulty assets, and a verdict.
+
+    An asset's row count, weight and quantity are summed over all the day's runs. It is ``missing`` or ``extra`` if
+    only one side has it, ``doubled`` if it covers more rows than there are, and ``stale`` if it differs otherwise.
+    A day is ``missing`` without refined rows, an ``orphan`` without raw rows, else ``doubled``, ``stale`` or ``ok``
+    by its assets. Every day that is not ok needs a backfill.
+    """
+    expected = refine_days(raw)
+    keys = [PARTITION_DATE, *map(named, asset_keys(expected))]
+
+    def totals(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*keys, *[F.nvl(total, F.lit(0)).alias(f"{side}_{name}") for name, total in _TOTALS.items()])
+
+    covered = totals(refined if refined.columns else expected.limit(0), "covered")
+    both = totals(expected, "raw").unionByName(covered, allowMissingColumns=True)
+    assets = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in both.columns[len(keys) :]])
+    raw_rows, covered_rows = F.col("raw_rows"), F.col("covered_rows")
+    fault = (
+        F.when(covered_rows.isNull(), "missing")
+        .when(raw_rows.isNull(), "extra")
+        .when(covered_rows > raw_rows, "doubled")
+        .when((covered_rows < raw_rows) | _differs("weight") | _differs("quantity"), "stale")
     )
-    gap = F.abs(F.col("raw_weight") - F.col("refined_weight"))
     verdict = (
-        F.when(F.col("refined_rows") == 0, "not_refined")
-        .when(F.col("raw_rows") == 0, "no_raw_rows")
-        .when(F.col("raw_rows") != F.col("refined_rows"), "rows_differ")
-        .when(gap > _TOLERANCE * (1 + F.abs("raw_weight")), "weight_differs")
-        .otherwise("matched")
+        F.when(F.count(covered_rows) == 0, "missing")
+        .when(F.count(raw_rows) == 0, ORPHAN)
+        .when(F.count_if(fault == "doubled") > 0, "doubled")
+        .when(F.count(fault) > 0, "stale")
+        .otherwise(OK)
+    )
+    return assets.groupBy(PARTITION_DATE).agg(
+        *[F.nvl(F.sum(name), F.lit(0)).alias(name) for name in ("raw_rows", "covered_rows")],
+        *[F.count_if(fault == kind).alias(f"groups_{kind}") for kind in _FAULTS],
+        verdict.alias("verdict"),
     )
-    return landed.join(summarised, PARTITION_DATE, "full").fillna(0).withColumn("verdict", verdict)
+
+
+def _differs(total: str) -> Column:
+    """Whether two sums are further apart than rounding explains. One that is not finite matches only itself."""
+    raw, covered = F.col(f"raw_{total}"), F.col(f"covered_{total}")
+    beyond = F.abs(finite(raw) - finite(covered)) > ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * F.abs(raw)
+    return F.nvl(beyond, raw != covered)

@@ -46,6 +46,11 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def configured_partitions(spark: SparkSession, setting: str) -> int:
+    """The number that a setting of this library holds, by default the session's shuffle partitions."""
+    return int(spark.conf.get(setting, spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, folders are listed by one task per core. Spark's default is one per folder."""
     cores = spark.sparkContext.defaultParallelism

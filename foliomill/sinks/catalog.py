@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import islice
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql.types import StructType
 
 from foliomill.functions.columns import quoted
 from foliomill.session import using_settings
+from foliomill.sinks.partitioned import NULL_PARTITION
+from foliomill.storage import Location
 
 # The table properties by which catalogue tools recognise a folder of snappy Parquet files.
 TABLE_PROPERTIES = {"classification": "parquet", "compressionType": "snappy", "typeOfData": "file"}
@@ -47,10 +52,44 @@ def publish_table(
         f"PARTITIONED BY ({', '.join(map(quoted, partition_by))}) LOCATION {_literal(path)} "
         f"COMMENT {_literal(description)} TBLPROPERTIES ({', '.join(properties)})"
     )
+    if not Location(spark, path).exists():
+        return
     # The file sizes that Spark would gather here, by listing every partition again, are of use only to Hive.
     with using_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
         spark.catalog.recoverPartitions(table)
 
 
+def is_published(spark: SparkSession, name: str, path: str, schema: StructType) -> bool:
+    """Whether the catalogue has an external table of this name over ``path``, with all these columns."""
+    table = table_identifier(name)
+    if not spark.catalog.tableExists(table):
+        return False
+    described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    columns = {(field.name, field.dataType.simpleString()) for field in schema}
+    is_there = described["type"] == "EXTERNAL" and described["location"] == path
+    return is_there and columns <= set(spark.table(table).dtypes)
+
+
+def add_partitions(spark: SparkSession, name: str, partitions: Iterator[Row]) -> None:
+    """Register some partitions, where that has not been done. The table stays readable throughout."""
+    while clauses := [_partition(partition.asDict()) for partition in islice(partitions, 500)]:
+        spark.sql(f"ALTER TABLE {table_identifier(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
+    spark.catalog.refreshTable(table_identifier(name))
+
+
+def drop_partitions(spark: SparkSession, name: str, column: str, values: Iterable[object]) -> None:
+    """Take partitions out of an external table's listing. No file is touched."""
+    for value in values:
+        # Not every catalogue drops by a partial specification, so the whole ones are looked up.
+        for [path] in spark.sql(f"SHOW PARTITIONS {table_identifier(name)} {_partition({column: value})}").collect():
+            whole = dict(map(unquote, step.split("=")) for step in path.split("/"))
+            spark.sql(f"ALTER TABLE {table_identifier(name)} DROP IF EXISTS {_partition(whole)}")
+
+
+def _partition(values: Mapping[str, object]) -> str:
+    spelt = {column: NULL_PARTITION if value is None else str(value) for column, value in values.items()}
+    return "PARTITION (" + ", ".join(f"{quoted(column)} = {_literal(text)}" for column, text in spelt.items()) + ")"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -18,6 +18,9 @@ from foliomill.workspace import measured, unique_name
 
 PartitionValue = date | int
 
+# How Spark names the folder of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Spark's reader passes over names that start with an underscore.
 _STAGING = "_rewrites"
 _COVERING = "_COVERING"
@@ -87,7 +90,11 @@ class PartitionedFolder:
         reader = self.spark.read.option("basePath", self.location.path)
         with batched_listing(self.spark):
             if schema is None:
-                return reader.option("mergeSchema", True).parquet(*folders)
+                rows = reader.option("mergeSchema", True).parquet(*folders)
+                # Spark takes inner folders with names like 0012 for numbers.
+                schema = rows.withColumns({name: F.col(name).cast("string") for name in self.partition_by[1:]}).schema
+                if schema == rows.schema:
+                    return rows
             return reader.schema(schema).parquet(*folders).to(schema.toNullable())
 
     def append(self, rows: DataFrame) -> Written:
@@ -96,14 +103,20 @@ class PartitionedFolder:
 
     def replace(self, rows: DataFrame, covering: Collection[PartitionValue] = ()) -> Written:
         """Replace the partitions that ``rows`` fall in. Those in ``covering`` are replaced even by nothing."""
-        self._require_one_level()
         self.finish_rewrites()
+        if len(self.partition_by) > 1 and self.partitions():
+            return self.rewrite(rows, covering)
         return self._replace(rows, covering)
 
-    def clear(self, values: Collection[PartitionValue | str]) -> None:
+    def clear(self, values: Collection[PartitionValue | str], schema: StructType | None = None) -> None:
         """Replace these partitions, where they exist, by a file without rows."""
+        inner = self.partition_by[1:]
         for folder in self._folders(values):
-            self.spark.read.parquet(folder).limit(0).write.mode("overwrite").parquet(folder)
+            nothing = no_rows(self.spark, schema or self.spark.read.parquet(folder).schema)
+            if inner:
+                self._empty(folder)
+            leaf = "/".join([folder, *(f"{name}={NULL_PARTITION}" for name in inner)])
+            nothing.drop(*self.partition_by).write.mode("overwrite").parquet(leaf)
 
     def rewrite(self, rows: DataFrame, covering: Collection[PartitionValue] = ()) -> Written:
         """:meth:`replace` for ``rows`` that were computed from the partitions they replace.
@@ -111,7 +124,6 @@ class PartitionedFolder:
         Spark deletes a partition before it moves the new files in, and a stop in between would lose rows that
         exist nowhere else. They are therefore staged first, and :meth:`finish_rewrites` can repeat the swap.
         """
-        self._require_one_level()
         stage = self.location / _STAGING / unique_name("rows")
         rows.write.options(**_WRITE_OPTIONS).parquet(f"{stage.path}/rows")
         (stage / _COVERING).write_text("\n".join(map(str, covering)))
@@ -138,20 +150,6 @@ class PartitionedFolder:
             return Written(0, frozenset())
         return self.rewrite(combine(self.read(changes.schema, touched), changes), touched)
 
-    def absorb(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> Written:
-        """Keep ``reduce`` of all the rows ever given, where reducing in steps gives the same as reducing once.
-
-        New rows are reduced on their own first, so that only what survives is set against the stored ones.
-        """
-        self.finish_rewrites()
-        if not self.partitions():
-            return self.append(reduce(rows))
-        return self.merge(reduce(rows), lambda stored, reduced: reduce(stored.unionByName(reduced)))
-
-    def _require_one_level(self) -> None:
-        if len(self.partition_by) > 1:
-            raise ValueError(f"only a folder partitioned by {self.column} alone can be replaced by it")
-
     def _folders(self, values: Collection[PartitionValue | str] | None) -> list[str]:
         stored = self.partitions()
         wanted = stored if values is None else sorted({str(value) for value in values}.intersection(stored))
@@ -165,10 +163,21 @@ class PartitionedFolder:
 
     def _replace(self, rows: DataFrame, covering: Collection[PartitionValue | str]) -> Written:
         # An overwrite moves every partition twice, which a folder without any can be spared.
-        written = self._write(rows, "overwrite" if self.partitions() else "append")
-        self.clear(set(map(str, covering)) - set(map(str, written.partitions)))
+        mode = "overwrite" if self.partitions() else "append"
+        if mode == "overwrite" and len(self.partition_by) > 1:
+            # Spark would replace only the inner folders that get rows.
+            mode = "append"
+            for folder in self._folders(partition_values(rows, self.column)):
+                self._empty(folder)
+        written = self._write(rows, mode)
+        self.clear(set(map(str, covering)) - set(map(str, written.partitions)), rows.schema)
         return written
 
+    def _empty(self, folder: str) -> None:
+        """Overwrite a partition by a partitioned table without rows, which has no files."""
+        nothing = self.spark.range(0).withColumn("inner", F.col("id")).write.partitionBy("inner")
+        nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
     def _write(self, rows: DataFrame, mode: str) -> Written:
         if self.gather:
             # Rebalancing gives a small partition one file and lets Spark split a large one over many tasks.

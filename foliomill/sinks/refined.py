@@ -6,18 +6,18 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliomill.functions.columns import named
 from foliomill.operators.groups import attach
-from foliomill.operators.refine import GENERATIONS, PARTITION_ASSET, PARTITION_DATE, RUN_TIME, asset_keys
+from foliomill.operators.refine import PARTITION_ASSET, PARTITION_DATE, RUN_TIME, asset_keys
 from foliomill.session import batched_listing
-from foliomill.sinks.catalog import publish_table, table_identifier
+from foliomill.sinks.catalog import add_partitions, drop_partitions, is_published, publish_table, table_identifier
 from foliomill.sinks.partitioned import PartitionedFolder, Written
 from foliomill.storage import Location
-from foliomill.workspace import measured
+from foliomill.workspace import checkpointed, measured
 
 logger = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ COLUMN_COMMENTS = {
     "partition_acao": "The first group key, null if empty",
     "run_id": "Logged run that refined the rows",
     "notification_id": "Notification that started the run",
-    "arrived_at": "Latest arrival among the raw rows",
+    "load_id": "Write that lists the raw file versions of the day",
     "weight_exact": "Unrounded weight sum, for merging",
     "weight_values": "Number of readable weights, for merging",
     "quantity_exact": "Unrounded quantity sum, for merging",
@@ -63,8 +63,8 @@ COLUMN_COMMENTS = {
 class RefinedTable:
     """Refined rows in day folders, and with ``by_asset`` in one folder per asset within each day.
 
-    Asset folders suit a table that is only appended to and has a few thousand assets. Without them a day can
-    be replaced as a whole, and its files are sorted by asset, so that a lookup still skips most of each.
+    Asset folders suit a table of a few thousand assets. Without them a day's files are sorted by asset, so that
+    a lookup still skips most of each.
     A table that has rows keeps its layout, and a new one has no asset folders unless asked. Every write ends by
     publishing the table.
     """
@@ -81,6 +81,7 @@ class RefinedTable:
             self.folder = PartitionedFolder(spark, path, [PARTITION_DATE, PARTITION_ASSET])
         else:
             self.folder = PartitionedFolder(spark, path, [PARTITION_DATE], sort_by=[PARTITION_ASSET])
+        self._folded = PartitionedFolder(spark, f"{self.folder.location.path}/_log/folded", [PARTITION_DATE])
 
     def read(self) -> DataFrame:
         """The whole table as SQL sees it. To read a few days without listing the others, use SQL itself."""
@@ -106,37 +107,57 @@ class RefinedTable:
         return self._published(self.folder.append(refined), refined.schema)
 
     def append_once(self, refined: DataFrame) -> Written:
-        """Add those foldable rows that the table does not hold yet, so that a run can be replayed.
+        """Add those rows that the table does not hold yet, so that a run can be replayed.
 
-        A row is known by its run time and asset, which also completes a write that was stopped half way.
-        A compacted row stands for all the runs of its day up to its own.
+        A row is known by its run time and asset, which also completes a write that was stopped half way. The
+        same is remembered of every row that compaction has folded into another.
         """
         if self.days():
             refined, [days] = measured(refined, F.collect_set(PARTITION_DATE))
-            stored = self.stored(days, refined.schema)
-            keys = [PARTITION_DATE, *asset_keys(refined)]
-            identities = stored.select(*map(named, keys), RUN_TIME, GENERATIONS)
-            compacted = identities.where(F.col(GENERATIONS) > 1).drop(GENERATIONS)
-            refined = attach(refined, identities.drop(GENERATIONS), [*keys, RUN_TIME], "left_anti")
-            refined = attach(refined, compacted.withColumnRenamed(RUN_TIME, "_until"), keys, "left")
-            refined = refined.where(F.col("_until").isNull() | (F.col(RUN_TIME) > F.col("_until"))).drop("_until")
+            refined = self._not_yet_held(refined, days)
         return self.append(refined)
 
+    def append_batch(self, refined: DataFrame, day: date) -> Written:
+        """:meth:`append_once` for a run of one day, at a cost that does not grow with the table's history.
+
+        Only the run's own partitions are registered, and the table is created only if the catalogue lacks it.
+        """
+        by_asset = PARTITION_ASSET in self.folder.partition_by
+        refined = checkpointed(refined) if by_asset else refined
+        written = self.folder.append(self._not_yet_held(refined, [day]))
+        if not is_published(self.spark, self.name, self.folder.location.absolute(), refined.schema):
+            return self._published(written, refined.schema)
+        own = refined.select(self.folder.partition_by).distinct()
+        add_partitions(self.spark, self.name, own.toLocalIterator() if by_asset else iter([Row(partition_date=day)]))
+        return written
+
     def replace_days(self, refined: DataFrame, days: Collection[date] = ()) -> Written:
         """Make ``refined`` the only rows of their own days and of ``days``."""
-        return self._published(self.folder.replace(refined, days), refined.schema)
+        written = self.folder.replace(refined, days)
+        self._folded.clear({*days, *written.partitions})
+        self._published(written, refined.schema)
+        drop_partitions(self.spark, self.name, PARTITION_DATE, set(days) - written.partitions)
+        return written
 
     def rewrite_days(self, refined: DataFrame) -> Written:
         """:meth:`replace_days` for rows that were computed from :meth:`stored` ones."""
         return self._published(self.folder.rewrite(refined), refined.schema)
 
+    def remember(self, stored: DataFrame) -> None:
+        """Keep the identities of stored rows that are about to be folded, so that their runs stay replayable."""
+        self._folded.append(stored.select(*map(named, _identity(stored))))
+
+    def _not_yet_held(self, refined: DataFrame, days: Collection[date]) -> DataFrame:
+        schema = refined.select(*map(named, _identity(refined))).schema
+        held = self.stored(days, schema).unionByName(self._folded.read(schema, days))
+        return attach(refined, held, schema.names, "left_anti")
+
     def publish(self, schema: StructType | None = None) -> None:
         """Re-create the catalogue table, by default with the columns of its files, and register every partition."""
         if schema is None:
             if not self.days():
                 raise FileNotFoundError(f"no refined rows under {self.folder.location.path}")
-            # Spark would take asset folders with names like 123 for numbers.
-            schema = self.folder.read().withColumn(PARTITION_ASSET, F.col(PARTITION_ASSET).cast("string")).schema
+            schema = self.folder.read().schema
         comments = {name: COLUMN_COMMENTS.get(name, f"Raw column {name}") for name in schema.names}
         path = self.folder.location.absolute()
         publish_table(self.spark, self.name, path, schema, self.folder.partition_by, DESCRIPTION, comments)
@@ -147,6 +168,10 @@ class RefinedTable:
         return written
 
 
+def _identity(refined: DataFrame) -> list[str]:
+    return [*asset_keys(refined), RUN_TIME, PARTITION_DATE]
+
+
 def _has_asset_folders(table: Location) -> bool | None:
     """How a table's first day is laid out; None if it has no days."""
     first_day = next((name for name in table.child_names() if name.startswith(f"{PARTITION_DATE}=")), None)

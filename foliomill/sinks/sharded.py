@@ -1,28 +1,56 @@
-"""A table that is updated by key, cut into shards so that a change rewrites only those it touches."""
+"""A table that is updated by key, cut into shards so that a change costs little more than its own rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.sinks.partitioned import PartitionedFolder
+from foliomill.session import configured_partitions
+from foliomill.sinks.partitioned import PartitionedFolder, Written
+
+SHARDS_SETTING = "spark.foliomill.shards"
+APPENDS_SETTING = "spark.foliomill.appendsBeforeCompaction"
 
 _SHARD_COUNT = "_SHARD_COUNT"
+_APPENDS = "_APPENDS"
 
 
 class ShardedFolder(PartitionedFolder):
-    """A folder partitioned by a hash. A new one has ``shards`` shards, by default one per core, and keeps them."""
+    """A folder partitioned by a hash. It keeps the number of shards it was first written with.
+
+    That is ``shards``, else the setting ``spark.foliomill.shards``, else the session's shuffle partitions.
+    """
 
     def __init__(self, spark: SparkSession, path: str, sort_by: Sequence[str], shards: int | None = None) -> None:
         super().__init__(spark, path, ["shard"], sort_by)
         count = self.location / _SHARD_COUNT
         self.finish_rewrites()
         if not self.partitions():
-            count.write_text(str(shards or spark.sparkContext.defaultParallelism))
+            count.write_text(str(shards or configured_partitions(spark, SHARDS_SETTING)))
         self.shards = int(count.read_text())
 
     def shard_of(self, *keys: str) -> Column:
         """The ``shard`` that holds the rows with these key values."""
         return F.pmod(F.xxhash64(*keys), F.lit(self.shards)).cast("int")
+
+    def absorb(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> Written:
+        """Add rows to a table whose content is ``reduce`` of what :meth:`read` returns.
+
+        ``reduce`` must give the same in steps as at once, and ignore repeats. The rows are reduced and appended, so
+        stored files stay as they are. A shard is rewritten in reduced form only after as many appends as
+        ``spark.foliomill.appendsBeforeCompaction`` says, by default 16.
+        """
+        reduced = reduce(rows)
+        written = self.append(reduced)
+        # This tally only schedules compaction, so a stop that loses it loses no rows.
+        tally = self.location / _APPENDS
+        appends = Counter(map(int, tally.read_text().split() if tally.exists() else ())) + Counter(written.partitions)
+        limit = int(self.spark.conf.get(APPENDS_SETTING, "16"))
+        due = {shard for shard, count in appends.items() if count >= limit}
+        if due:
+            self.rewrite(reduce(self.read(reduced.schema, due)), due)
+        tally.write_text(" ".join(str(shard) for shard in appends.elements() if shard not in due))
+        return written

@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomill.functions.columns import bind, quoted, unpack
+from foliomill.functions.columns import bind, named, quoted, unpack
 from foliomill.functions.json_text import parse_object, quote_fractions
 from foliomill.functions.numbers import plain_number
+from foliomill.functions.object_keys import RAW_PREFIX, RAW_SUFFIX
 from foliomill.sources.raw_zone import DAY, FETCHED_AT
 
 # The fields that land as numbers, in whichever feed they occur. All others land as text.
 NUMERIC_FIELDS = ("prcAbert", "prcFchmt", "prcMax", "prcMin", "voltot")
 
-MAX_FIELDS = 1000
+# What a zone adds to the rows of a fetch: the key of their file, and when that version of it was stored.
+STORAGE_STAMPS = ("source_key", "arrived_at")
+
+DEFAULT_MAX_FIELDS = 1000
 GOOD_OUTCOMES = ("ok", "empty")
 NO_FIELDS = "struct<>"
 ALL_FIELDS = "map<string,string>"
@@ -36,6 +40,10 @@ class Feed:
         origin = "fetch_id bigint, result_index int, index_code string"
         return StructType.fromDDL(", ".join([origin, *own, "data_processamento timestamp_ntz, data_particao date"]))
 
+    def stored_schema(self) -> StructType:
+        """The columns of a zone: the landed ones and those of :func:`with_storage_stamps`."""
+        return self.landed_schema().add("source_key", "string").add("arrived_at", "timestamp_ntz")
+
 
 PORTFOLIO_FEED = Feed("portfolio", ("cod", "asset", "type", "segment", "part", "theoricalQty"))
 QUOTE_FEED = Feed("quote", ("cod", "asset", "type", *NUMERIC_FIELDS))
@@ -76,18 +84,19 @@ def decode(payloads: DataFrame, element: str = NO_FIELDS) -> DataFrame:
     return decoded.withColumn("results", F.when(F.col("outcome").isin(*GOOD_OUTCOMES), listed))
 
 
-def discover_feed(payloads: DataFrame, name: str) -> Feed:
+def discover_feed(payloads: DataFrame, name: str, max_fields: int = DEFAULT_MAX_FIELDS) -> Feed:
     """A feed of every field that the results hold, in the order they come in.
 
     Fields land under lower-case names, so two that differ only in case, or one named like a stamp, are refused.
+    So are more than ``max_fields``, which usually means that the documents use values as keys.
     """
     results = decode(payloads, ALL_FIELDS).select(F.explode("results").alias("result"))
     mentions = results.select(F.posexplode(F.map_keys("result")).alias("position", "field"))
     in_order = mentions.groupBy("field").agg(F.avg("position").alias("position")).orderBy("position", "field")
-    feed = Feed(name, tuple(row.field for row in in_order.take(MAX_FIELDS + 1)))
-    if len(feed.fields) > MAX_FIELDS:
-        raise ValueError(f"the results hold more than {MAX_FIELDS} fields; declare the ones to land")
-    clashes = [column for column, count in Counter(feed.landed_schema().names).items() if count > 1]
+    feed = Feed(name, tuple(row.field for row in in_order.take(max_fields + 1)))
+    if len(feed.fields) > max_fields:
+        raise ValueError(f"the results hold more than {max_fields} fields; raise the limit or declare the ones to land")
+    clashes = [column for column, count in Counter(feed.stored_schema().names).items() if count > 1]
     if clashes:
         raise ValueError(f"several fields would land as {', '.join(clashes)}; declare the ones to land")
     return feed
@@ -121,3 +130,16 @@ def raw_rows(payloads: DataFrame, feed: Feed) -> DataFrame:
         F.col("fetched_at").alias(FETCHED_AT),
         F.col("fetched_at").cast("date").alias(DAY),
     )
+
+
+def source_key() -> Column:
+    """The object key of an index's file of a day, such as ``data/data_particao=2025-01-02/idx_20250102.parquet``."""
+    day = F.col(DAY).cast("string")
+    name = F.concat_ws("_", F.lower("index_code"), F.replace(day, F.lit("-")))
+    return F.concat(F.lit(f"{RAW_PREFIX}{DAY}="), day, F.lit("/"), name, F.lit(RAW_SUFFIX))
+
+
+def with_storage_stamps(rows: DataFrame) -> DataFrame:
+    """Landed rows that have an ``arrived_at``, in the columns of a zone."""
+    own = [named(name) for name in rows.columns if name not in STORAGE_STAMPS]
+    return rows.select(*own, source_key().alias("source_key"), "arrived_at")

@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.session import batched_listing
+from foliomill.functions.columns import named
+from foliomill.session import batched_listing, using_settings
+from foliomill.storage import Location
+from foliomill.workspace import checkpointed
 
 # The two stamps that landing puts on every raw row.
 DAY = "data_particao"
 FETCHED_AT = "data_processamento"
+# What tells one stored version of a file from all others.
+FILE_VERSION = [DAY, "source_key", FETCHED_AT, "arrived_at"]
+
+# Spark can hand a task a whole file but not its tail. Only the footer of a larger file is read by Arrow itself.
+MAX_FETCHED_FILE_BYTES = 128 * 2**20
 
 _FROM_FIRST_WILDCARD = re.compile(r"/[^/]*[*?\[{].*")
-_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+_GLOB_CHARACTER = r"[*?\[\]{}\\]"
+# Left to guess, Spark would turn a folder cod=0012 into the number 12.
+_FOLDER_VALUES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
 
 def read_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,50 +37,103 @@ def read_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     A day held both in a file and in its folder's name is one column, and the folder's value counts. Files
     that disagree on a column's type raise an error: read those with :func:`read_layouts`.
     """
-    return _read_merged(spark, folder, recursive=False)
+    try:
+        with batched_listing(spark):
+            return spark.read.parquet(folder, mergeSchema=True)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.range(0).select()
 
 
 def read_raw_files(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The rows of every file at any depth under ``folder``: one table, or one per schema if their types conflict."""
-    try:
-        return [_read_merged(spark, folder, recursive=True)]
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-        return read_layouts(spark, folder)
+    """The rows of every file at any depth under ``folder``: one table, or several if types or nestings conflict.
+
+    Folders named ``column=value`` add that column, as text; the day is a date.
+    """
+    if Location(spark, folder).is_file():
+        return [read_raw_zone(spark, folder)]
+    trees = _placed(_files_under(spark, folder)).select("root", "base", "nesting").distinct().take(2)
+    if len(trees) == 1:
+        options = {"mergeSchema": True, "recursiveFileLookup": not trees[0].nesting}
+        try:
+            return [_read_tree(spark, *trees[0], lambda reader: reader.parquet(folder, **options))]
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+    return read_layouts(spark, folder)
 
 
 def read_layouts(spark: SparkSession, folder: str) -> list[DataFrame]:
     """One table for each distinct file schema under ``folder``, which may be a glob, in order of their paths."""
-    with batched_listing(spark):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return layouts_of(files, _FROM_FIRST_WILDCARD.sub("", folder))
+    takes_all_files = not _FROM_FIRST_WILDCARD.search(folder) and Location(spark, folder).is_folder()
+    return layouts_of(_files_under(spark, folder), whole_folders=takes_all_files)
 
 
-def layouts_of(files: DataFrame, partitions_below: str | None = None) -> list[DataFrame]:
-    """One table for each distinct schema among files given by ``path`` and ``length``.
+def layouts_of(files: DataFrame, whole_folders: bool = False) -> list[DataFrame]:
+    """One table for each distinct schema and nesting among binary files that know their ``root`` folder.
 
-    Footers are read in tasks. Only file names come back, the same list that Spark holds to plan any scan.
+    Tasks read the footers, and one row per layout comes back. If ``files`` are all the files of their folders, a
+    folder of one schema is read by its name.
     """
-    spark = files.sparkSession
-    fingerprints = _with_schema_fingerprint(files.where(F.col("length") > 0).select("path"))
-    paths_by_layout: dict[str, list[str]] = {}
-    for path, layout in sorted(fingerprints.collect()):
-        paths_by_layout.setdefault(layout, []).append(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
-    options = {"basePath": partitions_below} if partitions_below else {}
+    described = _with_schema_fingerprint(_placed(files))
+    addresses = checkpointed(_by_folder(checkpointed(described)) if whole_folders else described)
+    layout = ["root", "base", "nesting", "fingerprint"]
+    tables = []
+    for found in addresses.groupBy(layout).agg(F.min("path").alias("path")).orderBy("path").collect():
+        own = addresses.where(F.array(*layout) == F.array(*[F.lit(found[name]) for name in layout]))
+        tables.append(_read_tree(files.sparkSession, *found[:3], lambda reader, own=own: _scan(reader, own)))
+    return tables or [files.sparkSession.range(0).select()]
+
+
+def with_root(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``root`` below which folder names count, for files that were found by a path or a glob."""
+    root = Location(files.sparkSession, _FROM_FIRST_WILDCARD.sub("", folder))
+    return files.withColumn("root", F.lit(root.absolute()))
+
+
+def _files_under(spark: SparkSession, folder: str) -> DataFrame:
     with batched_listing(spark):
-        layouts = [spark.read.options(**options).parquet(*paths) for paths in paths_by_layout.values()]
-    return layouts or [spark.range(0).select()]
+        return with_root(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder), folder)
 
 
-def _read_merged(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
-    try:
-        with batched_listing(spark):
-            return spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=recursive)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return spark.range(0).select()
+def _placed(files: DataFrame) -> DataFrame:
+    """Add the columns named by a file's innermost run of ``column=value`` folders, and the folders above that run."""
+    below_root = F.regexp_replace(F.substring("path", F.length("root") + 1, F.length("path")), r"/[^/]*\z", "")
+    base = F.regexp_extract(below_root, r"\A(.*/[^/=]+)(?=/[^/=]+=)", 1)
+    inner = F.substring(below_root, F.length(base) + 1, F.length(below_root))
+    nesting = F.array_join(F.regexp_extract_all(inner, F.lit("/([^/=]+)=")), "/")
+    return files.where(F.col("length") > 0).withColumns({"base": base, "nesting": nesting})
+
+
+def _by_folder(files: DataFrame) -> DataFrame:
+    """Replace the paths of a folder's files by its own, if it has one schema and no subfolders."""
+    files = files.withColumn("folder", F.regexp_replace("path", r"/[^/]*\z", ""))
+    folders = files.groupBy("folder").agg((F.min("fingerprint") == F.max("fingerprint")).alias("is_uniform"))
+    steps = F.split("folder", "/")
+    above = F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth), "/"))
+    whole = folders.where("is_uniform").join(folders.select(F.explode(above).alias("folder")), "folder", "left_anti")
+    address = F.when(F.col("is_uniform"), F.col("folder")).otherwise(F.col("path"))
+    return files.join(whole, "folder", "left").withColumn("path", address).distinct()
+
+
+def _scan(reader: DataFrameReader, addresses: DataFrame) -> DataFrame:
+    """Scan some paths. They go straight to Spark's planner, which holds the files of any scan, and not by Python."""
+    spark = addresses.sparkSession
+    paths = addresses.select(F.regexp_replace("path", _GLOB_CHARACTER, r"\\$0"))
+    listed = getattr(paths._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING()).collect()
+    return DataFrame(reader._jreader.parquet(listed), spark)
+
+
+def _read_tree(
+    spark: SparkSession, root: str, base: str, nesting: str, scan: Callable[[DataFrameReader], DataFrame]
+) -> DataFrame:
+    with batched_listing(spark), using_settings(spark, _FOLDER_VALUES_AS_TEXT):
+        rows = scan(spark.read.option("basePath", root + base) if nesting else spark.read)
+    # Spark discovers one unbroken run of such folders. Those above a plain one are constants here.
+    values = {unquote(name): F.lit(unquote(value)) for name, value in re.findall("/([^/=]+)=([^/]*)", base)}
+    values |= {unquote(name): named(unquote(name)) for name in nesting.split("/") if name}
+    return rows.withColumns({name: value.cast("date" if name == DAY else "string") for name, value in values.items()})
 
 
 def _with_schema_fingerprint(files: DataFrame) -> DataFrame:
@@ -79,13 +144,20 @@ def _with_schema_fingerprint(files: DataFrame) -> DataFrame:
         import pyarrow as pa
         import pyarrow.parquet as pq
 
-        def fingerprint(path: str) -> str:
+        def fingerprint(path: str, content: pa.Scalar) -> str:
             address = re.sub("^s3[an]:", "s3:", path.removeprefix("file:"))
-            schema = pq.read_schema(address).to_string(show_field_metadata=False, show_schema_metadata=False)
-            return hashlib.sha256(schema.encode()).hexdigest()
+            try:
+                schema = pq.read_schema(pa.BufferReader(content.as_buffer()) if content.is_valid else address)
+            except pa.ArrowInvalid as error:
+                raise ValueError(f"{path} is not a Parquet file") from error
+            columns = schema.to_string(show_field_metadata=False, show_schema_metadata=False)
+            return hashlib.sha256(columns.encode()).hexdigest()
 
         for batch in batches:
-            layouts = [fingerprint(path) for path in batch.column("path").to_pylist()]
-            yield batch.append_column("layout", pa.array(layouts, pa.string()))
+            prints = pa.array(map(fingerprint, batch["path"].to_pylist(), batch["content"]), pa.string())
+            yield batch.drop_columns("content").append_column("fingerprint", prints)
 
-    return files.mapInArrow(read_footers, "path string, layout string")
+    is_small, place = F.col("length") <= MAX_FETCHED_FILE_BYTES, ["path", "root", "base", "nesting"]
+    small, large = files.where(is_small).select(*place, "content"), files.where(~is_small).select(place)
+    schema = ", ".join(f"{name} string" for name in [*place, "fingerprint"])
+    return small.unionByName(large, allowMissingColumns=True).mapInArrow(read_footers, schema)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from foliomill.functions.columns import quoted
 from foliomill.session import batched_listing
+from foliomill.sources.raw_zone import with_root
 from foliomill.storage import Location
 
 RAW_PORTFOLIO_SCHEMA = (
@@ -73,17 +74,18 @@ def stream_folder(spark: SparkSession, folder: str, schema: str, max_files_per_b
 
 
 def stream_file_names(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
-    """A stream of the ``path`` and ``length`` of the files at any depth under a folder. None of them is opened."""
+    """A stream of the files at any depth under a folder. None is opened unless its ``content`` is used."""
     reader = _file_stream(spark, max_files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
     files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
-    return files.select("path", "length")
+    return with_root(files, folder)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's files as a stream, where they lie."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 10_000) -> DataFrame:
+    """Read a table's files as a stream, where they lie. A backlog is worked off in several batches."""
     path, schema = table_path(data_dir, name), DECLARED_SCHEMAS[name]
     # A stream takes a single file only by way of a glob.
-    stream = stream_folder(spark, path if Location(spark, path).is_folder() else tables_pattern(data_dir, name), schema)
+    source = path if Location(spark, path).is_folder() else tables_pattern(data_dir, name)
+    stream = stream_folder(spark, source, schema, max_files_per_batch)
     return _spread_documents(stream, spark.read.schema(schema).parquet(path)) if schema in _DOCUMENT_SCHEMAS else stream
 
 

@@ -32,6 +32,10 @@ class Location:
         """Whether a folder is there."""
         return self.exists() and self._files.getFileStatus(self._handle).isDirectory()
 
+    def is_file(self) -> bool:
+        """Whether a file is there."""
+        return self.exists() and not self.is_folder()
+
     def child_names(self) -> Iterator[str]:
         """The names directly inside this folder, in no order; none if it does not exist."""
         for status in self._files.listStatus(self._handle) if self.exists() else ():

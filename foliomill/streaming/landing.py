@@ -13,7 +13,10 @@ from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sinks.sharded import ShardedFolder
 from foliomill.sources.payloads import Feed
 from foliomill.sources.raw_zone import DAY, FETCHED_AT
-from foliomill.streaming.runner import for_each_batch, state_per_core
+from foliomill.streaming.runner import for_each_batch, state_stores
+
+# A century has under a million hours, and every store commits on every batch.
+_HOURLY_STATE_STORES = 4
 
 
 def land_new_fetches(payload_stream: DataFrame, feed: Feed, zone_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -27,9 +30,9 @@ def keep_current_members(
 ) -> DataFrame:
     """Keep a table of each index's members in its newest file, and return it.
 
-    A batch is merged by taking the newest version among its rows and the stored ones, and the largest values
-    within that version, so order, splits and replays do not matter. Rows without a code are stored but not
-    shown: a file that has only such rows must still displace older ones.
+    A batch appends its own newest versions. The table shows the newest version among all, with the largest values
+    within it, so order, splits and replays do not matter; compaction deletes the members that left. Rows without a
+    code are stored but not shown: a file that has only such rows must still displace older ones.
     """
     table = ShardedFolder(raw_stream.sparkSession, table_dir, ["index_code"], shards)
     identity = ["index_code", "cod", DAY, FETCHED_AT, "shard"]
@@ -44,7 +47,7 @@ def keep_current_members(
         return members.agg(F.max("weight").alias("weight"), F.max("quantity").alias("quantity"))
 
     for_each_batch(readings, lambda batch, _number: table.absorb(batch, newest), checkpoint_dir)
-    return table.read(readings.schema).dropna(subset=["cod"]).drop("shard")
+    return newest(table.read(readings.schema)).dropna(subset=["cod"]).drop("shard")
 
 
 def keep_hourly_figures(raw_stream: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -68,6 +71,6 @@ def keep_hourly_figures(raw_stream: DataFrame, table_dir: str, checkpoint_dir: s
     def overwrite(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, "hour_start", "left_anti").unionByName(changed)
 
-    with state_per_core(raw_stream.sparkSession):
+    with state_stores(raw_stream.sparkSession, _HOURLY_STATE_STORES):
         for_each_batch(figures, lambda batch, _number: table.merge(batch, overwrite), checkpoint_dir, "update")
     return table.read(figures.schema).drop("month_start")

@@ -12,7 +12,7 @@ from foliomill.operators.groups import greatest_per_key
 from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sinks.sharded import ShardedFolder
 from foliomill.sources.notifications import records, triggers
-from foliomill.streaming.runner import for_each_batch, state_on_disk, state_per_core
+from foliomill.streaming.runner import for_each_batch, state_on_disk, state_stores
 
 _BURST_SCHEMA = (
     "bucket_name string, folder string, first_at timestamp_ntz, last_at timestamp_ntz, trigger_count bigint"
@@ -39,7 +39,7 @@ def request_runs(notification_stream: DataFrame, requests_dir: str, checkpoint_d
     def store(batch: DataFrame, number: int) -> None:
         table.replace(batch.withColumn("batch", F.lit(number)))
 
-    with state_on_disk(spark), state_per_core(spark):
+    with state_on_disk(spark), state_stores(spark):
         for_each_batch(requests, store, checkpoint_dir, "update")
     return table.read(requests.schema)
 
@@ -96,8 +96,8 @@ def keep_live_objects(
 ) -> DataFrame:
     """Keep a table of the objects that exist, by each one's event with the greatest sequencer, and return it.
 
-    Removed objects stay in the table as hidden rows, so that an old creation cannot revive them. Objects are
-    sharded by folder: a batch is mostly about a few days and leaves the other shards alone.
+    Removed objects stay in the table as hidden rows, so that an old creation cannot revive them. A batch only
+    appends. Objects are sharded by folder, so the shards of past days are rarely due for compaction.
     """
     table = ShardedFolder(notification_stream.sparkSession, table_dir, ["object_key"], shards)
     event, key = F.col("event_name"), with_equals_signs(F.col("object_key"))
@@ -115,4 +115,4 @@ def keep_live_objects(
         return greatest_per_key(events, objects, ["sequencer", "is_removed", "size_bytes"])
 
     for_each_batch(changes, lambda batch, _number: table.absorb(batch, deciding), checkpoint_dir)
-    return table.read(changes.schema).where(~F.col("is_removed")).drop("is_removed", "shard")
+    return deciding(table.read(changes.schema)).where(~F.col("is_removed")).drop("is_removed", "shard")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,15 @@ from foliomill.streaming.runner import for_each_batch
 
 
 def refine_new_files(raw_stream: DataFrame, table: RefinedTable, checkpoint_dir: str) -> None:
-    """Refine each batch of new files as a run of its own, append it and publish the table.
+    """Refine each batch of new files as a run of its own, append it and register its partitions.
 
     A run's time is its batch's timestamp. Spark logs that before the batch starts and gives a replayed batch
     the same one, by which the table recognises the rows it already has.
     """
 
     def store(batch: DataFrame, _number: int) -> None:
-        if not batch.isEmpty():
-            table.append_once(refine(batch, F.col(RUN_TIME), foldable=True))
+        if run_time := _run_time(batch):
+            table.append_batch(refine(batch, run_time, foldable=True), run_time.date())
 
     for_each_batch(refine_input(raw_stream).withColumn(RUN_TIME, F.current_timestamp()), store, checkpoint_dir)
 
@@ -35,8 +36,8 @@ def refine_new_drifting_files(file_stream: DataFrame, table: RefinedTable, check
     def store(files: DataFrame, _number: int) -> None:
         layouts = layouts_of(files)
         if not all(layout.isEmpty() for layout in layouts):
-            run_time = files.select(to_wall_time(F.col(RUN_TIME))).first()[0]
-            table.append_once(refine(layouts, run_time, foldable=True))
+            run_time = _run_time(files)
+            table.append_batch(refine(layouts, run_time, foldable=True), run_time.date())
 
     for_each_batch(file_stream.withColumn(RUN_TIME, F.current_timestamp()), store, checkpoint_dir)
 
@@ -52,3 +53,9 @@ def run_when_notified(notification_stream: DataFrame, run: Callable[[], object],
             run()
 
     for_each_batch(notification_stream, serve, checkpoint_dir)
+
+
+def _run_time(batch: DataFrame) -> datetime | None:
+    """The time that every row of a batch bears, if it has rows."""
+    row = batch.select(to_wall_time(F.col(RUN_TIME))).first()
+    return row and row[0]

@@ -7,7 +7,9 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomill.session import using_settings
+from foliomill.session import configured_partitions, using_settings
+
+STATE_SETTING = "spark.foliomill.statePartitions"
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -26,10 +28,12 @@ def for_each_batch(
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def state_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, new streams get at most one state store per core. Every store commits on every batch."""
-    stores = min(int(spark.conf.get(_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
-    return using_settings(spark, {_PARTITIONS_SETTING: str(stores)})
+def state_stores(spark: SparkSession, count: int | None = None) -> AbstractContextManager[None]:
+    """Within this block, new streams get this many state stores, and their checkpoints keep the number.
+
+    The default is the setting ``spark.foliomill.statePartitions``, else the session's shuffle partitions.
+    """
+    return using_settings(spark, {_PARTITIONS_SETTING: str(count or configured_partitions(spark, STATE_SETTING))})
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:

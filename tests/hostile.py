@@ -10,8 +10,10 @@ from random import Random
 
 import pyarrow.parquet as pq
 
+from foliomill.plans.refining_sql import TYPED_BY_DAY
 from foliomill.sources import tables
 from tests.building import arrow_table, record
+from tests.comparing import duckdb_over
 
 STAMPS = "data_processamento timestamp_ntz, data_particao date"
 TYPED_SCHEMA = f"cod string, asset string, type string, part double, theoricalqty double, lote int, {STAMPS}"
@@ -50,6 +52,14 @@ BROKEN_BODIES = [
     '{"page": "first", "results": [{}]}',
 ]
 
+# The typed rows refined by day, with a day left out, one doubled, one with other weights and one that has no raw rows.
+_DAMAGED_REFINED = f"""
+    WITH sound AS ({TYPED_BY_DAY})
+    SELECT * REPLACE (peso_total_carteira + (partition_date = '{DAYS[3]}')::INT AS peso_total_carteira)
+    FROM sound WHERE partition_date <> '{DAYS[1]}'
+    UNION ALL SELECT * FROM sound WHERE partition_date = '{DAYS[2]}'
+    UNION ALL SELECT * REPLACE (partition_date + 1 AS partition_date) FROM sound WHERE partition_date = '{DAYS[4]}'"""
+
 
 def write_tables(folder: Path, empty: bool = False, seed: int = 7) -> str:
     """Fill a data folder with every input table, and return its path."""
@@ -69,6 +79,7 @@ def write_tables(folder: Path, empty: bool = False, seed: int = 7) -> str:
     }
     for name, (schema, rows) in contents.items():
         pq.write_table(arrow_table(schema, [] if empty else rows), folder / f"{name}.parquet")
+    pq.write_table(duckdb_over(str(folder)).sql(_DAMAGED_REFINED).to_arrow_table(), folder / "stored_refined.parquet")
     return str(folder)
 
 

@@ -8,7 +8,7 @@ from foliomill.analytics import composition, links, membership, prices, valuatio
 from foliomill.jobs.security_history import SecurityHistory
 from foliomill.quality.deliveries import backlog_at_runs, file_status
 from foliomill.quality.files import landing_gaps, weight_totals
-from tests.building import at, bar, day, member, portfolio, quotes, run_log
+from tests.building import at, bar, data_files, day, member, portfolio, quotes, run_log
 from tests.comparing import assert_rows
 
 
@@ -71,6 +71,26 @@ def test_history_loaded_in_overlapping_batches_closes_and_reopens_versions(spark
     )
 
 
+def test_days_that_come_late_split_and_join_versions_without_rewriting_any(spark, tmp_path):
+    history = SecurityHistory(spark, str(tmp_path))
+    names = {"splits": {1: "OLD", 3: "NEW"}, "joins": {1: "ONE", 2: "TYPO", 3: "ONE"}, "rests": {1: "SAME"}}
+    history.merge(portfolio(spark, [member(cod, on=n, asset=names[cod][n]) for cod in names for n in names[cod]]))
+    files = data_files(tmp_path / "versions")
+    late = portfolio(spark, [member("splits", on=2, asset="MID"), member("joins", on=2, asset="ONE")])
+    assert history.merge(late).rows > 0 and history.merge(late).rows == 0
+    assert files < data_files(tmp_path / "versions")
+    assert_rows(
+        history.read().drop("type"),
+        [
+            ("splits", day(1), day(2), "OLD", 1, 1),
+            ("splits", day(2), day(3), "MID", 2, 1),
+            ("splits", day(3), None, "NEW", 3, 1),
+            ("joins", day(1), None, "ONE", 1, 3),
+            ("rests", day(1), None, "SAME", 1, 1),
+        ],
+    )
+
+
 def test_a_drawdown_runs_from_the_first_peak_to_the_first_trough(spark):
     bars = closes("dips", 10.0, 10.0, 5.0, 10.0, 5.0) + closes("sinks", 4.0, 3.0) + closes("rises", 1.0, 2.0)
     assert_rows(

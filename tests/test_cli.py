@@ -25,7 +25,7 @@ def test_from_a_downloaded_file_to_a_csv_answer(run, tmp_path):
     (tmp_path / "downloads").mkdir()
     (tmp_path / "downloads" / "IDX_today.json").write_text(fetch(1, "A", "A")["body"])
     (tmp_path / "downloads" / "OTHER.json").write_text("<html>made up for the test</html>")
-    assert "landed 2 rows of 11 columns; 1 fetches failed" in run("land", "@downloads", "@raw", "--json-files")
+    assert "landed 2 rows of 13 columns; 1 fetches failed" in run("land", "@downloads", "@raw", "--json-files")
     run("refine", "@raw", "@refined", "--run-time", "2025-05-19T23:00-03:00")
     run("sql", "SELECT partition_date, peso_total_carteira FROM t", "@out", "--refined", "@refined", "--table", "t")
     answers = [file.read_text() for file in tmp_path.glob("out/*/*.csv")]
@@ -56,7 +56,7 @@ def test_maintenance_of_a_versioned_zone(spark, run, tmp_path):
     add_file(tmp_path / "raw", RAW_PORTFOLIO_SCHEMA, [member("A"), member("B", on=1)])
     run("backfill", "@raw", "@refined", "--first-day", str(day(2)))
     add_file(tmp_path / "raw", RAW_PORTFOLIO_SCHEMA, [member("A", "n/d", arrived_at=at(5))])
-    assert "rows_differ" in run("audit", "@raw", "@refined")
+    assert "stale" in run("audit", "@raw", "@refined")
     assert "updated" in run("merge-late", "@raw", "@refined")
     run("quarantine", "@raw", "@clean", "@rejected")
     run("restore", "@raw", at(2).isoformat(), "@restored")
@@ -69,3 +69,29 @@ def test_a_named_query_is_shown_or_stored(spark, run, hostile_dir, tmp_path):
     assert "daily_return" in spark.read.parquet(str(tmp_path / "returns")).columns
     with pytest.raises(SystemExit):
         run("query", "no_such_query", hostile_dir)
+
+
+def test_the_main_jobs_table_can_be_compacted_and_backfilled(spark, run, tmp_path):
+    add_file(tmp_path / "raw", RAW_PORTFOLIO_SCHEMA, [member("0012", "1"), member("7", "2", on=2)])
+    for hour in (8, 12):
+        run("refine", "@raw", "@refined", "--run-time", at(3, hour).isoformat())
+    assert "compacted 1 days" in run("compact", "@refined")
+    totals = "SELECT partition_acao, peso_total_carteira, generations FROM refined_portfolio"
+    assert_rows(spark.sql(totals), [("0012", 2.0, 2), ("7", 4.0, 2)])
+    run("backfill", "@raw", "@refined", "--first-day", str(day(3)))
+    assert_rows(spark.sql(totals), [("0012", 1.0, 1)])
+    assert spark.sql("SHOW PARTITIONS refined_portfolio").count() == 1
+
+
+@pytest.mark.parametrize("options", [[], ["--keep-versions"]])
+def test_a_landed_zone_can_be_backfilled_merged_late_and_restored(spark, run, tmp_path, options):
+    add_file(tmp_path / "fetches", PAYLOADS_SCHEMA, [fetch(1, "A")])
+    run("land", "@fetches", "@raw", "--arrived-at", at(3, 10).isoformat(), *options)
+    run("backfill", "@raw", "@refined")
+    add_file(tmp_path / "fetches", PAYLOADS_SCHEMA, [fetch(2, "A", "B", index="IY")])
+    run("land", "@fetches", "@raw", *options)
+    run("merge-late", "@raw", "@refined")
+    assert_rows(spark.sql("SELECT cod, quantidade_registros FROM refined_portfolio"), [("A", 2), ("B", 1)])
+    assert str(day(3)) not in run("repair", "@raw", "@refined")
+    run("restore", "@raw", at(4).isoformat(), "@restored")
+    assert_rows(spark.read.parquet(str(tmp_path / "restored")).select("fetch_id"), [(1,)])

@@ -175,3 +175,21 @@ def test_json_files_are_fetches_of_the_index_that_their_name_starts_with(spark,
         os.utime(tmp_path / name, (moment, moment))
     fetches = read_document_files(spark, str(tmp_path)).drop("fetch_id")
     assert_rows(fetches, [("IDX", at(3), 200, '{"a": "ç"}'), ("BAD", at(3), 200, None)])
+
+
+def test_a_string_is_no_record_and_no_text_may_follow_a_body(spark):
+    sound = notification(1, record(RAW_FILE))
+    delivered = [
+        sound,
+        notification(2, json.dumps(record(RAW_FILE))),
+        notification(3, record(RAW_FILE), "a string"),
+        notification(4, body=sound["body"] + '],"closed":true}'),
+        notification(5, body=sound["body"] + '],"seal":1}'),
+    ]
+    outcomes = dispatch(notifications(spark, delivered)).select("notification_id", "outcome")
+    assert_rows(outcomes, [(1, "started"), (2, "error"), (3, "started"), (4, "error"), (5, "error")])
+
+
+def test_the_limit_on_discovered_fields_can_be_set(spark):
+    with pytest.raises(ValueError, match="more than 3 fields"):
+        discover_feed(payloads(spark, [fetch(1, "A")]), "narrow", max_fields=3)

@@ -38,6 +38,8 @@ STATED_IN_SQL = {
     refining.refine_on_notification: refining_sql.REFINED_BY_NOTIFICATION,
     refining.merge_late_files: refining_sql.LATE_MERGE_CHANGES,
     refining.compact_refined_generations: refining_sql.COMPACTED_GENERATIONS,
+    refining.maintain_asset_partitions: refining_sql.COMPACTED_AND_BACKFILLED,
+    refining.repair_refined_table: refining_sql.REPAIRED_TABLE,
     refining.publish_refined_catalog: refining_sql.PUBLISHED_PARTITIONS,
     refining.lookup_asset_history: refining_sql.ASSET_HISTORY,
     refining.export_query_results: refining_sql.MONTHLY_COMPANY_REPORT,
@@ -45,6 +47,7 @@ STATED_IN_SQL = {
     landing.land_quote_payloads: landing_sql.LANDED_QUOTES,
     landing.merge_into_raw_zone: landing_sql.MERGED_RAW_ZONE,
     landing.payloads_to_refined_table: landing_sql.REFINED_PAYLOADS,
+    landing.land_versioned_zone: landing_sql.VERSIONS_AT_LANDINGS,
     landing.scan_raw_zone: landing_sql.DAILY_STOCK,
     landing.restore_raw_zone: landing_sql.RESTORED_RAW_ZONE,
     landing.crawl_raw_schemas: landing_sql.CRAWLED_COLUMNS,
@@ -63,6 +66,7 @@ STATED_IN_SQL = {
     quality.check_weight_totals: quality_sql.FILE_WEIGHT_TOTALS,
     quality.missing_landing_days: quality_sql.LANDING_GAPS,
     quality.refetch_differences: quality_sql.VERSION_DIFFERENCES,
+    quality.audit_refined_days: quality_sql.AUDITED_DAYS,
     quality.landing_metrics: quality_sql.FETCH_METRICS,
     quality.find_truncated_payloads: quality_sql.TRUNCATED_FETCHES,
     quality.payload_field_drift: quality_sql.FIELD_DRIFT,
@@ -166,3 +170,8 @@ def test_estimates_and_models_survive_hostile_tables(spark, hostile_dir, hot_ind
 def test_tables_without_rows_give_no_rows(spark, empty_dir, query):
     describes_schemas = query in (landing.crawl_raw_schemas, quality.discover_column_roles)
     assert bool(query(spark, empty_dir).collect()) == describes_schemas
+
+
+def test_the_stream_query_returns_only_what_its_stream_stored(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(streams, "refine_new_files", lambda *_: None)
+    assert streams.refine_new_files_stream(spark, hostile_dir).isEmpty()

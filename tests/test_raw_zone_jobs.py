@@ -5,21 +5,24 @@ from __future__ import annotations
 import pytest
 
 from foliomill import PORTFOLIO_FEED, land, run_chain
+from foliomill.jobs import landing
 from foliomill.jobs.crawl import crawl, read_crawled
 from foliomill.jobs.landing import raw_zone, zone_fetch_log
 from foliomill.jobs.quarantine import quarantine
 from foliomill.jobs.restore import restore_zone
+from foliomill.jobs.versions import VersionedZone
 from foliomill.quality.faults import portfolio_checks, quote_checks
+from foliomill.session import using_settings
 from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sinks.refined import RefinedTable
 from foliomill.sources.raw_zone import read_raw_zone
 from tests.building import add_file, at, bar, data_files, day, fetch, member, payloads, portfolio, quotes
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.failing import Stopped, stopped_after, stopped_at
 
 
 def landed(spark, zone, *fetches):
-    return land(payloads(spark, fetches), PORTFOLIO_FEED, str(zone))
+    return land(payloads(spark, fetches), PORTFOLIO_FEED, str(zone), at(9))
 
 
 def codes_in(spark, folder):
@@ -30,7 +33,7 @@ def test_the_newest_good_fetch_lands_and_failures_are_reported(spark, tmp_path):
     winner, failed = fetch(3, "C", "C", hour=10), fetch(4, "D", hour=11, http_status=503)
     report = landed(spark, tmp_path, fetch(1, "A"), fetch(2, "B", hour=10), winner, winner, failed)
     assert codes_in(spark, tmp_path / f"data_particao={day(3)}") == ["C", "C"]
-    assert (report.row_count, len(report.schema), report.days, report.failed_count) == (2, 11, [day(3)], 1)
+    assert (report.row_count, len(report.schema), report.days, report.failed_count) == (2, 13, [day(3)], 1)
     assert_rows(report.failed.select("fetch_id", "outcome"), [(4, "http_error")])
 
 
@@ -63,7 +66,7 @@ def test_landing_keeps_columns_that_only_the_stored_rows_have(spark, tmp_path):
     raw_zone(spark, str(tmp_path)).append(portfolio(spark, [member("stored", index="IY")]))
     landed(spark, tmp_path, fetch(1, "new"))
     zone = read_raw_zone(spark, str(tmp_path)).select("cod", "arrived_at", "fetch_id")
-    assert_rows(zone, [("stored", at(3), None), ("new", None, 1)])
+    assert_rows(zone, [("stored", at(3), None), ("new", at(9), 1)])
 
 
 @pytest.mark.parametrize(
@@ -126,3 +129,33 @@ def test_restoring_takes_the_last_write_and_never_writes_into_a_filled_folder(sp
     assert_rows(restored.select("cod", "is_stale"), [("overwriting", True)])
     with pytest.raises(FileExistsError):
         restore_zone(portfolio(spark, writes), at(3, 12), str(tmp_path))
+
+
+def test_landed_rows_have_a_key_and_keep_their_first_arrival(spark, tmp_path):
+    landed(spark, tmp_path, fetch(1, "A"))
+    land(payloads(spark, [fetch(1, "A"), fetch(2, "B", index="IY")]), PORTFOLIO_FEED, str(tmp_path), at(10))
+    key = "data/data_particao=2025-03-03/{}_20250303.parquet"
+    stamps = read_raw_zone(spark, str(tmp_path)).select("source_key", "arrived_at")
+    assert_rows(stamps, [(key.format("ix"), at(9)), (key.format("iy"), at(10))])
+
+
+@pytest.mark.parametrize("room_for_all_ids", [0, 1000])
+def test_documents_are_chosen_without_shuffling_their_bodies(spark, monkeypatch, room_for_all_ids):
+    monkeypatch.setattr(landing, "MAX_BROADCAST_BYTES", room_for_all_ids)
+    documents = payloads(spark, [fetch(1, "A"), fetch(2, "B"), fetch(3, "C")])
+    fetches = landing.survey(documents)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        chosen = landing.fetches_among(documents, fetches, fetches.log.where("fetch_id < 3"))
+        assert "hashpartitioning" not in plan_of(chosen)
+    assert_rows(chosen.select("fetch_id"), [(1,), (2,)])
+
+
+def test_a_versioned_zone_keeps_replaced_files_and_lands_each_fetch_once(spark, tmp_path):
+    zone, first = VersionedZone(spark, str(tmp_path)), payloads(spark, [fetch(1, "old"), fetch(2, "gone", index="IY")])
+    with stopped_after(PartitionedFolder, "append"), pytest.raises(Stopped):
+        zone.land(first, PORTFOLIO_FEED, at(4))
+    assert [zone.land(first, PORTFOLIO_FEED, at(5)).row_count for _ in range(2)] == [2, 0]
+    zone.land(payloads(spark, [fetch(3, "new", hour=10), fetch(4, hour=10, index="IY")]), PORTFOLIO_FEED, at(6))
+    assert codes_in(spark, tmp_path) == ["gone", "new", "old"]
+    assert_rows(zone.as_of(at(4)).select("cod", "arrived_at"), [("old", at(4)), ("gone", at(4))])
+    assert_rows(zone.as_of(at(6)).select("cod", "arrived_at"), [("new", at(6))])

@@ -6,9 +6,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
-from foliomill import backfill, refine, refine_folder
+from foliomill import RefinedTable, backfill, refine, refine_folder
 from foliomill.analytics.refined import asset_history
 from foliomill.jobs.maintenance import compact, merge_late_rows
+from foliomill.jobs.repair import RepairReport, repair
 from foliomill.jobs.runs import refine_logged_runs, refine_notified_runs
 from foliomill.operators.refine import refine_days, without_bookkeeping
 from foliomill.quality.audit import audit_days
@@ -25,6 +26,7 @@ from tests.building import (
     run_log,
 )
 from tests.comparing import assert_rows, assert_same
+from tests.failing import Stopped, stopped_at
 
 COUNTS = ["partition_date", "cod", "quantidade_registros"]
 
@@ -128,7 +130,8 @@ def test_runs_can_be_replayed_before_and_after_compaction(spark, tmp_path, table
 
     assert compact(table) == [day(3)]
     files = data_files(tmp_path)
-    assert compact(table) == [] and data_files(tmp_path) == files and len(files) == 1
+    assert compact(table) == [] and data_files(tmp_path) == files
+    assert len(data_files(tmp_path / "refined" / f"partition_date={day(3)}")) == 1
 
     refine_logged_runs(raw, run_log(spark, [*runs, (4, at(3, 12), "SUCCEEDED")]), table)
     folded = table.read().select("generations", "data_processamento", "peso_medio_carteira")
@@ -152,9 +155,43 @@ def test_replayed_notifications_double_no_rows(spark, table):
     assert_rows(table.read().select("notification_id", "cod"), [(7, "announced"), (7, "unannounced")])
 
 
-def test_an_audit_tells_how_each_day_differs(spark):
-    raw = portfolio(spark, [member("A", on=number) for number in (1, 2, 3, 3, 4)])
-    stale = portfolio(spark, [member("A", on=1), member("A", "9", on=2), member("A", on=3), member("A", on=5)])
-    verdicts = ["matched", "weight_differs", "rows_differ", "not_refined", "no_raw_rows"]
-    audit = audit_days(raw, refine_days(stale)).select("partition_date", "verdict")
-    assert_rows(audit, [(day(number), verdict) for number, verdict in enumerate(verdicts, 1)])
+def test_late_files_count_once_in_any_order_at_one_instant_and_after_a_stop(spark, table):
+    rows = [member("A")]
+    backfill(portfolio(spark, rows), table)
+    late = [member("A", index=index, arrived_at=at(on)) for index, on in (("LAST", 7), ("EARLIER", 5), ("TIED", 7))]
+    with stopped_at(RefinedTable, "rewrite_days"), pytest.raises(Stopped):
+        merge_late_rows(portfolio(spark, late[1:2]), table)
+    for delivery in (late[:1], late[1:], late):
+        merge_late_rows(portfolio(spark, delivery), table)
+    assert_same(without_bookkeeping(table.read()), refine_days(portfolio(spark, rows + late)))
+
+
+def test_a_new_run_older_than_a_compacted_row_is_kept(spark, table):
+    runs = {hour: refine(portfolio(spark, [member("A")]), at(3, hour), foldable=True) for hour in (8, 10, 12)}
+    table.append_once(runs[8].union(runs[12]))
+    compact(table)
+    assert [table.append_once(run).rows for run in runs.values()] == [0, 1, 0]
+
+
+def test_an_audit_tells_how_each_day_differs_and_a_repair_rewrites_only_those_days(spark, tmp_path, table):
+    sound = [member("A", on=1), member(None, "n/d", on=1)]
+    raw = portfolio(spark, [*sound, *(member("A", on=number) for number in (2, 3, 4, 6))])
+    damaged = [member("A", "9", on=2), *[member("A", on=3)] * 2, member("A", on=5), member("A", on=6, asset="OTHER")]
+    table.append(refine_days(portfolio(spark, sound + damaged)))
+    assert_rows(
+        audit_days(raw, table.read()),
+        [
+            (day(1), 2, 2, 0, 0, 0, 0, "ok"),
+            (day(2), 1, 1, 0, 0, 0, 1, "stale"),
+            (day(3), 1, 2, 0, 0, 1, 0, "doubled"),
+            (day(4), 1, 0, 1, 0, 0, 0, "missing"),
+            (day(5), 0, 1, 0, 1, 0, 0, "orphan"),
+            (day(6), 1, 1, 1, 1, 0, 0, "stale"),
+        ],
+    )
+    sound_files = data_files(tmp_path / "refined" / f"partition_date={day(1)}")
+    assert repair(raw, table) == RepairReport([day(2), day(3), day(4), day(6)], [day(5)])
+    assert_same(without_bookkeeping(table.read()), refine_days(raw))
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 5
+    files = data_files(tmp_path)
+    assert repair(raw, table) == RepairReport([], []) and sound_files <= files == data_files(tmp_path)

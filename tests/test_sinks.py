@@ -13,7 +13,7 @@ from foliomill import RefinedTable, refine
 from foliomill.session import using_settings
 from foliomill.sinks.partitioned import PartitionedFolder, Written, day_folders_for
 from foliomill.sinks.results import export_results
-from foliomill.sinks.sharded import ShardedFolder
+from foliomill.sinks.sharded import APPENDS_SETTING, SHARDS_SETTING, ShardedFolder
 from tests.building import data_files, day, frame, member, portfolio
 from tests.comparing import assert_rows, assert_same
 from tests.failing import Stopped, stopped_at
@@ -68,14 +68,17 @@ def test_a_scan_of_many_splits_is_copied_split_by_split(spark, tmp_path):
     assert_same(copy.read(), raw)
 
 
-def test_a_sharded_folder_keeps_its_shards_and_rewrites_only_those_touched(spark, tmp_path):
+def test_a_sharded_folder_keeps_its_shards_and_rewrites_one_only_after_many_appends(spark, tmp_path):
     def absorb(keys, shards):
-        folder = ShardedFolder(spark, str(tmp_path), ["id"], shards)
-        folder.absorb(keys.withColumn("shard", folder.shard_of("id")), lambda rows: rows.distinct())
+        with using_settings(spark, {SHARDS_SETTING: str(shards), APPENDS_SETTING: "3"}):
+            folder = ShardedFolder(spark, str(tmp_path), ["id"])
+            folder.absorb(keys.withColumn("shard", folder.shard_of("id")), lambda rows: rows.distinct())
         return folder.read()
 
     absorb(spark.range(100), shards=5)
     files = data_files(tmp_path)
+    assert absorb(spark.range(1), shards=3).distinct().count() == 100
+    assert len(files) == 5 and files < data_files(tmp_path)
     assert absorb(spark.range(1), shards=3).count() == 100
     assert len(files & data_files(tmp_path)) == 4
 
@@ -114,8 +117,11 @@ def test_a_table_keeps_its_layout(spark, tmp_path):
     RefinedTable(spark, str(tmp_path), "laid_out", by_asset=True).append(refined)
     with pytest.raises(ValueError, match="with asset folders"):
         RefinedTable(spark, str(tmp_path), by_asset=False)
-    with pytest.raises(ValueError, match="alone can be replaced"):
-        RefinedTable(spark, str(tmp_path)).replace_days(refined)
+    table = RefinedTable(spark, str(tmp_path), "laid_out")
+    table.replace_days(refined.limit(0), [RUN.date()])
+    assert table.read().isEmpty() and spark.sql("SHOW PARTITIONS laid_out").isEmpty()
+    RefinedTable(spark, str(tmp_path), "laid_out").replace_days(refined)
+    assert [file.parent.name for file in data_files(tmp_path)] == ["partition_acao=A"]
 
 
 def test_catalogue_errors_are_raised_and_a_managed_table_is_never_dropped(spark, tmp_path):

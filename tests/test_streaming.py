@@ -9,13 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from foliomill import PORTFOLIO_FEED, refine_new_files
+from foliomill import PORTFOLIO_FEED, RefinedTable, refine_new_files
 from foliomill.plans import landing_sql, streams_sql
+from foliomill.session import using_settings
 from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sources.tables import DECLARED_SCHEMAS, NOTIFICATIONS_SCHEMA, stream_file_names, stream_folder
 from foliomill.streaming.landing import keep_current_members, keep_hourly_figures, land_new_fetches
 from foliomill.streaming.notifications import keep_live_objects, keep_trigger_bursts, request_runs
 from foliomill.streaming.refining import refine_new_drifting_files, run_when_notified
+from foliomill.streaming.runner import STATE_SETTING
 from tests.building import add_file, at, data_files, notification, record
 from tests.comparing import assert_rows, assert_same, duckdb_over
 from tests.failing import stopped_after, stopped_at
@@ -54,7 +56,7 @@ def test_shuffled_batches_and_a_replay_give_the_table_of_one_pass(spark, hostile
     run(spark, tmp_path, job, schema)
 
     add_file(tmp_path / "inbox", schema, second)
-    with stopped_after(PartitionedFolder, "rewrite"), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stopped_after(PartitionedFolder, "_write"), pytest.raises(StreamingQueryException, match="Stopped"):
         run(spark, tmp_path, job, schema)
 
     add_file(tmp_path / "inbox", schema, third)
@@ -131,3 +133,25 @@ def test_only_a_notification_about_a_raw_file_starts_a_run(spark, tmp_path, tabl
     deliver("data/a.parquet")
     deliver("data/a.parquet")
     assert table.read().count() == 1
+
+
+@pytest.mark.parametrize("by_asset", [False, True])
+def test_a_batch_registers_its_own_partitions_without_creating_the_table_again(spark, tmp_path, by_asset):
+    table = RefinedTable(spark, str(tmp_path / "refined rows"), f"growing_{by_asset}", by_asset)
+    add_file(tmp_path / "raw", RAW_SCHEMA, [("A", "1")])
+    refine = partial(refine_new_files, stream_folder(spark, str(tmp_path / "raw"), RAW_SCHEMA), table)
+    refine(str(tmp_path / "checkpoint"))
+    assert table.read().count() == 1
+    add_file(tmp_path / "raw", RAW_SCHEMA, [("A", "2"), ("B/'=", "3"), (None, "4")])
+    with stopped_at(RefinedTable, "publish"):
+        refine(str(tmp_path / "checkpoint"))
+    assert_rows(table.read().select("partition_acao"), [("A",), ("A",), ("B/'=",), (None,)])
+
+
+@pytest.mark.parametrize("setting", ["spark.sql.shuffle.partitions", STATE_SETTING])
+def test_state_that_never_expires_is_spread_as_configured_whatever_the_cores(spark, tmp_path, setting):
+    stores = spark.sparkContext.defaultParallelism + 1
+    add_file(tmp_path / "inbox", NOTIFICATIONS_SCHEMA, [notification(1, record("data/a.parquet"))])
+    with using_settings(spark, {setting: str(stores)}):
+        run(spark, tmp_path, request_runs, NOTIFICATIONS_SCHEMA)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == stores
