@@ -123,7 +123,7 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The position of the smallest of every ``width`` consecutive hashes, by their upper halves; the first of equals."""
+    """Where the smallest of every ``width`` consecutive hashes is, by their upper halves; the first of equals."""
     positions = np.uint64(0xFFFFFFFF)
     return (window_minima(hashes & ~positions | np.arange(len(hashes), dtype=np.uint64), width) & positions).view("i8")
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +53,31 @@ def drop_near_duplicates(
     return judged.where(F.col("node_root").isNull()).select("row.*").union(chosen.select("row.*"))
 
 
+def jaccard_links(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, shard_bytes: int = SHARD_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the rows that have those sets.
+
+    A set is named by a digest. The links are ``set_id``, ``other_set_id`` and ``similarity``, each pair once; the
+    members are ``doc_id`` and ``set_id``, which may be null for a row that is like no other. Many near copies have
+    very many links, which :func:`jaccard_components` does without.
+    """
+    least = linking.as_fraction(threshold)
+    members, sets, crowds = _indexed(docs, least, shingle_words, shard_bytes)
+    links = linking.all_links(crowds, sets, least).toDF("set_id", "other_set_id", "similarity")
+    return links, members.select("doc_id", F.col("node").alias("set_id"))
+
+
 def _members(docs: DataFrame, threshold: float, shingle_words: int, shard_bytes: int) -> DataFrame:
     least = linking.as_fraction(threshold)
+    members, sets, crowds = _indexed(docs, least, shingle_words, shard_bytes)
+    return linking.with_component(members, linking.linked_roots(crowds, sets, least))
+
+
+def _indexed(
+    docs: DataFrame, least: Fraction, shingle_words: int, shard_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's node, the distinct sets that may link, and the postings of the prefix shingles that they share."""
 
     def shingles(shard: pa.Table) -> list[np.ndarray]:
         return [np.concatenate([shingle_sets(shard["text"][part], shingle_words)[0] for part in slices(shard["text"])])]
@@ -69,8 +91,7 @@ def _members(docs: DataFrame, threshold: float, shingle_words: int, shard_bytes:
     equal_sets = ordered.where(F.col("node").isNotNull()).groupBy("node", "size", "shingles", "prefix_totals")
     sets = stored(equal_sets.agg(F.count("*").alias("copies")), "distinct_sets")
     postings = sets.mapInArrow(_prefix_postings, f"key long, node binary, profile {linking.PROFILE}")
-    roots = linking.linked_roots(linking.shared_postings(postings, least), sets, least)
-    return linking.with_component(ordered.select("doc_id", "text_hash", "size", "node"), roots)
+    return ordered.select("doc_id", "text_hash", "size", "node"), sets, linking.shared_postings(postings, least)
 
 
 def _ordered(docs: pa.Table, repeats: Repeats, shingle_words: int, threshold: Fraction) -> pa.Table:

@@ -97,19 +97,22 @@ def linked_roots(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     each node there; the shingles need only include those that other sets have too.
     """
     with_heads = stored(_pairs(crowds.where("like_head"), "node", "head"), "pairs")
-    roots = component_roots(_verified(with_heads, sets, threshold))
+    roots = component_roots(_verified(with_heads, sets, threshold).select("low", "high"))
 
     labelled = _with_root(_with_root(crowds, roots, "node"), roots, "head")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    outsiders = labelled.where(F.col("node_root") != F.col("head_root"))
-    outsiders = outsiders.select("key", every_block, F.struct("node", "node_root", "profile").alias("outsider"))
-    holders = labelled.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     # Two outsiders would meet twice, so they do only in one order.
-    apart = (F.col("node_root") == F.col("head_root")) | (F.col("outsider.node_root") < F.col("node_root"))
-    met = outsiders.join(holders, ["key", "block"])
-    met = met.where(apart & may_link(F.col("outsider.profile"), F.col("profile"), threshold))
-    across = stored(_pairs(met, "outsider.node", "node").join(with_heads, ["low", "high"], "anti"), "pairs")
-    return roots if across.isEmpty() else component_roots(_verified(across, sets, threshold).union(roots))
+    apart = (F.col("node_root") == F.col("head_root")) | (F.col("guest.node_root") < F.col("node_root"))
+    met = _candidates(labelled.where(F.col("node_root") != F.col("head_root")), labelled, apart, threshold)
+    across = stored(met.join(with_heads, ["low", "high"], "anti"), "pairs")
+    if across.isEmpty():
+        return roots
+    return component_roots(_verified(across, sets, threshold).select("low", "high").union(roots))
+
+
+def all_links(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``low``, ``high`` and ``similarity`` of every two linked nodes, for the input of :func:`linked_roots`."""
+    pairs = _candidates(crowds, crowds, F.col("guest.node") < F.col("node"), threshold)
+    return _verified(stored(pairs, "pairs"), sets, threshold)
 
 
 def with_component(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -128,6 +131,15 @@ def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
 
 
+def _candidates(guests: DataFrame, holders: DataFrame, wanted: Column, threshold: Fraction) -> DataFrame:
+    """The distinct pairs that share a key and pass the filters. A hot key's holders are met block by block."""
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    visits = guests.select("key", every_block, F.struct(*guests.columns).alias("guest"))
+    met = visits.join(holders.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))), ["key", "block"])
+    passed = met.where(wanted & may_link(F.col("guest.profile"), F.col("profile"), threshold))
+    return _pairs(passed, "guest.node", "node")
+
+
 def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     ends = rows.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
     return ends.where(F.col("low") != F.col("high")).distinct()
@@ -142,9 +154,10 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     for end in ("low", "high"):
         pairs = attach(pairs, sets.select("node", "size", "shingles").toDF(end, f"{end}_size", f"{end}_set"), [end])
-    overlap = F.arrow_udf(_overlaps, "long")("low_set", "high_set")
-    links = pairs.where(_suffices(overlap, F.col("low_size") + F.col("high_size"), threshold))
-    return stored(links.select("low", "high"), "links")
+    overlap, sizes = F.arrow_udf(_overlaps, "long")("low_set", "high_set"), F.col("low_size") + F.col("high_size")
+    counted = stored(pairs.select("low", "high", overlap.alias("overlap"), sizes.alias("sizes")), "overlaps")
+    similarity = (F.col("overlap") / (F.col("sizes") - F.col("overlap"))).alias("similarity")
+    return counted.where(_suffices(F.col("overlap"), F.col("sizes"), threshold)).select("low", "high", similarity)
 
 
 def _overlaps(ones: pa.Array, others: pa.Array) -> pa.Array:

@@ -15,6 +15,7 @@ from foliomill.llm.texts import Texts
 
 _KNOWN_BYTES = 64 << 20
 _ENDS_A_WORD = np.isin(np.arange(256), list(b".,;:!?"))
+_PLAIN_WORD = re.compile("[a-z]+")
 _PROBE = "The  cat's\tHAT, e.g. 1,250.5 naïve Été!?\r\nSo... what; <b>x</b> unheardofword 漢字。 "
 
 
@@ -29,6 +30,9 @@ class WordEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
+        # Added tokens are matched, and accents are composed with their letters, before the case is lowered.
+        added = (f"(?i:{re.escape(token.content)})" for token in tokenizer.get_added_tokens_decoder().values())
+        self._case_matters = "|".join([r"[A-Z]\pM", *added])
         self._words = self._ids = pa.array([], pa.binary())
         self._by_words = self._encode_words(pa.array([_PROBE]))[0].tolist() == self._ask(_PROBE)
 
@@ -42,12 +46,8 @@ class WordEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lowered = pc.ascii_lower(column)
-        # Added tokens are matched before normalising, so case matters in a text that may hold one.
-        for added in self._tokenizer.get_added_tokens_decoder().values():
-            if pc.any(holds := pc.match_substring_regex(lowered, re.escape(added.content.lower()))).as_py():
-                lowered = pc.if_else(holds, column, lowered)
-        texts = Texts.of(lowered)
+        keeps_case = pc.match_substring_regex(column, self._case_matters)
+        texts = Texts.of(pc.if_else(keeps_case, column, pc.ascii_lower(column)))
         visible, starts = texts.visible(), np.ones(len(texts.data), bool)
         # Punctuation after a letter starts a token anyway, and would multiply the distinct words.
         starts[1:] = ~visible[:-1] | (_ENDS_A_WORD[texts.data[1:]] & (texts.data[:-1] - np.uint8(ord("a")) < 26))
@@ -71,8 +71,8 @@ class WordEncoder:
         # A word of plain letters passes normalising and splitting unchanged, which take most of the time.
         tokenize = self._tokenizer.model.tokenize
         found = [
-            [token.id for token in tokenize(word.decode())] if word.isalpha() else self._ask(word.decode())
-            for word in words.take(new).to_numpy(zero_copy_only=False)
+            [token.id for token in tokenize(word)] if _PLAIN_WORD.fullmatch(word) else self._ask(word)
+            for word in words.take(new).cast(pa.string()).to_numpy(zero_copy_only=False)
         ]
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids = pa.concat_arrays([self._ids, _packed(found)])

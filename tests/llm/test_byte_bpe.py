@@ -67,7 +67,8 @@ def test_documents_are_encoded_and_decoded_exactly(spark, rank_path, expected_id
 
 def test_edits_and_appends_give_the_ids_of_the_edited_text(spark, rank_path, expected_ids):
     draw = random.Random(1)
-    rows = [(None, None, None, "new", expected_ids("new")), (expected_ids("it"), None, None, "'s", expected_ids("it's"))]
+    rows = [(None, None, None, "new", expected_ids("new"))]
+    rows += [(expected_ids("it"), None, None, "'s", expected_ids("it's"))]
     for text, new in ((jumble(draw), jumble(draw)[:5]) for _ in range(400)):
         start, end = sorted(draw.randint(0, len(text)) for _ in range(2))
         rows.append((expected_ids(text), start, end, new, expected_ids(text[:start] + new + text[end:])))

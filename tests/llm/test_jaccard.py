@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliomill.llm import linking
-from foliomill.llm.jaccard import drop_near_duplicates, jaccard_components
+from foliomill.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from tests.llm.corpora import bag, components_by_all_pairs, edited, frame, prose, shingles_of, tangled_corpus
 
 
@@ -27,6 +28,15 @@ def test_components_equal_those_of_all_pairs(spark, percent, width):
     assert bag(jaccard_components(frame(spark, rows), percent / 100, width, shard_bytes=40_000)) == Counter(expected)
 
 
+def test_links_are_all_pairs_of_different_sets_that_reach_the_threshold(spark):
+    texts = [text for _, text in tangled_corpus(2)]
+    links, members = jaccard_links(frame(spark, enumerate(texts)))
+    sets = {row.set_id: shingles_of(texts[row.doc_id]) for row in members.collect()}
+    found = Counter((frozenset([sets[one], sets[other]]), similarity) for one, other, similarity in links.collect())
+    pairs = ((frozenset([a, b]), len(a & b) / len(a | b)) for a, b in combinations(set(map(shingles_of, texts)), 2))
+    assert found and found == Counter(pair for pair in pairs if pair[1] >= 0.8)
+
+
 def test_one_whole_row_of_each_group_stays_and_near_copies_are_not_all_paired(spark, monkeypatch):
     draw, verify, verified = random.Random(1), linking._verified, []
     base, other = prose(draw, 300), prose(draw, 50)

@@ -21,7 +21,8 @@ def speak(draw: random.Random, lang: str, words: int) -> str:
 def model(spark):
     draw = random.Random(0)
     rows = [(i, speak(draw, lang, 100), lang) for i, lang in enumerate([*SYLLABLES] * 20)]
-    return train_language_model(frame(spark, [*rows, (None, "zzz", None), (1, None, "mute"), (2, "12", "mute")], SCHEMA))
+    rows += [(None, "zzz", None), (1, None, "mute"), (2, "12", "mute")]
+    return train_language_model(frame(spark, rows, SCHEMA))
 
 
 def test_shares_are_estimated_and_stray_words_add_no_language(spark, model):

@@ -19,7 +19,8 @@ from foliomill.llm.vocabulary import vocabulary_path
 from foliomill.llm.word_tokens import WordEncoder
 from tests.llm.corpora import bag, frame, tangled_corpus
 
-AWKWARD = ["It's A.B.C., isn't it?!", "é ́x İstanbul ΟΔΟΣ\x1c\x85\xa0", "a<|endoftext|>. <|ENDOFTEXT|>", ""]
+AWKWARD = ["It's A.B.C., isn't it?!", "é ́x İstanbul ΟΔΟΣ\x1c\x85\xa0", "Big a<|endoftext|>. <|ENDOFTEXT|>", ""]
+AWKWARD += ["J\u030c has no composed Capital"]
 
 
 @settings(deadline=None, database=None, max_examples=60)

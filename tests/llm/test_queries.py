@@ -11,11 +11,19 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from foliomill.llm import queries
+from foliomill.llm import queries, queries_sql
 from foliomill.llm.runtime import stored
+from tests.comparing import assert_same, duckdb_over
 from tests.llm.corpora import bag, frame
+from tests.llm.test_suffixes import by_all_windows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+STATED_IN_SQL = {
+    queries.jaccard_join: queries_sql.JACCARD_COMPONENTS,
+    queries.exact_top_k: queries_sql.NEAREST_VECTORS,
+    queries.substring_dedup: queries_sql.WORDS_WITHOUT_EARLIER_PASSAGES,
+    queries.warc_round_trip: queries_sql.ARCHIVED_PAGES,
+}
 
 
 def sample(data_dir, name: str):
@@ -35,10 +43,16 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_roo
     assert flagged[1] >= 0.85 and flagged[0] <= 0.01
 
 
-def test_archived_pages_come_back_with_their_digests(spark, sample_dir):
-    pages = [(page.page_id, page.html.encode()) for page in sample(sample_dir, "pages").itertuples()]
-    expected = Counter((page_id, len(html), hashlib.sha1(html).hexdigest()) for page_id, html in pages)
-    assert bag(queries.warc_round_trip(spark, sample_dir), "page_id", "payload_bytes", "payload_digest") == expected
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_matches_sql_on_sample_tables(spark, sample_dir, query):
+    assert_same(query(spark, sample_dir), duckdb_over(sample_dir).sql(STATED_IN_SQL[query]).to_arrow_table())
+
+
+def test_suffix_dedup_of_the_sample_equals_a_count_of_all_windows(spark, data_root):
+    docs = sample(data_root / "sf0.001", "documents")
+    removals = by_all_windows(list(zip(docs.doc_id, docs.text, strict=True)), 200)
+    expected = Counter((*figures, hashlib.sha256(kept).hexdigest()) for *figures, kept in removals)
+    assert bag(queries.suffix_dedup(spark, str(data_root / "sf0.001"))) == expected
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, sample_dir):

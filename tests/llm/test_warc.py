@@ -43,8 +43,9 @@ def test_every_page_comes_back_with_its_payload(spark, archive):
 
 
 def test_a_url_finds_all_its_captures_and_an_id_just_one(spark, archive):
-    asked = [(None, "HTTPS://www.hot.example.org:443#top"), (4, "http://a.example.org/4"), (9, "http://a.example.org/5")]
-    requests = frame(spark, [*asked, (None, "http://zz.example.zz/"), (None, "!")], "page_id long, url string")
+    asked = [(None, "HTTPS://www.hot.example.org:443#top"), (4, "http://a.example.org/4")]
+    unknown = [(9, "http://a.example.org/5"), (None, "http://zz.example.zz/"), (None, "!")]
+    requests = frame(spark, asked + unknown, "page_id long, url string")
     assert bag(read_records(requests, archive), "page_id") == Counter((i,) for i in [4, *range(10, 210)])
 
 
