@@ -67,13 +67,12 @@ def train_toxicity_model(
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    by_draw = Window.partitionBy("toxic").orderBy(draw)
-    drawn = known.withColumn("turn", F.row_number().over(by_draw)).where(F.col("turn") <= max_docs_per_class)
-    examples = docs.select("doc_id", valid_text("text").alias("text")).join(F.broadcast(drawn), "doc_id").distinct()
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("turn"))
-    bounded = examples.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes_per_class)
-    sample = bounded.toArrow().sort_by([(name, "ascending") for name in ("toxic", "turn", "text")])
+    by_draw = known.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    clean, toxic = (by_draw.where(own).orderBy("draw").limit(max_docs_per_class) for own in ("NOT toxic", "toxic"))
+    examples = docs.select("doc_id", valid_text("text").alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
+    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
+    bounded = examples.distinct().withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes_per_class)
+    sample = bounded.toArrow().sort_by([(name, "ascending") for name in ("toxic", "draw", "text")])
     toxic_share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, steps, seed)
 
