@@ -68,7 +68,8 @@ def compare_texts(rows: DataFrame, *columns: str, settings: MinHash = MinHash())
     prepare_workers(rows.sparkSession)
 
     def compare(*texts: pa.Array) -> pa.Array:
-        signatures = np.stack([settings.of_texts(column) for column in texts], axis=1)
+        distinct = pa.concat_arrays(texts).fill_null("").dictionary_encode()
+        signatures = settings.of_texts(distinct.dictionary)[distinct.indices.to_numpy().reshape(len(texts), -1).T]
         likeness = (signatures == signatures[:, :1]).mean(axis=2).ravel()
         prints = arrays.binary_column(signatures.ravel(), np.arange(len(likeness) + 1) * settings.permutations)
         entries = pa.StructArray.from_arrays([prints, likeness], ["fingerprint", "likeness"])
