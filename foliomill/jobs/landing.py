@@ -73,7 +73,7 @@ def land(payloads: DataFrame, feed: Feed, zone_dir: str, arrived_at: datetime |
     their file's key and ``arrived_at``, by default now; a fetch that lands again keeps its first arrival.
     """
     spark = payloads.sparkSession
-    zone, fetches = raw_zone(spark, zone_dir), survey(payloads)
+    zone, fetches = raw_zone(spark, zone_dir), triage(payloads)
     zone.finish_rewrites()
 
     is_good = F.col("outcome").isin(*GOOD_OUTCOMES)
@@ -101,7 +101,7 @@ def land(payloads: DataFrame, feed: Feed, zone_dir: str, arrived_at: datetime |
     return reported(fetches, feed, zone_dir, landed, days, row_count or 0)
 
 
-def survey(payloads: DataFrame) -> Fetches:
+def triage(payloads: DataFrame) -> Fetches:
     """Decode every document once for its outcome, and keep just that."""
     failed, redelivered = F.count_if(~F.col("outcome").isin(*GOOD_OUTCOMES)), F.count_if(F.col("deliveries") > 1)
     log, facts = measured(fetch_log(payloads), F.collect_set(DAY), F.count("*"), failed, redelivered)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliomill.functions.times import wall_time
-from foliomill.jobs.landing import INDEX_DAY, LandingReport, arrival_time, fetches_among, raw_zone, reported, survey
+from foliomill.jobs.landing import INDEX_DAY, LandingReport, arrival_time, fetches_among, raw_zone, reported, triage
 from foliomill.operators.groups import broadcast_if_small, greatest_per_key
 from foliomill.sinks.partitioned import PartitionedFolder
 from foliomill.sources.payloads import GOOD_OUTCOMES, Feed, raw_rows, source_key, with_storage_stamps
@@ -35,7 +35,7 @@ class VersionedZone:
 
         A fetch that has landed before keeps its arrival time, and gets only the rows that a stop has left it without.
         """
-        fetches = survey(payloads)
+        fetches = triage(payloads)
         good = fetches.log.where(F.col("outcome").isin(*GOOD_OUTCOMES))
         chosen = greatest_per_key(good, INDEX_DAY, ["fetched_at", "fetch_id", "row_count"])
         listed = self.versions.read(self._versions_schema, fetches.days).select("fetch_id", "arrived_at")

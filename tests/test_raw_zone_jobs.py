@@ -143,7 +143,7 @@ def test_landed_rows_have_a_key_and_keep_their_first_arrival(spark, tmp_path):
 def test_documents_are_chosen_without_shuffling_their_bodies(spark, monkeypatch, room_for_all_ids):
     monkeypatch.setattr(landing, "MAX_BROADCAST_BYTES", room_for_all_ids)
     documents = payloads(spark, [fetch(1, "A"), fetch(2, "B"), fetch(3, "C")])
-    fetches = landing.survey(documents)
+    fetches = landing.triage(documents)
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         chosen = landing.fetches_among(documents, fetches, fetches.log.where("fetch_id < 3"))
         assert "hashpartitioning" not in plan_of(chosen)
