@@ -8,22 +8,26 @@ the other holders of their key. So every link that would join two components is
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.llm.runtime import stored
 from foliomill.operators.components import component_roots
-from foliomill.operators.groups import attach
+from foliomill.operators.groups import attach, broadcast_if_small
 
 _PARITY_FIELDS = [f"parity_{word}" for word in range(8)]
 PROFILE = f"struct<size: long, rest: long, {', '.join(f'{name}: long' for name in _PARITY_FIELDS)}>"
 _BLOCK_POSTINGS = 1000
+_TASK_LINKS = 500_000
 
 
 def as_fraction(threshold: float) -> Fraction:
@@ -96,8 +100,8 @@ def linked_roots(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     ``crowds`` comes from :func:`shared_postings`. ``sets`` has one row of ``node``, ``size`` and ``shingles`` for
     each node there; the shingles need only include those that other sets have too.
     """
-    with_heads = stored(_pairs(crowds.where("like_head"), "node", "head"), "pairs")
-    roots = component_roots(_verified(with_heads, sets, threshold).select("low", "high"))
+    with_heads = _verified(_pairs(crowds.where("like_head"), "node", "head"), sets)
+    roots = _roots(_links(with_heads, threshold).select("low", "high"))
 
     labelled = _with_root(_with_root(crowds, roots, "node"), roots, "head")
     # Two outsiders would meet twice, so they do only in one order.
@@ -106,13 +110,13 @@ def linked_roots(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     across = stored(met.join(with_heads, ["low", "high"], "anti"), "pairs")
     if across.isEmpty():
         return roots
-    return component_roots(_verified(across, sets, threshold).select("low", "high").union(roots))
+    return _roots(_links(_verified(across, sets), threshold).select("low", "high").union(roots))
 
 
 def all_links(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``low``, ``high`` and ``similarity`` of every two linked nodes, for the input of :func:`linked_roots`."""
     pairs = _candidates(crowds, crowds, F.col("guest.node") < F.col("node"), threshold)
-    return _verified(stored(pairs, "pairs"), sets, threshold)
+    return _links(_verified(pairs, sets), threshold)
 
 
 def with_component(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -151,13 +155,17 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
     return joined.withColumn(root, F.coalesce(root, node))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Store each pair with the ``overlap`` and the summed ``sizes`` of its sets."""
     for end in ("low", "high"):
         pairs = attach(pairs, sets.select("node", "size", "shingles").toDF(end, f"{end}_size", f"{end}_set"), [end])
     overlap, sizes = F.arrow_udf(_overlaps, "long")("low_set", "high_set"), F.col("low_size") + F.col("high_size")
-    counted = stored(pairs.select("low", "high", overlap.alias("overlap"), sizes.alias("sizes")), "overlaps")
+    return stored(pairs.select("low", "high", overlap.alias("overlap"), sizes.alias("sizes")), "overlaps")
+
+
+def _links(verified: DataFrame, threshold: Fraction) -> DataFrame:
     similarity = (F.col("overlap") / (F.col("sizes") - F.col("overlap"))).alias("similarity")
-    return counted.where(_suffices(F.col("overlap"), F.col("sizes"), threshold)).select("low", "high", similarity)
+    return verified.where(_suffices(F.col("overlap"), F.col("sizes"), threshold)).select("low", "high", similarity)
 
 
 def _overlaps(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -166,3 +174,26 @@ def _overlaps(ones: pa.Array, others: pa.Array) -> pa.Array:
         return np.count_nonzero(both[1:] == both[:-1])
 
     return pa.array(map(overlap, ones, others), pa.int64())
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """Each task first contracts a bounded share of the links to stars, which spares most passes over the graph."""
+    tasks = max(1, math.ceil(links.count() / _TASK_LINKS))
+    stars = links.repartition(tasks).mapInArrow(_contract, "node binary, root binary")
+    return broadcast_if_small(stars) if tasks == 1 else component_roots(stars)
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    links = pa.Table.from_batches(batches)
+    nodes = pc.unique(pa.chunked_array(links["low"].chunks + links["high"].chunks)).sort()
+    ends, roots = np.stack([pc.index_in(end, nodes).to_numpy() for end in links.columns]), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    joined = np.flatnonzero(roots != np.arange(len(nodes)))
+    yield pa.record_batch({"node": nodes.take(joined), "root": nodes.take(roots[joined])})

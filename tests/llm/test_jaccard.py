@@ -17,8 +17,9 @@ from foliomill.llm.jaccard import drop_near_duplicates, jaccard_components, jacc
 from tests.llm.corpora import bag, components_by_all_pairs, edited, frame, prose, shingles_of, tangled_corpus
 
 
-@pytest.mark.parametrize(("percent", "width"), [(80, 5), (50, 2)])
-def test_components_equal_those_of_all_pairs(spark, percent, width):
+@pytest.mark.parametrize(("percent", "width", "task_links"), [(80, 5, 10_000), (50, 2, 25)])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, percent, width, task_links):
+    monkeypatch.setattr(linking, "_TASK_LINKS", task_links)
     words = prose(random.Random(5), 15).split()
     # With five-word shingles the first two are exactly at the threshold, 8 of 10, and the third is below it.
     borderline = [(3000, " ".join(words[:12])), (3001, " ".join(words[:14])), (3002, " ".join(words[2:]))]
