@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.columns import named
 from foliomill.llm import arrays, linking
-from foliomill.llm.runtime import stored
+from foliomill.llm.runtime import settled, stored
 from foliomill.llm.shards import SHARD_BYTES, Repeats, Shards, text_hash
 from foliomill.llm.texts import shingle_sets, slices
 from foliomill.operators.groups import attach, broadcast_if_small
@@ -70,8 +70,12 @@ def jaccard_links(
 
 def _members(docs: DataFrame, threshold: float, shingle_words: int, shard_bytes: int) -> DataFrame:
     least = linking.as_fraction(threshold)
-    members, sets, crowds = _indexed(docs, least, shingle_words, shard_bytes)
-    return linking.with_component(members, linking.linked_roots(crowds, sets, least))
+
+    def connect() -> DataFrame:
+        members, sets, crowds = _indexed(docs, least, shingle_words, shard_bytes)
+        return linking.with_component(members, linking.linked_roots(crowds, sets, least))
+
+    return settled(docs.sparkSession, connect, "components")
 
 
 def _indexed(

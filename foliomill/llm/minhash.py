@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.columns import named
 from foliomill.llm import arrays, linking
-from foliomill.llm.runtime import prepare_workers, stored
+from foliomill.llm.runtime import prepare_workers, settled, stored
 from foliomill.llm.texts import shingle_sets, slices
 from foliomill.operators.groups import attach, broadcast_if_small
 
@@ -87,9 +88,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, settings: MinHash =
     like any others.
     """
     prepare_workers(docs.sparkSession)
-    least = linking.as_fraction(threshold)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return settled(docs.sparkSession, lambda: _components(texts, linking.as_fraction(threshold), settings), "groups")
 
+
+def _components(texts: DataFrame, least: Fraction, settings: MinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, hashes, sizes, offsets in _sets(batches, settings):
             keys = settings.band_keys(settings.signatures(hashes, sizes))

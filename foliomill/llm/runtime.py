@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 from importlib import resources
@@ -21,13 +22,14 @@ from pyspark.sql.types import StructType
 
 from foliomill.session import using_settings
 from foliomill.storage import Location
-from foliomill.workspace import new_folder
+from foliomill.workspace import new_folder, unique_name
 
 BATCH_BYTES = 5 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _WORKING_TABLE = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 _supplied: WeakSet[SparkContext] = WeakSet()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def prepare_workers(spark: SparkSession | None = None) -> None:
@@ -58,12 +60,27 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     it is compressed, and later steps read only the columns they need.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    step = _step_folder.get()
+    folder = f"{step}/{unique_name(purpose)}" if step else new_folder(spark, purpose)
     with using_settings(spark, _RELEASE_SHUFFLES):
         rows.write.options(**_WORKING_TABLE).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def settled(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """The :func:`stored` result of ``compute``. The tables that it stores on the way are removed afterwards."""
+    scratch = Location(spark, new_folder(spark, f"{purpose}_work"))
+    outer = _step_folder.set(scratch.path)
+    try:
+        with using_settings(spark, _RELEASE_SHUFFLES):
+            rows = compute()
+    finally:
+        _step_folder.reset(outer)
+    result = stored(rows, purpose)
+    scratch.discard()
+    return result
+
+
 def cogrouped(
     left: DataFrame,
     right: DataFrame,

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 from foliomill.llm.minhash import compare_texts, near_duplicates
+from foliomill.workspace import shared_folder
 from tests.llm.corpora import bag, components_by_all_pairs, edited, frame, prose, shingles_of, tangled_corpus
 
 
@@ -27,6 +29,7 @@ def test_verified_bands_give_the_components_of_all_pairs(spark):
     rows = tangled_corpus(1)
     expected = zip((doc_id for doc_id, _ in rows), components_by_all_pairs(rows), strict=True)
     assert bag(near_duplicates(frame(spark, rows))) == Counter(expected)
+    assert not list(Path(shared_folder(spark)).rglob("sketches_*"))
 
 
 def test_an_empty_table_gives_empty_results(spark):
