@@ -24,7 +24,7 @@ from foliomill.llm.vocabulary import share_vocabulary
 from foliomill.llm.word_tokens import load_word_encoder
 from foliomill.operators.ordered import running_sums
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 2 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 

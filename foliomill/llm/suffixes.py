@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -81,14 +80,9 @@ def remove_repeated_bytes(
 
 
 def whole_characters(kept: Column) -> Column:
-    """Remaining bytes as text, less the stray bytes of characters that a removed run cut in two."""
-
-    def repair(column: pa.Array) -> pa.Array:
-        return pa.array(map(partial(bytes.decode, errors="ignore"), column.fill_null(b"").to_pylist()), pa.string())
-
-    # Only the few texts that need it travel to Python.
-    as_text = F.try_validate_utf8(kept.cast("string"))
-    return F.coalesce(as_text, F.arrow_udf(repair, "string")(F.when(as_text.isNull(), kept)))
+    """Remaining bytes as text. One with stray bytes of a cut character loses those, and any replacement characters."""
+    text = kept.cast("string")
+    return F.coalesce(F.try_validate_utf8(text), F.replace(F.make_valid_utf8(text), F.lit("\ufffd")))
 
 
 class _Router:

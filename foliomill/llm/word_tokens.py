@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from foliomill.llm import arrays
 from foliomill.llm.texts import Texts
 
-_KNOWN_BYTES = 64 << 20
+_KNOWN_BYTES = 40 << 20
 _ENDS_A_WORD = np.isin(np.arange(256), list(b".,;:!?"))
 _PLAIN_WORD = re.compile("[a-z]+")
 _PROBE = "The  cat's\tHAT, e.g. 1,250.5 naïve Été!?\r\nSo... what; <b>x</b> unheardofword 漢字。 "
@@ -76,6 +76,8 @@ class WordEncoder:
         ]
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids = pa.concat_arrays([self._ids, _packed(found)])
+        # The memory of the smaller arrays just replaced would otherwise stay with the worker.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(rows[:-1])
 
 
