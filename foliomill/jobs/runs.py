@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.times import to_instant
 from foliomill.operators.as_of import attach_next_event
-from foliomill.operators.refine import refine
+from foliomill.operators.refine import known_segments, refine
 from foliomill.sinks.partitioned import Written
 from foliomill.sinks.refined import RefinedTable
 from foliomill.sources.notifications import dispatch
@@ -32,4 +32,4 @@ def refine_by_run(raw: DataFrame, runs: DataFrame, run_id: str, started_at: str)
     """
     timeline = runs.groupBy(started_at).agg(F.min(run_id).alias(run_id))
     taken = attach_next_event(raw, "arrived_at", timeline, started_at).dropna(subset=[started_at])
-    return refine(taken, to_instant(F.col(started_at)), carry=[run_id], foldable=True)
+    return refine(taken, to_instant(F.col(started_at)), carry=[run_id], foldable=True, segments=known_segments(raw))

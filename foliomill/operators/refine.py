@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foliomill.functions import times
 from foliomill.functions.columns import named
+from foliomill.operators.dictionary import Dictionary
 from foliomill.operators.drift import align, merge_schemas, union_drifting
 from foliomill.operators.roles import LANDING_STAMPS, ColumnRoles, discover_roles
 from foliomill.operators.summary import (
@@ -56,6 +57,7 @@ def refine(
     numbers_as_text: bool = False,
     carry: Sequence[str] = (),
     foldable: bool = False,
+    segments: Dictionary | None = None,
 ) -> DataFrame:
     """Summarise raw rows of any schema per asset, and date and classify the result.
 
@@ -67,6 +69,7 @@ def refine(
         quantity becomes 12345) and only serves to reproduce tables that were built that way.
     :param carry: raw columns whose greatest value is kept with each refined row.
     :param foldable: add the columns that :func:`fold_days` needs.
+    :param segments: the :func:`known_segments` of the raw rows. They change no result, but spare many runs a sort.
     """
     tables = [raw] if isinstance(raw, DataFrame) else list(raw)
     schema = merge_schemas([table.schema for table in tables])
@@ -89,6 +92,8 @@ def refine(
     with_segment, greatest = list(dict.fromkeys([*keys, SEGMENT])), _greatest(carry)
     if "segment" not in schema.names or {"segment", SEGMENT} & set(keys):
         summary = fold(rows, with_segment, greatest)
+    elif segments is not None:
+        summary = segments.decode(fold(segments.encode(rows, SEGMENT), keys, greatest), SEGMENT)
     elif isinstance(run_time, Column):
         # Many runs leave so many groups that a second shuffle would cost more than the sort.
         summary = fold(rows, keys, greatest)
@@ -106,9 +111,15 @@ def refine_input(raw: DataFrame) -> DataFrame:
     return raw.select([named(name) for name in names if name in needed])
 
 
+def known_segments(raw: DataFrame) -> Dictionary | None:
+    """Scan the raw rows for their segments. None if they have no such column, or too many to list."""
+    return Dictionary.of(raw, "segment") if "segment" in raw.columns else None
+
+
 def refine_days(raw: DataFrame, *, carry: Sequence[str] = (), foldable: bool = False) -> DataFrame:
     """Refine each day folder's rows as a run at the end of that day."""
-    return refine(raw, times.end_of_day(F.col("data_particao")), carry=carry, foldable=foldable)
+    run_time = times.end_of_day(F.col("data_particao"))
+    return refine(raw, run_time, carry=carry, foldable=foldable, segments=known_segments(raw))
 
 
 def fold_days(refined: DataFrame) -> DataFrame:

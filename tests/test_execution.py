@@ -10,6 +10,7 @@ import pytest
 
 from foliomill import refine
 from foliomill.jobs.security_history import SecurityHistory
+from foliomill.operators.refine import refine_days
 from foliomill.plans import notifications, portfolios, prices, quality
 from foliomill.session import using_settings
 from foliomill.sources.tables import read_table
@@ -23,6 +24,33 @@ def test_refining_reads_six_columns_and_sums_before_it_shuffles(spark, sample_di
     assert "partial_sum" in plan.rsplit("Exchange", 1)[1] and "Sort" not in plan.rsplit("Exchange", 1)[1]
 
 
+def test_refining_day_by_day_shuffles_once_and_sorts_nothing(spark, sample_dir):
+    plan = plan_of(refine_days(read_table(spark, sample_dir, "raw_portfolio")))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Sort" not in plan
+
+
+@pytest.mark.parametrize(
+    ("segments", "is_sorted"),
+    [
+        ([None, "😀".encode(), "\uffee".encode()], False),
+        ([b"b", b"", b"B"], False),
+        ([None], False),
+        ([b"%d" % number for number in range(1, 600)], True),
+        ([b"b", b"a" * 5000], True),
+        ([b"b", b"a\xff"], True),
+    ],
+)
+def test_a_day_keeps_its_smallest_segment_whether_or_not_the_segments_can_be_listed(spark, segments, is_sorted):
+    # Made-up sectors, one of them deliberately not UTF-8.
+    raw = spark.createDataFrame([(segment,) for segment in segments], "segment binary").selectExpr(
+        "'A' AS cod", "'a' AS asset", "'ON' AS type", "string(segment)", "1 AS part", "current_date AS data_particao"
+    )
+    refined = refine_days(raw)
+    smallest = min((segment for segment in segments if segment is not None), default=None)
+    assert refined.selectExpr("binary(segmento)", "quantidade_registros").collect() == [(smallest, len(segments))]
+    assert ("Sort" in plan_of(refined)) == is_sorted
+
+
 def test_unusable_prices_are_filtered_in_the_scan(spark, sample_dir):
     assert "GreaterThan(prcfchmt,0.0)" in plan_of(prices.daily_returns(spark, sample_dir))
 
