@@ -54,17 +54,20 @@ class Shards:
 
     A function that is applied to the shards sees one at a time, always in the same order: by id, null ids last. So
     a position within a shard means the same in every pass, also after a task is run again. The columns named in
-    ``carry`` come along as the struct ``carried``.
+    ``carry`` come along as the struct ``carried``. A row that is repeated very often is spread like any others.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, carry: Sequence[str] = ()) -> None:
         prepare_workers(docs.sparkSession)
         text = F.coalesce("text", F.lit("")).cast("binary")
-        self.total_bytes = docs.agg(F.sum(F.octet_length(text) + _ROW_BYTES)).first()[0] or 0
         carried = [F.struct(*map(named, carry)).alias("carried")] if carry else []
         rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), text_hash(), *carried)
+        self.total_bytes, repeated_bytes = _weigh(rows)
         count = max(1, math.ceil(self.total_bytes / shard_bytes))
-        self.rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)))
+        if repeated_bytes > shard_bytes:
+            self.rows = _dealt_in_turn(rows, count)
+        else:
+            self.rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)))
 
     def apply_with(
         self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
@@ -116,6 +119,28 @@ def shard_number(shard: pa.Table) -> int:
     return shard["shard"][0].as_py()
 
 
+def _weigh(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that one id has beyond its largest row."""
+    size = F.octet_length("text") + _ROW_BYTES
+    by_id = rows.groupBy("doc_id").agg(F.sum(size).alias("total"), F.max(size).alias("largest"))
+    total, repeated = by_id.agg(F.sum("total"), F.max(F.col("total") - F.col("largest"))).first()
+    return total or 0, repeated or 0
+
+
+def _dealt_in_turn(rows: DataFrame, count: int) -> DataFrame:
+    """Add a ``shard`` such that the copies of a row go to one shard after another.
+
+    No hash tells copies apart, and a random salt would differ when a task is run again. So they are counted, each
+    shard is sent the row once with its share of the count, and the copies are made again there.
+    """
+    copies, turn = F.col("copies"), F.col("turn")
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    turns = counted.withColumn("turn", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(count)))))
+    first = F.xxhash64(*[F.col(name).cast("string") for name in rows.columns if name != "text"]) % count
+    shares = turns.withColumn("shard", F.pmod(first + turn, F.lit(count))).repartition("shard")
+    return shares.withColumn("copy", F.explode(F.sequence(turn, copies, F.lit(count)))).select(*rows.columns, "shard")
+
+
 def _in_order(shard: pa.Table) -> pa.Table:
     return shard.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
 

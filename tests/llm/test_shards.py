@@ -1,4 +1,4 @@
-"""Corpus-wide counts of hashes, straight to their buckets and through relays."""
+"""Even shards, and corpus-wide counts of hashes, straight to their buckets and through relays."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from foliomill.llm import shards
 from foliomill.llm.texts import Texts
@@ -36,3 +37,16 @@ def test_every_word_learns_its_total_and_its_first_document(spark, monkeypatch,
     totals, firsts = Counter(word for _, word in mentions), {word: doc_id for doc_id, word in reversed(mentions)}
     assert plan_of(found).count("FlatMapCoGroupsInArrow") == 1 + relay_levels
     assert bag(found) == Counter((doc_id, totals[word], firsts[word]) for doc_id, word in mentions)
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_makes_up_most_of_the_corpus_is_spread_and_no_copy_is_lost(spark, doc_id):
+    rows = [(number, prose(random.Random(number), 10)) for number in range(100)]
+    rows += [(doc_id, rows[0][1])] * 1001
+    docs = frame(spark, rows).withColumn("tags", F.create_map(F.lit("kind"), F.lit("web")))
+    dealt = shards.Shards(docs, shard_bytes=5000, carry=["shard", "tags"]).rows
+    assert bag(dealt, "doc_id", "text", "carried.tags.kind") == Counter((i, text.encode(), "web") for i, text in rows)
+    sizes = bag(dealt, "shard")
+    assert len(sizes) > 20 and max(sizes.values()) < 1.5 * len(rows) / len(sizes)
+    again = shards.Shards(docs.repartition(5), shard_bytes=5000, carry=["shard", "tags"]).rows
+    assert bag(again, "doc_id", "shard") == bag(dealt, "doc_id", "shard")
