@@ -53,7 +53,10 @@ def _running(
 
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     results = {name: combine(aggregate(name).over(so_far), F.col(carried[name])) for name in values}
-    return attach(sliced, carries, piece, "left").withColumns(results).drop(_SLICE, *carried.values())
+    # The window would hash the slices' numbers, and so give one task several slices and others none.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    apart = sliced.repartitionById(tasks, F.col(_SLICE))
+    return attach(apart, carries, piece, "left").withColumns(results).drop(_SLICE, *carried.values())
 
 
 def calendar_of(rows: DataFrame, day: str) -> DataFrame:
