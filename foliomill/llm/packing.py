@@ -67,10 +67,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         histogram[size] = count
     slots = spark.sparkContext.broadcast(_Slots(plan_sequences(histogram), histogram))
 
-    # Sorting by a hash splits even a length that most pieces have over many tasks.
-    columns = list(map(named, pieces.columns))
-    rows = pieces.select(F.struct(*columns).alias("row"), length, F.xxhash64(*columns).alias("draw"))
-    ranked = running_sums(rows, ["length"], [F.col("draw")], {"rank": F.lit(1)})
+    # Sorting by a hash splits even a length that most pieces have over many tasks. Equal rows differ in where they lie.
+    columns, origin = list(map(named, pieces.columns)), pieces.metadataColumn("_metadata")
+    copy = F.xxhash64(origin["file_name"], origin["row_index"]).alias("copy")
+    rows = pieces.select(F.struct(*columns).alias("row"), length, F.xxhash64(*columns).alias("draw"), copy)
+    ranked = running_sums(rows, ["length"], [F.col("draw"), F.col("copy")], {"rank": F.lit(1)})
 
     def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
         return slots.value.find(lengths.to_numpy(), ranks.to_numpy() - 1)

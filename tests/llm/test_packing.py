@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from foliomill.llm.packing import assemble_sequences, pack_pieces, token_pieces
@@ -17,6 +18,7 @@ from foliomill.llm.packing_plan import best_fit, knapsack, plan_sequences
 from foliomill.llm.queries import WORD_TOKENIZER
 from foliomill.llm.vocabulary import vocabulary_path
 from foliomill.llm.word_tokens import WordEncoder
+from foliomill.session import using_settings
 from tests.llm.corpora import bag, frame, tangled_corpus
 
 AWKWARD = ["It's A.B.C., isn't it?!", "é ́x İstanbul ΟΔΟΣ\x1c\x85\xa0", "Big a<|endoftext|>. <|ENDOFTEXT|>", ""]
@@ -76,6 +78,14 @@ def test_sequences_hold_all_ids_without_gaps_and_with_little_room_to_spare(spark
     assert bag(assemble_sequences(packed), "sequence_id", "ids") == joined
 
 
+def test_copies_of_one_row_are_placed_by_many_tasks_and_each_in_its_own_slot(spark):
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        packed = pack_pieces(frame(spark, [(1, "same")] * 2000).withColumn("length", F.lit(4)), 8)
+        found = packed.select("sequence_id", "offset", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(sequence, offset) for sequence in range(1000) for offset in (0, 4)]
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
 def test_lengths_that_fit_nowhere_and_empty_tables(spark):
     pieces = spark.createDataFrame([(None, 7, 7), (0, 7, 7), (9, 7, 7), (8, 7, 7)], "length int, offset int, rank int")
     expected = [(None, 7, None, None), (0, 7, None, None), (9, 7, None, None), (8, 7, 0, 0)]
