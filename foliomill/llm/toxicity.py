@@ -22,6 +22,7 @@ from foliomill.llm.minhash import MinHash
 from foliomill.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from foliomill.llm.runtime import prepare_workers
 from foliomill.llm.texts import Texts, has_letter, slices, valid_text
+from foliomill.workspace import measured
 
 WINDOW_WORDS, WINDOW_STRIDE = 24, 20
 GRAM_WIDTHS = (5, 8)
@@ -56,24 +57,31 @@ def train_toxicity_model(
     labels: DataFrame,
     max_docs_per_class: int = 2500,
     max_bytes_per_class: int = 12 << 20,
+    max_example_bytes: int = 1 << 20,
     steps: int = 400,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from whole texts of ``docs`` whose ``doc_id`` has a non-null ``toxic`` in ``labels``.
 
     The sample is drawn by hash and bounded by ``max_docs_per_class`` and ``max_bytes_per_class``; nothing else is
-    collected, and a small one gets fewer than ``steps`` batches. A document labelled both ways is toxic. Without words
-    in both classes there is nothing to tell apart: every text then scores near 0, or near 1 if all examples are toxic.
+    collected, and a small one gets fewer than ``steps`` batches. A text over ``max_example_bytes`` is no example, since
+    it would crowd out its class, and an id with several texts gives one. A document labelled both ways is toxic, and
+    labels without a document do not count. Without words in both classes there is nothing to tell apart: every text
+    then scores near 0, or near 1 if all examples are toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    by_draw = known.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    present = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
+    present, [toxic_share] = measured(present, F.avg(F.col("toxic").cast("int")))
+    by_draw = present.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
     clean, toxic = (by_draw.where(own).orderBy("draw").limit(max_docs_per_class) for own in ("NOT toxic", "toxic"))
-    examples = docs.select("doc_id", valid_text("text").alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
+
+    texts = docs.select("doc_id", valid_text("text").alias("text")).where(F.octet_length("text") <= max_example_bytes)
+    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+    examples = drawn.groupBy("toxic", "draw").agg(F.max("text").alias("text"))
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
-    bounded = examples.distinct().withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes_per_class)
-    sample = bounded.toArrow().sort_by([(name, "ascending") for name in ("toxic", "draw", "text")])
-    toxic_share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    bounded = examples.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes_per_class)
+    sample = bounded.toArrow().sort_by([("toxic", "ascending"), ("draw", "ascending")])
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, steps, seed)
 
 

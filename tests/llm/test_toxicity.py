@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from foliomill.llm import toxicity
 from foliomill.llm.recurrent import Pass, initial_weights
 from foliomill.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpora import frame
@@ -50,6 +52,25 @@ def test_insults_are_found_anywhere_in_unseen_texts(spark):
     assert score_toxicity(frame(spark, []), model).count() == 0
 
 
+@pytest.fixture
+def drawn_sample(spark, monkeypatch):
+    """A function that gives the examples per label and the toxic share with which a model would be fitted."""
+    monkeypatch.setattr(toxicity, "fit", lambda _texts, toxic, share, *_: (Counter(toxic.tolist()), share))
+    return lambda docs, labels, **limits: train_toxicity_model(
+        frame(spark, docs), frame(spark, labels, LABELS), **limits
+    )
+
+
+def test_labels_of_absent_documents_take_no_place_in_the_sample(drawn_sample):
+    labels = [(i, i % 2) for i in range(20)] + [(i, 1) for i in range(100, 2000)]
+    assert drawn_sample([(i, "lamiso") for i in range(20)], labels, max_docs_per_class=8) == ({True: 8, False: 8}, 0.5)
+
+
+def test_neither_huge_texts_nor_one_id_with_many_texts_crowd_out_a_class(drawn_sample):
+    docs = [(i, "la " * (400_000 if i % 4 < 2 else 5)) for i in range(16)] + [(2, f"mi {i}") for i in range(500)]
+    assert drawn_sample(docs, [(i, i % 2) for i in range(16)], max_bytes_per_class=1000) == ({True: 4, False: 4}, 0.5)
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(1, 1)], 1)])
 def test_without_both_classes_all_texts_get_one_verdict(spark, labels, predicted):
     docs = frame(spark, [(1, "lamiso turen")])
