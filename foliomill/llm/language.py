@@ -19,14 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.llm import arrays
-from foliomill.llm.runtime import prepare_workers, stored
-from foliomill.llm.texts import SPACE, Texts, has_letter, slices, valid_text
+from foliomill.llm.runtime import prepare_workers
+from foliomill.llm.texts import SLICE_BYTES, SPACE, Texts, has_letter, slices, valid_text
 
 UNDETERMINED = "und"
 GRAM_WIDTHS = (2, 4)
 BUCKET_BITS = 17
 _BUCKETS = 1 << BUCKET_BITS
 _POOLED_SHARE = 0.01
+# Bytes times languages that are looked up at once.
+_CELLS = 1 << 22
 _EM_STEPS = 50
 _EM_TOLERANCE = 1e-3
 _MIXTURE = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
@@ -44,17 +46,16 @@ def train_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageM
     """Count the n-grams of every ``text`` under its ``lang``. Rows without a language or letters teach nothing.
 
     Each task sends its counts once, so the model's size depends only on the number of languages. More than
-    ``max_languages`` are refused, which bounds what is collected and broadcast.
+    ``max_languages`` are refused before anything is counted, which bounds what tasks hold and what is collected.
     """
     prepare_workers(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), valid_text("text").alias("text")).dropna(subset="lang")
-    partial = labelled.mapInArrow(_count_grams, "lang string, bucket int, grams long")
-    totals = stored(partial.groupBy("lang", "bucket").agg(F.sum("grams").alias("grams")), "language_grams")
-    languages = sorted(row.lang for row in totals.select("lang").distinct().take(max_languages + 1))
-    if len(languages) > max_languages:
+    if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"the lang column has more than {max_languages} values; raise max_languages")
 
-    table = totals.toArrow()
+    partial = labelled.mapInArrow(_count_grams, "lang string, bucket int, grams long")
+    table = partial.groupBy("lang", "bucket").agg(F.sum("grams").alias("grams")).toArrow()
+    languages = sorted(pc.unique(table["lang"]).to_pylist())
     counts = np.zeros((_BUCKETS, len(languages)))
     columns = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[table["bucket"].to_numpy(), columns] = table["grams"].to_numpy()
@@ -76,7 +77,7 @@ def language_mixture(text: Column | str, model: LanguageModel, penalty: float =
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def infer(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_infer(column[part], shared.value, penalty) for part in slices(column)])
+        return infer_mixtures(column, shared.value, penalty)
 
     return F.arrow_udf(infer, _MIXTURE)(valid_text(text))
 
@@ -87,6 +88,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     return found.select("doc_id", "mixture.*")
 
 
+def infer_mixtures(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
+    """:func:`language_mixture` for the texts of one batch. The more languages, the fewer texts are taken at once."""
+    slice_bytes = min(SLICE_BYTES, _CELLS // max(len(model.languages), 1))
+    return pa.concat_arrays([_infer(texts[part], model, penalty) for part in slices(texts, slice_bytes)])
+
+
 def _gram_buckets(texts: Texts) -> tuple[np.ndarray, list[np.ndarray]]:
     """The positions of all letters and word ends, and for each width the bucket of the n-gram that ends there."""
     letters = texts.data != SPACE
@@ -118,9 +125,14 @@ def _word_log_likelihoods(texts: Texts, model: LanguageModel) -> tuple[np.ndarra
     """Languages by words: each word's log likelihood, less that in its best language; and the words per text."""
     words = texts.words()
     positions, buckets = _gram_buckets(texts)
-    by_position = sum(model.log_probabilities.take(grams, axis=0) for grams in buckets)
+    starts = np.append(np.searchsorted(positions, words.starts), len(positions))
+    by_word = np.empty((len(model.languages), len(words.starts)), np.float32)
+    for first, count in zip(*arrays.equal_runs(starts[:-1] * len(model.languages) // _CELLS), strict=True):
+        own = starts[first : first + count + 1]
+        by_position = sum(model.log_probabilities.take(grams[own[0] : own[-1]], axis=0) for grams in buckets)
+        by_word[:, first : first + count] = np.add.reduceat(by_position, own[:-1] - own[0]).T
     # A byte lies in as many n-grams as the widths add up to, and would be counted that often.
-    by_word = np.add.reduceat(by_position, np.searchsorted(positions, words.starts)).T.copy() / sum(GRAM_WIDTHS)
+    by_word /= sum(GRAM_WIDTHS)
     # The floor keeps one very long word from underflowing.
     return np.maximum(by_word - by_word.max(axis=0), -50), words.counts
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from foliomill.llm.language import identify_languages, train_language_model
+from foliomill.llm import language
+from foliomill.llm.language import LanguageModel, identify_languages, infer_mixtures, train_language_model
 from tests.llm.corpora import frame
 
 SYLLABLES = {"ka": ["ka", "ri", "to", "mun"], "ße": ["ße", "ach", "ung", "ri"], "да": ["да", "нет", "ов", "ий"]}
@@ -49,6 +53,31 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
     assert all(row.lang_pred in SYLLABLES and 0 < row.score <= 1 for row in found[4:])
 
 
+def test_results_do_not_depend_on_how_much_is_looked_up_at_once(model, monkeypatch):
+    draw = random.Random(2)
+    texts = pa.array([speak(draw, "ka", size) + speak(draw, "ße", 300 - size) for size in range(0, 300, 20)] + [""])
+    at_once = infer_mixtures(texts, model, 2.0)
+    monkeypatch.setattr(language, "_CELLS", 100)
+    assert infer_mixtures(texts, model, 2.0) == at_once
+
+
+def test_many_languages_need_little_memory(model):
+    unlikely = np.full((len(model.log_probabilities), 197), -20, np.float32)
+    many = LanguageModel((*model.languages, *map(str, range(197))), np.hstack([model.log_probabilities, unlikely]))
+    texts = pa.array([speak(random.Random(3), "ka", 300)] * 250)
+    tracemalloc.start()
+    found = infer_mixtures(texts, many, 2.0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert set(found.field("lang_pred").to_pylist()) == {"ka"} and peak < 100 << 20
+
+
+def test_too_many_languages_are_refused_before_any_text_is_counted(spark, monkeypatch):
+    monkeypatch.delattr(language, "_count_grams")
+    with pytest.raises(ValueError, match="more than 3 values"):
+        train_language_model(frame(spark, [(i, "kari", str(i)) for i in range(4)], SCHEMA), max_languages=3)
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(frame(spark, []), model).count() == 0
     untaught = train_language_model(frame(spark, [], SCHEMA))
