@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,21 @@ from foliomill.llm.vocabulary import share_vocabulary
 
 # The split pattern that goes with the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that Unicode added after version 16.0. To tiktoken they are neither, and so they are here.
+_NEWER = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
 _PIECES = regex.compile(SPLIT_PATTERN)
+# Slower, and the same wherever none of those characters occurs.
+_PIECES_WITH_NEWER = regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_NEWER}]", SPLIT_PATTERN), regex.VERSION1)
 # The pattern always cuts between a visible character and a space, whatever stands around them.
 _NEXT_CUT, _LAST_CUT = regex.compile(r"\S "), regex.compile(r"\S ", regex.REVERSE)
 # Each distinct word of a slice is encoded once, so larger slices save work.
@@ -47,7 +62,9 @@ class Codec:
         cuts = np.flatnonzero(is_cut)
         words = arrays.binary_column(data, cuts).dictionary_encode()
 
-        matches = map(_PIECES.findall, words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False))
+        spelled = words.dictionary.cast(pa.string())
+        pattern = _PIECES_WITH_NEWER if pc.match_substring_regex(spelled, _NEWER).true_count else _PIECES
+        matches = map(pattern.findall, spelled.to_numpy(zero_copy_only=False))
         pieces = pa.array(matches, pa.list_(pa.string()), size=len(words.dictionary))
         tokens, piece_ends = self.tokens.encode(pieces.values)
         by_word = arrays.binary_column(tokens, piece_ends[pieces.offsets.to_numpy()])

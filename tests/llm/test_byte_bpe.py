@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import random
+import sys
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -49,6 +51,14 @@ def test_ids_are_the_same_in_bulk_and_one_by_one(codec, expected_ids):
     assert [codec.encode(pa.array([text]))[0].as_py() for text in texts[:50]] == list(map(expected_ids, texts[:50]))
 
 
+def test_every_assigned_character_is_split_alike(codec, expected_ids):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The contraction is a piece of its own only after a letter, a digit or white space.
+    texts = ["'s".join(assigned[first : first + 500]) + "'s" for first in range(0, len(assigned), 500)]
+    found = codec.encode(pa.array(texts)).to_pylist()
+    assert [text[0] for text, ids in zip(texts, found, strict=True) if ids != expected_ids(text)] == []
+
+
 def test_a_table_holds_the_last_token_of_every_prefix_and_grows_by_appending(codec, expected_ids):
     word, table = "internationalisationsssssaaaaaa", []
     for end in range(1, len(word) + 1):
