@@ -7,20 +7,23 @@ Nothing is collected or broadcast, so both sides can be of any size.
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.llm import arrays
 from foliomill.llm.runtime import cogrouped, prepare_workers
 
-_PRODUCT_CELLS = 1 << 20
+_PART_COMPONENTS = 1 << 22
+_MAX_PART_ROWS = 1 << 16
+# The scores of one product stay in the processor's cache while the best are selected.
+_PRODUCT_ROWS, _PRODUCT_COLUMNS = 128, 2048
 _LONG = np.iinfo(np.int64)
 _TOP_LISTS = "query_id long, variant long, shard long, best array<struct<loss: long, vec_id: long>>"
 
@@ -42,8 +45,8 @@ def top_k_search(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    block_rows: int = 8192,
-    shard_rows: int = 8192,
+    block_rows: int = _MAX_PART_ROWS,
+    shard_rows: int = _MAX_PART_ROWS,
     fan_in: int = 64,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if fewer.
@@ -52,14 +55,17 @@ def top_k_search(
     candidates of its own id. A repeated row counts once as a query and each time as a candidate; different vectors
     under one id are different queries. A shorter vector is padded with zeros, and scores beyond the range of a long
     are held at its ends. If either table is empty, so is the result.
+
+    Blocks and shards get fewer rows than given where the vectors are so long that a matrix would pass four million
+    components, and shards also where there would be fewer tiles than cores.
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1 and fan_in at least 2")
     prepare_workers(queries.sparkSession)
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-    shards = max(1, math.ceil(candidates.count() / shard_rows))
-    asking = _tiled(queries, "block", blocks, "shard", shards).withColumn("variant", F.xxhash64("vector"))
-    asked = _tiled(candidates, "shard", shards, "block", blocks)
+    blocks, cores = _part_count(queries, block_rows), queries.sparkSession.sparkContext.defaultParallelism
+    shards = max(_part_count(candidates, shard_rows), math.ceil(cores / blocks))
+    asking = _packed(queries, blocks, 1).select(F.col("part").alias("block"), _every(shards).alias("shard"), "packed")
+    asked = _packed(candidates, shards, k).select(_every(blocks).alias("block"), F.col("part").alias("shard"), "packed")
     lists = cogrouped(asking, asked, ["block", "shard"], partial(_search_tile, k=k), _TOP_LISTS)
 
     while shards > 1:
@@ -71,58 +77,93 @@ def top_k_search(
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", score)
 
 
-def _tiled(vectors: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
-    """Each distinct row with its number of ``copies``, once for every tile that its part belongs to."""
-    distinct = vectors.groupBy("vec_id", "vector").agg(F.count("*").alias("copies"))
-    part = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(own_parts))
-    every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_parts - 1)))
-    return distinct.select("*", part.alias(own), every_other.alias(other))
+def _part_count(vectors: DataFrame, max_rows: int) -> int:
+    rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return max(1, math.ceil(rows / max_rows), math.ceil(rows * (width or 0) / _PART_COMPONENTS))
+
+
+def _every(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
+
+
+def _packed(vectors: DataFrame, parts: int, useful_copies: int) -> DataFrame:
+    """One row for each ``part``. Of a repeated row it has as many copies as can show in a result."""
+    distinct = vectors.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(useful_copies)).alias("copies"))
+    part = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts))
+    dealt = distinct.withColumns({"part": part, "variant": F.xxhash64("vector")})
+    return dealt.groupBy("part").applyInArrow(_pack, "part long, packed binary")
+
+
+def _pack(rows: pa.Table) -> pa.Table:
+    """A part's ids, variants and matrix as one value: by ascending id, in the narrowest integers that hold it."""
+    rows = rows.sort_by("vec_id")
+    lengths, values = pc.list_value_length(rows["vector"]).to_numpy(), pc.list_flatten(rows["vector"]).to_numpy()
+    narrowest = np.min_scalar_type(min(values.min(initial=0), ~values.max(initial=0)))
+    matrix = np.zeros((len(rows), lengths.max()), narrowest)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    copies, packed = arrays.owners_of(rows["copies"].to_numpy()), io.BytesIO()
+    for array in (rows["vec_id"].to_numpy(), rows["variant"].to_numpy(), matrix):
+        np.save(packed, array[copies])
+    return pa.table({"part": rows["part"][:1], "packed": [packed.getvalue()]})
+
+
+def _unpack(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    packed = io.BytesIO(part["packed"][0].as_py())
+    return np.load(packed), np.load(packed), np.load(packed)
+
+
+def _exact_factors(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices in the fastest type in which the products of their rows are exact.
+
+    No partial sum exceeds the product of the two rows' norms. Floats hold integers up to 2**24 and doubles up to
+    2**53, of which a bit is spared for the rounding of the norms. Larger sums need Python's own integers.
+    """
+    left, right = left[:, : right.shape[1]], right[:, : left.shape[1]]
+    largest = math.prod(np.linalg.norm(side, axis=1).max() for side in (left, right))
+    exact_type = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else object
+    return left.astype(exact_type), right.astype(exact_type)
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix = np.zeros((len(rows), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
-    return matrix
+def _scores(left: np.ndarray, right: np.ndarray, query_ids: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The inner products, with minus infinity where a query meets its own id among the ascending ``ids``."""
+    scores = left @ right.T
+    scores = scores.clip(_LONG.min, _LONG.max) if scores.dtype == object else scores
+    firsts = np.searchsorted(ids, query_ids)
+    own = np.searchsorted(ids, query_ids, "right") - firsts
+    scores[arrays.owners_of(own), arrays.ranges(firsts, own)] = -np.inf
+    return scores
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The exact inner products, a few rows of ``left`` at a time, with the number of the first of those rows."""
-    largest = math.prod(np.abs(side.astype(np.float64)).max(initial=0) for side in (left, right)) * left.shape[1]
-    # Doubles hold integers exactly up to 2**53 and multiply fast. Larger sums need Python's own integers.
-    exact_type = np.float64 if largest < 2**53 else object
-    left, right = left.astype(exact_type), right.astype(exact_type).T
-    step = max(1, _PRODUCT_CELLS // right.shape[1])
-    for first in range(0, len(left), step):
-        scores = left[first : first + step] @ right
-        yield first, (scores.clip(_LONG.min, _LONG.max) if exact_type is object else scores).astype(np.int64)
+def _select(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Take each row's ``k`` highest scores out, best first, with their ids. Ties go to the left."""
+    rows, ids = np.arange(len(scores)), np.broadcast_to(ids, scores.shape)
+    best_scores, best_ids = np.empty_like(scores[:, :k]), np.empty_like(ids[:, :k])
+    for place in range(best_scores.shape[1]):
+        columns = scores.argmax(axis=1)
+        best_scores[:, place], best_ids[:, place] = scores[rows, columns], ids[rows, columns]
+        scores[rows, columns] = -np.inf
+    return best_scores, best_ids
 
 
-def _select(scores: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of each row's ``k`` highest eligible scores, without sorting. Ties go to the left."""
-    masked = np.where(eligible, scores, _LONG.min)
-    at = max(scores.shape[1] - k, 0)
-    bar = np.partition(masked, at, axis=1)[:, [at]]
-    above, level = masked > bar, eligible & (scores == bar)
-    room = k - above.sum(axis=1, keepdims=True)
-    return np.nonzero(above | (level & (level.cumsum(axis=1, dtype=np.int32) <= room)))
+def _runs(size: int, step: int) -> list[slice]:
+    return [slice(first, first + step) for first in range(0, size, step)]
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """Each query's top list. A score is kept as its complement, the ``loss``, so that the best entry sorts first."""
-    hits = [np.zeros((3, 0), np.int64)]
-    if len(queries) and len(candidates):
-        candidates = candidates.sort_by("vec_id")
-        candidates = candidates.take(arrays.owners_of(np.minimum(candidates["copies"].to_numpy(), k)))
-        width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates))
-        query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-        for first, scores in _products(_matrix(queries, width), _matrix(candidates, width)):
-            rows, columns = _select(scores, query_ids[first : first + len(scores), None] != ids, k)
-            hits.append(np.stack([ids[columns], ~scores[rows, columns], rows + first]))
-    found = np.concatenate(hits, axis=1)
-    ids, losses, rows = found[:, np.lexsort(found)]
-    entries = pa.StructArray.from_arrays([losses, ids], ["loss", "vec_id"])
-    best = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(queries) + 1)), entries)
-    return pa.table(
-        {"query_id": queries["vec_id"], "variant": queries["variant"], "shard": queries["shard"], "best": best}
-    )
+    if not (len(block) and len(shard)):
+        return pa.table({})
+    (query_ids, variants, left), (ids, _, right) = _unpack(block), _unpack(shard)
+    left, right = _exact_factors(left, right)
+
+    def search(rows: slice) -> tuple[np.ndarray, np.ndarray]:
+        strips = _runs(len(ids), _PRODUCT_COLUMNS)
+        tops = [_select(_scores(left[rows], right[own], query_ids[rows], ids[own]), ids[own], k) for own in strips]
+        return _select(*map(np.hstack, zip(*tops, strict=True)), k)
+
+    scores, hits = map(np.vstack, zip(*map(search, _runs(len(query_ids), _PRODUCT_ROWS)), strict=True))
+    found = scores > -np.inf
+    entries = pa.StructArray.from_arrays([~scores[found].astype(np.int64), hits[found]], ["loss", "vec_id"])
+    best = pa.ListArray.from_arrays(arrays.offsets_of(found.sum(axis=1)), entries)
+    shards = pa.repeat(shard["shard"][0], len(query_ids))
+    return pa.table({"query_id": query_ids, "variant": variants, "shard": shards, "best": best})

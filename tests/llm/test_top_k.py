@@ -6,8 +6,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from foliomill.llm import top_k
 from foliomill.llm.top_k import quantise, top_k_search
 from tests.llm.corpora import bag, frame
 
@@ -37,6 +41,29 @@ def test_many_tiles_and_merge_levels_with_ties_and_odd_rows(spark):
     assert search(spark, rows, 5, block_rows=10, shard_rows=30, fan_in=3) == by_all_pairs(rows, 5)
 
 
+def test_shards_of_several_products_give_the_order_of_a_full_sort(spark):
+    matrix = np.random.default_rng(0).integers(-3, 4, (40_000, 6))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(matrix)), "vector": list(matrix)}))
+    expected = Counter()
+    for query in range(0, len(matrix), 250):
+        scores = matrix @ matrix[query]
+        best = [i for i in np.argsort(-scores, kind="stable")[:8].tolist() if i != query][:7]
+        expected.update((query, rank, i, scores[i]) for rank, i in enumerate(best, 1))
+    assert bag(top_k_search(vectors.where(F.col("vec_id") % 250 == 0), vectors, 7)) == expected
+
+
+@pytest.mark.parametrize("edge", [2**7, 2**12, 2**15, 2**31])
+def test_components_at_the_edges_of_the_number_types_stay_exact(spark, edge):
+    rows = [(0, [edge, 1]), (1, [edge, 1]), (2, [edge, 2]), (3, [edge - 1, 0]), (10, [-edge, 1]), (11, [-edge - 1, 3])]
+    rows = [(i, [x / 256 for x in vector]) for i, vector in rows]
+    assert search(spark, rows, 5) == by_all_pairs(rows, 5)
+
+
+def test_long_vectors_get_smaller_parts(spark):
+    vectors = spark.range(10_000).select(F.array_repeat(F.col("id"), 4096).alias("vector"))
+    assert top_k._part_count(vectors, max_rows=10_000) == 10
+
+
 def test_scores_beyond_the_precision_of_doubles_and_fewer_candidates_than_k(spark):
     rows = [(0, [2.0**22, 1 / 256]), (1, [2.0**22, 1 / 256]), (2, [2.0**22, 2 / 256])]
     assert search(spark, rows, 5) == Counter([(0, 1, 2, 2**60 + 2), (0, 2, 1, 2**60 + 1)])
