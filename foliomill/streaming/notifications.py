@@ -14,8 +14,10 @@ from foliomill.sinks.sharded import ShardedFolder
 from foliomill.sources.notifications import records, triggers
 from foliomill.streaming.runner import for_each_batch, state_on_disk, state_stores
 
+_BURST_PLACE = ["bucket_name", "folder", "shard"]
 _BURST_SCHEMA = (
-    "bucket_name string, folder string, first_at timestamp_ntz, last_at timestamp_ntz, trigger_count bigint"
+    "bucket_name string, folder string, first_at timestamp_ntz, last_at timestamp_ntz, trigger_count bigint, "
+    "first_batch bigint, last_batch bigint, shard int"
 )
 
 
@@ -55,7 +57,8 @@ def keep_trigger_bursts(
 
     Session windows would need a watermark and drop what comes after it. Here the stored bursts are the state:
     a late trigger extends one, or joins two. Triggers are first counted per slot as long as the gap, since
-    those always share a burst, so a folder of any size brings at most one row per slot into the window.
+    those always share a burst, so a folder of any size brings at most one row per slot into the window. A batch
+    only appends its own bursts; they meet the earlier ones when the table is read or a shard is compacted.
     """
     table = ShardedFolder(notification_stream.sparkSession, table_dir, ["folder"], shards)
     folder = folder_of(with_equals_signs(F.col("object_key"))).alias("folder")
@@ -68,26 +71,39 @@ def keep_trigger_bursts(
             F.max("received_at").alias("last_at"),
             F.count("*").alias("trigger_count"),
         )
-        stamps = {"batch": F.lit(number).cast("bigint"), "shard": table.shard_of("bucket_name", "folder")}
-        table.merge(slots.drop("slot").withColumns(stamps), lambda old, new: _join_bursts(old, new, gap_seconds))
+        stamps = dict.fromkeys(["first_batch", "last_batch"], F.lit(number).cast("bigint"))
+        spans = slots.drop("slot").withColumns({**stamps, "shard": table.shard_of("bucket_name", "folder")})
+        table.absorb(spans, joined)
+
+    def joined(spans: DataFrame) -> DataFrame:
+        return _join_bursts(_without_replays(spans), gap_seconds)
 
     for_each_batch(placed, store, checkpoint_dir)
-    return table.read(StructType.fromDDL(_BURST_SCHEMA))
+    return joined(table.read(StructType.fromDDL(_BURST_SCHEMA))).drop("first_batch", "last_batch", "shard")
+
+
+def _without_replays(spans: DataFrame) -> DataFrame:
+    """Each batch's spans once, stamped with the range of batches that their folder then holds.
+
+    Counts cannot be added twice. A replayed span either equals a stored one, or its batch lies in a compacted range.
+    """
+    folder, is_compacted = Window.partitionBy(*_BURST_PLACE), F.col("first_batch") < F.col("last_batch")
+    compacted_until = F.max(F.when(is_compacted, F.col("last_batch")).otherwise(-1)).over(folder)
+    marked = spans.distinct().withColumn("counts", is_compacted | (F.col("last_batch") > compacted_until))
+    held = {"first_batch": F.min("first_batch").over(folder), "last_batch": F.max("last_batch").over(folder)}
+    return marked.where("counts").drop("counts").withColumns(held)
 
 
-def _join_bursts(stored: DataFrame, slots: DataFrame, gap_seconds: int) -> DataFrame:
-    place = ["bucket_name", "folder", "shard"]
-    # Counts cannot be added twice, so a replayed batch skips the folders that already bear its number.
-    spans = stored.unionByName(slots.join(stored, [*place, "batch"], "left_anti"))
-    in_time = Window.partitionBy(*place).orderBy("first_at", "last_at", "batch")
+def _join_bursts(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    in_time = Window.partitionBy(*_BURST_PLACE).orderBy("first_at", "last_at")
     reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("after_gap", times.seconds_between(reached, F.col("first_at")) > gap_seconds)
-    bursts = spans.withColumn("burst", F.count_if("after_gap").over(in_time)).groupBy(*place, "burst")
+    spans = spans.withColumn("burst", F.count_if("after_gap").over(in_time))
+    bursts = spans.groupBy(*_BURST_PLACE, "first_batch", "last_batch", "burst")
     return bursts.agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         F.sum("trigger_count").alias("trigger_count"),
-        F.max("batch").alias("batch"),
     ).drop("burst")
 
 

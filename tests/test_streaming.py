@@ -13,6 +13,7 @@ from foliomill import PORTFOLIO_FEED, RefinedTable, refine_new_files
 from foliomill.plans import landing_sql, streams_sql
 from foliomill.session import using_settings
 from foliomill.sinks.partitioned import PartitionedFolder
+from foliomill.sinks.sharded import APPENDS_SETTING, ShardedFolder
 from foliomill.sources.tables import DECLARED_SCHEMAS, NOTIFICATIONS_SCHEMA, stream_file_names, stream_folder
 from foliomill.streaming.landing import keep_current_members, keep_hourly_figures, land_new_fetches
 from foliomill.streaming.notifications import keep_live_objects, keep_trigger_bursts, request_runs
@@ -83,6 +84,27 @@ def test_a_late_trigger_joins_two_bursts(spark, tmp_path):
     assert_rows(bursts_after(5), [("raw", "data", at(3), at(3, 9, 10), 3)])
 
 
+def test_bursts_are_appended_and_count_once_when_replayed_after_compaction(spark, tmp_path):
+    def deliver(minute):
+        trigger = notification(minute, record("data/a.parquet"), received_at=at(3, 9, minute))
+        add_file(tmp_path / "inbox", NOTIFICATIONS_SCHEMA, [trigger])
+
+    bursts = partial(run, spark, tmp_path, keep_trigger_bursts, NOTIFICATIONS_SCHEMA)
+    with using_settings(spark, {APPENDS_SETTING: "3"}):
+        deliver(0)
+        bursts()
+        files = data_files(tmp_path / "table")
+        deliver(0)
+        assert_rows(bursts(), [("raw", "data", at(3), at(3), 2)])
+        assert files < data_files(tmp_path / "table")
+
+        deliver(4)
+        with stopped_after(ShardedFolder, "absorb"), pytest.raises(StreamingQueryException):
+            bursts()
+        assert len(data_files(tmp_path / "table")) == 1
+        assert_rows(bursts(), [("raw", "data", at(3), at(3, 9, 4), 3)])
+
+
 def test_each_run_refines_the_new_files_only(spark, tmp_path, table):
     add_file(tmp_path / "raw", RAW_SCHEMA, [("A", "1")])
     refine = partial(refine_new_files, stream_folder(spark, str(tmp_path / "raw"), RAW_SCHEMA), table)
