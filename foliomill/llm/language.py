@@ -157,6 +157,17 @@ def _fit_shares(likelihoods: np.ndarray, counts: np.ndarray, allowed: np.ndarray
     return shares, fit
 
 
+def _fit_few(
+    likelihoods: np.ndarray, starts: np.ndarray, counts: np.ndarray, allowed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_fit_shares` for the texts whose words begin at ``starts``, at the cost of their allowed languages."""
+    few = np.argsort(~allowed, axis=0, kind="stable")[: allowed.sum(axis=0).max()]
+    own = likelihoods[np.repeat(few, counts, axis=1), arrays.ranges(starts, counts)]
+    shares, texts = np.zeros(allowed.shape), np.arange(len(counts))
+    shares[few, texts], fit = _fit_shares(own, counts, allowed[few, texts])
+    return shares, fit
+
+
 def select_languages(log_likelihoods: np.ndarray, counts: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Languages by texts: the shares under each text's selected set; and the probability of that set.
 
@@ -177,8 +188,7 @@ def select_languages(log_likelihoods: np.ndarray, counts: np.ndarray, penalty: f
         if len(tried):
             allowed = shares[:, tried] > 0
             allowed[candidate[tried], np.arange(len(tried))] = True
-            own_words = likelihoods.take(arrays.ranges(starts[tried], counts[tried]), axis=1)
-            wider_shares, wider_fit = _fit_shares(own_words, counts[tried], allowed)
+            wider_shares, wider_fit = _fit_few(likelihoods, starts[tried], counts[tried], allowed)
             gained = wider_fit - fit[tried] > cost[tried]
             shares[:, tried[gained]], fit[tried[gained]] = wider_shares[:, gained], wider_fit[gained]
     return shares, (odds * (shares > 0)).sum(axis=0) / odds.sum(axis=0)
