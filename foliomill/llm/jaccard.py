@@ -43,13 +43,17 @@ def jaccard_components(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """One whole row of each of the :func:`jaccard_components`: one with the smallest id, even if it is repeated."""
+    """One whole row of each of the :func:`jaccard_components`: that with the smallest id.
+
+    Among several rows of that id a hash of all columns decides, so the order of the input plays no part.
+    """
     members = _members(docs, threshold, shingle_words, shard_bytes).where(F.col("node").isNotNull())
     may_stay = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("may_stay")
     verdicts = broadcast_if_small(members.select("doc_id", "text_hash", "node_root", may_stay).distinct())
     rows = docs.select("doc_id", text_hash(), F.struct(*map(named, docs.columns)).alias("row"))
     judged = attach(rows, verdicts, ["doc_id", "text_hash"], "left")
-    chosen = judged.where("may_stay").groupBy("node_root").agg(F.min_by("row", "text_hash").alias("row"))
+    first = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+    chosen = judged.where("may_stay").groupBy("node_root").agg(first.alias("row"))
     return judged.where(F.col("node_root").isNull()).select("row.*").union(chosen.select("row.*"))
 
 

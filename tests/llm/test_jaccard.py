@@ -55,6 +55,12 @@ def test_one_whole_row_of_each_group_stays_and_near_copies_are_not_all_paired(sp
     assert len(verified) == len(set(verified)) < 10 * len(rows)
 
 
+def test_the_row_that_stays_does_not_depend_on_the_order_of_the_input(spark):
+    rows, schema = [(1, "one and the same", source) for source in "abcd"], "doc_id long, text string, source string"
+    kept = [drop_near_duplicates(frame(spark, order, schema)).collect() for order in (rows, rows[::-1])]
+    assert len(kept[0]) == 1 and kept[0] == kept[1]
+
+
 def test_each_filter_rejects_on_its_own_and_none_a_similar_pair(spark):
     hashes = np.random.default_rng(0).integers(0, 2**63, 300).astype(np.uint64)
     # Start, end and size of the set: similar, too long, too late in its set, with another suffix.
