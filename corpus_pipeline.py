@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables from which models
-learn. All but the last return the columns they were given, whatever those are. An empty table stays empty.
+learn. All but the last return the columns they were given, whatever their names. An empty table stays empty. Texts
+are read whole, however long, and a null in any other column does not count against a document.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.functions.columns import named
 from foliomill.llm import jaccard, language, suffixes, toxicity
 from foliomill.llm.queries import packing_layout
 from foliomill.llm.runtime import stored
@@ -19,40 +21,55 @@ MAX_TOXICITY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no learned language prevails, such as null texts and those without letters."""
+    """Drop the documents in which no learned language prevails, such as null texts and those without letters.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     model = language.train_language_model(read_table(spark, sf_dir, "documents"))
     return docs.where(language.language_mixture("text", model)["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones finds toxic. Null and empty texts stay."""
+    """Drop the documents that a model of the labelled ones finds toxic. Null and empty texts stay.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     model = toxicity.train_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity_score("text", model) < MAX_TOXICITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, near copies and repeated rows. Texts without words all stay."""
+    """Keep one row of each group of copies, near copies and repeated rows: that with the smallest id, null last.
+
+    Null texts and those without words all stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every string of 200 bytes that occurs twice, and drop the documents that consist of nothing else.
 
-    A null text becomes empty. ``n_chars`` is counted anew where something was cut.
+    Repeated rows repeat each other. ``n_chars`` is counted anew where something was cut, and all other rows stay
+    exactly as they were, those with null or empty texts too.
     """
-    others = [name for name in docs.columns if name != "text"]
-    cleaned = suffixes.remove_repeated_bytes(docs, carry=others)
-    untouched = F.col("n_removed") == 0
-    left = cleaned.where(untouched | (F.col("n_removed") < F.col("n_bytes")))
-    left = left.withColumn("text", suffixes.whole_characters(F.col("kept")))
-    columns = {name: F.col("carried")[name] for name in others} | {"text": F.col("text")}
+    # The text travels once: among the other columns only whether it was null.
+    row = F.struct(*map(named, docs.columns)).withField("text", F.isnull("text"))
+    cleaned = suffixes.remove_repeated_bytes(docs.select("doc_id", "text", row.alias("row")), carry=["row"])
+    columns, is_cut = {name: F.col("carried.row")[name] for name in docs.columns}, F.col("n_removed") > 0
+    whole = F.when(~columns["text"], F.col("kept").cast("string"))
+    left = cleaned.where(~is_cut | (F.col("n_removed") < F.col("n_bytes")))
+    left = left.withColumn("text", F.when(is_cut, suffixes.whole_characters(F.col("kept"))).otherwise(whole))
+    columns["text"] = F.col("text")
     if "n_chars" in columns:
-        columns["n_chars"] = F.when(untouched, columns["n_chars"]).otherwise(F.length("text"))
-    return left.select([columns[name].alias(name) for name in docs.columns])
+        columns["n_chars"] = F.when(is_cut, F.length("text")).otherwise(columns["n_chars"])
+    return left.select([value.alias(name) for name, value in columns.items()])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each document, with its place in a sequence. An empty text is its end token alone."""
+    """One row for each piece of each document, with its place in a sequence.
+
+    A null or empty text is its end token alone, and repeated rows each get places of their own.
+    """
     return packing_layout(docs)
 
 

@@ -14,6 +14,7 @@ Doc = tuple[int | None, str | None]
 
 # Names that the operators use for columns of their own.
 CLASHING = ["shard", "node", "score", "row", "size", "length", "digest", "ids", "kept", "text_hash", "odd.name"]
+CLASHING += ["carried", "copies", "n_removed", "component_id", "node_root", "toxic", "piece", "offset", "payload"]
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:

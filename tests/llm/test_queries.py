@@ -30,6 +30,12 @@ def sample(data_dir, name: str):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas()
 
 
+def everyday_words(data_dir) -> list[str]:
+    """The commonest words of the English documents that are labelled clean."""
+    known = sample(data_dir, "documents").merge(sample(data_dir, "labels")).query("lang == 'en' and toxic == 0")
+    return [word for word, _ in Counter(" ".join(known.text).split()).most_common(300) if word.isalpha()]
+
+
 def test_held_out_languages_are_right(spark, sample_dir):
     found = queries.language_id(spark, sample_dir).drop("languages").toPandas().merge(sample(sample_dir, "documents"))
     assert found.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in found.doc_id]
@@ -57,8 +63,7 @@ def test_suffix_dedup_of_the_sample_equals_a_count_of_all_windows(spark, data_ro
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, sample_dir):
     # Made-up documents: everyday words of the sample in random order, and insults that its labels teach.
-    known = sample(sample_dir, "documents").merge(sample(sample_dir, "labels")).query("lang == 'en' and toxic == 0")
-    words = [word for word, _ in Counter(" ".join(known.text).split()).most_common(300) if word.isalpha()]
+    words = everyday_words(sample_dir)
     one, two, three, four, passage = (" ".join(random.Random(seed).choices(words, k=150)) for seed in range(5))
     texts = {
         1: one,
