@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 GRAM_WIDTHS = (2, 4)
 BUCKET_BITS = 17
 _BUCKETS = 1 << BUCKET_BITS
+_LEAD = max(GRAM_WIDTHS) - 1
 _POOLED_SHARE = 0.01
 # Bytes times languages that are looked up at once.
 _CELLS = 1 << 22
@@ -41,6 +42,11 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
+    @property
+    def slice_bytes(self) -> int:
+        """How much text to look up at once: the more languages, the less."""
+        return min(SLICE_BYTES, _CELLS // max(len(self.languages), 1))
+
 
 def train_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     """Count the n-grams of every ``text`` under its ``lang``. Rows without a language or letters teach nothing.
@@ -89,23 +95,32 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 
 
 def infer_mixtures(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
-    """:func:`language_mixture` for the texts of one batch. The more languages, the fewer texts are taken at once."""
-    slice_bytes = min(SLICE_BYTES, _CELLS // max(len(model.languages), 1))
-    return pa.concat_arrays([_infer(texts[part], model, penalty) for part in slices(texts, slice_bytes)])
+    """:func:`language_mixture` for the texts of one batch."""
+    return pa.concat_arrays([_infer(texts[part], model, penalty) for part in slices(texts, model.slice_bytes)])
 
 
-def _gram_buckets(texts: Texts) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The positions of all letters and word ends, and for each width the bucket of the n-gram that ends there."""
+def _spaced(column: pa.Array) -> Texts:
+    """The words of each text, with one space after each. Spaces in front keep its n-grams from the text before."""
+    texts = Texts.letters_of(column)
     letters = texts.data != SPACE
-    positions = np.flatnonzero(letters | np.roll(letters, 1))
-    lead = max(GRAM_WIDTHS) - 1
-    # Spaces before each text keep its first n-grams apart from the text before it.
-    counts = np.diff(np.searchsorted(positions, texts.offsets))
-    places = np.arange(len(positions)) + lead * (arrays.owners_of(counts) + 1)
-    spaced = np.full(len(positions) + lead * len(counts), SPACE, np.uint8)
-    spaced[places] = texts.data[positions]
-    hashes = [arrays.byte_gram_hashes(spaced, width)[places - (width - 1)] for width in GRAM_WIDTHS]
-    return positions, [(grams >> np.uint64(64 - BUCKET_BITS)).view(np.int64) for grams in hashes]
+    kept, fronts = letters | np.roll(letters, 1), np.repeat(texts.offsets[:-1], _LEAD)
+    sizes = np.add.reduceat(kept, texts.offsets[:-1], dtype=np.int32) + _LEAD
+    return Texts(np.insert(texts.data, fronts, SPACE)[np.insert(kept, fronts, True)], arrays.offsets_of(sizes))
+
+
+def _gram_buckets(spaced: Texts, start: int, end: int) -> list[np.ndarray]:
+    """For each width, the buckets of the n-grams that end in a range of bytes, at a letter or just after a word."""
+    data = spaced.data[start - _LEAD : end]
+    counted = (data[_LEAD:] != SPACE) | (data[_LEAD - 1 : -1] != SPACE)
+    hashes = [arrays.byte_gram_hashes(data[_LEAD + 1 - width :], width)[counted] for width in GRAM_WIDTHS]
+    return [(grams >> np.uint64(64 - BUCKET_BITS)).view(np.int64) for grams in hashes]
+
+
+def _all_buckets(column: pa.Array) -> Iterator[np.ndarray]:
+    """The buckets of all n-grams of some texts, in runs that are bounded however long a text is."""
+    for spaced in (_spaced(column[part]) for part in slices(column)):
+        for start in range(_LEAD, len(spaced.data), SLICE_BYTES):
+            yield from _gram_buckets(spaced, start, start + SLICE_BYTES)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,24 +128,22 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             column = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for part in slices(column):
-                for buckets in _gram_buckets(Texts.letters_of(column[part]))[1]:
-                    counts[lang.as_py()] += np.bincount(buckets, minlength=_BUCKETS)
+            for buckets in _all_buckets(column):
+                counts[lang.as_py()] += np.bincount(buckets, minlength=_BUCKETS)
     for lang, grams in counts.items():
         seen = np.flatnonzero(grams).astype(np.int32)
         yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "grams": grams[seen]})
 
 
-def _word_log_likelihoods(texts: Texts, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+def _word_log_likelihoods(spaced: Texts, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Languages by words: each word's log likelihood, less that in its best language; and the words per text."""
-    words = texts.words()
-    positions, buckets = _gram_buckets(texts)
-    starts = np.append(np.searchsorted(positions, words.starts), len(positions))
+    words = spaced.words()
     by_word = np.empty((len(model.languages), len(words.starts)), np.float32)
-    for first, count in zip(*arrays.equal_runs(starts[:-1] * len(model.languages) // _CELLS), strict=True):
-        own = starts[first : first + count + 1]
-        by_position = sum(model.log_probabilities.take(grams[own[0] : own[-1]], axis=0) for grams in buckets)
-        by_word[:, first : first + count] = np.add.reduceat(by_position, own[:-1] - own[0]).T
+    for first, count in zip(*arrays.equal_runs(words.starts // model.slice_bytes), strict=True):
+        starts, sizes = words.starts[first : first + count], words.sizes[first : first + count] + 1
+        buckets = _gram_buckets(spaced, starts[0], starts[-1] + sizes[-1])
+        by_position = sum(model.log_probabilities.take(grams, axis=0) for grams in buckets)
+        by_word[:, first : first + count] = np.add.reduceat(by_position, arrays.offsets_of(sizes)[:-1]).T
     # A byte lies in as many n-grams as the widths add up to, and would be counted that often.
     by_word /= sum(GRAM_WIDTHS)
     # The floor keeps one very long word from underflowing.
@@ -199,7 +212,7 @@ def _infer(column: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
     shares, scores = np.zeros((len(column), len(names))), np.zeros(len(column))
     lettered = np.flatnonzero(has_letter(column))
     if len(lettered) and model.languages:
-        words = _word_log_likelihoods(Texts.letters_of(column.take(lettered)), model)
+        words = _word_log_likelihoods(_spaced(column.take(lettered)), model)
         selected, certainty = select_languages(*words, penalty)
         shares[lettered, 1:], scores[lettered] = selected.T, np.clip(selected.max(axis=0) * certainty, 0, 1)
     rows, languages = np.nonzero(shares)
