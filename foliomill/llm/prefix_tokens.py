@@ -9,6 +9,7 @@ Antwerpen and Neubeck, "So many tokens, so little time" (2024).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from foliomill.llm import arrays
 _NEVER = 1 << 31
 # With fewer pieces than this, a step in numpy costs more than a step in Python for each of them.
 _FEW_PIECES = 48
+_REMEMBERED_PAIRS = 1 << 16
 
 
 class PrefixTokens:
@@ -37,17 +39,17 @@ class PrefixTokens:
                 self._learn_merge(token, ranks[token])
 
         # Every suffix of a token, shortest first, with the longest token that it ends in.
-        self._endings: dict[bytes, int] = {}
+        endings: dict[bytes, int] = {}
         suffixes = {token[start:] for token in self._ranks for start in range(len(token))}
         for suffix in sorted(suffixes, key=lambda suffix: (len(suffix), suffix)):
-            self._endings[suffix] = self._ranks[suffix] if suffix in self._ranks else self._endings[suffix[1:]]
-        self._shorter = np.array([self._endings.get(token[1:], -1) for token in self.spellings], np.int32)
+            endings[suffix] = self._ranks[suffix] if suffix in self._ranks else endings[suffix[1:]]
+        self._shorter = np.array([endings.get(token[1:], -1) for token in self.spellings], np.int32)
         self._sizes = np.array([len(token) for token in self.spellings], np.int32)
 
         # The same tables for lookups in bulk. A suffix is found by its first byte and the number of its rest.
-        numbers = {suffix: number for number, suffix in enumerate(self._endings)}
+        numbers = {suffix: number for number, suffix in enumerate(endings)}
         self._suffix_index = pd.Index([numbers.get(suffix[1:], -1) << 8 | suffix[0] for suffix in numbers])
-        self._suffix_tokens = np.array(list(self._endings.values()), np.int32)
+        self._suffix_tokens = np.array(list(endings.values()), np.int32)
         self._merge_index = pd.Index(list(self._merges), dtype=np.int64)
         self._merge_ranks = np.array([*self._merges.values(), _NEVER])
         self._half_table = np.array([self._halves.get(rank, (-1, -1)) for rank in range(len(self.spellings))]).T.copy()
@@ -58,22 +60,28 @@ class PrefixTokens:
         table = self._tables(data, offsets)
         chosen = np.zeros(len(data), bool)
         starts, ends = offsets[:-1], offsets[1:]
-        while (unfinished := ends > starts).any():
+        while np.count_nonzero(unfinished := ends > starts) > _FEW_PIECES:
             starts, ends = starts[unfinished], ends[unfinished]
             chosen[ends - 1] = True
             ends = ends - self._sizes[table[ends - 1]]
+        for start, end in zip(starts[unfinished].tolist(), ends[unfinished].tolist(), strict=True):
+            while end > start:
+                chosen[end - 1] = True
+                end -= len(self.spellings[table.item(end - 1)])
         return table[chosen].astype("<u4"), arrays.offsets_of(chosen)[offsets]
 
     def extend(self, table: Sequence[int], data: bytes) -> list[int]:
         """The valid last token of every non-empty prefix of ``data``, given the ``table`` of its first prefixes."""
-        table = list(table)
-        for end in range(len(table) + 1, len(data) + 1):
-            start = end - 1
-            while start and data[start - 1 : end] in self._endings:
-                start -= 1
-            token = self._endings[data[start:end]]
-            while (start := end - len(self.spellings[token])) and not self._stay_apart(table[start - 1], token):
-                token = self._endings[self.spellings[token][1:]]
+        known = min(len(table), int(self._sizes.max()))
+        tail = np.frombuffer(data, np.uint8)[len(table) - known :]
+        return self._continued(list(table), self._longest_tokens(tail, np.array([0, len(tail)]))[known:].tolist())
+
+    def _continued(self, table: list[int], longest: list[int]) -> list[int]:
+        """Grow a table byte by byte, given the ``longest`` token that ends at each further byte."""
+        stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        for end, token in enumerate(longest, len(table) + 1):
+            while (start := end - len(self.spellings[token])) and not stay_apart(table[start - 1], token):
+                token = self._shorter.item(token)
             table.append(token)
         return table
 
@@ -145,5 +153,6 @@ class PrefixTokens:
                 doubtful = doubtful.compress(~self._all_stay_apart(table[doubtful - self._sizes[tokens]], tokens))
                 table[doubtful] = self._shorter[table[doubtful]]
         for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-            table[start:end] = self.extend(table[start:end][:size].tolist(), data[start:end].tobytes())
+            own = table[start:end].tolist()
+            table[start:end] = self._continued(own[:size], own[size:])
         return table

@@ -67,6 +67,14 @@ def test_a_table_holds_the_last_token_of_every_prefix_and_grows_by_appending(cod
     assert table == codec.tokens.extend([], word.encode())
 
 
+@pytest.mark.parametrize("letters", ["-", ".", "abcdefghijklmnop", "漢字日本語"])
+def test_one_very_long_piece_is_encoded_exactly_at_once_and_in_two_appends(codec, expected_ids, letters):
+    text = "".join(random.Random(2).choices(letters, k=5000))
+    assert codec.encode(pa.array([text]))[0].as_py() == expected_ids(text)
+    first_part = codec.tokens.extend([], text.encode()[:1234])
+    assert codec.tokens.extend(first_part, text.encode()) == codec.tokens.extend([], text.encode())
+
+
 def test_documents_are_encoded_and_decoded_exactly(spark, rank_path, expected_ids):
     rows = tangled_corpus()
     encoded = byte_bpe.encode_documents(frame(spark, rows), rank_path)
