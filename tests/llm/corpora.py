@@ -20,7 +20,7 @@ CLASHING += ["carried", "copies", "n_removed", "component_id", "node_root", "tox
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """Rows in two partitions, with extra columns whose names clash with the operators' own."""
     table = spark.createDataFrame(spark.sparkContext.parallelize(list(rows), 2), schema)
-    return table.withColumns({name: F.lit("extra") for name in CLASHING})
+    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
 
 
 def bag(table: DataFrame, *columns: str) -> Counter:
