@@ -9,6 +9,7 @@ whole documents.
 from __future__ import annotations
 
 import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,12 +64,13 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from whole texts of ``docs`` whose ``doc_id`` has a non-null ``toxic`` in ``labels``.
 
-    The sample is drawn by hash and bounded by ``max_docs_per_class`` and ``max_bytes_per_class``; nothing else is
-    collected, and a small one gets fewer than ``steps`` batches. A text over ``max_example_bytes`` is no example, since
-    it would crowd out its class, and an id with several texts gives one. A document labelled both ways is toxic, and
-    labels without a document do not count. Without words in both classes there is nothing to tell apart: every text
-    then scores near 0, or near 1 if all examples are toxic.
+    The sample is drawn by hash and bounded by ``max_docs_per_class`` and ``max_bytes_per_class``. One task fits it, in
+    fewer than ``steps`` batches if it is small, and only the model is collected. A text over ``max_example_bytes`` is
+    no example, since it would crowd out its class, and an id with several texts gives one. A document labelled both
+    ways is toxic, and labels without a document do not count. Without words in both classes there is nothing to tell
+    apart: every text then scores near 0, or near 1 if all examples are toxic.
     """
+    prepare_workers(docs.sparkSession)
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
@@ -81,8 +83,15 @@ def train_toxicity_model(
     examples = drawn.groupBy("toxic", "draw").agg(F.max("text").alias("text"))
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
     bounded = examples.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes_per_class)
-    sample = bounded.toArrow().sort_by([("toxic", "ascending"), ("draw", "ascending")])
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, steps, seed)
+
+    def fit_sample(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("toxic", "ascending"), ("draw", "ascending")])
+        model = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, steps, seed)
+        return pa.table({"model": [pickle.dumps(model)]})
+
+    if fitted := bounded.groupBy().applyInArrow(fit_sample, "model binary").collect():
+        return pickle.loads(fitted[0].model)
+    return fit(pa.array([], pa.string()), np.zeros(0, bool), 0, steps, seed)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -199,7 +208,7 @@ def _without_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 def _holders(texts: pa.Array) -> tuple[pd.Series, pd.Series]:
     """For every word and for every n-gram, how many of the texts hold it."""
     totals = [pd.Series(0, pd.Index([], np.uint64))] * 2
-    for part in slices(texts, _SLICE_BYTES):
+    for part in slices(texts, _SLICE_BYTES // 2):
         features, words, grams = _Features(texts[part]), [], []
         gram_starts = arrays.offsets_of(features.gram_counts)
         for own in map(pd.unique, np.split(features.numbers, features.offsets[1:-1])):
