@@ -71,3 +71,24 @@ def test_compaction_does_not_open_the_asset_files_again_for_each_step(spark, mon
         monkeypatch.setattr(asset_table, name, lambda rows, step=step: [opened.extend(rows.inputFiles()), step(rows)])
     assert compact(asset_table) == [day(3)] and not opened
     assert_rows(asset_table.read().select("cod", "generations"), [("A", 2)])
+
+
+def tasks_of(rows):
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
+@pytest.fixture
+def codes(spark):
+    """More codes than cores, in a session that makes a split of every file."""
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        yield [f"C{number}" for number in range(3 * spark.sparkContext.defaultParallelism)]
+
+
+def test_a_published_table_is_read_by_few_tasks_and_a_lookup_opens_only_its_folder(spark, tmp_path, asset_table, codes):
+    for on in (3, 4):
+        asset_table.append(refine(portfolio(spark, map(member, codes)), at(on)))
+    for rows in (asset_table.read(), asset_table.stored([day(3), day(4)])):
+        assert rows.count() == 2 * len(codes) and tasks_of(rows) <= spark.sparkContext.defaultParallelism
+    for file in data_files(tmp_path / f"partition_date={day(3)}" / "partition_acao=C1"):
+        file.write_text("damaged on purpose for the test")
+    assert asset_table.read().where("partition_acao = 'C0'").count() == 2
