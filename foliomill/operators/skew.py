@@ -14,11 +14,15 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foliomill.operators.groups import attach, top_per_key
+from foliomill.workspace import measured
 
+# A task holds its rows once for every aggregate and sort, which comes to nearly 1 kB a row. Spark would size it by the
+# compressed bytes of the shuffle, some 20 a row, and would never exceed the session's number of partitions.
+ROWS_PER_TASK = 250_000
 # A key with fewer rows is never hot, whatever its share of the table.
 MIN_HOT_ROWS = 20_000
 # Pieces are hashed to partitions, so they must be small enough for a few to share one.
@@ -102,25 +106,35 @@ def split_hot_keys(
 
     It must treat each key on its own. ``spread_by`` names the columns that tell the rows of a group apart.
     """
-    salts = _salts_of_hot_keys(rows, key)
+    sizes, [total] = measured(rows.groupBy(key).count(), F.sum("count"))
+    partitions = partitions_for(rows.sparkSession, total or 0)
+    salts = _salts_of_hot_keys(sizes, total, partitions)
+
+    def ordinary(some: DataFrame) -> DataFrame:
+        return compute(some.repartition(partitions, key) if partitions else some.repartition(key), SmallGroups())
+
     hot = salts.column(key).to_pylist()
     if not hot:
-        return compute(rows.repartition(key), SmallGroups())
+        return ordinary(rows)
     is_hot = F.col(key).isin(hot) | (F.isnull(key) & (None in hot))
-    ordinary = compute(rows.where(~is_hot.eqNullSafe(True)).repartition(key), SmallGroups())
     huge_groups = HugeGroups(rows.sparkSession.createDataFrame(salts), spread_by)
-    return ordinary.unionByName(compute(rows.where(is_hot), huge_groups))
+    return ordinary(rows.where(~is_hot.eqNullSafe(True))).unionByName(compute(rows.where(is_hot), huge_groups))
+
+
+def partitions_for(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks share these rows, in whole rounds of all cores. None if Spark cannot make a task too large."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(row_count / ROWS_PER_TASK / cores) if row_count > ROWS_PER_TASK else None
 
 
-def _salts_of_hot_keys(rows: DataFrame, key: str) -> pa.Table:
+def _salts_of_hot_keys(sizes: DataFrame, total: int | None, partitions: int | None) -> pa.Table:
     """The keys that would each fill over half of an average shuffle partition, and how many pieces each needs.
 
     There cannot be more than two such keys for each partition, which bounds the result.
     """
-    halves = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    table = Observation()
-    sizes = rows.groupBy(key).count().observe(table, F.sum("count").alias("rows"))
+    key = sizes.columns[0]
+    halves = 2 * max(int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")), partitions or 0)
     largest = sizes.where(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count")).limit(halves).toArrow()
-    loads = [size * halves / table.get["rows"] for size in largest.column("count").to_pylist()]
+    loads = [size * halves / total for size in largest.column("count").to_pylist()]
     pieces = [math.ceil(load * _PIECES_PER_HALF) for load in loads if load > 1]
     return pa.table({key: largest.column(key)[: len(pieces)], "pieces": pieces})
