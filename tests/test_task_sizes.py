@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from foliomill.learning.abnormal_files import file_signals
 from foliomill.operators import groups, skew
 from foliomill.plans import named_queries
 from foliomill.sources.tables import read_table
@@ -43,3 +44,7 @@ def assert_sized_by_rows(monkeypatch, raw, result, key="index_code"):
 )
 def test_work_per_index_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch, hostile_dir, raw, name):
     assert_sized_by_rows(monkeypatch, raw, lambda: named_queries()[name](spark, hostile_dir))
+
+
+def test_file_signals_take_as_many_tasks_as_their_rows_need(monkeypatch, raw):
+    assert_sized_by_rows(monkeypatch, raw, lambda: file_signals(raw))
