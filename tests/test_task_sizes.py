@@ -42,6 +42,7 @@ def assert_sized_by_rows(monkeypatch, raw, result, key="index_code"):
         "class_transitions",
         "weight_trend",
         "capped_weights",
+        "index_concentration",
     ],
 )
 def test_work_per_index_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch, hostile_dir, raw, name):
