@@ -9,7 +9,7 @@ from foliomill.analytics.portfolios import PORTFOLIO, last_listings, members, pe
 from foliomill.analytics.prices import closes, overnight_growth, security_history
 from foliomill.functions.numbers import units_from_text
 from foliomill.functions.times import month_start
-from foliomill.operators.groups import attach, broadcast_if_small
+from foliomill.operators.groups import Lookup, attach
 from foliomill.operators.skew import Groups, split_hot_keys
 from foliomill.operators.summary import NO_SEGMENT
 from foliomill.sources.raw_zone import DAY, FETCHED_AT
@@ -36,11 +36,11 @@ def last_known_closes(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def market_values(raw: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each member's quantity at its last known close, and that value's percentage of its portfolio's."""
-    prices = broadcast_if_small(last_known_closes(raw, quotes))
+    prices = Lookup.computed(last_known_closes(raw, quotes), ["cod", DAY])
 
     def valued(rows: DataFrame, groups: Groups) -> DataFrame:
         holdings = members(rows, groups).select(*PORTFOLIO, "cod", "quantity")
-        priced = attach(holdings, prices, ["cod", DAY], "left")
+        priced = groups.with_lookup(holdings, prices, "left")
         values = priced.withColumn("market_value", F.col("quantity") * F.col("close_price"))
         return groups.with_aggregates(values, PORTFOLIO, {"total": F.sum("market_value")})
 
@@ -104,10 +104,10 @@ def chained_levels(raw: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def sector_contributions(raw: DataFrame, quotes: DataFrame) -> DataFrame:
     """What each sector's priced members added to each index's daily returns over a month, without compounding."""
-    growths = broadcast_if_small(overnight_growth(quotes))
+    growths = Lookup.computed(overnight_growth(quotes), ["cod", DAY])
 
     def priced(rows: DataFrame, groups: Groups) -> DataFrame:
-        held = attach(members(rows, groups).where(F.col("weight") > 0), growths, ["cod", DAY])
+        held = groups.with_lookup(members(rows, groups).where(F.col("weight") > 0), growths)
         return groups.with_aggregates(held, PORTFOLIO, {"priced_weight": F.sum("weight")})
 
     sector = F.coalesce("segment", F.lit(NO_SEGMENT)).alias("sector")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,15 +27,49 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def attach_in_partitions(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], partitions: int, how: str = "inner"
+) -> DataFrame:
+    """:func:`attach` in a given number of tasks, for rows among which no key is hot."""
+
+    def keyed(side: DataFrame) -> DataFrame:
+        # Structs with null fields are equal, and a plain equality lets the join keep these partitions.
+        return side.withColumn("_key", F.struct(*map(named, keys))).drop(*keys).repartition(partitions, "_key")
+
+    joined = keyed(rows).join(keyed(per_key), "_key", how)
+    columns = dict.fromkeys([*rows.columns, *joined.columns[1:]])
+    return joined.select([F.col("_key")[name].alias(name) if name in keys else named(name) for name in columns])
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row for each value of its ``keys``."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    is_broadcast: bool = False
+
+    @classmethod
+    def computed(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
+        """A lookup in :func:`broadcast_if_small` rows."""
+        stored, is_small = _stored_for_joining(rows)
+        return cls(stored, keys, is_small)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a flat table now, and mark it for broadcasting if its measured size allows.
 
     Adaptive execution makes the same choice, but only after it has shuffled the other side of the join.
     """
+    return _stored_for_joining(rows)[0]
+
+
+def _stored_for_joining(rows: DataFrame) -> tuple[DataFrame, bool]:
     varying = [named(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_bytes = sum((F.nvl(F.octet_length(value), F.lit(0)) for value in varying), F.lit(8 * (len(rows.columns) + 2)))
     stored, [size] = measured(rows, F.sum(row_bytes))
-    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+    is_small = (size or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored, is_small
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliomill.operators.groups import attach, top_per_key
+from foliomill.operators.groups import Lookup, attach, attach_in_partitions, top_per_key
 from foliomill.workspace import measured
 
 # A task holds its rows once for every aggregate and sort, which comes to nearly 1 kB a row. Spark would size it by the
@@ -44,9 +44,16 @@ class Groups(Protocol):
     def with_calendar(self, rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
         """Add the ``position`` of the row's day among its group's days, and the ``previous_date`` and ``next_date``."""
 
+    def with_lookup(self, rows: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
+        """Join the rows to a table whose keys cut across the groups."""
 
+
+@dataclass(frozen=True)
 class SmallGroups(Groups):
-    """For groups that fit in a task."""
+    """For groups that fit in a task. A large table is kept in a number of ``partitions`` by its ``key``."""
+
+    key: str | None = None
+    partitions: int | None = None
 
     def with_aggregates(self, rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
         group = Window.partitionBy(*keys)
@@ -66,6 +73,12 @@ class SmallGroups(Groups):
         }
         return rows.withColumn("_day", F.unix_date(day)).withColumns(place).drop("_day")
 
+    def with_lookup(self, rows: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
+        if lookup.is_broadcast or not self.partitions:
+            return attach(rows, lookup.rows, lookup.keys, how)
+        joined = attach_in_partitions(rows, lookup.rows, lookup.keys, self.partitions, how)
+        return joined.repartition(self.partitions, self.key)
+
 
 @dataclass(frozen=True)
 class HugeGroups(Groups):
@@ -90,6 +103,9 @@ class HugeGroups(Groups):
         days = SmallGroups().with_calendar(rows.select(*keys, day).distinct(), keys, day)
         return self._attach_salted(rows, days, [*keys, day])
 
+    def with_lookup(self, rows: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
+        return attach(rows, lookup.rows, lookup.keys, how)
+
     def _attach_salted(self, rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
         key = self.salts.columns[0]
         salts, pieces = F.broadcast(self.salts.toDF(key, "_pieces")), F.col("_pieces")
@@ -111,7 +127,8 @@ def split_hot_keys(
     salts = _salts_of_hot_keys(sizes, total, partitions)
 
     def ordinary(some: DataFrame) -> DataFrame:
-        return compute(some.repartition(partitions, key) if partitions else some.repartition(key), SmallGroups())
+        together = some.repartition(partitions, key) if partitions else some.repartition(key)
+        return compute(together, SmallGroups(key, partitions))
 
     hot = salts.column(key).to_pylist()
     if not hot:

@@ -43,6 +43,8 @@ def assert_sized_by_rows(monkeypatch, raw, result, key="index_code"):
         "weight_trend",
         "capped_weights",
         "index_concentration",
+        "holdings_market_value",
+        "segment_return_attribution",
     ],
 )
 def test_work_per_index_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch, hostile_dir, raw, name):
