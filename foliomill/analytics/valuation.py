@@ -92,14 +92,19 @@ def chained_levels(raw: DataFrame, quotes: DataFrame) -> DataFrame:
 
     A member is *priced* if it has a positive weight and closes on both days. Without any, the growth is 1.
     """
-    listed = attach(per_index(raw, last_listings), overnight_growth(quotes), ["cod", DAY], "left")
+    overnight = Lookup(overnight_growth(quotes), ["cod", DAY])
     weight = F.when((F.col("weight") > 0) & F.isnotnull("price_growth"), F.col("weight"))
-    growths = listed.groupBy(*PORTFOLIO).agg(
-        F.count(weight).alias("priced_members"),
-        F.nvl(F.sum(weight * F.col("price_growth")) / F.sum(weight), F.lit(1.0)).alias("growth"),
-    )
     so_far = Window.partitionBy("index_code").orderBy(DAY)
-    return growths.withColumn("index_level", BASE_LEVEL * F.product("growth").over(so_far))
+
+    def levels(rows: DataFrame, groups: Groups) -> DataFrame:
+        listed = groups.with_lookup(last_listings(rows, groups), overnight, "left")
+        growths = listed.groupBy(*PORTFOLIO).agg(
+            F.count(weight).alias("priced_members"),
+            F.nvl(F.sum(weight * F.col("price_growth")) / F.sum(weight), F.lit(1.0)).alias("growth"),
+        )
+        return growths.withColumn("index_level", BASE_LEVEL * F.product("growth").over(so_far))
+
+    return per_index(raw, levels)
 
 
 def sector_contributions(raw: DataFrame, quotes: DataFrame) -> DataFrame:
