@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foliomill.analytics.portfolios import PORTFOLIO, members, per_index
 from foliomill.functions.columns import is_blank
-from foliomill.operators.groups import attach, most_frequent
+from foliomill.operators.groups import Lookup, most_frequent
 from foliomill.operators.skew import Groups
 from foliomill.operators.summary import NO_SEGMENT
 from foliomill.sources.raw_zone import DAY
@@ -22,10 +22,14 @@ def sector_breakdown(raw: DataFrame) -> DataFrame:
     that publish none.
     """
     sectors = most_frequent(raw.where(~is_blank(F.col("segment"))), ["cod", DAY], ["segment"])
-    placed = attach(per_index(raw, members).drop("segment"), sectors, ["cod", DAY], "left")
-    return placed.groupBy(*PORTFOLIO, F.coalesce("segment", F.lit(NO_SEGMENT)).alias("sector")).agg(
-        F.count("*").alias("member_count"), F.sum("weight").alias("sector_weight")
-    )
+
+    def by_sector(rows: DataFrame, groups: Groups) -> DataFrame:
+        placed = groups.with_lookup(members(rows, groups).drop("segment"), Lookup(sectors, ["cod", DAY]), "left")
+        return placed.groupBy(*PORTFOLIO, F.coalesce("segment", F.lit(NO_SEGMENT)).alias("sector")).agg(
+            F.count("*").alias("member_count"), F.sum("weight").alias("sector_weight")
+        )
+
+    return per_index(raw, by_sector)
 
 
 def concentration(raw: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ def assert_sized_by_rows(monkeypatch, raw, result, key="index_code"):
         "holdings_market_value",
         "segment_return_attribution",
         "index_levels",
+        "segment_weights",
     ],
 )
 def test_work_per_index_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch, hostile_dir, raw, name):
