@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from foliomill import RefinedTable, refine
 from foliomill.jobs.maintenance import compact
+from foliomill.plans import refining
 from foliomill.session import using_settings
 from foliomill.sinks import small_files
 from foliomill.sinks.partitioned import PartitionedFolder, Written
+from foliomill.sources.tables import RAW_PORTFOLIO_SCHEMA, RAW_QUOTES_SCHEMA
 from foliomill.workspace import unique_name
-from tests.building import at, data_files, day, frame, member, portfolio
+from tests.building import add_file, at, bar, data_files, day, frame, member, portfolio
 from tests.comparing import assert_rows, assert_same
 from tests.hostile import ODD_CODES
 
@@ -92,3 +95,19 @@ def test_a_published_table_is_read_by_few_tasks_and_a_lookup_opens_only_its_fold
     for file in data_files(tmp_path / f"partition_date={day(3)}" / "partition_acao=C1"):
         file.write_text("damaged on purpose for the test")
     assert asset_table.read().where("partition_acao = 'C0'").count() == 2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        refining.refine_drifting_files,
+    ],
+)
+def test_a_run_takes_neither_a_hadoop_writer_nor_a_task_for_each_asset(spark, tmp_path, codes, query):
+    add_file(tmp_path / "raw_portfolio.parquet", RAW_PORTFOLIO_SCHEMA, map(member, codes))
+    add_file(tmp_path / "raw_portfolio_typed.parquet", "cod string, asset string, type string", map(member, codes))
+    add_file(tmp_path / "raw_quotes.parquet", RAW_QUOTES_SCHEMA, [bar(cod, 1.0) for cod in codes])
+    rows = query(spark, str(tmp_path))
+    assert_rows(rows.select("partition_acao"), [(cod,) for cod in codes])
+    assert tasks_of(rows) <= spark.sparkContext.defaultParallelism
+    assert "arrow" in pq.read_metadata(rows.select(F.input_file_name()).first()[0]).created_by
