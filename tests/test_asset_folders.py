@@ -102,6 +102,7 @@ def test_a_published_table_is_read_by_few_tasks_and_a_lookup_opens_only_its_fold
     [
         refining.refine_drifting_files,
         refining.refine_portfolio,
+        refining.refine_quotes,
     ],
 )
 def test_a_run_takes_neither_a_hadoop_writer_nor_a_task_for_each_asset(spark, tmp_path, codes, query):
