@@ -21,13 +21,13 @@ def raw(spark, hostile_dir):
     return read_table(spark, hostile_dir, "raw_portfolio")
 
 
-def assert_sized_by_rows(monkeypatch, raw, result, key="index_code"):
+def assert_sized_by_rows(monkeypatch, raw, result, key="index_code", plan=plan_of):
     """Make ``raw`` count as a large table, and assert that every shuffle by ``key`` has enough partitions for it."""
     expected = result().toArrow()
     monkeypatch.setattr(skew, "ROWS_PER_TASK", raw.count() // TASKS)
     monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 0)
     sized = result()
-    partitions = re.findall(rf"Exchange hashpartitioning\({key}, [^)]*?(\d+)\)", plan_of(sized))
+    partitions = re.findall(rf"Exchange hashpartitioning\({key}, [^)]*?(\d+)\)", plan(sized))
     assert partitions and min(map(int, partitions)) >= TASKS
     assert expected.num_rows
     assert_same(sized, expected)
@@ -47,6 +47,7 @@ def assert_sized_by_rows(monkeypatch, raw, result, key="index_code"):
         "segment_return_attribution",
         "index_levels",
         "segment_weights",
+        "check_weight_totals",
     ],
 )
 def test_work_per_index_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch, hostile_dir, raw, name):
