@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.times import to_instant
 from foliomill.operators.as_of import attach_next_event
 from foliomill.operators.refine import known_segments, refine
+from foliomill.operators.skew import Groups, split_hot_keys
 from foliomill.sinks.partitioned import Written
 from foliomill.sinks.refined import RefinedTable
 from foliomill.sources.notifications import dispatch
@@ -28,8 +29,14 @@ def refine_notified_runs(raw: DataFrame, notifications: DataFrame, table: Refine
 def refine_by_run(raw: DataFrame, runs: DataFrame, run_id: str, started_at: str) -> DataFrame:
     """Refine each raw row with the first run that starts at or after its arrival; the smaller id wins a tie.
 
-    All runs are refined in one aggregation. Rows that no run has reached yet are left out.
+    A small run has nearly as many assets as rows, so its rows are shuffled as they are, into tasks of a bounded size.
+    Only large runs are summed before the shuffle. Rows that no run has reached yet are left out.
     """
     timeline = runs.groupBy(started_at).agg(F.min(run_id).alias(run_id))
     taken = attach_next_event(raw, "arrived_at", timeline, started_at).dropna(subset=[started_at])
-    return refine(taken, to_instant(F.col(started_at)), carry=[run_id], foldable=True, segments=known_segments(raw))
+    segments = known_segments(raw)
+
+    def refined(rows: DataFrame, _: Groups) -> DataFrame:
+        return refine(rows, F.col(started_at), carry=[run_id], foldable=True, segments=segments)
+
+    return split_hot_keys(taken.withColumn(started_at, to_instant(F.col(started_at))), started_at, [], refined)

@@ -6,10 +6,12 @@ import re
 
 import pytest
 
+from foliomill.jobs.runs import refine_by_run
 from foliomill.learning.abnormal_files import file_signals
 from foliomill.operators import groups, skew
 from foliomill.plans import named_queries
 from foliomill.sources.tables import read_table
+from tests.building import at, member, portfolio, run_log
 from tests.comparing import assert_same, plan_of
 
 # More than the session has shuffle partitions.
@@ -56,3 +58,22 @@ def test_work_per_index_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch,
 
 def test_file_signals_take_as_many_tasks_as_their_rows_need(monkeypatch, raw):
     assert_sized_by_rows(monkeypatch, raw, lambda: file_signals(raw))
+
+
+def test_small_runs_take_as_many_tasks_as_their_rows_need_and_a_large_one_is_summed_first(spark, monkeypatch):
+    small_runs = [member(cod, hour=hour) for cod in ("A", "B", None) for hour in range(20)]
+    raw = portfolio(spark, small_runs + [member("A")] * 60)
+    runs = run_log(spark, [(hour, at(3, hour, microsecond=7), "SUCCEEDED") for hour in range(19)])
+
+    def refined():
+        rows = refine_by_run(raw, runs, "run_id", "started_at")
+        return rows.withColumns({name: rows[name].cast("string") for name in ("weight_exact", "quantity_exact")})
+
+    # Below the broadcast lies the run log, which has a shuffle by the same column.
+    assert_sized_by_rows(monkeypatch, raw, refined, "started_at", lambda rows: plan_of(rows).split("BroadcastEx")[0])
+
+    expected = refined()
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    split = refined()
+    assert "Union" in plan_of(split)
+    assert_same(split, expected)
