@@ -17,7 +17,7 @@ from foliomill.sinks.partitioned import PartitionedFolder, Written
 from foliomill.sources.tables import RAW_PORTFOLIO_SCHEMA, RAW_QUOTES_SCHEMA
 from foliomill.workspace import unique_name
 from tests.building import add_file, at, bar, data_files, day, frame, member, portfolio
-from tests.comparing import assert_rows, assert_same
+from tests.comparing import assert_rows, assert_same, plan_of
 from tests.hostile import ODD_CODES
 
 SCHEMA = "value int, day date, code string"
@@ -113,3 +113,62 @@ def test_a_run_takes_neither_a_hadoop_writer_nor_a_task_for_each_asset(spark, tm
     assert_rows(rows.select("partition_acao"), [(cod,) for cod in codes])
     assert tasks_of(rows) <= spark.sparkContext.defaultParallelism
     assert "arrow" in pq.read_metadata(rows.select(F.input_file_name()).first()[0]).created_by
+
+
+@pytest.fixture
+def many_folders(monkeypatch):
+    """Let any table count as one of many folders, read in batches of a few rows."""
+    monkeypatch.setattr(small_files, "MAX_SCANNED_FOLDERS", 0)
+    monkeypatch.setattr(small_files, "_ROWS_PER_BATCH", 3)
+
+
+def assert_as_sql_sees_it(rows, table):
+    assert rows.schema == table.read().schema
+    assert_same(*[side.select(F.to_json(F.struct("*")).alias("row")) for side in (rows, table.read())])
+
+
+def test_tasks_read_the_rows_that_sql_sees(spark, tmp_path, asset_table, many_folders):
+    # Made-up codes, with every character that a folder name may have to escape.
+    codes = [*ODD_CODES, "".join(map(chr, range(1, 64))), "".join(map(chr, range(64, 128)))]
+    raw = portfolio(spark, [*map(member, codes), *[member("A", asset=str(number)) for number in range(10)]])
+    older = refine(raw, at(3, 8)).withColumnRenamed("segmento", "SEGMENTO").withColumn("dropped", F.lit(1))
+    older.write.mode("append").partitionBy("partition_date", "partition_acao").parquet(str(tmp_path))
+    for on in (3, 3, 4):
+        asset_table.append(refine(raw, at(on), foldable=True))
+    stored = tmp_path / f"partition_date={day(4)}"
+    for name, text in {"_note": "x", ".hidden": "x", "a._COPYING_": "x", "empty.parquet": ""}.items():
+        (stored / "partition_acao=A" / name).write_text(text)
+    add_file(stored / "partition_acao=UNREGISTERED", "cod string", [("UNREGISTERED",)])
+
+    rows = asset_table.read_all()
+    assert "FileScan" not in plan_of(rows) and rows.count() == 4 * raw.count()
+    assert_as_sql_sees_it(rows, asset_table)
+
+
+def test_a_folder_that_another_tool_has_spelt_is_read_too(spark, tmp_path, asset_table, many_folders):
+    add_file(tmp_path / f"partition_date={day(3)}" / "partition_acao=A%20B", "cod string", [("A B",)])
+    asset_table.append(refine(portfolio(spark, [member("C")]), at(3)))
+    assert_rows(asset_table.read_all().select("cod", "partition_acao"), [("A B", "A B"), ("C", "C")])
+
+
+def test_a_damaged_asset_file_fails_the_read_and_is_named(spark, tmp_path, asset_table, many_folders):
+    asset_table.append(refine(portfolio(spark, [member("A")]), at(3)))
+    [file] = data_files(tmp_path)
+    file.write_text("damaged on purpose for the test")
+    with pytest.raises((Py4JJavaError, PySparkException), match=file.name):
+        asset_table.read_all().collect()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        refining.refine_drifting_files,
+    ],
+)
+def test_a_run_over_many_assets_plans_none_of_their_files_on_the_driver(spark, request, hostile_dir, query):
+    expected = query(spark, hostile_dir)
+    request.getfixturevalue("many_folders")
+    rows = query(spark, hostile_dir)
+    assert "FileScan" in plan_of(expected) and "FileScan" not in plan_of(rows)
+    assert rows.schema == expected.schema
+    assert_same(rows, expected)
