@@ -34,6 +34,9 @@ MAX_SCANNED_FOLDERS = 1_000
 
 _SPLITS_PER_TASK = 128
 _ROWS_PER_BATCH = 1_000
+# Spark packs shuffle partitions into a task for each core, and the rest into one that runs last and alone.
+# Small partitions keep that rest small.
+_PARTITIONS_PER_CORE = 64
 
 
 def bundled(scan: DataFrame) -> DataFrame:
@@ -70,7 +73,8 @@ def append_small_files(
     """
     texts = {name: F.nullif(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")) for name in partition_by}
     spelt = rows.withColumns({name: F.nvl(text, F.lit(NULL_PARTITION)) for name, text in texts.items()})
-    in_order = spelt.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    partitions = _PARTITIONS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    in_order = spelt.hint("rebalance", partitions, *partition_by).sortWithinPartitions(*partition_by, *sort_by)
     value = F.nullif("value", F.lit(NULL_PARTITION)).cast(rows.schema[partition_by[0]].dataType)
     stage = table / f"_{unique_name('files')}"
     try:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -65,6 +67,16 @@ def test_moving_small_files_twice_doubles_no_row(spark, monkeypatch, folder):
     assert_rows(folder.read(), rows)
 
 
+def test_all_cores_write_about_as_many_small_files(spark, tmp_path, folder):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(200 * cores).select("id", F.lit(day(1)).alias("day"), F.col("id").cast("string").alias("code"))
+    with using_settings(spark, {"spark.sql.shuffle.partitions": str(cores + 1)}):
+        folder.append(rows)
+    # The files of one task have the same name.
+    loads = sorted(Counter(file.name for file in data_files(tmp_path)).values(), reverse=True)
+    assert sum(loads) == 200 * cores and loads[0] < 300 and sum(loads[cores:]) < 0.05 * sum(loads)
+
+
 def test_compaction_does_not_open_the_asset_files_again_for_each_step(spark, monkeypatch, asset_table):
     for hour in (8, 12):
         asset_table.append(refine(portfolio(spark, [member("A")]), at(3, hour), foldable=True))
@@ -163,6 +175,7 @@ def test_a_damaged_asset_file_fails_the_read_and_is_named(spark, tmp_path, asset
     "query",
     [
         refining.refine_drifting_files,
+        refining.refine_portfolio,
     ],
 )
 def test_a_run_over_many_assets_plans_none_of_their_files_on_the_driver(spark, request, hostile_dir, query):
