@@ -110,8 +110,11 @@ def _staged_files(rows: DataFrame, partition_by: Sequence[str], stage: str) -> D
             # For a few rows, dictionaries and statistics are larger than the values.
             is_long = data.num_rows > 100
             options = {"use_dictionary": is_long, "write_statistics": is_long, "store_schema": False}
+            # Given a Python file, Arrow would call back into Python several times for each column.
+            encoded = pa.BufferOutputStream()
+            pq.write_table(data, encoded, compression="snappy", **options)
             with open(path, "xb") as file:
-                pq.write_table(data, file, compression="snappy", **options)
+                file.write(encoded.getvalue())
             files.append({"attempt": attempt, "folder": folder, "value": values[0], "rows": data.num_rows})
             if len(files) == 10_000:
                 yield pa.RecordBatch.from_pylist(files)
