@@ -108,7 +108,10 @@ def _file_signals(raw: DataFrame, groups: Groups) -> DataFrame:
 def _profiles(files: DataFrame) -> DataFrame:
     """The quartiles of each signal for every index, and for all files under a null index."""
     quartiles = [F.percentile_approx(s.name, [0.25, 0.5, 0.75], 1000).alias(f"{s.name}_quartiles") for s in SIGNALS]
-    return files.rollup("index_code").agg(F.count("*").alias("files_seen"), *quartiles)
+    measures = [F.count("*").alias("files_seen"), *quartiles]
+    # A sketch grows with each one merged into it, so the task that merges them gets only one from each core.
+    overall = files.coalesce(files.sparkSession.sparkContext.defaultParallelism).agg(*measures).where("files_seen > 0")
+    return files.groupBy("index_code").agg(*measures).unionByName(overall, allowMissingColumns=True)
 
 
 def _deviation(signal: Signal, quartiles: Column) -> Column:

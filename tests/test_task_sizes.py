@@ -7,12 +7,12 @@ import re
 import pytest
 
 from foliomill.jobs.runs import refine_by_run
-from foliomill.learning.abnormal_files import file_signals
+from foliomill.learning.abnormal_files import SIGNALS, _profiles, file_signals
 from foliomill.operators import groups, skew
 from foliomill.plans import named_queries
 from foliomill.sources.tables import read_table
 from tests.building import at, member, portfolio, run_log
-from tests.comparing import assert_same, plan_of
+from tests.comparing import assert_rows, assert_same, plan_of
 
 # More than the session has shuffle partitions.
 TASKS = 12
@@ -60,6 +60,17 @@ def test_file_signals_take_as_many_tasks_as_their_rows_need(monkeypatch, raw):
     assert_sized_by_rows(monkeypatch, raw, lambda: file_signals(raw))
 
 
+def test_the_profile_of_all_files_merges_one_sketch_for_each_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    signals = [f"double(id) AS {signal.name}" for signal in SIGNALS]
+    files = spark.range(1, 10, numPartitions=3 * cores).selectExpr("if(id < 4, 'A', 'B') AS index_code", *signals)
+    profiles = _profiles(files)
+    assert f"Coalesce {cores}\n" in plan_of(profiles).partition("Exchange SinglePartition")[2]
+    medians = profiles.selectExpr("index_code", "files_seen", "turnover_quartiles[1]")
+    assert_rows(medians, [("A", 3, 2.0), ("B", 6, 6.0), (None, 9, 5.0)])
+    assert _profiles(files.where("turnover < 0")).isEmpty()
+
+
 def test_small_runs_take_as_many_tasks_as_their_rows_need_and_a_large_one_is_summed_first(spark, monkeypatch):
     small_runs = [member(cod, hour=hour) for cod in ("A", "B", None) for hour in range(20)]
     raw = portfolio(spark, small_runs + [member("A")] * 60)
